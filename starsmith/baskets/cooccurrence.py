@@ -1,0 +1,149 @@
+"""Count the products that share baskets, exactly, even if some order number covers a vast basket."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsmith.operators.lookup import LookupTable, lookup
+from starsmith.operators.ordering import number_within
+from starsmith.operators.staging import materialize, union_all
+
+# An order with more lines than this is never gathered in one row or paired out.
+LARGE_ORDER_LINES = 256
+
+PAIR = ["product_a", "product_b"]
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """The set of different products of each order.
+
+    ``small`` has a sorted array of ``products`` per ``basket``. ``large`` has one row per ``basket``
+    and ``product``, with the basket's ``lines``. ``product_orders`` counts each product's baskets.
+    """
+
+    small: DataFrame
+    large: DataFrame
+    product_orders: DataFrame
+    count: int
+    large_count: int
+
+    @classmethod
+    def of(cls, sales: DataFrame, large_order_lines: int = LARGE_ORDER_LINES) -> "Baskets":
+        """Gather and store the baskets of raw or cleansed order lines."""
+        lines = sales.select(F.col("sls_ord_num").alias("basket"), F.trim("sls_prd_key").alias("product")).dropna()
+        sizes = lines.groupBy("basket").agg(F.count("*").alias("lines"))
+        oversized = LookupTable(materialize(sizes.where(F.col("lines") > large_order_lines)), "basket")
+        small = materialize(
+            oversized.join(lines, "left_anti")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_set("product")).alias("products"))
+        )
+        large = materialize(oversized.join(lines, "inner").distinct())
+        orders = _entries(small, large).groupBy("product").agg(F.count("*").alias("orders"))
+        return cls(small, large, materialize(orders), small.count() + oversized.row_count, oversized.row_count)
+
+    def entries(self) -> DataFrame:
+        """One row per ``basket`` and ``product``."""
+        return _entries(self.small, self.large)
+
+
+def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
+    """The pairs ``product_a`` < ``product_b`` that share ``pair_orders`` >= ``min_orders`` baskets."""
+    common = baskets.product_orders.where(F.col("orders") >= min_orders)
+    common = LookupTable(common.select("product"), "product")
+
+    def without_rare(rows: DataFrame) -> DataFrame:
+        # Only a saving, and not worth a shuffle of its own.
+        return common.join(rows, "left_semi") if common.is_small else rows
+
+    firsts = without_rare(baskets.small.select("products", F.posexplode("products").alias("at", "product")))
+    later = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = without_rare(firsts.select(F.col("product").alias("product_a"), F.explode(later).alias("product")))
+    counted = pairs.toDF(*PAIR).groupBy(*PAIR).agg(F.count("*").alias("pair_orders"))
+    if baskets.large_count:
+        large = materialize(common.join(baskets.large, "left_semi"))
+        counted = _add_large_baskets(counted, large, min_orders)
+    return counted.where(F.col("pair_orders") >= min_orders)
+
+
+def with_product_values(pairs: DataFrame, per_product: DataFrame, value: str) -> DataFrame:
+    """Add each product's ``value`` as ``<value>_a`` and ``<value>_b``, or null if it has none."""
+    for side in ("a", "b"):
+        table = per_product.select("product", F.col(value).alias(f"{value}_{side}"))
+        pairs = lookup(pairs, table, {"product": f"product_{side}"})
+    return pairs
+
+
+def frequent_sets(baskets: Baskets, min_orders: int, max_size: int) -> DataFrame:
+    """The sets of 2 to ``max_size`` ``products`` whose ``order_count`` reaches ``min_orders``.
+
+    Sets grow one product at a time, and only into sets whose parts are frequent. A basket is never
+    expanded into its subsets; it is only asked whether it holds a candidate's next product. Members
+    are kept rarest first, which leaves few products that can extend a set.
+    """
+    pairs = with_product_values(materialize(frequent_pairs(baskets, min_orders)), baskets.product_orders, "orders")
+    rarest_first = F.when(F.col("orders_a") <= F.col("orders_b"), F.array(*PAIR)).otherwise(F.array(*reversed(PAIR)))
+    pairs = materialize(pairs.select(rarest_first.alias("products"), F.col("pair_orders").alias("order_count")))
+    members = pairs.select(F.explode("products").alias("product")).distinct()
+    entries = materialize(lookup(baskets.entries(), members, "product", "left_semi"))
+
+    def extend(found: DataFrame, candidates: DataFrame) -> DataFrame:
+        offered = lookup(found, candidates, "products", "inner")
+        held = offered.join(entries, ["basket", "product"], "left_semi")
+        return held.select("basket", F.array_append("products", F.col("product")).alias("products"))
+
+    def split_last(sets: DataFrame, size: int) -> DataFrame:
+        return sets.select(F.slice("products", 1, size - 1).alias("products"), F.get("products", size - 1).alias("product"))
+
+    levels = [pairs]
+    is_pair = LookupTable(pairs.select(F.col("products").alias("ends")), {"ends": F.array(F.get("products", 0), "product")})
+    found = extend(entries.select("basket", F.array("product").alias("products")), split_last(pairs, 2))
+    for size in range(2, max_size):
+        tail = {"products": F.slice("products", 2, size - 1)}
+        chained = lookup(levels[-1].select("products"), split_last(levels[-1], size), tail, "inner")
+        found = materialize(extend(found, materialize(is_pair.join(chained, "left_semi"))))
+        counted = found.groupBy("products").agg(F.count("*").alias("order_count"))
+        levels.append(materialize(counted.where(F.col("order_count") >= min_orders)))
+    return union_all(levels).withColumn("products", F.sort_array("products"))
+
+
+def _entries(small: DataFrame, large: DataFrame) -> DataFrame:
+    listed = small.select("basket", F.explode("products").alias("product"))
+    return listed.unionByName(large.select("basket", "product"))
+
+
+def _add_large_baskets(counted: DataFrame, large: DataFrame, min_orders: int) -> DataFrame:
+    """Raise the counts from small baskets by the large baskets, for all pairs that can qualify."""
+    in_large = materialize(large.groupBy("product").agg(F.count("*").alias("large")))
+    most_to_gain = F.least(F.zeroifnull("large_a"), F.zeroifnull("large_b"))
+    within_reach = with_product_values(counted, in_large, "large").where(F.col("pair_orders") + most_to_gain >= min_orders)
+
+    # A pair that qualifies through large baskets alone shares one that is not among the
+    # min_orders - 1 largest of either product. So the very largest never have to be paired out.
+    ranked = number_within(large, ["product"], [F.desc("lines"), "basket"], "rank")
+    lesser = materialize(ranked.where(F.col("rank") >= min_orders).select("basket", "product"))
+    in_order = F.col("product_a") < F.col("product_b")
+    large_only = lookup(lesser.toDF("basket", "product_a"), lesser.toDF("basket", "product_b"), "basket", "inner", in_order)
+
+    candidates = materialize(
+        within_reach.select(*PAIR, "pair_orders")
+        .unionByName(large_only.select(*PAIR, F.lit(0).alias("pair_orders")))
+        .groupBy(*PAIR)
+        .agg(F.max("pair_orders").alias("pair_orders"))
+    )
+    # Walk the large baskets of the product that is in fewer of them, and look for the other.
+    a_is_rarer = F.zeroifnull("large_a") <= F.zeroifnull("large_b")
+    probes = with_product_values(candidates, in_large, "large").select(
+        *PAIR,
+        F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("rarer"),
+        F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("product"),
+    )
+    entries = large.select("basket", "product")
+    shared = lookup(lookup(probes, entries, {"product": "rarer"}, "inner"), entries, entries.columns, "left_semi")
+    return (
+        candidates.unionByName(shared.select(*PAIR, F.lit(1).alias("pair_orders")))
+        .groupBy(*PAIR)
+        .agg(F.sum("pair_orders").alias("pair_orders"))
+    )
