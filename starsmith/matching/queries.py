@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.clock import AS_OF
-from starsmith.matching import identity
+from starsmith.matching import identity, linkage
 from starsmith.plans.cleansing import read_cleansed
 from starsmith.plans.star import describe_customers
+from starsmith.schemas import SALES
 
 
 def customer_name_matches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -18,3 +19,9 @@ def customer_name_matches(spark: SparkSession, data_dir: str, as_of: datetime =
 def customer_identity_groups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A master id for every customer id, common to all ids of one person."""
     return identity.identity_groups(describe_customers(read_cleansed(spark, data_dir, as_of)))
+
+
+def customer_match_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Pairs of ids with something in common, and the learned chance that each is one person."""
+    cleansed = read_cleansed(spark, data_dir, as_of)
+    return linkage.match_probabilities(describe_customers(cleansed), cleansed[SALES])

@@ -22,7 +22,7 @@ from starsmith.schemas import BRONZE, FACT_SALES, FILES, REJECTS, SILVER
 from starsmith.session import in_parallel
 from starsmith.sources.csv_feed import CsvRules, ParsedFeed, parse_feed, read_lines
 from starsmith.storage.audit import Load
-from starsmith.storage.warehouse import LAYERS
+from starsmith.storage.warehouse import LAYERS, Warehouse
 
 
 def load_bronze(load: Load, paths: Mapping[str, str], rules: CsvRules = CsvRules()) -> None:
@@ -85,6 +85,19 @@ def load_gold(load: Load, cleansed: Mapping[str, DataFrame] | None = None) -> No
         load.refresh("gold", FACT_SALES, DerivedStar(cleansed, stored).fact, **versions)
 
 
+def load_from_raw(
+    warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: datetime = AS_OF, resume: bool = False
+) -> Load:
+    """Load silver and gold from raw tables that lie elsewhere.
+
+    With ``resume``, the tables that the latest load completed are kept and only the others are built.
+    """
+    load = Load(warehouse, resume)
+    load_silver(load, raw, as_of)
+    load_gold(load)
+    return load
+
+
 def stamped(rows: DataFrame) -> DataFrame:
     """Add ``dwh_create_date``, the time at which the rows are written."""
     return rows.withColumn("dwh_create_date", F.current_timestamp())
