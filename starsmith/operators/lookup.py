@@ -11,8 +11,9 @@ so it salts them the same way, which a random salt would not.
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -23,7 +24,7 @@ from starsmith.session import shuffle_partitions
 # the expression over the rows that it must equal.
 JoinKeys = str | Sequence[str] | Mapping[str, Column | str]
 
-_DEFAULT_BROADCAST_LIMIT = "64m"
+_HASH_TABLE_BYTES = 64 << 20
 _MAX_HOT_KEYS = 1_000
 _TRACKED_KEYS = 10_000
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -47,11 +48,9 @@ class LookupTable:
         if not nulls_match:
             self._table = self._table.dropna(subset=self._keys)
 
-        profile = _key_profile(self._table, self._keys, _row_bytes(self._table.schema))
-        self._ways = shuffle_partitions(table.sparkSession)
-        self._hot_in_table = _hot_hashes(profile, self._ways)
-        self.row_count = profile.rows
-        self.is_small = (profile.size or 0) <= broadcast_limit(table.sparkSession)
+        self._tasks = shuffle_partitions(table.sparkSession)
+        self.row_count, self._bytes = measure(self._table)
+        self.is_small = self._bytes <= broadcast_limit(table.sparkSession)
 
     def join(
         self,
@@ -70,8 +69,8 @@ class LookupTable:
         if self.is_small:
             return rows.join(F.broadcast(self._table), conditions, how).drop(*self._keys)
 
-        profile = _key_profile(rows if keys_like is None else keys_like, self._row_keys)
-        hot_in_rows = _hot_hashes(profile, self._ways)
+        profiled = rows if keys_like is None else keys_like
+        hot_in_rows = _hot_hashes(profiled, self._row_keys, self._tasks)
         hot_in_table = self._hot_in_table - hot_in_rows
         table = self._table
         if how in _FILTERING_JOINS and self._hot_in_table:
@@ -86,12 +85,23 @@ class LookupTable:
         if hot_in_rows or hot_in_table:
             rows, table = self._salted(rows, table, hot_in_rows, hot_in_table)
             conditions.append(F.col("_row_salt") == F.col("_table_salt"))
-        # The hint keeps Spark from broadcasting a large table that merely compresses well.
-        joined = rows.join(table.hint("merge"), conditions, how)
+        joined = rows.join(table.hint(self._shuffled_strategy()), conditions, how)
         if hot_in_table:
             joined = joined.where(F.isnull("_copied") | F.isnotnull("_table_salt"))
         return joined.select(*columns)
 
+    @cached_property
+    def _hot_in_table(self) -> set[int]:
+        return _hot_hashes(self._table, self._keys, self._tasks)
+
+    def _shuffled_strategy(self) -> str:
+        """Hashing spares the rows a sort, but can't spill: a task's share of the table must fit.
+
+        Either hint keeps Spark from broadcasting a large table that merely compresses well.
+        """
+        fits = self._bytes <= self._tasks * _HASH_TABLE_BYTES and not self._hot_in_table
+        return "shuffle_hash" if fits else "merge"
+
     def _equalities(self) -> list[Column]:
         return [
             key.eqNullSafe(F.col(name)) if self._nulls_match else key == F.col(name)
@@ -102,24 +112,22 @@ class LookupTable:
         self, rows: DataFrame, table: DataFrame, hot_in_rows: set[int], hot_in_table: set[int]
     ) -> tuple[DataFrame, DataFrame]:
         """Spread each key over the salts on the side where it is hot, and copy it on the other."""
-        copied = F.lit(False)
+        spread_table, copied = _is_among(self._keys, hot_in_table), F.lit(False)
         if hot_in_table:
             # A row is copied only if it surely has a match, so its unmatched copies can be dropped.
             # The hashes, and so these keys, number at most _MAX_HOT_KEYS.
-            present = table.where(_is_among(self._keys, hot_in_table)).select(*self._keys).distinct()
+            present = table.where(spread_table).select(*self._keys).distinct()
             present = F.broadcast(present.withColumn("_copied", F.lit(True)))
             rows = rows.join(present, self._equalities(), "left").drop(*self._keys)
             copied = F.col("_copied")
-        spread_rows = _is_among(self._row_keys, hot_in_rows)
-        spread_table = _is_among(self._keys, hot_in_table)
         return (
-            self._with_salt(rows, "_row_salt", spread_rows, copied),
+            self._with_salt(rows, "_row_salt", _is_among(self._row_keys, hot_in_rows), copied),
             self._with_salt(table, "_table_salt", spread_table, _is_among(self._keys, hot_in_rows)),
         )
 
     def _with_salt(self, frame: DataFrame, name: str, spread: Column, copied: Column) -> DataFrame:
-        own = F.when(spread, F.spark_partition_id() % self._ways).otherwise(0)
-        every = F.sequence(F.lit(0), F.lit(self._ways - 1))
+        own = F.when(spread, F.spark_partition_id() % self._tasks).otherwise(0)
+        every = F.sequence(F.lit(0), F.lit(self._tasks - 1))
         salts = F.when(copied, every).otherwise(F.array(name))
         return frame.withColumn(name, own).withColumn(name, F.explode(salts))
 
@@ -136,33 +144,27 @@ def lookup(
     return LookupTable(table, on, nulls_match).join(rows, how, where)
 
 
+def measure(table: DataFrame) -> tuple[int, int]:
+    """A table's rows and uncompressed bytes: per row a word for each column, one more, its texts."""
+    texts = [field.name for field in table.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    lengths = (f"zeroifnull(sum(octet_length(CAST(`{name}` AS string))))" for name in texts)
+    rows, *text_bytes = table.selectExpr("count(*)", *lengths).first()
+    return rows, rows * 8 * (len(table.columns) + 1) + sum(text_bytes)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes if it sets one, else 64 MiB. Negative is never."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT)
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(_HASH_TABLE_BYTES))
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """The uncompressed size of a row: a word per column, one for null flags, and its texts."""
-    texts = (F.col(f.name).cast("string") for f in schema if isinstance(f.dataType, _VARIABLE_WIDTH))
-    lengths = (F.coalesce(F.octet_length(text), F.lit(0)) for text in texts)
-    return sum(lengths, F.lit(8 * (len(schema) + 1)))
-
-
-def _key_profile(frame: DataFrame, keys: Sequence[Column | str], size: Column | None = None) -> Row:
-    """The rows, summed ``size`` and commonest key hashes of a frame, from one pass over it."""
-    hashed = frame.select(F.xxhash64(*keys).alias("key"), F.lit(size).cast("int").alias("size"))
-    return hashed.selectExpr(
-        "count(*) AS rows",
-        "sum(size) AS size",
-        f"approx_top_k(key, {_MAX_HOT_KEYS}, {_TRACKED_KEYS}) AS commonest",
-    ).first()
-
-
-def _hot_hashes(profile: Row, tasks: int) -> set[int]:
+def _hot_hashes(frame: DataFrame, keys: Sequence[Column | str], tasks: int) -> set[int]:
     """The hashes of repeated keys that alone would fill more than half of an average task."""
-    return {key for key, count in profile.commonest if count > max(1, profile.rows / tasks / 2)}
+    sketch = f"approx_top_k(key, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})"
+    hashed = frame.select(F.xxhash64(*keys).alias("key"))
+    rows, commonest = hashed.selectExpr("count(*)", sketch).first()
+    return {key for key, count in commonest if count > max(1, rows / tasks / 2)}
 
 
 def _is_among(keys: Sequence[Column | str], hashes: set[int]) -> Column:

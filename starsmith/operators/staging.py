@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.storage.files import Folder
+from starsmith.storage.files import PARQUET_OPTIONS, Folder
 
 _REPEAT_BLOCK = 100_000
 
@@ -19,7 +19,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = Folder.fresh(spark, "stage") / "rows"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -64,12 +64,12 @@ def _reason(name: str) -> Column:
     value = F.col(name)
     reason = F.when(F.isnull(value), None).when(F.length(value) > schemas.MAX_TEXT_LENGTH, "too_long")
     if name in _NUMBER_WIDTHS:
-        return reason.when(F.isnull(whole_number(value, _NUMBER_WIDTHS[name])), "bad_number")
+        return reason.when(F.isnull(whole_number(name, _NUMBER_WIDTHS[name])), "bad_number")
     if name in _ISO_DATES:
-        return reason.when(F.isnull(iso_date(value)), "bad_date")
+        return reason.when(F.isnull(iso_date(name)), "bad_date")
     if name in SALES_DATES:
         # Zero and numbers of another length are the source's ways to say "no date", not errors.
-        claims_to_be_a_day = (F.length(F.rtrim(value)) == 8) & (whole_number(value) != 0)
-        unfit = F.isnull(whole_number(value)) | claims_to_be_a_day
-        return reason.when(F.isnull(compact_date(value)) & unfit, "bad_date")
+        claims_to_be_a_day = (F.length(F.rtrim(value)) == 8) & (whole_number(name) != 0)
+        unfit = F.isnull(whole_number(name)) | claims_to_be_a_day
+        return reason.when(F.isnull(compact_date(name)) & unfit, "bad_date")
     return reason

@@ -87,7 +87,7 @@ def broken_product_rules(versions: DataFrame) -> DataFrame:
 def invalid_sales_dates(lines: DataFrame) -> DataFrame:
     """The date texts that cleansing turns into null, and why."""
     invalid = count_values(
-        lines, SALES_DATES, lambda text: F.isnotnull(text) & F.isnull(compact_date(text))
+        lines, SALES_DATES, lambda text: F.isnotnull(text) & F.isnull(compact_date("raw_value"))
     )
     text = F.rtrim("raw_value")
     reason = (

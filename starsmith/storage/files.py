@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Keys and order numbers outgrow any dictionary. Giving up on theirs early writes a third faster.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 << 10}
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsmith.storage.files import Folder
+from starsmith.storage.files import PARQUET_OPTIONS, Folder
 
 NULL_PART = "none"
 
@@ -126,7 +126,7 @@ class Table:
         if partition_by:
             # Unlike repartition, rebalance splits a value that is too large for one task.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(self.folder / name)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(self.folder / name)
         return name
 
     def _commit(self, base: Version, folders: list[str], schema: StructType, notes: dict) -> None:
