@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.baskets.cooccurrence import Baskets, frequent_pairs, frequent_sets, with_product_values
+from starsmith.baskets.contents import Baskets
+from starsmith.baskets.itemsets import frequent_sets
+from starsmith.baskets.pairs import frequent_pairs, with_product_values
 from starsmith.operators.graph import page_rank
 from starsmith.operators.staging import materialize
 
@@ -19,7 +21,9 @@ def pair_lifts(baskets: Baskets, min_orders: int = MIN_ORDERS) -> DataFrame:
     )
 
 
-def anchor_products(baskets: Baskets, min_orders: int = MIN_ORDERS, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def anchor_products(
+    baskets: Baskets, min_orders: int = MIN_ORDERS, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each product's PageRank in the graph of frequent pairs, weighted by their shared baskets."""
     links = frequent_pairs(baskets, min_orders).toDF("a", "b", "weight")
     return page_rank(links, iterations, damping).withColumnRenamed("node", "product_number")

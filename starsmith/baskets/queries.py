@@ -1,23 +1,23 @@
-"""Basket analyses that start from a folder of extracts."""
+"""Basket analyses of the warehouse, or the folder of extracts, at ``location``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.baskets import affinity
-from starsmith.baskets.cooccurrence import Baskets
+from starsmith.baskets.contents import Baskets
+from starsmith.plans.layers import read_cleansed
 from starsmith.schemas import SALES
-from starsmith.sources.tables import read_table
 
 
-def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_pairs(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of products that share at least five orders, with their lift."""
-    return affinity.pair_lifts(Baskets.of(read_table(spark, data_dir, SALES)))
+    return affinity.pair_lifts(Baskets.of(read_cleansed(spark, location)[SALES]))
 
 
-def product_basket_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_basket_rank(spark: SparkSession, location: str) -> DataFrame:
     """How central each product is among the products that are ordered together."""
-    return affinity.anchor_products(Baskets.of(read_table(spark, data_dir, SALES)))
+    return affinity.anchor_products(Baskets.of(read_cleansed(spark, location)[SALES]))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, location: str) -> DataFrame:
     """Bundles of two to four products that many orders contain."""
-    return affinity.bundles(Baskets.of(read_table(spark, data_dir, SALES)))
+    return affinity.bundles(Baskets.of(read_cleansed(spark, location)[SALES]))

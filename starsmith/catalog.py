@@ -1,4 +1,4 @@
-"""The queries that can be run by name on a folder of extracts."""
+"""The queries that can be run by name."""
 
 import inspect
 from collections.abc import Callable
@@ -20,7 +20,7 @@ PACKAGES = (
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module. Each takes (spark, data_dir)."""
+    """The public functions of every package's ``queries`` module. Each takes (spark, location)."""
     modules = [import_module(f"starsmith.{package}.queries") for package in PACKAGES]
     return {
         name: member

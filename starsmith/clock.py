@@ -1,7 +1,7 @@
-"""The moment that date rules are judged against when a caller names none.
+"""The moment that a query judges date rules against when its caller names none.
 
-No transformation reads the wall clock, so running a job again gives the same rows. A scheduled load
-passes its own ``as_of``; the command line defaults to the present.
+No transformation reads the wall clock, so running a job again gives the same rows. Loads have no
+default: a scheduler passes its own ``as_of``, and the command line passes the present.
 """
 
 from datetime import datetime

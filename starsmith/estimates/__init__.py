@@ -1 +1 @@
-"""Quick estimates from sketches of a fixed size, for when an exact count would shuffle every key."""
+"""Quick estimates from sketches of a fixed size, where an exact count would shuffle every key."""

@@ -1,33 +1,33 @@
-"""Estimates that start from a folder of extracts."""
+"""Estimates for the warehouse, or the folder of extracts, at ``location``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.estimates import sketches
-from starsmith.plans.cleansing import read_cleansed
-from starsmith.plans.star import read_star
+from starsmith.plans.layers import read_cleansed, read_raw, read_star
 from starsmith.reports.orders import roll_up_orders
 from starsmith.schemas import SALES
-from starsmith.sources.tables import read_sources, read_table
 from starsmith.storage.warehouse import Warehouse
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store a sketch of the buyers per category and month, and answer all roll-ups from these."""
-    summaries = sketches.buyer_sketches(read_star(spark, data_dir))
+    summaries = sketches.buyer_sketches(read_star(spark, location))
     stored = (warehouse or Warehouse.scratch(spark)).store("gold", "buyer_sketches", summaries)
     return sketches.roll_up_buyers(stored)
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Each month's order values at the quartiles and at the top tenth and hundredth."""
-    return sketches.order_value_quantiles(roll_up_orders(read_cleansed(spark, data_dir)[SALES]))
+    return sketches.order_value_quantiles(roll_up_orders(read_cleansed(spark, location)[SALES]))
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products that each account for a hundredth or more of the raw order lines."""
-    return sketches.heavy_keys(read_table(spark, data_dir, SALES), ["sls_cust_id", "sls_prd_key"])
+def approx_heavy_keys(spark: SparkSession, location: str) -> DataFrame:
+    """The customers and products that each have a hundredth or more of the raw order lines."""
+    return sketches.heavy_keys(read_raw(spark, location)[SALES], ["sls_cust_id", "sls_prd_key"])
 
 
-def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_overlap(spark: SparkSession, location: str) -> DataFrame:
     """How many customer numbers the CRM and ERP extracts have in common."""
-    return sketches.customer_number_overlap(read_sources(spark, data_dir))
+    return sketches.customer_number_overlap(read_raw(spark, location))

@@ -23,11 +23,11 @@ _RANK_ACCURACY = 1_000
 def buyer_sketches(star: Star) -> DataFrame:
     """A HyperLogLog sketch of the buyers of each category and month, of at most about 8 kB."""
     return (
-        star.lines("category", "order_date", "customer_id")
+        star.lines("category", "month", "customer_id")
         .dropna()
-        .groupBy("category", month_start("order_date").alias("order_month"))
+        .groupBy("category", "month")
         .agg(F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"))
-        .withColumn("order_month", month_label("order_month"))
+        .select("category", month_label("month").alias("order_month"), "buyers")
     )
 
 
@@ -40,6 +40,7 @@ def roll_up_buyers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per month, the revenue of an order that stands at about each percentile of the orders."""
     shares = [percentile / 100 for percentile in percentiles]
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "values")
     return (
         orders.dropna(subset=["order_date", "revenue"])
         .groupBy(month_start("order_date").alias("month"))
@@ -47,7 +48,7 @@ def order_value_quantiles(orders: DataFrame, percentiles: Sequence[int] = PERCEN
             F.count("*").alias("order_count"),
             F.percentile_approx("revenue", shares, _RANK_ACCURACY).alias("values"),
         )
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values")).alias("percentile", "order_value"))
+        .select("*", F.explode(by_percentile).alias("percentile", "order_value"))
         .select(month_label("month").alias("month"), "percentile", "order_count", "order_value")
     )
 
@@ -56,18 +57,18 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     """The values that fill at least ``share`` of the rows, and none that fills under half of that.
 
     A frequent-items sketch is off by a few rows in as many as it tracks. Tracking 50 / ``share``
-    values keeps that far below the margin on either side of the cut.
+    values keeps that far below the margin on either side of a cut halfway between the two.
     """
     listed, tracked = int(2 / share), int(50 / share)
     summary = rows.select(
-        F.count("*").alias("all_rows"),
+        (F.count("*") * share * 0.75).alias("cut"),
         *(F.expr(f"approx_top_k(`{name}`, {listed}, {tracked})").alias(name) for name in columns),
     )
     return (
-        summary.unpivot("all_rows", list(columns), "column_name", "commonest")
-        .select("all_rows", "column_name", F.inline("commonest").alias("raw_value", "approx_rows"))
-        .where(F.isnotnull("raw_value") & (F.col("approx_rows") >= F.col("all_rows") * share * 0.75))
-        .drop("all_rows")
+        summary.unpivot("cut", list(columns), "column_name", "commonest")
+        .select("cut", "column_name", F.inline("commonest").alias("raw_value", "approx_rows"))
+        .where(F.isnotnull("raw_value") & (F.col("approx_rows") >= F.col("cut")))
+        .drop("cut")
     )
 
 
@@ -78,17 +79,15 @@ def customer_number_overlap(raw: Mapping[str, DataFrame]) -> DataFrame:
         DEMOGRAPHICS: codes.demographic_customer_number("cid"),
         LOCATIONS: codes.location_customer_number("cid"),
     }
-    # Theta sketches ignore empty text, so they are given hashes.
     keys = union_all(
-        raw[table].where(F.isnotnull(number)).select(F.lit(table).alias("table"), F.xxhash64(F.trim(number)).alias("key"))
+        raw[table].select(F.lit(table).alias("table"), F.trim(number).alias("key")).dropna()
         for table, number in numbers.items()
     )
-    sketches = keys.select(
-        *(
-            F.theta_sketch_agg(F.when(F.col("table") == table, F.col("key")), _SKETCH_BITS).alias(table)
-            for table in numbers
-        )
-    )
+
+    def sketch(table: str) -> Column:
+        # Theta sketches ignore empty text, so they are given hashes.
+        own_keys = F.when(F.col("table") == table, F.xxhash64("key"))
+        return F.theta_sketch_agg(own_keys, _SKETCH_BITS).alias(table)
 
     def compared(a: str, b: str) -> Column:
         keys_a, keys_b = F.theta_sketch_estimate(a), F.theta_sketch_estimate(b)
@@ -101,4 +100,5 @@ def customer_number_overlap(raw: Mapping[str, DataFrame]) -> DataFrame:
             F.least(shared, keys_a, keys_b).alias("shared_keys"),
         )
 
-    return sketches.select(F.inline(F.array(*(compared(*pair) for pair in combinations(sorted(numbers), 2)))))
+    comparisons = F.array(*(compared(a, b) for a, b in combinations(sorted(numbers), 2)))
+    return keys.select(*map(sketch, numbers)).select(F.inline(comparisons))

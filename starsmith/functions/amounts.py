@@ -1,4 +1,4 @@
-"""The rule that a line's amount is its quantity times its price, and repairs of lines that break it.
+"""The rule that a line's amount is quantity times price, and repairs of lines that break it.
 
 Products are taken in 64 bits, so that two 32-bit operands can't overflow.
 """

@@ -1,6 +1,7 @@
 """The source systems' codes and key formats, and their warehouse spellings."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +28,11 @@ def spell_out(code: Column | str, labels: Mapping[str, str], keep_unlisted: bool
     code always becomes ``n/a``.
     """
     trimmed = F.trim(code)
+    # Codes are ASCII, and ``upper`` would cost each executor seconds to load its Unicode tables.
+    capitals = F.translate(trimmed, ascii_lowercase, ascii_uppercase)
     known = F.create_map(*(F.lit(text) for entry in labels.items() for text in entry))
     fallback = [trimmed] if keep_unlisted else []
-    return F.coalesce(F.try_element_at(known, F.upper(trimmed)), *fallback, F.lit(UNKNOWN))
+    return F.coalesce(F.try_element_at(known, capitals), *fallback, F.lit(UNKNOWN))
 
 
 def first_known(*labels: Column | str) -> Column:

@@ -1,17 +1,12 @@
 """Read typed values out of raw text columns. Unreadable text gives null and never ends a job.
 
 Spark's casts alone are too lenient for the feeds: they skip tabs and control characters, and take
-``2024-1`` for a date. Each reader therefore checks the form of the text as well. A pattern costs
-several times as much as a cast, so the readers that run on every order line let plainly written
-values through by arithmetic and keep the pattern for the rest.
+``2024-1`` for a date. Each reader therefore checks the form of the text as well.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SMALLEST_BY_DIGITS = f"array(NULL, 0, {', '.join(str(10**power) for power in range(1, 19))})"
-_DAYS_BY_MONTH = "array(NULL, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
-
 
 def as_column(column: Column | str) -> Column:
     """The column itself, or the column of that name."""
@@ -21,10 +16,7 @@ def as_column(column: Column | str) -> Column:
 def whole_number(column: str, width: str = "int") -> Column:
     """An optional sign and digits between any spaces, if the value fits ``int`` or ``bigint``."""
     text = f"`{column}`"
-    number = f"try_cast({text} AS {width})"
-    # A cast that fails is slow, and words sort after the colon.
-    all_digits = f"{text} < ':' AND {number} >= get({_SMALLEST_BY_DIGITS}, octet_length({text}))"
-    return F.expr(f"CASE WHEN {all_digits} OR {text} NOT RLIKE '[^0-9 +-]' THEN {number} END")
+    return F.expr(f"CASE WHEN {text} NOT RLIKE '[^0-9 +-]' THEN try_cast({text} AS {width}) END")
 
 
 def iso_date(column: str) -> Column:
@@ -34,15 +26,19 @@ def iso_date(column: str) -> Column:
 
 
 def compact_date(column: str) -> Column:
-    """A real day of the years 1 to 9999, written ``yyyyMMdd`` with any trailing spaces."""
+    """A real day of the years 1 to 9999, written ``yyyyMMdd`` with any trailing spaces.
+
+    This runs three times on every order line. Days that every month has are therefore taken apart
+    by arithmetic, which is several times faster than the general way.
+    """
     text = f"`{column}`"
     number = f"try_cast({text} AS int)"
-    year, month, day = f"{number} div 10000", f"{number} div 100 % 100", f"{number} % 100"
     pieces = f"substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2)"
     return F.expr(rf"""
         CASE WHEN octet_length({text}) = 8 AND {number} >= 10000000
-                  AND {day} >= 1 AND {day} <= get({_DAYS_BY_MONTH}, CAST({month} AS int))
-             THEN make_date({year}, {month}, {day})
+                  AND {number} % 10000 >= 101 AND {number} % 10000 <= 1228
+                  AND {number} % 100 >= 1 AND {number} % 100 <= 28
+             THEN make_date({number} div 10000, {number} div 100 % 100, {number} % 100)
              WHEN {text} RLIKE r'\A(?!0000)\d{{8}} *\z'
              THEN try_cast(concat_ws('-', {pieces}) AS date)
         END

@@ -1,4 +1,4 @@
-"""Keep the customer table, the customers' history and their surrogate keys current."""
+"""Keep the cleansed customers and their history current."""
 
 from typing import Any
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.parsing import iso_date
 from starsmith.incremental.merging import hash_buckets, rewrite_keys
-from starsmith.operators.ordering import number_rows
 from starsmith.operators.versions import latest_per_key
 from starsmith.plans.cleansing import CUSTOMER_PRECEDENCE, latest_customer_records, tidy_customers
 from starsmith.schemas import CLEANSED, CUSTOMERS
@@ -16,9 +15,9 @@ from starsmith.storage.table import PartitionedTable, Table
 _TRACKED = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
-def load_customers(table: PartitionedTable, records: DataFrame) -> None:
+def load_customers(table: PartitionedTable, records: DataFrame, **notes: Any) -> None:
     """Store the cleansed customers so that changes can be merged into them."""
-    table.load(_current(records), hash_buckets(table.spark, "cst_id"))
+    table.load(_current(records), hash_buckets(table.spark, "cst_id"), **notes)
 
 
 def merge_customers(table: PartitionedTable, changes: DataFrame, **notes: Any) -> None:
@@ -34,19 +33,19 @@ def merge_customers(table: PartitionedTable, changes: DataFrame, **notes: Any) -
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The customers ``after`` a merge, each marked as inserted, updated or unchanged."""
     columns = CLEANSED[CUSTOMERS].names
-    values, earlier = F.struct(*columns), F.col("earlier")
-    outcome = F.when(F.isnull(earlier), "inserted").when(earlier != values, "updated").otherwise("unchanged")
-    compared = after.join(before.select("cst_id", values.alias("earlier")), "cst_id", "left")
+    now, was = F.struct(*columns), F.col("was")
+    outcome = F.when(F.isnull(was), "inserted").when(was != now, "updated").otherwise("unchanged")
+    compared = after.join(before.select("cst_id", now.alias("was")), "cst_id", "left")
     return compared.select(*columns, outcome.alias("outcome"))
 
 
-def load_history(table: PartitionedTable, records: DataFrame) -> None:
+def load_history(table: PartitionedTable, records: DataFrame, **notes: Any) -> None:
     """Store each customer's record of each day, marking those that open a version.
 
     Records that change nothing are stored too: if a late record slips in before one, it becomes a
     change back.
     """
-    table.load(_versioned(_identified(records)), hash_buckets(table.spark, "cst_id"))
+    table.load(_versioned(_identified(records)), hash_buckets(table.spark, "cst_id"), **notes)
 
 
 def merge_history(table: PartitionedTable, changes: DataFrame, **notes: Any) -> None:
@@ -66,53 +65,6 @@ def read_history(table: Table) -> DataFrame:
     return versions.select("cst_id", "valid_from", "valid_to", is_current, *_TRACKED)
 
 
-def load_keys(table: Table, records: DataFrame) -> None:
-    """Start the map from customer id to surrogate key, numbering the ids in ascending order."""
-    ids = _first_seen(records.withColumn("extract_date", F.lit(None).cast("date")))
-    table.replace(_with_keys(ids, start=1))
-
-
-def extend_keys(table: Table, changes: DataFrame, **notes: Any) -> None:
-    """Give the next free keys to new ids in order of arrival. Stored keys are never rewritten."""
-    known = table.read()
-    last_key = known.select(F.max("customer_key")).first()[0] or 0
-    arrivals = _first_seen(changes).join(known, "customer_id", "left_anti")
-    table.append(_with_keys(arrivals, start=last_key + 1), **notes)
-
-
-def compare_dimensions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The customers that a rebuild of the dimension added, changed or merely renumbered.
-
-    A customer with several rows is represented by the one with the smallest key.
-    """
-    attributes = [name for name in new.columns if name not in ("customer_key", "customer_id")]
-
-    def first_rows(dimension: DataFrame, side: str) -> DataFrame:
-        first = F.min(F.struct("customer_key", *attributes))
-        return dimension.groupBy("customer_id").agg(first.alias(side))
-
-    was, now = F.col("was"), F.col("now")
-    differing = (F.when(F.isnotnull(was) & ~was[name].eqNullSafe(now[name]), name) for name in attributes)
-    change_type = (
-        F.when(F.isnull(was), "added")
-        .when(F.col("changed_columns") != "", "changed")
-        .otherwise("renumbered")
-    )
-    return (
-        first_rows(new, "now")
-        .join(first_rows(old, "was"), "customer_id", "left")
-        .where(~was.eqNullSafe(now))
-        .withColumn("changed_columns", F.concat_ws(",", *differing))
-        .select(
-            "customer_id",
-            change_type.alias("change_type"),
-            was["customer_key"].alias("old_key"),
-            now["customer_key"].alias("new_key"),
-            "changed_columns",
-        )
-    )
-
-
 def _identified(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("cst_id")).select("cst_id", *CUSTOMER_PRECEDENCE)
 
@@ -131,21 +83,13 @@ def _current(records: DataFrame) -> DataFrame:
 
 
 def _versioned(records: DataFrame) -> DataFrame:
-    dated = records.withColumn("valid_from", iso_date("cst_create_date")).dropna(subset="valid_from")
+    day = F.col("valid_from")
+    dated = records.withColumn("valid_from", iso_date("cst_create_date")).where(F.isnotnull(day))
     # One row per customer and day, so the calendar bounds the window groups.
     daily = _tidied(latest_per_key(dated, ["cst_id", "valid_from"], CUSTOMER_PRECEDENCE))
-    state, by_customer = F.struct(*_TRACKED), Window.partitionBy("cst_id")
-    later_days = by_customer.orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
-    next_version = F.min(F.when(F.col("opens_version"), F.col("valid_from"))).over(later_days)
-    opens_version = ~state.eqNullSafe(F.lag(state).over(by_customer.orderBy("valid_from")))
-    return daily.withColumn("opens_version", opens_version).withColumn("valid_to", F.date_sub(next_version, 1))
-
-
-def _first_seen(records: DataFrame) -> DataFrame:
-    identified = records.where(F.isnotnull("cst_id"))
-    return identified.groupBy(F.col("cst_id").alias("customer_id")).agg(F.min("extract_date").alias("first_seen"))
-
 
-def _with_keys(ids: DataFrame, start: int) -> DataFrame:
-    numbered = number_rows(ids, ["first_seen", "customer_id"], "customer_key", start)
-    return numbered.select("customer_id", "customer_key", "first_seen")
+    state, backwards = F.struct(*_TRACKED), Window.partitionBy("cst_id").orderBy(day.desc())
+    later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    next_version = F.min(F.when(F.col("opens_version"), day)).over(later_days)
+    marked = daily.withColumn("opens_version", ~state.eqNullSafe(F.lead(state).over(backwards)))
+    return marked.withColumn("valid_to", F.date_sub(next_version, 1))

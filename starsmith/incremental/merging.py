@@ -1,8 +1,9 @@
-"""What all merges share: batches of whole nights, and the rewrite of the keys that a batch touches."""
+"""What all merges share: batches of whole nights, and the rewrite of the keys that they touch."""
 
 from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
+from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,36 +11,35 @@ from pyspark.sql import functions as F
 
 from starsmith.operators.lookup import LookupTable, lookup
 from starsmith.operators.staging import materialize
+from starsmith.storage.scratch import scratch_scope
 from starsmith.storage.table import PartitionedTable, Table
 
 LAST_NIGHT = "last_night"
 
 
-def merge_nights(table: Table, changes: DataFrame, merge: Callable[..., None], batches: int = 2) -> None:
+def merge_nights(
+    table: Table, changes: DataFrame, merge: Callable[..., None], batches: int = 2
+) -> None:
     """Catch a table up on the nights it hasn't seen, oldest first, in up to ``batches`` steps.
 
-    ``merge(table, batch, **notes)`` must store the notes with its result. They name the batch's last
-    night, so a run that is interrupted or repeated continues where the table stands.
+    ``merge(table, batch, **notes)`` must store the notes with its result. They name the batch's
+    last night, so a run that is interrupted or repeated continues where the table stands.
     """
     night = F.col("extract_date")
     if merged := table.note(LAST_NIGHT):
         changes = changes.where(night > F.lit(date.fromisoformat(merged)))
     nights = sorted(row.extract_date for row in changes.select(night).distinct().collect())
-    for batch in batched(nights, max(1, (len(nights) + batches - 1) // batches)):
+    for batch in batched(nights, max(1, ceil(len(nights) / batches))):
         rows = changes.where(night.between(batch[0], batch[-1]))
-        merge(table, rows, **{LAST_NIGHT: batch[-1].isoformat()})
-
-
-def set_aside(quarantine: Table, changes: DataFrame) -> None:
-    """Add unusable changes to a quarantine table, each night's once."""
-    merge_nights(quarantine, changes, Table.append, batches=1)
+        with scratch_scope():
+            merge(table, rows, **{LAST_NIGHT: batch[-1].isoformat()})
 
 
 def latest_delivery(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the different rows of the last night that brought any. The result is stored."""
-    last_nights = changes.groupBy(*keys).agg(F.max("extract_date").alias("extract_date"))
-    latest = lookup(changes, last_nights, last_nights.columns, "left_semi")
-    return materialize(latest.distinct())
+    last_nights = materialize(changes.groupBy(*keys).agg(F.max("extract_date").alias("night")))
+    on = {name: name for name in keys} | {"night": "extract_date"}
+    return materialize(lookup(changes, last_nights, on, "left_semi").distinct())
 
 
 def hash_buckets(spark: SparkSession, key: str) -> str:
@@ -52,7 +52,12 @@ def months_of(day: str) -> str:
     return f"substring(CAST({day} AS STRING), 1, 7)"
 
 
-def rewrite_keys(table: PartitionedTable, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
+def rewrite_keys(
+    table: PartitionedTable,
+    keys: DataFrame,
+    rebuild: Callable[[DataFrame], DataFrame],
+    **notes: Any,
+) -> None:
     """Replace the stored rows of ``keys`` by what ``rebuild`` makes of those rows.
 
     The table's parts must follow from the key columns. Parts without any of the keys aren't read,

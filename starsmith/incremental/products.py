@@ -11,10 +11,10 @@ from starsmith.plans.cleansing import end_date_products, tidy_products
 from starsmith.storage.table import PartitionedTable
 
 
-def load_products(table: PartitionedTable, versions: DataFrame) -> None:
+def load_products(table: PartitionedTable, versions: DataFrame, **notes: Any) -> None:
     """Store the cleansed versions, with all versions of a product in one part."""
     cleansed = end_date_products(tidy_products(versions))
-    table.load(cleansed, hash_buckets(table.spark, "dwh_source_key"))
+    table.load(cleansed, hash_buckets(table.spark, "dwh_source_key"), **notes)
 
 
 def unidentified(changes: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def unidentified(changes: DataFrame) -> DataFrame:
 
 
 def merge_products(table: PartitionedTable, changes: DataFrame, **notes: Any) -> None:
-    """Replace versions by id, and derive the end dates anew for each product that gains or loses one.
+    """Replace versions by id, and mend the end dates of each product that gains or loses one.
 
     A correction may move a version to another product, so its old product is looked up as well.
     """

@@ -11,120 +11,125 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.clock import AS_OF
-from starsmith.incremental import customers, products, sales
-from starsmith.incremental.merging import merge_nights, set_aside
-from starsmith.plans.cleansing import cleanse, read_cleansed
-from starsmith.plans.star import CUSTOMER
-from starsmith.schemas import (
-    CLEANSED,
-    CUSTOMER_CHANGES,
-    CUSTOMERS,
-    PRODUCT_CHANGES,
-    PRODUCTS,
-    SALES,
-    SALES_CHANGES,
+from starsmith.incremental import customers, keys, sales
+from starsmith.incremental.merging import merge_nights
+from starsmith.incremental.nightly import (
+    CURRENT_CUSTOMERS,
+    CURRENT_PRODUCTS,
+    CURRENT_SALES,
+    CUSTOMER_HISTORY,
+    update_warehouse,
 )
+from starsmith.plans.cleansing import cleanse
+from starsmith.plans.dimensions import CUSTOMER
+from starsmith.plans.layers import CURRENT, read_cleansed
+from starsmith.plans.summaries import summarize_gold
+from starsmith.schemas import CLEANSED, CUSTOMERS, PRODUCTS, SALES
 from starsmith.session import in_parallel
-from starsmith.sources.tables import read_sources, read_table
-from starsmith.storage.table import PartitionedTable, Table
+from starsmith.sources.tables import read_changes, read_sources
+from starsmith.storage.table import Table
 from starsmith.storage.warehouse import Warehouse
 
-LAYER = "current"
+
+def warehouse_nightly_update(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Merge all three change feeds, publish the star again and give its control totals."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    update_warehouse(warehouse, read_changes(spark, location), as_of, read_sources(spark, location))
+    return summarize_gold(warehouse)
 
 
-def upsert_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Merge customer changes into the stored customers, and tell what this run did to each."""
-    table = (warehouse or Warehouse.scratch(spark)).partitioned_table(LAYER, CUSTOMERS)
-    if not table.exists():
-        customers.load_customers(table, read_table(spark, data_dir, CUSTOMERS))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = CURRENT_CUSTOMERS.start(warehouse, read_sources(spark, location))
     before = table.read()
-    merge_nights(table, read_table(spark, data_dir, CUSTOMER_CHANGES), customers.merge_customers)
+    CURRENT_CUSTOMERS.catch_up(warehouse, read_changes(spark, location))
     return customers.merge_outcomes(before, table.read())
 
 
-def stable_customer_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep a map of surrogate keys that never change, adding new customers at its end."""
-    table = _key_map(warehouse or Warehouse.scratch(spark), data_dir)
-    merge_nights(table, read_table(spark, data_dir, CUSTOMER_CHANGES), customers.extend_keys)
-    return table.read()
-
-
-def customer_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def customer_history(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep every state of every customer with the period in which it held."""
-    table = (warehouse or Warehouse.scratch(spark)).partitioned_table(LAYER, "customer_history")
-    if not table.exists():
-        customers.load_history(table, read_table(spark, data_dir, CUSTOMERS))
-    merge_nights(table, read_table(spark, data_dir, CUSTOMER_CHANGES), customers.merge_history, batches=1)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = CUSTOMER_HISTORY.start(warehouse, read_sources(spark, location))
+    CUSTOMER_HISTORY.catch_up(warehouse, read_changes(spark, location), batches=1)
     return customers.read_history(table)
 
 
-def merge_product_versions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def merge_product_versions(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Merge new, back-dated and corrected product versions, and mend the end dates around them."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.partitioned_table(LAYER, PRODUCTS)
-    if not table.exists():
-        products.load_products(table, read_table(spark, data_dir, PRODUCTS))
-    changes = read_table(spark, data_dir, PRODUCT_CHANGES)
-    set_aside(warehouse.table("quarantine", PRODUCT_CHANGES), products.unidentified(changes))
-    merge_nights(table, changes, products.merge_products)
+    table = CURRENT_PRODUCTS.start(warehouse, read_sources(spark, location))
+    CURRENT_PRODUCTS.catch_up(warehouse, read_changes(spark, location))
     return table.read().select(*CLEANSED[PRODUCTS].names)
 
 
-def upsert_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def upsert_sales(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Merge new, late and corrected order lines into the stored sales."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = _sales_table(warehouse, data_dir)
-    _merge_sales_changes(warehouse, table, data_dir, batches=2)
+    table = CURRENT_SALES.start(warehouse, read_sources(spark, location))
+    CURRENT_SALES.catch_up(warehouse, read_changes(spark, location))
     return table.read()
 
 
-def refresh_monthly_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the sales changes, refresh the months they touch, and show each month before and after."""
+def refresh_monthly_sales(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Merge the sales changes, refresh the months they touch, and show all before and after."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table, summary = _sales_table(warehouse, data_dir), warehouse.partitioned_table(LAYER, "monthly_sales")
+    table = CURRENT_SALES.start(warehouse, read_sources(spark, location))
+    summary = warehouse.partitioned_table(CURRENT, "monthly_sales")
     if not summary.exists():
         sales.refresh_summary(summary, table)
     before = summary.read()
-    _merge_sales_changes(warehouse, table, data_dir, batches=1)
+    CURRENT_SALES.catch_up(warehouse, read_changes(spark, location), batches=1)
     rewritten = sales.refresh_summary(summary, table)
     return sales.compare_summaries(before, summary.read(), rewritten)
 
 
-def late_customer_rekey(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Give stored sales the keys of customers who arrived late, and list these and the still unknown."""
+def stable_customer_keys(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep a map of surrogate keys that never change, adding new customers at its end."""
+    key_map = _key_map(warehouse or Warehouse.scratch(spark), location)
+    merge_nights(key_map, read_changes(spark, location)[CUSTOMERS], keys.extend_keys)
+    return key_map.read()
+
+
+def late_customer_rekey(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Give stored sales the keys of late customers, and list these and the still unknown."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    keys, table = _key_map(warehouse, data_dir), warehouse.partitioned_table(LAYER, "keyed_sales")
+    key_map = _key_map(warehouse, location)
+    table = warehouse.partitioned_table(CURRENT, "keyed_sales")
     if not table.exists():
-        sales.load_keyed_sales(table, read_cleansed(spark, data_dir)[SALES], keys.read())
-    merge_nights(keys, read_table(spark, data_dir, CUSTOMER_CHANGES), customers.extend_keys, batches=1)
-    sales.rekey_waiting_lines(table, keys.read())
-    return sales.late_customers(table.read(), keys.read())
+        keys.load_keyed_sales(table, read_cleansed(spark, location)[SALES], key_map.read())
+    merge_nights(key_map, read_changes(spark, location)[CUSTOMERS], keys.extend_keys, batches=1)
+    keys.rekey_waiting_lines(table, key_map.read())
+    return keys.late_customers(table.read(), key_map.read())
 
 
-def dim_customers_diff(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """What the nightly changes would do to a fully rebuilt customer dimension, customer by customer."""
-    raw = read_sources(spark, data_dir)
-    changes = read_table(spark, data_dir, CUSTOMER_CHANGES).drop("extract_date")
-    changed = raw.replacing(CUSTOMERS, raw[CUSTOMERS].unionByName(changes))
+def dim_customers_diff(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What the nightly changes would do to each customer in a fully rebuilt dimension."""
+    raw = read_sources(spark, location)
+    changes = read_changes(spark, location)[CUSTOMERS].drop("extract_date")
+    changed = raw | {CUSTOMERS: raw[CUSTOMERS].unionByName(changes)}
     builds = (partial(CUSTOMER.build, cleanse(tables, as_of)) for tables in (raw, changed))
-    return customers.compare_dimensions(*in_parallel(spark, builds))
-
-
-def _key_map(warehouse: Warehouse, data_dir: str) -> Table:
-    table = warehouse.table(LAYER, "customer_keys")
-    if not table.exists():
-        customers.load_keys(table, read_table(warehouse.spark, data_dir, CUSTOMERS))
-    return table
+    return keys.compare_dimensions(*in_parallel(spark, builds))
 
 
-def _sales_table(warehouse: Warehouse, data_dir: str) -> PartitionedTable:
-    table = warehouse.partitioned_table(LAYER, SALES)
+def _key_map(warehouse: Warehouse, location: str) -> Table:
+    table = warehouse.table(CURRENT, "customer_keys")
     if not table.exists():
-        sales.load_sales(table, read_table(warehouse.spark, data_dir, SALES))
+        keys.load_keys(table, read_sources(warehouse.spark, location)[CUSTOMERS])
     return table
-
-
-def _merge_sales_changes(warehouse: Warehouse, table: PartitionedTable, data_dir: str, batches: int) -> None:
-    changes = read_table(warehouse.spark, data_dir, SALES_CHANGES)
-    set_aside(warehouse.table("quarantine", SALES_CHANGES), sales.unidentified(changes))
-    merge_nights(table, changes, sales.merge_sales, batches)

@@ -1,4 +1,4 @@
-"""Keep the cleansed order lines, their monthly summary and their customer keys current."""
+"""Keep the cleansed order lines and their monthly summary current."""
 
 from typing import Any
 
@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from starsmith.functions.amounts import total
 from starsmith.functions.dates import month_label, month_start
 from starsmith.incremental.merging import latest_delivery, months_of
-from starsmith.operators.lookup import LookupTable, lookup
+from starsmith.operators.lookup import LookupTable
 from starsmith.plans.cleansing import clean_sales
 from starsmith.storage.table import NULL_PART, PartitionedTable
 
 _LINE_KEY = {"order_key": "sls_ord_num", "product_key": "sls_prd_key"}
 _SALES_VERSION = "sales_version"
-_WAITING = "waiting"
 
 
-def load_sales(table: PartitionedTable, lines: DataFrame) -> None:
+def load_sales(table: PartitionedTable, lines: DataFrame, **notes: Any) -> None:
     """Store the cleansed order lines by order month."""
     cleansed = clean_sales(lines).withColumn("extract_date", F.lit(None).cast("date"))
-    table.load(cleansed, months_of("sls_order_dt"))
+    table.load(cleansed, months_of("sls_order_dt"), **notes)
 
 
 def unidentified(changes: DataFrame) -> DataFrame:
@@ -73,37 +72,3 @@ def compare_summaries(old: DataFrame, new: DataFrame, rewritten: set[str]) -> Da
         .agg(*(total(name).alias(name) for name in measures))
         .withColumn("affected", F.coalesce("month", F.lit(NULL_PART)).isin(sorted(rewritten)))
     )
-
-
-def load_keyed_sales(table: PartitionedTable, sales: DataFrame, keys: DataFrame) -> None:
-    """Store cleansed lines with their customer keys. Lines that wait for theirs get a part of their own."""
-    waits = "customer_key IS NULL AND sls_cust_id IS NOT NULL"
-    table.load(_with_customer_key(sales, keys), f"if({waits}, '{_WAITING}', 'settled')")
-
-
-def waiting_lines(table: PartitionedTable) -> DataFrame:
-    """The stored lines whose customer had no key when they were last looked at."""
-    return table.read_parts({_WAITING})
-
-
-def rekey_waiting_lines(table: PartitionedTable, keys: DataFrame) -> None:
-    """Fill in the keys of customers who have arrived since. No other line is read or rewritten."""
-    table.exchange({_WAITING}, _with_customer_key(waiting_lines(table).drop("customer_key"), keys))
-
-
-def late_customers(keyed_sales: DataFrame, keys: DataFrame) -> DataFrame:
-    """Per customer who was missing from the first load: their lines, and when they arrived, if at all."""
-    # Keys are handed out in order of arrival, so a pushed-down bound skips the first load's lines.
-    last_original = keys.where(F.isnull("first_seen")).select(F.max("customer_key")).first()[0] or 0
-    return (
-        keyed_sales.where(F.isnull("customer_key") | (F.col("customer_key") > last_original))
-        .where(F.isnotnull("sls_cust_id"))
-        .groupBy(F.col("sls_cust_id").alias("customer_id"), "customer_key")
-        .agg(F.count("*").alias("line_count"), total("sls_sales").alias("revenue"))
-        .join(keys.where(F.isnotnull("first_seen")).drop("customer_key"), "customer_id", "left")
-        .select("customer_id", "customer_key", F.col("first_seen").alias("resolved_on"), "line_count", "revenue")
-    )
-
-
-def _with_customer_key(sales: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup(sales, keys.select("customer_id", "customer_key"), {"customer_id": "sls_cust_id"})

@@ -1,4 +1,4 @@
-"""Customer matching that starts from a folder of extracts."""
+"""Customer matching in the warehouse, or the folder of extracts, at ``location``."""
 
 from datetime import datetime
 
@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.clock import AS_OF
 from starsmith.matching import identity, linkage
-from starsmith.plans.cleansing import read_cleansed
-from starsmith.plans.star import describe_customers
+from starsmith.plans.dimensions import describe_customers
+from starsmith.plans.layers import read_cleansed
 from starsmith.schemas import SALES
 
 
-def customer_name_matches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def customer_name_matches(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Pairs of ids that share birthdate and country and have nearly the same name."""
-    return identity.name_matches(describe_customers(read_cleansed(spark, data_dir, as_of)))
+    return identity.name_matches(describe_customers(read_cleansed(spark, location, as_of)))
 
 
-def customer_identity_groups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def customer_identity_groups(
+    spark: SparkSession, location: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """A master id for every customer id, common to all ids of one person."""
-    return identity.identity_groups(describe_customers(read_cleansed(spark, data_dir, as_of)))
+    return identity.identity_groups(describe_customers(read_cleansed(spark, location, as_of)))
 
 
-def customer_match_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def customer_match_model(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Pairs of ids with something in common, and the learned chance that each is one person."""
-    cleansed = read_cleansed(spark, data_dir, as_of)
+    cleansed = read_cleansed(spark, location, as_of)
     return linkage.match_probabilities(describe_customers(cleansed), cleansed[SALES])

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.amounts import holds
 
-_HASHED_FEATURES = 1 << 14
+_FEATURES = 1 << 14
+_WORD = r"([\p{L}\p{N}]+)"
 
 
-def suggest_categories(products: DataFrame, started_before: date) -> DataFrame:
+def suggest_categories(products: DataFrame, cutoff: date) -> DataFrame:
     """A ``predicted_category`` for every row of the product dimension, from name, line and cost.
 
-    Only categorised products that started before ``started_before`` are learned from, which leaves
-    the newer ones for measuring the accuracy.
+    Only categorised products that had started by ``cutoff`` are learned from, which leaves the
+    newer ones for measuring the accuracy.
     """
-    known = F.trim("category")
+    in_training = holds(F.isnotnull("category") & (F.col("start_date") <= F.lit(cutoff)))
     described = products.select(
         "product_key",
-        known.alias("known_category"),
-        holds(F.isnotnull(known) & (F.col("start_date") < F.lit(started_before))).alias("in_training"),
+        F.trim("category").alias("known_category"),
+        in_training.alias("in_training"),
         _terms().alias("terms"),
     )
     shown = ["product_key", "known_category", "in_training"]
@@ -34,7 +35,7 @@ def suggest_categories(products: DataFrame, started_before: date) -> DataFrame:
         return described.select(*shown, only.alias("predicted_category"))
 
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
         LogisticRegression(regParam=0.001, standardization=False, maxIter=20),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
     ]
@@ -52,7 +53,7 @@ def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
 
 def _terms() -> Column:
     """The words of the name, the line, and the order of magnitude of the cost."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"))
+    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(_WORD))
     magnitude = F.floor(F.log2("product_cost")).cast("string")
     traits = F.array(F.concat(F.lit("line:"), "product_line"), F.concat(F.lit("cost:"), magnitude))
     return F.concat(words, F.array_compact(traits))

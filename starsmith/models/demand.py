@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsmith.functions.amounts import total
 from starsmith.functions.dates import month_label, month_number
 from starsmith.operators.staging import materialize
+from starsmith.plans.dimensions import PRODUCT
 from starsmith.plans.star import Star
 
 HORIZON_MONTHS = 6
@@ -22,13 +23,7 @@ def forecast_units(star: Star, cutoff: date, horizon_months: int = HORIZON_MONTH
     all categories together, where chance evens out. ``last_units`` are those of the cutoff's month.
     """
     ahead, units = F.col("ahead"), F.col("units")
-    monthly = materialize(
-        star.lines("category", "order_date", "quantity")
-        .dropna()
-        .where(F.col("quantity") > 0)
-        .groupBy(F.trim("category").alias("category"), (month_number("order_date") - month_number(F.lit(cutoff))).alias("ahead"))
-        .agg(F.sum("quantity").alias("units"))
-    )
+    monthly = materialize(_monthly_units(star, cutoff))
     history = monthly.where(ahead <= 0)
     # One number per calendar month.
     overall = dict(history.groupBy(ahead).agg(F.sum(units)).collect())
@@ -55,9 +50,9 @@ def forecast_units(star: Star, cutoff: date, horizon_months: int = HORIZON_MONTH
 def seasonal_factors(units: Mapping[int, int], horizon_months: int) -> list[float]:
     """Each coming month's units as a multiple of last year's monthly average.
 
-    ``units`` are keyed by month, 0 being the latest. The unbroken run of full years up to then gives
-    each month's share of a year, and a straight line through their totals gives the growth. Without
-    a full year the forecast is flat.
+    ``units`` are keyed by month, 0 being the latest. The unbroken run of full years up to then
+    gives each month's share of a year, and a straight line through their totals gives the growth.
+    Without a full year the forecast is flat.
     """
     years = []
     while all(year := [units.get(month - 12 * len(years), 0) for month in range(-11, 1)]):
@@ -91,14 +86,15 @@ def price_elasticity(star: Star) -> DataFrame:
     y, x = F.ln("quantity"), F.ln("price")
     varies = F.min("price") != F.max("price")
     return (
-        star.lines("category", "product_key", "price", "quantity")
-        .where(F.isnotnull("product_key") & (F.col("price") > 0) & (F.col("quantity") > 0))
-        .groupBy("category", "product_key")
+        star.lines("product_key", "price", "quantity")
+        .where((F.col("price") > 0) & (F.col("quantity") > 0))
+        .groupBy("product_key")
         .agg(
             F.count("*").alias("lines"),
             F.when(varies, F.regr_sxy(y, x)).alias("xy"),
             F.when(varies, F.regr_sxx(y, x)).alias("xx"),
         )
+        .join(star.dimension(PRODUCT).select("product_key", "category"), "product_key")
         .groupBy("category")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -106,3 +102,15 @@ def price_elasticity(star: Star) -> DataFrame:
             F.try_divide(F.sum("xy"), F.sum("xx")).alias("elasticity"),
         )
     )
+
+
+def _monthly_units(star: Star, cutoff: date) -> DataFrame:
+    """The ``units`` sold per ``category`` and month, counted in months ``ahead`` of the cutoff."""
+    sold = F.when(F.col("quantity") > 0, F.col("quantity"))
+    ahead = month_number("month") - month_number(F.lit(cutoff))
+    return (
+        star.totals("category", "month", units=sold)
+        .dropna()
+        .groupBy(F.trim("category").alias("category"), ahead.alias("ahead"))
+        .agg(F.sum("units").alias("units"))
+    )

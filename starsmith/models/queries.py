@@ -1,4 +1,4 @@
-"""Models that are trained on a folder of extracts.
+"""Models that are trained on the warehouse, or the folder of extracts, at ``location``.
 
 A predictive model learns only from what was known at its cutoff. Its quality on the later data is
 logged and stored as ``models.<name>_quality`` in the given ``warehouse``, or else in a new one.
@@ -12,58 +12,78 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmith.clock import AS_OF
 from starsmith.models import categories, demand, recommendations, repeat_purchase, segments
 from starsmith.operators.staging import materialize
-from starsmith.plans.cleansing import read_cleansed
-from starsmith.plans.star import PRODUCT, read_star
+from starsmith.plans.dimensions import PRODUCT
+from starsmith.plans.layers import read_cleansed, read_star
 from starsmith.reports.customers import rfm_measures
 from starsmith.schemas import SALES
 from starsmith.storage.warehouse import Warehouse
 
 LAST_TRAINING_DAY = date(2025, 11, 30)
-FIRST_HELD_OUT_PRODUCT_START = date(2025, 1, 1)
+LAST_TRAINING_PRODUCT_START = date(2024, 12, 31)
 
 _log = logging.getLogger(__name__)
 
 
-def customer_clusters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def customer_clusters(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Five segments of buyers, learned from their recency, frequency and spend."""
-    buyers = rfm_measures(read_cleansed(spark, data_dir)[SALES], as_of.date())
+    buyers = rfm_measures(read_cleansed(spark, location)[SALES], as_of.date())
     return segments.cluster_customers(buyers, ["recency_days", "order_count", "revenue"])
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = LAST_TRAINING_DAY) -> DataFrame:
-    """Each customer's chance of ordering in the six months after ``cutoff``, and whether they did."""
-    sales = read_cleansed(spark, data_dir)[SALES]
+def repeat_purchase_model(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = LAST_TRAINING_DAY,
+) -> DataFrame:
+    """Each customer's chance of ordering in the six months after ``cutoff``, and if they did."""
+    sales = read_cleansed(spark, location)[SALES]
     predictions = repeat_purchase.predict_repeat_purchases(sales, cutoff)
     _report(warehouse, "repeat_purchase", repeat_purchase.prediction_quality(predictions))
     return predictions
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = LAST_TRAINING_DAY) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = LAST_TRAINING_DAY,
+) -> DataFrame:
     """Each category's forecast and actual units for the six months after that of ``cutoff``."""
-    forecast = demand.forecast_units(read_star(spark, data_dir), cutoff)
+    forecast = demand.forecast_units(read_star(spark, location), cutoff)
     _report(warehouse, "demand_forecast", demand.forecast_error(forecast))
     return forecast.drop("last_units")
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = LAST_TRAINING_DAY) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = LAST_TRAINING_DAY,
+) -> DataFrame:
     """Ten products for each customer that they hadn't bought by ``cutoff``, best first."""
-    sales = read_cleansed(spark, data_dir)[SALES]
+    sales = read_cleansed(spark, location)[SALES]
     chosen = materialize(recommendations.recommend(sales, cutoff))
-    _report(warehouse, "recommendations", recommendations.recommendation_hits(chosen, sales, cutoff))
+    _report(warehouse, "recommendations", recommendations.count_hits(chosen, sales, cutoff))
     return chosen
 
 
-def product_category_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, started_before: date = FIRST_HELD_OUT_PRODUCT_START) -> DataFrame:
+def product_category_model(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = LAST_TRAINING_PRODUCT_START,
+) -> DataFrame:
     """A suggested category for every current product, learned from the older categorised ones."""
-    products = PRODUCT.build(read_cleansed(spark, data_dir))
-    suggestions = materialize(categories.suggest_categories(products, started_before))
+    products = read_star(spark, location).dimension(PRODUCT)
+    suggestions = materialize(categories.suggest_categories(products, cutoff))
     _report(warehouse, "product_category", categories.suggestion_accuracy(suggestions))
     return suggestions
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, location: str) -> DataFrame:
     """Per category, how strongly the quantity on an order line responds to its price."""
-    return demand.price_elasticity(read_star(spark, data_dir))
+    return demand.price_elasticity(read_star(spark, location))
 
 
 def _report(warehouse: Warehouse | None, model: str, quality: DataFrame) -> None:

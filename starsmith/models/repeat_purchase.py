@@ -16,7 +16,9 @@ HORIZON_MONTHS = 6
 _RECENT_DAYS = (90, 180, 365)
 
 
-def predict_repeat_purchases(sales: DataFrame, cutoff: date, horizon_months: int = HORIZON_MONTHS) -> DataFrame:
+def predict_repeat_purchases(
+    sales: DataFrame, cutoff: date, horizon_months: int = HORIZON_MONTHS
+) -> DataFrame:
     """Per customer as of ``cutoff``: the ``probability`` of an order within the horizon.
 
     The model learns from how customers stood one and two horizons before the cutoff and what they
@@ -50,7 +52,7 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
 
 
 def _standings(sales: DataFrame, cutoff: date, horizon_months: int) -> DataFrame:
-    """Each customer's features at the cutoff and at two earlier points, and whether they then bought."""
+    """Each customer's features at the cutoff and two earlier points, and if they then bought."""
     day, boundary, back = F.col("sls_order_dt"), F.col("boundary"), F.col("horizons_back")
     first_unseen_day = F.date_add(F.lit(cutoff), 1)
     horizon_end = F.add_months(first_unseen_day, (1 - back) * horizon_months)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from starsmith.operators.staging import materialize
 from starsmith.session import in_parallel
 
 
-def cluster_customers(customers: DataFrame, measures: Sequence[str], clusters: int = 5, starts: int = 3) -> DataFrame:
+def cluster_customers(
+    customers: DataFrame, measures: Sequence[str], clusters: int = 5, starts: int = 3
+) -> DataFrame:
     """Add a ``cluster`` from 0, found by k-means on the standardised logarithms of ``measures``.
 
     Logarithms keep a few very large accounts from taking clusters of their own. K-means can settle
@@ -21,11 +23,15 @@ def cluster_customers(customers: DataFrame, measures: Sequence[str], clusters: i
     customers = materialize(customers)
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in measures]
     spreads = customers.select(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    scaled = [(x - mean) / deviation if deviation else F.lit(0.0) for x, (mean, deviation) in zip(logs, spreads)]
-    if not any(deviation for _, deviation in spreads):
+    scaled = [(x - mean) / deviation for x, (mean, deviation) in zip(logs, spreads) if deviation]
+    if not scaled:
         return customers.withColumn("cluster", F.lit(0))
-
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    attempts = (KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster") for seed in range(starts))
-    models = in_parallel(customers.sparkSession, (partial(kmeans.fit, points) for kmeans in attempts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster")
+        return kmeans.fit(points)
+
+    models = in_parallel(customers.sparkSession, (partial(fit, seed) for seed in range(starts)))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")

@@ -22,19 +22,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = _simplified(links)
     while not links.isEmpty():
-        seed = len(merges)
-        lowest = F.min(F.least(_by_hash("a", seed), _by_hash("b", seed)))["node"]
-        leaders = _both_ways(links).groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
-        merges.append(materialize(leaders))
-        leader_of_a = LookupTable(merges[-1], {"node": "a"})
-        for _ in ("a", "b"):
-            links = leader_of_a.join(links).selectExpr("b AS a", "component AS b")
-        links = _simplified(links)
+        merges.append(_choose_leaders(links, seed=len(merges)))
+        links = _links_between_leaders(links, merges[-1])
 
     labels = merges.pop() if merges else links.toDF("node", "component")
     for earlier in reversed(merges):
         followed = lookup(earlier, labels.toDF("component", "final"), "component")
-        labels = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
+        label = F.coalesce("final", "component")
+        labels = materialize(followed.select("node", label.alias("component")))
     return labels
 
 
@@ -77,8 +72,23 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.select("node", "link_count", "score")
 
 
-def _by_hash(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component`` that it joins in this pass."""
+
+    def by_hash(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+
+    leader = F.min(F.least(by_hash("a"), by_hash("b")))["node"]
+    neighbourhoods = _both_ways(links).groupBy(F.col("a").alias("node"))
+    return materialize(neighbourhoods.agg(leader.alias("component")))
+
+
+def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    # Each step replaces ``a`` by its leader and turns the link around, so two replace both ends.
+    leader_of_a = LookupTable(leaders, {"node": "a"})
+    for _ in range(2):
+        links = leader_of_a.join(links).selectExpr("b AS a", "component AS b")
+    return _simplified(links)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ class LookupTable:
             return rows.join(F.broadcast(self._table), conditions, how).drop(*self._keys)
 
         profiled = rows if keys_like is None else keys_like
-        hot_in_rows = _hot_hashes(profiled, self._row_keys, self._tasks)
+        hot_in_rows = _hot_hashes(profiled, self._row_hash, self._tasks)
         hot_in_table = self._hot_in_table - hot_in_rows
         table = self._table
         if how in _FILTERING_JOINS and self._hot_in_table:
@@ -90,9 +90,20 @@ class LookupTable:
             joined = joined.where(F.isnull("_copied") | F.isnotnull("_table_salt"))
         return joined.select(*columns)
 
+    @cached_property
+    def _table_hash(self) -> Column:
+        return F.xxhash64(*self._keys)
+
+    @cached_property
+    def _row_hash(self) -> Column:
+        # Equal numbers of different widths hash differently.
+        types = dict(self._table.dtypes)
+        keys = zip(self._row_keys, self._keys)
+        return F.xxhash64(*(key.try_cast(types[name]) for key, name in keys))
+
     @cached_property
     def _hot_in_table(self) -> set[int]:
-        return _hot_hashes(self._table, self._keys, self._tasks)
+        return _hot_hashes(self._table, self._table_hash, self._tasks)
 
     def _shuffled_strategy(self) -> str:
         """Hashing spares the rows a sort, but can't spill: a task's share of the table must fit.
@@ -112,17 +123,20 @@ class LookupTable:
         self, rows: DataFrame, table: DataFrame, hot_in_rows: set[int], hot_in_table: set[int]
     ) -> tuple[DataFrame, DataFrame]:
         """Spread each key over the salts on the side where it is hot, and copy it on the other."""
-        spread_table, copied = _is_among(self._keys, hot_in_table), F.lit(False)
+        spread_rows = _is_among(self._row_hash, hot_in_rows)
+        copy_table = _is_among(self._table_hash, hot_in_rows)
+        spread_table = _is_among(self._table_hash, hot_in_table)
+        copy_rows = F.lit(False)
         if hot_in_table:
             # A row is copied only if it surely has a match, so its unmatched copies can be dropped.
             # The hashes, and so these keys, number at most _MAX_HOT_KEYS.
             present = table.where(spread_table).select(*self._keys).distinct()
             present = F.broadcast(present.withColumn("_copied", F.lit(True)))
             rows = rows.join(present, self._equalities(), "left").drop(*self._keys)
-            copied = F.col("_copied")
+            copy_rows = F.col("_copied")
         return (
-            self._with_salt(rows, "_row_salt", _is_among(self._row_keys, hot_in_rows), copied),
-            self._with_salt(table, "_table_salt", spread_table, _is_among(self._keys, hot_in_rows)),
+            self._with_salt(rows, "_row_salt", spread_rows, copy_rows),
+            self._with_salt(table, "_table_salt", spread_table, copy_table),
         )
 
     def _with_salt(self, frame: DataFrame, name: str, spread: Column, copied: Column) -> DataFrame:
@@ -145,7 +159,7 @@ def lookup(
 
 
 def measure(table: DataFrame) -> tuple[int, int]:
-    """A table's rows and uncompressed bytes: per row a word for each column, one more, its texts."""
+    """A table's rows and its bytes in memory: a word per row and per value, plus all texts."""
     texts = [field.name for field in table.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
     lengths = (f"zeroifnull(sum(octet_length(CAST(`{name}` AS string))))" for name in texts)
     rows, *text_bytes = table.selectExpr("count(*)", *lengths).first()
@@ -159,13 +173,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _hot_hashes(frame: DataFrame, keys: Sequence[Column | str], tasks: int) -> set[int]:
+def _hot_hashes(frame: DataFrame, key_hash: Column, tasks: int) -> set[int]:
     """The hashes of repeated keys that alone would fill more than half of an average task."""
     sketch = f"approx_top_k(key, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})"
-    hashed = frame.select(F.xxhash64(*keys).alias("key"))
-    rows, commonest = hashed.selectExpr("count(*)", sketch).first()
+    rows, commonest = frame.select(key_hash.alias("key")).selectExpr("count(*)", sketch).first()
     return {key for key, count in commonest if count > max(1, rows / tasks / 2)}
 
 
-def _is_among(keys: Sequence[Column | str], hashes: set[int]) -> Column:
-    return F.xxhash64(*keys).isin(sorted(hashes)) if hashes else F.lit(False)
+def _is_among(key_hash: Column, hashes: set[int]) -> Column:
+    return key_hash.isin(sorted(hashes)) if hashes else F.lit(False)

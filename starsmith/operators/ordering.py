@@ -5,7 +5,7 @@ there. These operators cut the sort order into ranges instead. Each range is han
 only one small summary per range passes between them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from starsmith.operators.lookup import lookup
 from starsmith.operators.staging import materialize
 
-# monotonically_increasing_id holds the partition number above this many bits of row position.
-_POSITION_BITS = 33
+# By the name of a new column: an aggregate function and the value that it is applied to.
+_Measures = Mapping[str, tuple[Callable[[Column | str], Column], Column | str]]
+
+_ROWS_BEFORE = (Window.unboundedPreceding, -1)
+# monotonically_increasing_id holds a row's position within its partition in these bits.
+_POSITION_MASK = (1 << 33) - 1
 
 
 def number_rows(
@@ -28,8 +32,8 @@ def number_rows(
     ranged = _sorted_ranges(rows, order_by)
     sizes = dict(ranged.groupBy("_range").count().collect())
     every_size = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    firsts = F.lit(list(accumulate(every_size, initial=start))).cast("array<bigint>")
-    return ranged.select((firsts[F.col("_range")] + F.col("_position")).alias(name), *rows.columns)
+    firsts = ", ".join(map(str, accumulate(every_size, initial=start)))
+    return ranged.select(F.expr(f"array({firsts})[_range] + _position").alias(name), *rows.columns)
 
 
 def with_preceding(
@@ -47,35 +51,21 @@ def with_preceding(
     maxima = maxima or {}
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in maxima.items()}
-    groups = list(group_by) or ["_everything"]
-    ranged = _sorted_ranges(rows.withColumn("_everything", F.lit(0)), [*group_by, *order_by])
-
-    before = (Window.unboundedPreceding, -1)
-    earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(*before)
-    # Only a range's first group can have begun earlier, so there is at most one row per range.
-    carried = (
-        ranged.groupBy("_range", *groups)
-        .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+    # Inside a struct, nulls are equal.
+    ranged = _sorted_ranges(rows, [*group_by, *order_by])
+    ranged = ranged.withColumn("_group", F.struct(F.lit(0), *group_by))
+
+    in_range = Window.partitionBy(*group_by, "_range").orderBy("_position")
+    before = in_range.rowsBetween(*_ROWS_BEFORE)
+    local = {name: combine(value).over(before) for name, (combine, value) in measures.items()}
+    return (
+        ranged.withColumns(local)
+        .join(F.broadcast(_carried_over(ranged, measures)), ["_range", "_group"], "left")
         .select(
-            F.struct("_range", *groups).alias("_continued"),
-            F.count("*").over(earlier_ranges).alias("_earlier_ranges"),
-            *(
-                combine(name).over(earlier_ranges).alias(f"_carried_{name}")
-                for name, (combine, _) in measures.items()
-            ),
+            *rows.columns,
+            *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums),
+            *(F.greatest(name, f"_carried_{name}").alias(name) for name in maxima),
         )
-        .where("_earlier_ranges > 0")
-    )
-
-    in_range = Window.partitionBy("_range", *groups).orderBy(*order_by).rowsBetween(*before)
-    local = ranged.withColumns(
-        {name: combine(value).over(in_range) for name, (combine, value) in measures.items()}
-    )
-    continued = F.struct("_range", *groups) == F.col("_continued")
-    return local.join(F.broadcast(carried), continued, "left").select(
-        *rows.columns,
-        *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums),
-        *(F.greatest(name, f"_carried_{name}").alias(name) for name in maxima),
     )
 
 
@@ -108,9 +98,30 @@ def _sorted_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFra
     """A stored, sorted copy in which each row knows its ``_range`` and its ``_position`` there."""
     # Sorting last by source partition lets even a flood of equal rows span several ranges.
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
-    stored = materialize(ordered.select(*rows.columns, F.monotonically_increasing_id().alias("_id")))
-    return stored.select(
-        *rows.columns,
-        F.shiftright("_id", _POSITION_BITS).cast("int").alias("_range"),
-        F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1).alias("_position"),
+    return materialize(
+        ordered.select(
+            *rows.columns,
+            F.spark_partition_id().alias("_range"),
+            F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias("_position"),
+        )
+    )
+
+
+def _carried_over(ranged: DataFrame, measures: _Measures) -> DataFrame:
+    """What a group brings into each of its ranges from the earlier ones.
+
+    Only a group that opens a range can lie in several. So there is one opener per range to
+    broadcast, and the result has at most two rows per range.
+    """
+    openers = ranged.where(F.col("_position") == 0).select("_group")
+    per_range = (
+        ranged.join(F.broadcast(openers), "_group", "left_semi")
+        .groupBy("_group", "_range")
+        .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+    )
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(*_ROWS_BEFORE)
+    carried = (
+        combine(name).over(earlier).alias(f"_carried_{name}")
+        for name, (combine, _) in measures.items()
     )
+    return per_range.select("_group", "_range", *carried)

@@ -52,7 +52,7 @@ def resolve_overlaps(periods: DataFrame, key: str, precedence: Sequence[str]) ->
     The result is stored, and has the key, the ``precedence`` columns and the new bounds.
     """
     periods = materialize(
-        periods.where(F.isnotnull(key) & _overlap("valid_from", "valid_from", "valid_from", "valid_to"))
+        periods.where(F.isnotnull(key) & _begins_by("valid_from", "valid_to"))
         .groupBy(key, "valid_from", "valid_to")
         .agg(F.max(F.struct(*precedence)).alias("_values"))
     )
@@ -71,7 +71,9 @@ def resolve_overlaps(periods: DataFrame, key: str, precedence: Sequence[str]) ->
 
 
 def _overlap(first: str, last: str, other_first: str, other_last: str) -> Column:
-    def begins_by(start: str, end: str) -> Column:
-        return F.col(start) <= F.coalesce(end, start)
+    return _begins_by(first, other_last) & _begins_by(other_first, last)
 
-    return begins_by(first, other_last) & begins_by(other_first, last)
+
+def _begins_by(start: str, end: str) -> Column:
+    """Whether ``start`` is known and not after ``end``, which may be open."""
+    return F.col(start) <= F.coalesce(end, start)

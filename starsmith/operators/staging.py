@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.storage.files import PARQUET_OPTIONS, Folder
+from starsmith.storage.files import PARQUET_OPTIONS
+from starsmith.storage.scratch import ScratchFolder
 
 _REPEAT_BLOCK = 100_000
 
@@ -18,7 +19,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     read only the columns it needs.
     """
     spark = rows.sparkSession
-    path = Folder.fresh(spark, "stage") / "rows"
+    path = ScratchFolder(spark, "stage") / "rows"
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -31,9 +31,13 @@ def end_date_versions(
     """
     heap = F.pmod(F.hash(F.spark_partition_id(), *tie_break), shuffle_partitions(rows.sparkSession))
     from_the_top = Window.partitionBy(key, start, "_heap").orderBy(*map(F.desc, tie_break))
-    dealt = rows.withColumn("_heap", heap).withColumn("_top", F.row_number().over(from_the_top) == 1)
-
-    out_of_the_way = F.when(~F.col("_top"), F.struct(start, "_heap"))
-    in_sequence = Window.partitionBy(key, out_of_the_way).orderBy(start, *tie_break)
-    next_start = F.when(F.col("_top"), F.lead(start).over(in_sequence)).otherwise(F.col(start))
-    return dealt.withColumn(end, F.date_sub(next_start, 1)).drop("_heap", "_top")
+    is_top = F.col("_depth") == 1
+    in_sequence = Window.partitionBy(key, "_buried_in").orderBy(start, *tie_break)
+    next_start = F.when(is_top, F.lead(start).over(in_sequence)).otherwise(F.col(start))
+    return (
+        rows.withColumn("_heap", heap)
+        .withColumn("_depth", F.row_number().over(from_the_top))
+        .withColumn("_buried_in", F.when(~is_top, F.struct(start, "_heap")))
+        .withColumn(end, F.date_sub(next_start, 1))
+        .drop("_heap", "_depth", "_buried_in")
+    )

@@ -7,10 +7,9 @@ streams as they are.
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.clock import AS_OF
 from starsmith.functions import codes
 from starsmith.functions.amounts import repaired_price, repaired_sales
 from starsmith.functions.dates import within_past_years
@@ -25,7 +24,7 @@ from starsmith.schemas import (
     PRODUCTS,
     SALES,
 )
-from starsmith.sources.tables import Tables, read_sources
+from starsmith.sources.tables import Tables
 
 MAX_AGE_YEARS = 100
 
@@ -118,7 +117,7 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_demographics(records: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+def clean_demographics(records: DataFrame, as_of: datetime) -> DataFrame:
     """ERP demographics under the CRM's customer numbers, without impossible birthdates."""
     birthdate = F.col("bdate")
     return records.withColumn("bdate", iso_date("bdate")).select(
@@ -135,7 +134,7 @@ def clean_locations(records: DataFrame) -> DataFrame:
     )
 
 
-def cleanse(raw: Mapping[str, DataFrame], as_of: datetime = AS_OF) -> Tables:
+def cleanse(raw: Mapping[str, DataFrame], as_of: datetime) -> Tables:
     """The six cleansed tables, under the names of the raw ones. Categories pass unchanged."""
     rules = {
         CUSTOMERS: clean_customers,
@@ -146,8 +145,3 @@ def cleanse(raw: Mapping[str, DataFrame], as_of: datetime = AS_OF) -> Tables:
         CATEGORIES: lambda records: records,
     }
     return Tables(rules, lambda name: rules[name](raw[name]))
-
-
-def read_cleansed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Tables:
-    """The cleansed tables, computed on the fly from a folder of raw extracts."""
-    return cleanse(read_sources(spark, data_dir), as_of)

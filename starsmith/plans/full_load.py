@@ -1,17 +1,10 @@
-"""The nightly job: from a CSV delivery to a validated star."""
+"""The full load: from a CSV delivery to a validated star."""
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
-from starsmith.clock import AS_OF
-from starsmith.operators.staging import union_all
 from starsmith.plans.loads import load_bronze, load_gold, load_silver
-from starsmith.plans.star import PublishedStar
-from starsmith.quality.suites import gold_checks, run_suite, source_checks
-from starsmith.schemas import SALES
-from starsmith.session import in_parallel
+from starsmith.quality.suites import validate
 from starsmith.sources.csv_feed import CsvRules
 from starsmith.sources.delivery import feed_folders
 from starsmith.storage.audit import Load
@@ -21,7 +14,7 @@ from starsmith.storage.warehouse import Warehouse
 def load_warehouse(
     warehouse: Warehouse,
     landing: str | Mapping[str, str],
-    as_of: datetime = AS_OF,
+    as_of: datetime,
     rules: CsvRules = CsvRules(),
     strict: bool = False,
     resume: bool = False,
@@ -33,18 +26,8 @@ def load_warehouse(
     """
     load = Load(warehouse, resume)
     load_bronze(load, landing if isinstance(landing, Mapping) else feed_folders(landing), rules)
-    load_silver(load, as_of=as_of, strict=strict)
+    load_silver(load, as_of, strict=strict)
     load_gold(load)
     with load.step("quality"):
-        validate(warehouse, as_of)
+        validate(warehouse, as_of.date())
     return load
-
-
-def validate(warehouse: Warehouse, as_of: datetime = AS_OF) -> DataFrame:
-    """Run both check suites on the stored layers, keep their findings and return their verdicts."""
-    bronze, silver = warehouse.read_layer("bronze"), warehouse.read_layer("silver")
-    suites = [
-        lambda: run_suite(warehouse, "sources", source_checks(bronze, silver, as_of.date())),
-        lambda: run_suite(warehouse, "gold", gold_checks(PublishedStar(warehouse), silver[SALES])),
-    ]
-    return union_all(in_parallel(warehouse.spark, suites))

@@ -5,7 +5,7 @@ other load side by side, and one that fails doesn't stop the others. A layer's n
 move to the new rows only once all of its tables are stored.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from functools import cache, partial
@@ -13,72 +13,71 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.clock import AS_OF
 from starsmith.operators.staging import union_all
 from starsmith.plans.cleansing import cleanse
+from starsmith.plans.dimensions import DIMENSIONS
 from starsmith.plans.quarantine import quarantine
-from starsmith.plans.star import DIMENSIONS, DerivedStar
+from starsmith.plans.star import DerivedStar
 from starsmith.schemas import BRONZE, FACT_SALES, FILES, REJECTS, SILVER
 from starsmith.session import in_parallel
-from starsmith.sources.csv_feed import CsvRules, ParsedFeed, parse_feed, read_lines
+from starsmith.sources.csv_feed import CsvRules, ParsedFeed, read_lines
 from starsmith.storage.audit import Load
+from starsmith.storage.scratch import scratch_scope
 from starsmith.storage.warehouse import LAYERS, Warehouse
 
 
 def load_bronze(load: Load, paths: Mapping[str, str], rules: CsvRules = CsvRules()) -> None:
     """Replace the six raw tables by the CSV files at ``paths``: a file, folder or glob per feed.
 
-    Bad lines go to ``bronze.rejected_lines``, and ``bronze.delivered_files`` accounts for each file.
+    Bad lines go to ``bronze.rejected_lines``; ``bronze.delivered_files`` accounts for each file.
     """
     spark = load.warehouse.spark
 
     @cache
     def parsed(feed: str) -> ParsedFeed:
-        return parse_feed(read_lines(spark.read, paths[feed]), feed, rules)
+        return ParsedFeed(read_lines(spark.read, paths[feed]), feed, rules)
+
+    def good_rows(feed: str) -> DataFrame:
+        return parsed(feed).rows()
 
-    feeds = {feed: lambda feed=feed: parsed(feed).rows for feed in BRONZE}
     accounts = {
-        REJECTS: lambda: union_all(parsed(feed).rejects for feed in BRONZE),
-        FILES: lambda: union_all(parsed(feed).files for feed in BRONZE),
+        REJECTS: lambda: union_all(parsed(feed).rejects() for feed in BRONZE),
+        FILES: lambda: union_all(parsed(feed).files() for feed in BRONZE),
     }
     with _layer(load, "bronze"):
-        for tables in (feeds, accounts):
-            in_parallel(spark, (partial(load.refresh, "bronze", *table) for table in tables.items()))
+        _refresh(load, "bronze", {feed: partial(good_rows, feed) for feed in BRONZE})
+        _refresh(load, "bronze", accounts)
 
 
 def load_silver(
-    load: Load,
-    raw: Mapping[str, DataFrame] | None = None,
-    as_of: datetime = AS_OF,
-    strict: bool = False,
+    load: Load, as_of: datetime, raw: Mapping[str, DataFrame] | None = None, strict: bool = False
 ) -> None:
     """Replace the six cleansed tables, from ``raw`` or else from the bronze layer.
 
     With ``strict``, a raw value that the typed layer can't hold ends the load before any table is
     replaced.
     """
-    warehouse = load.warehouse
-    raw = warehouse.read_layer("bronze") if raw is None else raw
+    raw = load.warehouse.read_layer("bronze") if raw is None else raw
     cleansed = cleanse(raw, as_of)
 
-    def refresh(name: str) -> None:
-        load.refresh("silver", name, lambda: stamped(cleansed[name]))
+    def stamped_rows(name: str) -> DataFrame:
+        return stamped(cleansed[name])
 
     with _layer(load, "silver"):
         if strict:
-            quarantine(warehouse, raw, strict=True)
-        in_parallel(warehouse.spark, (partial(refresh, name) for name in SILVER))
+            quarantine(load.warehouse, raw, strict=True)
+        _refresh(load, "silver", {name: partial(stamped_rows, name) for name in SILVER})
 
 
 def load_gold(load: Load, cleansed: Mapping[str, DataFrame] | None = None) -> None:
-    """Replace the dimensions and then the fact, from ``cleansed`` or else from the silver layer."""
+    """Replace the dimensions and then the fact, from ``cleansed`` or else from the silver layer.
+
+    The fact is keyed from the stored dimensions, and notes which of their versions it used.
+    """
     warehouse = load.warehouse
     cleansed = warehouse.read_layer("silver") if cleansed is None else cleansed
     with _layer(load, "gold"):
-        in_parallel(
-            warehouse.spark,
-            (partial(load.refresh, "gold", d.name, partial(d.build, cleansed)) for d in DIMENSIONS),
-        )
+        _refresh(load, "gold", {d.name: partial(d.build, cleansed) for d in DIMENSIONS})
         tables = {d.name: warehouse.table("gold", d.name) for d in DIMENSIONS}
         versions = {name: table.version().number for name, table in tables.items()}
         stored = {name: table.read(versions[name]) for name, table in tables.items()}
@@ -86,14 +85,14 @@ def load_gold(load: Load, cleansed: Mapping[str, DataFrame] | None = None) -> No
 
 
 def load_from_raw(
-    warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: datetime = AS_OF, resume: bool = False
+    warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: datetime, resume: bool = False
 ) -> Load:
     """Load silver and gold from raw tables that lie elsewhere.
 
-    With ``resume``, the tables that the latest load completed are kept and only the others are built.
+    With ``resume``, only the tables that the latest load didn't complete are built.
     """
     load = Load(warehouse, resume)
-    load_silver(load, raw, as_of)
+    load_silver(load, as_of, raw)
     load_gold(load)
     return load
 
@@ -103,10 +102,15 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("dwh_create_date", F.current_timestamp())
 
 
+def _refresh(load: Load, layer: str, builds: Mapping[str, Callable[[], DataFrame]]) -> None:
+    refreshes = (partial(load.refresh, layer, name, build) for name, build in builds.items())
+    in_parallel(load.warehouse.spark, refreshes)
+
+
 @contextmanager
 def _layer(load: Load, layer: str) -> Iterator[None]:
     warehouse = load.warehouse
-    with load.step(layer):
+    with load.step(layer), scratch_scope():
         warehouse.create_layer(layer)
         yield
         publish = partial(warehouse.publish, layer)

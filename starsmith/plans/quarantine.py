@@ -29,19 +29,14 @@ class UnreadableValuesError(ValueError):
 def unfit_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that hold an unfit value, whole, with a list of their ``problems``."""
     texts = [column.name for column in raw.schema if column.dataType == schemas.TEXT]
-    reasons = {name: _reason(name) for name in texts}
-    problems = F.array(
-        *(
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), why.alias("reason"))
-            for name, why in reasons.items()
-        )
-    )
-    return raw.where(reduce(or_, map(F.isnotnull, reasons.values()))).withColumn(
-        "problems", F.filter(problems, lambda problem: F.isnotnull(problem["reason"]))
-    )
+    problems = F.filter(F.array(*map(_problem, texts)), lambda found: F.isnotnull(found["reason"]))
+    suspects = raw.where(reduce(or_, map(_is_suspect, texts)))
+    return suspects.withColumn("problems", problems).where(F.size("problems") > 0)
 
 
-def quarantine(warehouse: Warehouse, raw: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
+def quarantine(
+    warehouse: Warehouse, raw: Mapping[str, DataFrame], strict: bool = False
+) -> DataFrame:
     """Store each table's unfit rows as ``quarantine.<table>``, and count them per unfit value.
 
     With ``strict``, any such row raises ``UnreadableValuesError`` once all have been stored.
@@ -60,16 +55,34 @@ def quarantine(warehouse: Warehouse, raw: Mapping[str, DataFrame], strict: bool
     return problems.groupBy(*problems.columns).agg(F.count("*").alias("row_count"))
 
 
-def _reason(name: str) -> Column:
-    value = F.col(name)
-    reason = F.when(F.isnull(value), None).when(F.length(value) > schemas.MAX_TEXT_LENGTH, "too_long")
+def _as_read(name: str) -> Column:
     if name in _NUMBER_WIDTHS:
-        return reason.when(F.isnull(whole_number(name, _NUMBER_WIDTHS[name])), "bad_number")
+        return whole_number(name, _NUMBER_WIDTHS[name])
     if name in _ISO_DATES:
-        return reason.when(F.isnull(iso_date(name)), "bad_date")
+        return iso_date(name)
+    if name in SALES_DATES:
+        return compact_date(name)
+    return F.col(name)
+
+
+def _is_suspect(name: str) -> Column:
+    return _is_too_long(name) | (F.isnotnull(name) & F.isnull(_as_read(name)))
+
+
+def _is_too_long(name: str) -> Column:
+    return F.length(name) > schemas.MAX_TEXT_LENGTH
+
+
+def _problem(name: str) -> Column:
+    """The column's name and value, with a ``reason`` that is null if the value is fit."""
+    unfit = _is_suspect(name)
     if name in SALES_DATES:
         # Zero and numbers of another length are the source's ways to say "no date", not errors.
-        claims_to_be_a_day = (F.length(F.rtrim(value)) == 8) & (whole_number(name) != 0)
-        unfit = F.isnull(whole_number(name)) | claims_to_be_a_day
-        return reason.when(F.isnull(compact_date(name)) & unfit, "bad_date")
-    return reason
+        number = whole_number(name)
+        unfit &= F.isnull(number) | ((number != 0) & (F.length(F.rtrim(name)) == 8))
+    unreadable = "bad_number" if name in _NUMBER_WIDTHS else "bad_date"
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.col(name).alias("raw_value"),
+        F.when(_is_too_long(name), "too_long").when(unfit, unreadable).alias("reason"),
+    )

@@ -1,213 +1,237 @@
 """Loads that start from a folder of extracts and return what they stored.
 
-Each writes to the given ``warehouse``, or else to a new one in the cluster's checkpoint folder.
+Each writes to the given ``warehouse``, or else to a new one in the cluster's checkpoint folder. The
+raw layer is loaded from the extract that holds a CSV delivery line by line.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmith import schemas
 from starsmith.clock import AS_OF
-from starsmith.functions.amounts import total
 from starsmith.operators.staging import union_all
 from starsmith.plans import loads
-from starsmith.plans.cleansing import read_cleansed
+from starsmith.plans.cleansing import cleanse
+from starsmith.plans.dimensions import CUSTOMER, PRODUCT
 from starsmith.plans.full_load import load_warehouse
+from starsmith.plans.layers import read_cleansed, read_raw, read_star
 from starsmith.plans.quarantine import quarantine
-from starsmith.plans.star import CUSTOMER, PRODUCT, PublishedStar, read_star
-from starsmith.schemas import (
-    BRONZE,
-    CATEGORIES,
-    CLEANSED,
-    CUSTOMERS,
-    DELIVERY_LINES,
-    DEMOGRAPHICS,
-    FACT_SALES,
-    FILES,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-)
-from starsmith.sources.csv_feed import CsvRules, parse_feed, parse_lines, read_lines
+from starsmith.plans.star import PublishedStar
+from starsmith.plans.summaries import summarize_gold, summarize_silver
+from starsmith.sources.csv_feed import CsvRules, ParsedFeed, parse_lines, read_lines
 from starsmith.sources.delivery import feed_folders, land_delivery
-from starsmith.sources.tables import read_sources, read_table
+from starsmith.sources.tables import read_table
 from starsmith.storage.audit import Load
-from starsmith.storage.files import Folder
+from starsmith.storage.scratch import ScratchFolder
 from starsmith.storage.warehouse import Warehouse
 
 
-def load_bronze(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_bronze(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load a CSV delivery into the raw layer, and tell for each file what became of its lines."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    loads.load_bronze(Load(warehouse), feed_folders(_land(spark, data_dir, *BRONZE)))
-    return warehouse.table("bronze", FILES).read()
+    loads.load_bronze(Load(warehouse), _land(spark, location, *schemas.BRONZE))
+    return warehouse.table("bronze", schemas.FILES).read()
 
 
-def bronze_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def bronze_customers(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Reload only the raw customer table from its CSV files."""
-    return _reload_feed(spark, data_dir, warehouse, CUSTOMERS, CsvRules())
+    return _reload_feed(spark, location, warehouse, schemas.CUSTOMERS)
 
 
-def bronze_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def bronze_products(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Reload only the raw product versions from their CSV files."""
+    return _reload_feed(spark, location, warehouse, schemas.PRODUCTS)
+
+
+def bronze_sales(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Reload only the raw order lines from their CSV files."""
-    return _reload_feed(spark, data_dir, warehouse, SALES, CsvRules())
+    return _reload_feed(spark, location, warehouse, schemas.SALES)
+
+
+def bronze_demographics(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Reload only the raw ERP demographics from their CSV files."""
+    return _reload_feed(spark, location, warehouse, schemas.DEMOGRAPHICS)
 
 
-def bronze_products_quoted(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def bronze_locations(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Reload only the raw ERP locations from their CSV files."""
+    return _reload_feed(spark, location, warehouse, schemas.LOCATIONS)
+
+
+def bronze_products_quoted(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Reload the raw products from CSV files with quoted fields, keeping every readable line."""
     rules = CsvRules(quoted=True, max_bad_lines=None)
-    return _reload_feed(spark, data_dir, warehouse, PRODUCTS, rules)
+    return _reload_feed(spark, location, warehouse, schemas.PRODUCTS, rules)
 
 
-def bronze_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def bronze_rejects(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and list a delivery's bad lines without loading it, for the source to correct."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    lines = read_table(spark, data_dir, DELIVERY_LINES).where(F.col("line_no") != 1)
+    lines = read_table(spark, location, schemas.DELIVERY_LINES).where(F.col("line_no") != 1)
     rejects = union_all(
         parse_lines(lines.where(F.col("feed") == feed), schema)
         .where(F.isnotnull("reason"))
-        .select("feed", "file_name", "line_no", "reason", "field_count", "line_text")
-        for feed, schema in BRONZE.items()
+        .select(*schemas.DELIVERY_ACCOUNTS[schemas.REJECTS].names)
+        for feed, schema in schemas.BRONZE.items()
     )
-    return warehouse.store("bronze", loads.REJECTS, rejects)
+    return (warehouse or Warehouse.scratch(spark)).store("bronze", schemas.REJECTS, rejects)
 
 
-def load_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF) -> DataFrame:
-    """Rebuild the cleansed layer, and give each table's rows in and out, null cells and load time."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    raw, load = read_sources(spark, data_dir), Load(warehouse)
-    loads.load_silver(load, raw, as_of)
-    rows_in = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in raw.items())
-    stored = union_all(
-        rows.select(F.lit(name).alias("table_name"), _null_cells(rows).alias("null_cells"))
-        for name, rows in warehouse.read_layer("silver").items()
-    )
-    steps = load.outcome().select("table_name", "row_count", "seconds")
-    return (
-        rows_in.withColumn("rows_in", F.lit(1))
-        .unionByName(stored, allowMissingColumns=True)
-        .unionByName(steps, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(
-            total("rows_in").alias("rows_in"),
-            F.max("row_count").alias("rows_out"),
-            total("null_cells").alias("null_cells"),
-            F.max("seconds").alias("seconds"),
-        )
-    )
+def load_silver(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Rebuild the cleansed layer, and give each table's rows in and out, nulls and load time."""
+    raw, load = read_raw(spark, location), Load(warehouse or Warehouse.scratch(spark))
+    loads.load_silver(load, as_of, raw)
+    return summarize_silver(load, raw)
 
 
-def silver_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_customers(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rebuild the cleansed customers: the latest record of each, with tidy names and codes."""
-    return _recleanse(spark, data_dir, warehouse, CUSTOMERS)
+    return _recleanse(spark, location, warehouse, schemas.CUSTOMERS)
 
 
-def silver_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_products(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rebuild the cleansed product versions, each ending the day before the next begins."""
-    return _recleanse(spark, data_dir, warehouse, PRODUCTS)
+    return _recleanse(spark, location, warehouse, schemas.PRODUCTS)
 
 
-def silver_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_sales(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rebuild the cleansed order lines, with typed dates and repaired amounts and prices."""
-    return _recleanse(spark, data_dir, warehouse, SALES)
+    return _recleanse(spark, location, warehouse, schemas.SALES)
 
 
-def silver_demographics(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def silver_demographics(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Rebuild the cleansed demographics, without birthdates that are impossible at ``as_of``."""
-    return _recleanse(spark, data_dir, warehouse, DEMOGRAPHICS, as_of)
+    return _recleanse(spark, location, warehouse, schemas.DEMOGRAPHICS, as_of)
 
 
-def silver_locations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_locations(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rebuild the cleansed locations, with the CRM's customer numbers and country names."""
-    return _recleanse(spark, data_dir, warehouse, LOCATIONS)
+    return _recleanse(spark, location, warehouse, schemas.LOCATIONS)
 
 
-def silver_categories(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_categories(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Copy the product categories to the cleansed layer as they are."""
-    return _recleanse(spark, data_dir, warehouse, CATEGORIES)
+    return _recleanse(spark, location, warehouse, schemas.CATEGORIES)
 
 
-def silver_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
+def silver_quarantine(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, strict: bool = False
+) -> DataFrame:
     """Set aside the rows with values that the typed layer can't hold, and count them per value."""
-    return quarantine(warehouse or Warehouse.scratch(spark), read_sources(spark, data_dir), strict)
+    return quarantine(warehouse or Warehouse.scratch(spark), read_raw(spark, location), strict)
 
 
-def load_gold(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def load_gold(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Publish the star, and give each table's rows, null cells, distinct keys and revenue."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    loads.load_gold(Load(warehouse), read_cleansed(spark, data_dir, as_of))
-    measures = {
-        "customer_keys": (F.count_distinct, "customer_key"),
-        "product_keys": (F.count_distinct, "product_key"),
-        "revenue": (F.sum, "sales_amount"),
-    }
-    return union_all(
-        rows.select(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total(_null_cells(rows)).alias("null_cells"),
-            *(
-                (measure(column) if column in rows.columns else F.lit(None)).cast("bigint").alias(label)
-                for label, (measure, column) in measures.items()
-            ),
-        )
-        for name, rows in warehouse.read_layer("gold").items()
-    )
+    loads.load_gold(Load(warehouse), read_cleansed(spark, location, as_of))
+    return summarize_gold(warehouse)
 
 
-def dim_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF) -> DataFrame:
-    """Publish the customer dimension."""
-    rows = CUSTOMER.build(read_cleansed(spark, data_dir, as_of))
+def dim_customers(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Publish the customer dimension: CRM customers with their ERP birthdate and country."""
+    rows = CUSTOMER.build(read_cleansed(spark, location, as_of))
     return (warehouse or Warehouse.scratch(spark)).store("gold", CUSTOMER.name, rows)
 
 
-def dim_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the dimension of current products."""
-    rows = PRODUCT.build(read_cleansed(spark, data_dir))
+def dim_products(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the dimension of current products with their categories."""
+    rows = PRODUCT.build(read_cleansed(spark, location))
     return (warehouse or Warehouse.scratch(spark)).store("gold", PRODUCT.name, rows)
 
 
-def fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def fact_sales(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Publish the sales fact, together with the dimensions that its keys point to."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    loads.load_gold(Load(warehouse), read_cleansed(spark, data_dir, as_of))
-    return warehouse.table("gold", FACT_SALES).read()
+    loads.load_gold(Load(warehouse), read_cleansed(spark, location, as_of))
+    return warehouse.table("gold", schemas.FACT_SALES).read()
 
 
-def sales_wide(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def sales_wide(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Export the star as one flat table with a folder per order month, for reporting tools."""
     export = (warehouse or Warehouse.scratch(spark)).table("exports", "sales_wide")
-    wide = read_star(spark, data_dir, as_of).wide()
+    wide = read_star(spark, location, as_of).wide()
     export.replace(wide, "order_month")
     return export.read().select(*wide.columns)
 
 
-def warehouse_full_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF) -> DataFrame:
-    """Build and validate the whole warehouse from a CSV delivery, and return its star, flattened."""
+def warehouse_full_load(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Build and validate the whole warehouse from a CSV delivery; return its star, flattened."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_warehouse(warehouse, _land(spark, data_dir, *BRONZE), as_of)
+    load_warehouse(warehouse, _land(spark, location, *schemas.BRONZE), as_of)
     return PublishedStar(warehouse).wide()
 
 
-def _land(spark: SparkSession, data_dir: str, *feeds: str) -> str:
-    landing = Folder.fresh(spark, "landing").path
-    lines = read_table(spark, data_dir, DELIVERY_LINES)
+def _land(spark: SparkSession, location: str, *feeds: str) -> dict[str, str]:
+    """Lay the delivery's lines out as CSV files, and return the folder of each feed."""
+    landing = ScratchFolder(spark, "landing").path
+    lines = read_table(spark, location, schemas.DELIVERY_LINES)
     land_delivery(lines.where(F.col("feed").isin(*feeds)), landing)
-    return landing
-
-
-def _reload_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, feed: str, rules: CsvRules) -> DataFrame:
-    lines = read_lines(spark.read, feed_folders(_land(spark, data_dir, feed))[feed])
-    rows = parse_feed(lines, feed, rules).rows
+    return feed_folders(landing)
+
+
+def _reload_feed(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None,
+    feed: str,
+    rules: CsvRules = CsvRules(),
+) -> DataFrame:
+    lines = read_lines(spark.read, _land(spark, location, feed)[feed])
+    rows = ParsedFeed(lines, feed, rules).rows()
     return (warehouse or Warehouse.scratch(spark)).store("bronze", feed, rows)
 
 
-def _recleanse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str, as_of: datetime = AS_OF) -> DataFrame:
-    rows = loads.stamped(read_cleansed(spark, data_dir, as_of)[name])
-    stored = (warehouse or Warehouse.scratch(spark)).store("silver", name, rows)
-    return stored.select(*CLEANSED[name].names)
-
-
-def _null_cells(rows: DataFrame) -> Column:
-    return sum(F.isnull(name).cast("int") for name in rows.columns)
+def _recleanse(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None,
+    name: str,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    rows = cleanse(read_raw(spark, location), as_of)[name]
+    stored = (warehouse or Warehouse.scratch(spark)).store("silver", name, loads.stamped(rows))
+    return stored.select(*rows.columns)

@@ -1,38 +1,23 @@
-"""The star schema (gold layer): customer and product dimensions around the sales fact.
+"""The star schema (gold layer): the sales fact between the customer and product dimensions.
 
-Business keys are compared without their padding. Nothing is dropped for lack of a match, and a key
-that a source repeats multiplies the rows that match it; the quality checks report both.
+Reports ask a ``Star`` for columns and leave the joins to it, so the same report runs on a stored
+star and on one that is worked out on the fly.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmith.clock import AS_OF
-from starsmith.functions.codes import first_known
-from starsmith.functions.dates import month_label
-from starsmith.functions.parsing import iso_date
-from starsmith.operators.lookup import LookupTable, lookup
-from starsmith.operators.ordering import number_rows
+from starsmith.functions.dates import month_label, month_start
+from starsmith.functions.parsing import as_column
+from starsmith.operators.lookup import LookupTable
 from starsmith.operators.staging import materialize, repeat_rows
-from starsmith.plans.cleansing import read_cleansed
-from starsmith.schemas import (
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    FACT_SALES,
-    GOLD,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-)
+from starsmith.plans.dimensions import DIMENSIONS, Dimension
+from starsmith.schemas import FACT_SALES, GOLD, PRODUCTS, SALES
 from starsmith.session import in_parallel
 from starsmith.storage.warehouse import Warehouse
 
@@ -47,104 +32,62 @@ _FACT_NAMES = {
     "sls_quantity": "quantity",
     "sls_price": "price",
 }
-_WIDE_CUSTOMER_COLUMNS = ("customer_id", "country", "gender", "marital_status", "birthdate")
-_WIDE_PRODUCT_COLUMNS = ("product_number", "category", "sub_category", "product_line", "product_cost")
-
-
-def describe_customers(cleansed: Mapping[str, DataFrame]) -> DataFrame:
-    """CRM customers with what the ERP knows of them. For the gender, the CRM is trusted first."""
-    customers = described = cleansed[CUSTOMERS]
-    for source, columns in ((DEMOGRAPHICS, ["bdate", "gen"]), (LOCATIONS, ["cntry"])):
-        erp = cleansed[source].select(F.trim("cid").alias("cid"), *columns)
-        described = LookupTable(erp, {"cid": F.trim("cst_key")}).join(described, keys_like=customers)
-    return described.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cntry").alias("country"),
-        F.col("cst_marital_status").alias("marital_status"),
-        F.col("bdate").alias("birthdate"),
-        first_known("cst_gndr", "gen").alias("gender"),
-        iso_date("cst_create_date").alias("create_date"),
-    )
-
-
-def describe_products(cleansed: Mapping[str, DataFrame]) -> DataFrame:
-    """The current version of each product, with its ERP category."""
-    current = cleansed[PRODUCTS].where(F.isnull("prd_end_dt"))
-    categories = cleansed[CATEGORIES].select(F.trim("id").alias("id"), "cat", "subcat", "maintenance")
-    return lookup(current, categories, {"id": F.trim("cat_id")}).select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("sub_category"),
-        "maintenance",
-        F.col("prd_cost").alias("product_cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-    )
+_WIDE_ATTRIBUTES = (
+    *("customer_id", "country", "gender", "marital_status", "birthdate"),
+    *("product_number", "category", "sub_category", "product_line", "product_cost"),
+)
 
 
 @dataclass(frozen=True)
-class Dimension:
-    """How a dimension is built and numbered, and by which business key order lines find its rows.
-
-    ``business_key`` and ``sales_key`` are SQL expressions over the dimension and the cleansed sales.
-    """
+class Link:
+    """A prepared join that gives order lines a dimension's ``attributes`` by their ``column``."""
 
-    name: str
-    key: str
-    describe: Callable[[Mapping[str, DataFrame]], DataFrame]
-    key_order: tuple[str, ...]
-    business_key: str
-    sales_key: str
-
-    def build(self, cleansed: Mapping[str, DataFrame]) -> DataFrame:
-        """The dimension, with surrogate keys from 1 that depend only on its rows' values."""
-        rows = self.describe(cleansed)
-        others = [name for name in rows.columns if name not in self.key_order]
-        return number_rows(rows, [*self.key_order, *others], self.key)
-
-    def columns_among(self, columns: Sequence[str]) -> list[str]:
-        """Those of ``columns`` that this dimension provides."""
-        return [name for name in columns if name in GOLD[self.name].names]
-
-
-CUSTOMER = Dimension(
-    name=DIM_CUSTOMERS,
-    key="customer_key",
-    describe=describe_customers,
-    key_order=("customer_id", "country", "birthdate", "gender"),
-    business_key="customer_id",
-    sales_key="sls_cust_id",
-)
-PRODUCT = Dimension(
-    name=DIM_PRODUCTS,
-    key="product_key",
-    describe=describe_products,
-    key_order=("start_date", "product_number", "product_id"),
-    business_key="trim(product_number)",
-    sales_key="trim(sls_prd_key)",
-)
-DIMENSIONS = (PRODUCT, CUSTOMER)
+    column: str
+    attributes: Sequence[str]
+    table: LookupTable
+    how: str
 
 
 class Star(ABC):
     """What reports read, whether the star is stored or worked out on the fly."""
 
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
     @abstractmethod
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The rows of ``CUSTOMER`` or ``PRODUCT``."""
 
-    @abstractmethod
-    def lines(self, *columns: str) -> DataFrame:
+    def lines(self, *columns: str, linked_to: Collection[Dimension] = ()) -> DataFrame:
         """One row per fact row, with any columns of the fact and of its two dimensions.
 
-        Ask only for the columns you need: the work done follows from them.
+        There is also ``month``, the first day of the order's month. Ask only for the columns you
+        need: the work done follows from them. Rows that lack a dimension in ``linked_to`` are left
+        out.
         """
+        return _follow(self._links(columns, linked_to), self._order_lines()).select(*columns)
+
+    def totals(
+        self, *by: str, linked_to: Collection[Dimension] = (), **measures: Column | str
+    ) -> DataFrame:
+        """Sums of ``measures``, which are expressions over the fact, per group of ``lines``.
+
+        If a dimension is too large to broadcast, the lines are added up per key before they are
+        shuffled to it.
+        """
+
+        def add_up(rows: DataFrame, groups: Iterable[str]) -> DataFrame:
+            return rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in measures))
+
+        links = self._links(by, linked_to)
+        lines = self._order_lines().withColumns({n: as_column(m) for n, m in measures.items()})
+        large = [link for link in links if not link.table.is_small]
+        if large:
+            last = max(large, key=lambda link: len(link.attributes))
+            lines = _follow([link for link in links if link is not last], lines)
+            known = (name for name in by if name not in (last.column, *last.attributes))
+            lines, links = materialize(add_up(lines, [last.column, *known])), [last]
+        return add_up(_follow(links, lines), by)
 
     def fact(self) -> DataFrame:
         """The sales fact."""
@@ -152,10 +95,24 @@ class Star(ABC):
 
     def wide(self) -> DataFrame:
         """The fact as one flat table, with the order month and the commonly used attributes."""
-        attributes = (*_WIDE_CUSTOMER_COLUMNS, *_WIDE_PRODUCT_COLUMNS)
-        return self.lines(*FACT_COLUMNS, *attributes).select(
-            *FACT_COLUMNS, month_label("order_date").alias("order_month"), *attributes
+        return self.lines(*FACT_COLUMNS, *_WIDE_ATTRIBUTES).select(
+            *FACT_COLUMNS, month_label("order_date").alias("order_month"), *_WIDE_ATTRIBUTES
+        )
+
+    @abstractmethod
+    def _order_lines(self) -> DataFrame:
+        """The order lines before any join, under the fact's column names."""
+
+    @abstractmethod
+    def link(self, dimension: Dimension, columns: Sequence[str], how: str = "left") -> Link | None:
+        """The join to a dimension that order lines need in order to have ``columns``, if any."""
+
+    def _links(self, columns: Sequence[str], linked_to: Collection[Dimension]) -> list[Link]:
+        preparations = (
+            partial(self.link, dimension, columns, "inner" if dimension in linked_to else "left")
+            for dimension in DIMENSIONS
         )
+        return [link for link in in_parallel(self._spark, preparations) if link]
 
 
 class DerivedStar(Star):
@@ -169,43 +126,35 @@ class DerivedStar(Star):
     def __init__(
         self, cleansed: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame] | None = None
     ):
-        self.cleansed = cleansed
+        super().__init__(cleansed[PRODUCTS].sparkSession)
+        self._cleansed = cleansed
         self._built = dict(dimensions or {})
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension.name not in self._built:
-            self._built[dimension.name] = dimension.build(self.cleansed)
+            self._built[dimension.name] = dimension.build(self._cleansed)
         return self._built[dimension.name]
 
-    def lines(self, *columns: str) -> DataFrame:
-        return self.linker(*columns)(self.cleansed[SALES])
-
-    def linker(self, *columns: str) -> Callable[[DataFrame], DataFrame]:
-        """Prepare the dimensions once, for turning any cleansed order lines into ``lines``."""
-        spark = self.cleansed[SALES].sparkSession
-        tables = in_parallel(spark, (partial(self.lookup_table, d, columns) for d in DIMENSIONS))
-
-        def link(sales: DataFrame) -> DataFrame:
-            linked = sales
-            for table in tables:
-                linked = table.join(linked, keys_like=sales)
-            return linked.withColumnsRenamed(_FACT_NAMES).select(*columns)
-
-        return link
-
-    def lookup_table(self, dimension: Dimension, columns: Sequence[str]) -> LookupTable:
-        """The part of a dimension that order lines must be joined to in order to get ``columns``."""
+    def link(self, dimension: Dimension, columns: Sequence[str], how: str = "left") -> Link:
         wanted = dimension.columns_among(columns)
         is_stored = dimension.key in wanted or dimension.name in self._built
-        rows = self.dimension(dimension) if is_stored else dimension.describe(self.cleansed)
-        rows = rows.select(F.expr(dimension.business_key).alias("business_key"), *wanted)
-        if not wanted:
+        rows = self.dimension(dimension) if is_stored else dimension.describe(self._cleansed)
+        rows = rows.select(dimension.comparable(dimension.business_key).alias("key"), *wanted)
+        if not wanted and how == "left":
             # The join then only multiplies lines, so the few repeated keys are all that matter.
-            repeated = rows.groupBy("business_key").count().where("count > 1")
-            rows = repeat_rows(materialize(repeated), "count")
+            rows = repeat_rows(materialize(rows.groupBy("key").count().where("count > 1")), "count")
         elif not is_stored:
             rows = materialize(rows)
-        return LookupTable(rows, {"business_key": F.expr(dimension.sales_key)})
+        table = LookupTable(rows, {"key": dimension.comparable(dimension.sales_key)})
+        return Link(dimension.sales_key, wanted, table, how)
+
+    def fact_builder(self) -> Callable[[DataFrame], DataFrame]:
+        """Prepare the dimensions once, for turning any cleansed order lines into fact rows."""
+        links = self._links(FACT_COLUMNS, linked_to=())
+        return lambda sales: _follow(links, _as_fact(sales)).select(*FACT_COLUMNS)
+
+    def _order_lines(self) -> DataFrame:
+        return _with_month(_as_fact(self._cleansed[SALES]))
 
 
 class PublishedStar(Star):
@@ -216,26 +165,36 @@ class PublishedStar(Star):
     """
 
     def __init__(self, warehouse: Warehouse):
-        table = warehouse.table("gold", FACT_SALES)
-        version = table.version()
-        self._fact = table.read(version.number)
-        self._dimensions = {
-            d.name: warehouse.table("gold", d.name).read(version.notes.get(d.name)) for d in DIMENSIONS
-        }
+        super().__init__(warehouse.spark)
+        self._warehouse = warehouse
+        self._fact_version = warehouse.table("gold", FACT_SALES).version()
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        return self._dimensions[dimension.name]
+        version = self._fact_version.notes.get(dimension.name)
+        return self._warehouse.table("gold", dimension.name).read(version)
+
+    def link(self, dimension: Dimension, columns: Sequence[str], how: str = "left") -> Link | None:
+        wanted = [name for name in dimension.columns_among(columns) if name != dimension.key]
+        if not wanted and how == "left":
+            return None
+        rows = self.dimension(dimension).select(dimension.key, *wanted)
+        return Link(dimension.key, wanted, LookupTable(rows, dimension.key), how)
+
+    def _order_lines(self) -> DataFrame:
+        fact = self._warehouse.table("gold", FACT_SALES)
+        return _with_month(fact.read(self._fact_version.number))
+
+
+def _follow(links: Iterable[Link], lines: DataFrame) -> DataFrame:
+    linked = lines
+    for link in links:
+        linked = link.table.join(linked, link.how, keys_like=lines)
+    return linked
+
 
-    def lines(self, *columns: str) -> DataFrame:
-        lines = self._fact
-        for dimension in DIMENSIONS:
-            wanted = [name for name in dimension.columns_among(columns) if name != dimension.key]
-            if wanted:
-                attributes = self.dimension(dimension).select(dimension.key, *wanted)
-                lines = LookupTable(attributes, dimension.key).join(lines, keys_like=self._fact)
-        return lines.select(*columns)
+def _as_fact(sales: DataFrame) -> DataFrame:
+    return sales.withColumnsRenamed(_FACT_NAMES)
 
 
-def read_star(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DerivedStar:
-    """The star, computed on the fly from a folder of raw extracts."""
-    return DerivedStar(read_cleansed(spark, data_dir, as_of))
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("month", month_start("order_date"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starsmith.operators.lookup import LookupTable, lookup
 from starsmith.operators.staging import materialize
-from starsmith.plans.star import CUSTOMER, FACT_COLUMNS, PRODUCT, Dimension, Star
+from starsmith.plans.dimensions import CUSTOMER, PRODUCT, Dimension
+from starsmith.plans.star import FACT_COLUMNS, Star
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -24,10 +25,10 @@ def fact_orphans(star: Star, *further_columns: str) -> DataFrame:
 
 
 def repeated_business_keys(dimension: Dimension, rows: DataFrame, sales: DataFrame) -> DataFrame:
-    """Business keys that the dimension's ``rows`` repeat, and the cleansed ``sales`` they multiply."""
-    keys = rows.select(F.expr(dimension.business_key).alias("business_key")).dropna()
+    """Business keys that a dimension's ``rows`` repeat, and the ``sales`` that they multiply."""
+    keys = rows.select(dimension.comparable(dimension.business_key).alias("business_key")).dropna()
     repeated = materialize(repeated_keys(keys, "business_key"))
-    quoted = sales.select(F.expr(dimension.sales_key).alias("business_key"))
+    quoted = sales.select(dimension.comparable(dimension.sales_key).alias("business_key"))
     affected = lookup(quoted, repeated.select("business_key"), "business_key", "left_semi")
     return repeated.join(affected.groupBy("business_key").count(), "business_key", "left").select(
         F.lit(dimension.name).alias("dimension"),

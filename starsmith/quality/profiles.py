@@ -71,7 +71,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def source_disagreements(cleansed: Mapping[str, DataFrame]) -> DataFrame:
-    """Customer numbers that a system lacks or repeats, or on which the systems contradict each other."""
+    """Customer numbers that a system lacks or repeats, or on which the systems disagree."""
     nothing = F.lit(None).cast("string")
     mentions = union_all(
         cleansed[table].select(
@@ -118,10 +118,10 @@ def reconcile_sales(raw_sales: DataFrame, star: Star) -> DataFrame:
             F.sum(repaired).alias("silver_amount"),
         )
     )
-    is_linked = F.isnotnull("customer_id") & F.isnotnull("product_number")
+    is_linked = F.isnotnull("customer_key") & F.isnotnull("product_key")
     published = (
-        star.lines("order_date", "sales_amount", "customer_id", "product_number")
-        .groupBy(month_start("order_date").alias("month"))
+        star.lines("month", "sales_amount", "customer_key", "product_key")
+        .groupBy("month")
         .agg(
             F.count("*").alias("fact_rows"),
             F.sum("sales_amount").alias("fact_amount"),

@@ -1,4 +1,8 @@
-"""Checks and profiles that start from a folder of extracts."""
+"""Checks and profiles of the warehouse, or the folder of extracts, at ``location``.
+
+The suites keep their findings in the given ``warehouse``, or else in a new one in the cluster's
+checkpoint folder.
+"""
 
 from datetime import date, datetime
 from functools import partial
@@ -7,104 +11,133 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.clock import AS_OF
 from starsmith.operators.staging import union_all
-from starsmith.plans.cleansing import cleanse, read_cleansed
+from starsmith.plans.dimensions import DIMENSIONS, Dimension
+from starsmith.plans.layers import read_cleansed, read_raw, read_star
 from starsmith.plans.loads import load_gold
-from starsmith.plans.star import DIMENSIONS, Dimension, PublishedStar, read_star
+from starsmith.plans.star import DerivedStar, PublishedStar
 from starsmith.quality import gold_checks, profiles, source_checks, suites
 from starsmith.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
 from starsmith.session import in_parallel
-from starsmith.sources.tables import read_sources, read_table
 from starsmith.storage.audit import Load
 from starsmith.storage.warehouse import Warehouse
 
 
-def check_suite_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def check_suite_sources(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Run every check of the raw and cleansed layers, keep the findings and give the verdicts."""
-    raw = read_sources(spark, data_dir)
-    checks = suites.source_checks(raw, cleanse(raw, as_of), as_of.date())
+    raw, cleansed = read_raw(spark, location), read_cleansed(spark, location, as_of)
+    checks = suites.source_checks(raw, cleansed, as_of.date())
     return suites.run_suite(warehouse or Warehouse.scratch(spark), "sources", checks)
 
 
-def check_suite_gold(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Publish the star to a trial warehouse, run every check on it and give the verdicts."""
-    warehouse, cleansed = Warehouse.scratch(spark), read_cleansed(spark, data_dir, as_of)
-    load_gold(Load(warehouse), cleansed)
-    checks = suites.gold_checks(PublishedStar(warehouse), cleansed[SALES])
-    return suites.run_suite(warehouse, "gold", checks)
+def check_suite_gold(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Run every check of the published star, keep the findings and give the verdicts.
+
+    Where no star is published yet, a trial one is built first.
+    """
+    checked, cleansed = Warehouse(spark, location), read_cleansed(spark, location, as_of)
+    trial = Warehouse.scratch(spark)
+    if not checked.has_layer("gold"):
+        load_gold(Load(trial), cleansed)
+        checked = trial
+    checks = suites.gold_checks(PublishedStar(checked), cleansed[SALES])
+    return suites.run_suite(warehouse or trial, "gold", checks)
 
 
-def check_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_duplicate_ids(spark: SparkSession, location: str) -> DataFrame:
     """Raw customer and product ids that are repeated or missing."""
-    return source_checks.duplicate_ids(read_sources(spark, data_dir))
+    return source_checks.duplicate_ids(read_raw(spark, location))
 
 
-def check_superseded_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_superseded_customers(spark: SparkSession, location: str) -> DataFrame:
     """The customer records that cleansing discards for a later one."""
-    return source_checks.superseded_customers(read_table(spark, data_dir, CUSTOMERS))
+    return source_checks.superseded_customers(read_raw(spark, location)[CUSTOMERS])
 
 
-def check_padded_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_padded_text(spark: SparkSession, location: str) -> DataFrame:
     """Names and category texts with spaces at either end."""
-    return source_checks.padded_text(read_sources(spark, data_dir))
+    return source_checks.padded_text(read_raw(spark, location))
 
 
-def check_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_code_values(spark: SparkSession, location: str) -> DataFrame:
     """The spellings found in each coded column, beside their cleansed values."""
-    return profiles.code_values(read_sources(spark, data_dir))
+    return profiles.code_values(read_raw(spark, location))
 
 
-def check_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_product_rules(spark: SparkSession, location: str) -> DataFrame:
     """Raw product versions without a usable cost, or that start after they end."""
-    return source_checks.broken_product_rules(read_table(spark, data_dir, PRODUCTS))
+    return source_checks.broken_product_rules(read_raw(spark, location)[PRODUCTS])
+
 
+def check_product_periods(spark: SparkSession, location: str) -> DataFrame:
+    """Raw product versions whose end overlaps the next version or leaves a gap before it."""
+    return source_checks.disjointed_periods(read_raw(spark, location)[PRODUCTS])
 
-def check_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def check_sales_dates(spark: SparkSession, location: str) -> DataFrame:
     """Order, ship and due dates that aren't real eight-digit days."""
-    return source_checks.invalid_sales_dates(read_table(spark, data_dir, SALES))
+    return source_checks.invalid_sales_dates(read_raw(spark, location)[SALES])
 
 
-def check_sales_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sales_date_order(spark: SparkSession, location: str) -> DataFrame:
     """Order lines that claim to have been ordered after they were shipped or due."""
-    return source_checks.misordered_sales_dates(read_table(spark, data_dir, SALES))
+    return source_checks.misordered_sales_dates(read_raw(spark, location)[SALES])
 
 
-def check_sales_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sales_amounts(spark: SparkSession, location: str) -> DataFrame:
     """Combinations of amount, quantity and price that aren't positive or don't multiply out."""
-    return source_checks.inconsistent_amounts(read_table(spark, data_dir, SALES))
+    return source_checks.inconsistent_amounts(read_raw(spark, location)[SALES])
+
+
+def check_order_consistency(spark: SparkSession, location: str) -> DataFrame:
+    """Orders whose lines disagree on the customer or on the order date."""
+    return source_checks.contradictory_orders(read_cleansed(spark, location)[SALES])
 
 
-def check_birthdates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, earliest: date = source_checks.EARLIEST_PLAUSIBLE_BIRTHDATE) -> DataFrame:
+def check_birthdates(
+    spark: SparkSession,
+    location: str,
+    as_of: datetime = AS_OF,
+    earliest: date = source_checks.EARLIEST_PLAUSIBLE_BIRTHDATE,
+) -> DataFrame:
     """ERP birthdates that are unreadable, implausibly early or in the future."""
-    demographics = read_table(spark, data_dir, DEMOGRAPHICS)
+    demographics = read_raw(spark, location)[DEMOGRAPHICS]
     return source_checks.implausible_birthdates(demographics, as_of.date(), earliest)
 
 
-def check_erp_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_erp_orphans(spark: SparkSession, location: str) -> DataFrame:
     """ERP records that surely belong to no CRM customer; none while any customer lacks a number."""
-    raw = read_sources(spark, data_dir)
-    return source_checks.erp_orphans(raw, cleanse(raw)[CUSTOMERS])
+    customers = read_cleansed(spark, location)[CUSTOMERS]
+    return source_checks.erp_orphans(read_raw(spark, location), customers)
 
 
-def check_erp_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_erp_unmatched(spark: SparkSession, location: str) -> DataFrame:
     """ERP records that the customer dimension leaves unused, whether or not numbers are missing."""
-    raw = read_sources(spark, data_dir)
-    return source_checks.erp_orphans(raw, cleanse(raw)[CUSTOMERS], nulls_could_match=False)
+    customers = read_cleansed(spark, location)[CUSTOMERS]
+    return source_checks.erp_orphans(read_raw(spark, location), customers, nulls_could_match=False)
 
 
-def check_retired_but_active(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Products that the source has ended but the warehouse shows as current, and their later sales."""
-    raw = read_sources(spark, data_dir)
-    return source_checks.retired_but_active(raw[PRODUCTS], cleanse(raw)[SALES], as_of.date())
+def check_retired_but_active(
+    spark: SparkSession, location: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Products that the source has ended but the warehouse shows as current, and their sales."""
+    versions, sales = read_raw(spark, location)[PRODUCTS], read_cleansed(spark, location)[SALES]
+    return source_checks.retired_but_active(versions, sales, as_of.date())
 
 
-def check_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fact_orphans(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Sales without a product or without a customer, with the source keys to trace them by."""
-    return gold_checks.fact_orphans(read_star(spark, data_dir), "sls_prd_key", "sls_cust_id")
+    # A stored fact no longer has the source keys.
+    star = DerivedStar(read_cleansed(spark, location, as_of))
+    return gold_checks.fact_orphans(star, "sls_prd_key", "sls_cust_id")
 
 
-def check_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_business_keys(spark: SparkSession, location: str) -> DataFrame:
     """Business keys that a dimension holds more than once, and the order lines they multiply."""
-    cleansed = read_cleansed(spark, data_dir)
+    cleansed = read_cleansed(spark, location)
 
     def findings(dimension: Dimension) -> DataFrame:
         rows = dimension.describe(cleansed)
@@ -113,26 +146,26 @@ def check_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, (partial(findings, d) for d in DIMENSIONS)))
 
 
-def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fact_grain(spark: SparkSession, location: str) -> DataFrame:
     """Orders that have one product on more than one fact row."""
-    return gold_checks.grain_breaches(read_star(spark, data_dir).fact())
+    return gold_checks.grain_breaches(read_star(spark, location).fact())
 
 
-def sales_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_repair_preview(spark: SparkSession, location: str) -> DataFrame:
     """Faulty order lines before and after repair."""
-    return source_checks.repair_preview(read_table(spark, data_dir, SALES))
+    return source_checks.repair_preview(read_raw(spark, location)[SALES])
 
 
-def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_layers(spark: SparkSession, location: str) -> DataFrame:
     """How each month's lines and revenue change on their way from the raw layer to the star."""
-    return profiles.reconcile_sales(read_table(spark, data_dir, SALES), read_star(spark, data_dir))
+    return profiles.reconcile_sales(read_raw(spark, location)[SALES], read_star(spark, location))
 
 
-def customer_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_source_agreement(spark: SparkSession, location: str) -> DataFrame:
     """Customers that the CRM or an ERP table lacks, lists twice or describes differently."""
-    return profiles.source_disagreements(read_cleansed(spark, data_dir))
+    return profiles.source_disagreements(read_cleansed(spark, location))
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, location: str) -> DataFrame:
     """A profile of every raw column, to read before a load."""
-    return profiles.profile_columns(read_sources(spark, data_dir))
+    return profiles.profile_columns(read_raw(spark, location))

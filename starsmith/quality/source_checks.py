@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions import codes
@@ -29,7 +29,7 @@ _DISPLAYED_TEXTS = {
 def count_values(
     rows: DataFrame, columns: Sequence[str], where: Callable[[Column], Column] | None = None
 ) -> DataFrame:
-    """The ``row_count`` of each ``raw_value`` in each ``column_name``, from one scan of the table."""
+    """The ``row_count`` of each ``raw_value`` in each ``column_name``, from a single scan."""
     as_text = rows.select(*(F.col(name).cast("string") for name in columns))
     values = as_text.unpivot([], list(columns), "column_name", "raw_value")
     if where:
@@ -54,8 +54,9 @@ def duplicate_ids(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def superseded_customers(records: DataFrame) -> DataFrame:
     """The records that lose to a later one of the same customer; ``flag_last`` is their rank."""
+    identified = records.where(F.isnotnull("cst_id"))
     latest_first = [F.desc(name) for name in CUSTOMER_PRECEDENCE]
-    ranked = number_within(records.where(F.isnotnull("cst_id")), ["cst_id"], latest_first, "flag_last")
+    ranked = number_within(identified, ["cst_id"], latest_first, "flag_last")
     return ranked.where(F.col("flag_last") > 1)
 
 
@@ -150,26 +151,29 @@ def erp_orphans(
     number means that no record is surely an orphan. Without ``nulls_could_match``, a missing number
     matches nothing, as in the joins that build the dimension.
     """
+    cleaned = {
+        DEMOGRAPHICS: codes.demographic_customer_number("cid"),
+        LOCATIONS: codes.location_customer_number("cid"),
+    }
     records = union_all(
-        in_table(table, raw[table].select(F.col("cid").alias("original_cid"), number.alias("cleaned_cid")))
-        for table, number in (
-            (DEMOGRAPHICS, codes.demographic_customer_number("cid")),
-            (LOCATIONS, codes.location_customer_number("cid")),
-        )
+        in_table(table, raw[table].select("cid", number).toDF("original_cid", "cleaned_cid"))
+        for table, number in cleaned.items()
     )
     numbers = materialize(customers.select(F.trim("cst_key").alias("number")))
     if nulls_could_match:
         # Spark would run NOT IN by broadcasting every number; two counts settle the null cases.
-        customer_count, with_number = numbers.select(F.count("*"), F.count("number")).first()
-        if customer_count:
-            records = records.where(F.isnotnull("cleaned_cid") & F.lit(with_number == customer_count))
+        listed, known = numbers.select(F.count("*"), F.count("number")).first()
+        if known < listed:
+            return records.where(F.lit(False))
+        if listed:
+            records = records.where(F.isnotnull("cleaned_cid"))
     return lookup(records, numbers, {"number": F.trim("cleaned_cid")}, "left_anti")
 
 
 def retired_but_active(versions: DataFrame, sales: DataFrame, today: date) -> DataFrame:
     """Products whose last raw version has ended by ``today``, with the cleansed sales since then.
 
-    Cleansing derives end dates from the next version, so the warehouse still shows these as current.
+    Cleansing derives end dates from the next version, so the warehouse shows these as current.
     """
     dated = versions.where(F.isnotnull("prd_key")).select(
         "prd_key",
@@ -190,6 +194,52 @@ def retired_but_active(versions: DataFrame, sales: DataFrame, today: date) -> Da
     return counted.select(*dated.columns, F.zeroifnull("count").alias("lines_after_end"))
 
 
+def contradictory_orders(sales: DataFrame) -> DataFrame:
+    """Orders whose cleansed lines name more than one customer or more than one order date.
+
+    Reports count such an order under each of its customers and months.
+    """
+    orders = (
+        sales.where(F.isnotnull("sls_ord_num"))
+        .groupBy(F.col("sls_ord_num").alias("order_number"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min("sls_cust_id").alias("lowest_customer_id"),
+            F.max("sls_cust_id").alias("highest_customer_id"),
+            F.min("sls_order_dt").alias("first_date"),
+            F.max("sls_order_dt").alias("last_date"),
+        )
+    )
+    return _flagged(
+        orders,
+        several_customers=F.col("lowest_customer_id") != F.col("highest_customer_id"),
+        several_dates=F.col("first_date") != F.col("last_date"),
+    )
+
+
+def disjointed_periods(versions: DataFrame) -> DataFrame:
+    """Raw product versions whose stated end isn't the day before the product's next start.
+
+    ``gap_days`` counts the days that no version covers, and is negative for an overlap. Cleansing
+    overrides these end dates, so this shows what the source would have to correct.
+    """
+    dated = versions.select(
+        "prd_key",
+        "prd_id",
+        iso_date("prd_start_dt").alias("start_date"),
+        iso_date("prd_end_dt").alias("source_end_date"),
+    )
+    begun = ["prd_key", "start_date"]
+    # One row per product and start, so the calendar bounds the window groups.
+    next_start = F.lead("start_date").over(Window.partitionBy("prd_key").orderBy("start_date"))
+    successions = dated.select(*begun).dropna().distinct().withColumn("next_start_date", next_start)
+    return (
+        lookup(dated, materialize(successions.dropna()), begun, "inner")
+        .withColumn("gap_days", F.datediff("next_start_date", "source_end_date") - 1)
+        .where(F.col("gap_days") != 0)
+    )
+
+
 def _faulty(lines: DataFrame) -> DataFrame:
     return lines.where(~amounts_agree(*map(whole_number, SALES_AMOUNTS)))
 

@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.operators.staging import union_all
-from starsmith.plans.star import CUSTOMER, DIMENSIONS, PRODUCT, Star
+from starsmith.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
+from starsmith.plans.layers import read_cleansed
+from starsmith.plans.star import PublishedStar, Star
 from starsmith.quality import gold_checks as gold
 from starsmith.quality import source_checks as sources
 from starsmith.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
 from starsmith.session import in_parallel
+from starsmith.storage.scratch import scratch_scope
 from starsmith.storage.warehouse import Warehouse
 
 Checks = Mapping[str, Callable[[], DataFrame]]
 
 
-def source_checks(raw: Mapping[str, DataFrame], cleansed: Mapping[str, DataFrame], today: date) -> Checks:
+def source_checks(
+    raw: Mapping[str, DataFrame], cleansed: Mapping[str, DataFrame], today: date
+) -> Checks:
     """The checks of the raw and cleansed layers, by name."""
     return {
         "check_duplicate_ids": lambda: sources.duplicate_ids(raw),
@@ -56,9 +61,22 @@ def run_suite(warehouse: Warehouse, suite: str, checks: Checks) -> DataFrame:
     """
 
     def verdict(name: str) -> DataFrame:
-        findings = warehouse.store("quality", name, checks[name]())
+        with scratch_scope():
+            findings = warehouse.store("quality", name, checks[name]())
         return findings.select(F.lit(name).alias("check_name"), F.count("*").alias("findings"))
 
     counted = union_all(in_parallel(warehouse.spark, (partial(verdict, name) for name in checks)))
     verdicts = counted.withColumn("passed", F.col("findings") == 0)
     return warehouse.store("quality", f"verdicts_{suite}", verdicts)
+
+
+def validate(warehouse: Warehouse, today: date) -> DataFrame:
+    """Run both suites on a loaded warehouse, keep their findings and return their verdicts."""
+    raw = warehouse.read_layer("bronze")
+    cleansed = read_cleansed(warehouse.spark, warehouse.folder.path)
+    suites = {
+        "sources": source_checks(raw, cleansed, today),
+        "gold": gold_checks(PublishedStar(warehouse), cleansed[SALES]),
+    }
+    runs = (partial(run_suite, warehouse, suite, checks) for suite, checks in suites.items())
+    return union_all(in_parallel(warehouse.spark, runs))

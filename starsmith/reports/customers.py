@@ -9,7 +9,8 @@ from starsmith.functions.amounts import total
 from starsmith.functions.dates import age_on, month_label, month_number, month_start
 from starsmith.operators.ordering import value_positions
 from starsmith.operators.staging import materialize
-from starsmith.plans.star import CUSTOMER, Star
+from starsmith.plans.dimensions import CUSTOMER
+from starsmith.plans.star import Star
 
 _SCORE_LEVELS = 5
 
@@ -17,20 +18,14 @@ _SCORE_LEVELS = 5
 def top_customers(star: Star, count: int = 10) -> DataFrame:
     """The highest spenders by name and country, so one person's several ids count together."""
     person = ["first_name", "last_name", "country"]
-    return (
-        star.lines("customer_id", *person, "sales_amount")
-        .where(F.isnotnull("customer_id"))
-        .groupBy(*person)
-        .agg(F.sum("sales_amount").alias("lifetime_value"))
-        .orderBy(F.desc("lifetime_value"), *person)
-        .limit(count)
-    )
+    spenders = star.totals(*person, linked_to=[CUSTOMER], lifetime_value="sales_amount")
+    return spenders.orderBy(F.desc("lifetime_value"), *person).limit(count)
 
 
 def customer_report(star: Star, today: date) -> DataFrame:
     """One profile per row of the customer dimension, whether or not the customer ever bought."""
     purchases = (
-        star.lines("customer_key", "order_number", "product_key", "order_date", "sales_amount", "quantity")
+        star.fact()
         .groupBy("customer_key")
         .agg(
             F.count_distinct("order_number").alias("order_count"),
@@ -42,6 +37,7 @@ def customer_report(star: Star, today: date) -> DataFrame:
         )
     )
     orders = F.col("order_count")
+    segment = F.when(orders == 0, "none").when(orders == 1, "one_time").otherwise("repeat")
     return (
         star.dimension(CUSTOMER)
         .select("customer_key", "customer_id", "country", age_on("birthdate", today).alias("age"))
@@ -51,7 +47,7 @@ def customer_report(star: Star, today: date) -> DataFrame:
             "*",
             F.datediff(F.lit(today), "last_order_date").alias("recency_days"),
             F.try_divide("revenue", orders).alias("avg_order_value"),
-            F.when(orders == 0, "none").when(orders == 1, "one_time").otherwise("repeat").alias("segment"),
+            segment.alias("segment"),
         )
     )
 
@@ -97,7 +93,11 @@ def rfm_scores(sales: DataFrame, today: date) -> DataFrame:
     which that fifth ends, so twelve such values decide all the scores.
     """
     buyers = materialize(rfm_measures(sales, today))
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("revenue")}
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("order_count"),
+        "m_score": F.col("revenue"),
+    }
     long_form = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     fifth_ends_at = F.ceil(F.col("fifths") * F.col("group_rows") / _SCORE_LEVELS)
     bars = (
@@ -115,7 +115,7 @@ def rfm_scores(sales: DataFrame, today: date) -> DataFrame:
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """Of the customers who first bought in a month: how many buy, and for how much, months later."""
+    """Of each month's new customers: how many buy in each later month, and for how much."""
     # One row per customer and month, so even a catch-all account is a small window group.
     active = (
         sales.dropna(subset=["sls_cust_id", "sls_order_dt"])

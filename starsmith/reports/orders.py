@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsmith.functions.dates import month_label, month_start
+from starsmith.functions.dates import month_label
 from starsmith.operators.ordering import with_preceding
 from starsmith.plans.star import Star
 
@@ -51,37 +51,36 @@ def shipping_performance(star: Star) -> DataFrame:
     The percentiles are exact. They are read off the number of lines per duration, of which a group
     has at most one per calendar day.
     """
-    group = ["country", "order_month"]
     is_shipped = F.col("shipping_date") >= F.col("order_date")
+    days_taken = F.when(is_shipped, F.datediff("shipping_date", "order_date"))
+    group = Window.partitionBy("country", "month")
     durations = (
-        star.lines("country", "order_date", "shipping_date", "due_date")
+        star.lines("country", "month", "order_date", "shipping_date", "due_date")
         .where(F.isnotnull("order_date"))
-        .groupBy(
-            "country",
-            month_start("order_date").alias("order_month"),
-            F.when(is_shipped, F.datediff("shipping_date", "order_date")).alias("days"),
-        )
+        .groupBy("country", "month", days_taken.alias("days"))
         .agg(
             F.count("*").alias("lines"),
             F.count_if(is_shipped).alias("shipped"),
             F.count_if(is_shipped & (F.col("shipping_date") > F.col("due_date"))).alias("late"),
         )
-        .withColumn("this_fast", F.sum("shipped").over(Window.partitionBy(*group).orderBy("days")))
-        .withColumn("all_shipped", F.sum("shipped").over(Window.partitionBy(*group)))
+        .withColumn("this_fast", F.sum("shipped").over(group.orderBy("days")))
+        .withColumn("all_shipped", F.sum("shipped").over(group))
     )
+    days, shipped = F.col("days"), F.col("shipped")
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("this_fast") * 100 >= F.col("all_shipped") * percent, F.col("days")))
+        return F.min(F.when(F.col("this_fast") * 100 >= F.col("all_shipped") * percent, days))
 
     return (
-        durations.groupBy(*group)
+        durations.groupBy("country", "month")
         .agg(
             F.sum("lines").alias("line_count"),
-            F.sum("shipped").alias("shipped_lines"),
+            F.sum(shipped).alias("shipped_lines"),
             F.sum("late").alias("late_lines"),
-            F.try_divide(F.sum(F.col("days") * F.col("shipped")), F.sum("shipped")).alias("avg_days"),
+            F.try_divide(F.sum(days * shipped), F.sum(shipped)).alias("avg_days"),
             percentile(50).alias("median_days"),
             percentile(95).alias("p95_days"),
         )
-        .withColumn("order_month", month_label("order_month"))
+        .withColumn("month", month_label("month"))
+        .withColumnRenamed("month", "order_month")
     )

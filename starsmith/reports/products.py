@@ -9,7 +9,8 @@ from starsmith.operators.lookup import lookup
 from starsmith.operators.ordering import value_positions, with_preceding
 from starsmith.operators.periods import join_valid_on, resolve_overlaps
 from starsmith.operators.staging import materialize
-from starsmith.plans.star import PRODUCT, Star
+from starsmith.plans.dimensions import DIMENSIONS, PRODUCT
+from starsmith.plans.star import Star
 
 # A product is in the first class whose percentage of all revenue the products before it stay under.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -20,7 +21,7 @@ _VERSION_PRECEDENCE = ("prd_start_dt", "prd_id", "prd_cost", "prd_line")
 def product_report(star: Star) -> DataFrame:
     """One profile per current product, sold or not, with its share of its category's revenue."""
     sold = (
-        star.lines("product_key", "order_number", "customer_key", "order_date", "sales_amount", "quantity", "price")
+        star.fact()
         .groupBy("product_key")
         .agg(
             F.count_distinct("order_number").alias("order_count"),
@@ -49,10 +50,8 @@ def best_sellers(star: Star, count: int = 3) -> DataFrame:
     # Spark applies a limit on a row number in every task before the shuffle, so groups stay small.
     ranking = Window.partitionBy(*group).orderBy(F.desc("revenue"), "product_key")
     return (
-        star.lines(*group, *product, "customer_id", "sales_amount")
-        .dropna(subset=["product_key", "customer_id", "sales_amount"])
-        .groupBy(*group, *product)
-        .agg(F.sum("sales_amount").alias("revenue"))
+        star.totals(*group, *product, linked_to=DIMENSIONS, revenue="sales_amount")
+        .where(F.isnotnull("revenue"))
         .select(*group, F.row_number().over(ranking).alias("position"), *product, "revenue")
         .where(F.col("position") <= count)
     )
@@ -68,7 +67,10 @@ def abc_classes(sales: DataFrame) -> DataFrame:
     )
     overall = products.select(total("revenue")).first()[0]
     ranked = with_preceding(
-        products, [], [F.desc("revenue"), "product_number"], {"ahead": F.lit(1), "earned": "revenue"}
+        products,
+        group_by=[],
+        order_by=[F.desc("revenue"), "product_number"],
+        sums={"ahead": F.lit(1), "earned": "revenue"},
     )
     classes = (
         F.when(F.col("earned") < (overall * percent + 99) // 100, name)
@@ -108,18 +110,18 @@ def price_trend(sales: DataFrame) -> DataFrame:
 
 def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     """Order lines priced more than ``factor`` times above or below their product's exact median."""
-    lines = _by_product(sales).select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_number",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_price").alias("price"),
-    )
     price, median = F.col("price"), F.col("median_price")
-    lines = lines.where(price > 0)
+    lines = (
+        _by_product(sales)
+        .select("sls_ord_num", "product_number", "sls_order_dt", "sls_price")
+        .toDF("order_number", "product_number", "order_date", "price")
+        .where(price > 0)
+    )
     middle = (F.col("group_rows") + 1) / 2
     medians = materialize(
         value_positions(lines, ["product_number"], "price")
-        .where((F.col("first_position") <= F.ceil(middle)) & (F.col("last_position") >= F.floor(middle)))
+        .where(F.col("first_position") <= F.ceil(middle))
+        .where(F.col("last_position") >= F.floor(middle))
         .groupBy("product_number")
         .agg(F.avg(price).alias("median_price"))
     )
@@ -154,7 +156,8 @@ def margin_by_line_month(sales: DataFrame, versions: DataFrame) -> DataFrame:
     return (
         sales_at_version(sales, versions)
         .where(F.isnotnull("sls_order_dt"))
-        .groupBy(F.col("prd_line").alias("product_line"), month_start("sls_order_dt").alias("month"))
+        .withColumnRenamed("prd_line", "product_line")
+        .groupBy("product_line", month_start("sls_order_dt").alias("month"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(is_costed).alias("costed_lines"),
@@ -167,4 +170,5 @@ def margin_by_line_month(sales: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _by_product(sales: DataFrame) -> DataFrame:
-    return sales.where(F.isnotnull("sls_prd_key")).withColumn("product_number", F.trim("sls_prd_key"))
+    with_product = sales.where(F.isnotnull("sls_prd_key"))
+    return with_product.withColumn("product_number", F.trim("sls_prd_key"))

@@ -1,4 +1,4 @@
-"""Reports that start from a folder of extracts.
+"""Reports on the warehouse, or the folder of extracts, at ``location``.
 
 The ``report_`` tables are also published in the gold layer of the given ``warehouse``, or else of a
 new one in the cluster's checkpoint folder.
@@ -9,118 +9,124 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.clock import AS_OF
-from starsmith.plans.cleansing import read_cleansed
-from starsmith.plans.star import read_star
+from starsmith.plans.dimensions import CUSTOMER, PRODUCT
+from starsmith.plans.layers import read_cleansed, read_star
 from starsmith.reports import customers, orders, products, revenue
 from starsmith.schemas import PRODUCTS, SALES
 from starsmith.storage.warehouse import Warehouse
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, location: str) -> DataFrame:
     """Revenue per product category, highest first."""
-    return revenue.revenue_by_product_attribute(read_star(spark, data_dir), "category")
+    return revenue.revenue_by(read_star(spark, location), PRODUCT, "category")
 
 
-def revenue_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_product_line(spark: SparkSession, location: str) -> DataFrame:
     """Revenue per product line, highest first."""
-    return revenue.revenue_by_product_attribute(read_star(spark, data_dir), "product_line")
+    return revenue.revenue_by(read_star(spark, location), PRODUCT, "product_line")
 
 
-def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_country(spark: SparkSession, location: str) -> DataFrame:
     """Revenue per customer country, highest first."""
-    return revenue.revenue_by_customer_attribute(read_star(spark, data_dir), "country")
+    return revenue.revenue_by(read_star(spark, location), CUSTOMER, "country")
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, location: str) -> DataFrame:
     """The ten customers who have spent most."""
-    return customers.top_customers(read_star(spark, data_dir))
+    return customers.top_customers(read_star(spark, location))
 
 
-def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales_trend(spark: SparkSession, location: str) -> DataFrame:
     """Revenue month by month."""
-    return revenue.monthly_trend(read_star(spark, data_dir))
+    return revenue.monthly_trend(read_star(spark, location))
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, location: str) -> DataFrame:
     """Revenue, units and orders by product line, category and country, with all subtotals."""
-    return revenue.revenue_cube(read_star(spark, data_dir))
+    return revenue.revenue_cube(read_star(spark, location))
 
 
-def report_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def report_customers(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Publish every customer's age, buying behaviour and segment."""
-    report = customers.customer_report(read_star(spark, data_dir, as_of), as_of.date())
+    report = customers.customer_report(read_star(spark, location, as_of), as_of.date())
     return (warehouse or Warehouse.scratch(spark)).store("gold", "report_customers", report)
 
 
-def report_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def report_products(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish every current product's sales and its share of its category."""
-    report = products.product_report(read_star(spark, data_dir))
+    report = products.product_report(read_star(spark, location))
     return (warehouse or Warehouse.scratch(spark)).store("gold", "report_products", report)
 
 
-def report_sales_monthly(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def report_sales_monthly(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish each month's orders, units, prices and revenue, and its growth."""
-    report = revenue.monthly_report(read_star(spark, data_dir))
+    report = revenue.monthly_report(read_star(spark, location))
     return (warehouse or Warehouse.scratch(spark)).store("gold", "report_sales_monthly", report)
 
 
-def demographic_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def demographic_segments(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The size and worth of each segment by country, gender, marital status and age."""
-    return customers.demographic_segments(read_star(spark, data_dir, as_of), as_of.date())
+    return customers.demographic_segments(read_star(spark, location, as_of), as_of.date())
 
 
-def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_country(spark: SparkSession, location: str) -> DataFrame:
     """The three best sellers of each category in each country."""
-    return products.best_sellers(read_star(spark, data_dir))
+    return products.best_sellers(read_star(spark, location))
 
 
-def rolling_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_country_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Each country's daily revenue, with the revenue and buyers of the trailing four weeks."""
-    return revenue.rolling_country_revenue(read_star(spark, data_dir))
+    return revenue.rolling_country_revenue(read_star(spark, location))
 
 
-def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_summary(spark: SparkSession, location: str) -> DataFrame:
     """One row per order, numbered within its customer's purchases."""
-    return orders.order_summary(read_cleansed(spark, data_dir)[SALES])
+    return orders.order_summary(read_cleansed(spark, location)[SALES])
 
 
-def rfm_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def rfm_scores(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each buyer's scores from 1 to 5 for recency, frequency and spend."""
-    return customers.rfm_scores(read_cleansed(spark, data_dir)[SALES], as_of.date())
+    return customers.rfm_scores(read_cleansed(spark, location)[SALES], as_of.date())
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """How many of each month's new customers come back in each later month."""
-    return customers.cohort_retention(read_cleansed(spark, data_dir)[SALES])
+    return customers.cohort_retention(read_cleansed(spark, location)[SALES])
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ranked by revenue and split into the vital few (A), the middle (B) and the tail (C)."""
-    return products.abc_classes(read_cleansed(spark, data_dir)[SALES])
+def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Products ranked by revenue and split into the top (A), the middle (B) and the tail (C)."""
+    return products.abc_classes(read_cleansed(spark, location)[SALES])
 
 
-def product_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_trend(spark: SparkSession, location: str) -> DataFrame:
     """The price that each product fetches, month by month."""
-    return products.price_trend(read_cleansed(spark, data_dir)[SALES])
+    return products.price_trend(read_cleansed(spark, location)[SALES])
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, location: str) -> DataFrame:
     """Order lines priced above three times, or below a third of, their product's median."""
-    return products.price_outliers(read_cleansed(spark, data_dir)[SALES])
+    return products.price_outliers(read_cleansed(spark, location)[SALES])
 
 
-def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_performance(spark: SparkSession, location: str) -> DataFrame:
     """Days to shipment and late shipments per country and month."""
-    return orders.shipping_performance(read_star(spark, data_dir))
+    return orders.shipping_performance(read_star(spark, location))
 
 
-def sales_at_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_at_product_version(spark: SparkSession, location: str) -> DataFrame:
     """Each order line with the cost and line that its product had on the order date."""
-    cleansed = read_cleansed(spark, data_dir)
+    cleansed = read_cleansed(spark, location)
     return products.sales_at_version(cleansed[SALES], cleansed[PRODUCTS])
 
 
-def margin_by_line_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_by_line_month(spark: SparkSession, location: str) -> DataFrame:
     """Gross margin per product line and month, at the costs of the time."""
-    cleansed = read_cleansed(spark, data_dir)
+    cleansed = read_cleansed(spark, location)
     return products.margin_by_line_month(cleansed[SALES], cleansed[PRODUCTS])

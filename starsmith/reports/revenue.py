@@ -1,67 +1,71 @@
 """Revenue by product, place and time.
 
-Windows in this module run over days or months that have been aggregated already, so the calendar
-bounds their groups however many order lines there are.
+Windows in this module run over days, months or cube cells that have been aggregated already, so
+their groups don't grow with the number of order lines.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.amounts import total
-from starsmith.functions.dates import month_label, month_start
+from starsmith.functions.dates import month_label
 from starsmith.operators.staging import materialize
+from starsmith.plans.dimensions import Dimension
 from starsmith.plans.star import Star
 
-
-def revenue_by_product_attribute(star: Star, attribute: str) -> DataFrame:
-    """Revenue per value of a product attribute, highest first. Lines without a product are left out."""
-    return _ranked_revenue(star, attribute, linked_by="product_number")
+_CUBE_FLAGS = {"product_line": "by_line", "category": "by_category", "country": "by_country"}
 
 
-def revenue_by_customer_attribute(star: Star, attribute: str) -> DataFrame:
-    """Revenue per value of a customer attribute, highest first. Lines without a customer are left out."""
-    return _ranked_revenue(star, attribute, linked_by="customer_id")
+def revenue_by(star: Star, dimension: Dimension, attribute: str) -> DataFrame:
+    """Revenue per value of an attribute, highest first, over the lines that have its dimension."""
+    totals = star.totals(attribute, linked_to=[dimension], total_revenue="sales_amount")
+    return totals.orderBy(F.desc("total_revenue"), attribute)
 
 
 def monthly_trend(star: Star) -> DataFrame:
     """Revenue per month in calendar order, after that of the undated lines."""
-    return (
-        star.lines("order_date", "sales_amount")
-        .groupBy(month_start("order_date").alias("month"))
-        .agg(F.sum("sales_amount").alias("revenue"))
-        .withColumn("month", month_label("month"))
-        .orderBy("month")
-    )
+    totals = star.totals("month", revenue="sales_amount")
+    return totals.withColumn("month", month_label("month")).orderBy("month")
 
 
 def revenue_cube(star: Star) -> DataFrame:
     """Revenue, units and orders by any combination of product line, category and country.
 
     The ``by_`` flags tell a subtotal's null from the null of lines that lack the attribute.
+
+    A distinct count in a cube would shuffle every order eight times. Instead, one row of each order
+    is marked in each of its groups. The marks add up like revenue, so only the totals of the finest
+    cells go into the cube.
     """
-    flags = {"by_line": "product_line", "by_category": "category", "by_country": "country"}
-    measures = {
-        "revenue": F.sum("sales_amount"),
-        "units": F.sum("quantity"),
-        "order_count": F.count_distinct("order_number"),
-    }
+    axes = list(_CUBE_FLAGS)
+    sums = [F.sum(name).alias(name) for name in ("revenue", "units")]
+    marks = {f"orders_{level}": mark for level, mark in enumerate(_first_of_order(axes))}
+    cells = (
+        star.lines("order_number", *axes, "sales_amount", "quantity")
+        .withColumnsRenamed({"sales_amount": "revenue", "quantity": "units"})
+        .groupBy("order_number", *axes)
+        .agg(*sums)
+        .withColumns(marks)
+        .groupBy(*axes)
+        .agg(*sums, *(F.count_if(name).alias(name) for name in marks))
+    )
+    flags = [(F.grouping(axis) == 0).alias(flag) for axis, flag in _CUBE_FLAGS.items()]
+    order_count = F.array(*map(F.sum, marks))[F.grouping_id().cast("int")]
     return (
-        star.lines(*flags.values(), "order_number", "sales_amount", "quantity")
-        .cube(*flags.values())
-        .agg(
-            *((F.grouping(column) == 0).alias(flag) for flag, column in flags.items()),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-        .select(*flags, *flags.values(), *measures)
+        cells.cube(*axes)
+        .agg(*flags, *sums, order_count.alias("order_count"))
+        .select(*_CUBE_FLAGS.values(), *axes, "revenue", "units", "order_count")
     )
 
 
 def monthly_report(star: Star) -> DataFrame:
     """Each month's trade, with the year to date and growth on the month and the year before."""
     months = materialize(
-        star.lines("order_date", "order_number", "customer_key", "sales_amount", "quantity", "price")
-        .where(F.isnotnull("order_date"))
-        .groupBy(month_start("order_date").alias("month"))
+        star.lines("month", "order_number", "customer_key", "sales_amount", "quantity", "price")
+        .where(F.isnotnull("month"))
+        .groupBy("month")
         .agg(
             F.count_distinct("order_number").alias("order_count"),
             F.count_distinct("customer_key").alias("customer_count"),
@@ -72,10 +76,10 @@ def monthly_report(star: Star) -> DataFrame:
     )
     year_so_far = Window.partitionBy(F.year("month")).orderBy("month")
     report = months.withColumn("revenue_ytd", F.sum("revenue").over(year_so_far))
-    for growth, distance in (("month_growth", 1), ("year_growth", 12)):
-        earlier = months.select(F.add_months("month", distance).alias("month"), F.col("revenue").alias(growth))
-        change = F.try_divide(F.col("revenue") - F.col(growth), F.col(growth))
-        report = report.join(earlier, "month", "left").withColumn(growth, change)
+    growth = F.try_divide(F.col("revenue") - F.col("earlier"), F.col("earlier"))
+    for name, distance in (("month_growth", 1), ("year_growth", 12)):
+        earlier = months.select(F.add_months("month", distance), "revenue").toDF("month", "earlier")
+        report = report.join(earlier, "month", "left").withColumn(name, growth).drop("earlier")
     return report.withColumn("month", month_label("month"))
 
 
@@ -83,36 +87,24 @@ def rolling_country_revenue(star: Star, days: int = 28) -> DataFrame:
     """Per country and day, without gaps: revenue, and revenue and buyers of the last ``days`` days.
 
     No set of customers is kept per window. A purchase makes its customer count until it expires or
-    the customer buys again, so the number of buyers is a running sum of these arrivals and leavings.
+    the customer buys again, so the number of buyers is a running sum of comings and goings.
     """
-    day, is_known = F.col("day"), F.isnotnull("customer_id").cast("int")
-    next_purchase = F.lead(day).over(Window.partitionBy("country", "customer_id").orderBy(day))
-    leaving = F.least(next_purchase, F.date_add(day, days))
-    events = F.array(
-        F.struct(day, is_known.alias("change"), "revenue"),
-        F.struct(F.col("leaving").alias("day"), (-is_known).alias("change"), F.lit(None).alias("revenue")),
-    )
-    daily = materialize(
-        star.lines("country", "customer_id", "order_date", "sales_amount")
-        .where(F.isnotnull("order_date"))
-        .groupBy("country", "customer_id", F.col("order_date").alias("day"))
-        .agg(total("sales_amount").alias("revenue"))
-        .withColumn("leaving", leaving)
-        .select("country", F.inline(events))
-        .groupBy("country", "day")
-        .agg(F.sum("change").alias("change"), F.sum("revenue").alias("revenue"))
-    )
+    daily = materialize(_daily_movements(star, days))
     calendar = (
         daily.where(F.isnotnull("revenue"))
         .groupBy("country")
-        .agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+        .agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
         .select("country", F.explode("days").alias("day"), F.lit(True).alias("in_span"))
     )
-    so_far = Window.partitionBy("country").orderBy(day)
+    so_far = Window.partitionBy("country").orderBy("day")
     return (
         daily.unionByName(calendar, allowMissingColumns=True)
         .groupBy("country", "day")
-        .agg(total("revenue").alias("revenue"), total("change").alias("change"), F.max("in_span").alias("in_span"))
+        .agg(
+            total("revenue").alias("revenue"),
+            total("change").alias("change"),
+            F.bool_or("in_span").alias("in_span"),
+        )
         .where("in_span")
         .select(
             "country",
@@ -124,11 +116,41 @@ def rolling_country_revenue(star: Star, days: int = 28) -> DataFrame:
     )
 
 
-def _ranked_revenue(star: Star, attribute: str, linked_by: str) -> DataFrame:
+def _first_of_order(axes: Sequence[str]) -> list[Column]:
+    """By the grouping id of a cube over three axes: is a row its order's first in its group?
+
+    Every subset of three axes begins one of their three rotations, so three sorts serve all eight.
+    """
+    bits = {axis: 1 << position for position, axis in enumerate(reversed(axes))}
+    marks = {}
+    for turn in range(len(axes)):
+        rotated = [*axes[turn:], *axes[:turn]]
+        in_order = Window.partitionBy("order_number").orderBy(*rotated)
+        is_first = F.row_number().over(in_order) == 1
+        grouping_id = sum(bits.values())
+        marks.setdefault(grouping_id, is_first)
+        for axis in rotated:
+            is_first = is_first | ~F.col(axis).eqNullSafe(F.lag(axis).over(in_order))
+            grouping_id -= bits[axis]
+            marks.setdefault(grouping_id, is_first)
+    return [marks[grouping_id] & F.isnotnull("order_number") for grouping_id in sorted(marks)]
+
+
+def _daily_movements(star: Star, days: int) -> DataFrame:
+    """Per country and day: the ``change`` in recent buyers, and the ``revenue`` if any was sold."""
+    day, counts = F.col("day"), F.isnotnull("customer_id").cast("int")
+    next_purchase = F.lead(day).over(Window.partitionBy("country", "customer_id").orderBy(day))
+    coming = F.struct(day, counts.alias("change"), "revenue")
+    going = F.struct(
+        F.col("until").alias("day"), (-counts).alias("change"), F.lit(None).alias("revenue")
+    )
     return (
-        star.lines(*dict.fromkeys([attribute, linked_by]), "sales_amount")
-        .where(F.isnotnull(linked_by))
-        .groupBy(attribute)
-        .agg(F.sum("sales_amount").alias("total_revenue"))
-        .orderBy(F.desc("total_revenue"), attribute)
+        star.lines("country", "customer_id", "order_date", "sales_amount")
+        .where(F.isnotnull("order_date"))
+        .groupBy("country", "customer_id", F.col("order_date").alias("day"))
+        .agg(total("sales_amount").alias("revenue"))
+        .withColumn("until", F.least(next_purchase, F.date_add(day, days)))
+        .select("country", F.inline(F.array(coming, going)))
+        .groupBy("country", "day")
+        .agg(F.sum("change").alias("change"), F.sum("revenue").alias("revenue"))
     )

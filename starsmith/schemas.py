@@ -25,8 +25,9 @@ CATEGORIES = "erp_px_cat_g1v2"
 CUSTOMER_CHANGES = "crm_cust_delta"
 PRODUCT_CHANGES = "crm_prd_delta"
 SALES_CHANGES = "crm_sales_delta"
-DELIVERY_LINES = "extract_lines"
+CHANGE_FEEDS = {CUSTOMERS: CUSTOMER_CHANGES, PRODUCTS: PRODUCT_CHANGES, SALES: SALES_CHANGES}
 
+DELIVERY_LINES = "extract_lines"
 REJECTS = "rejected_lines"
 FILES = "delivered_files"
 
@@ -159,8 +160,6 @@ GOLD = {
 
 INPUTS = {
     **BRONZE,
-    CUSTOMER_CHANGES: _columns(*BRONZE[CUSTOMERS], extract_date=DATE),
-    PRODUCT_CHANGES: _columns(*BRONZE[PRODUCTS], extract_date=DATE),
-    SALES_CHANGES: _columns(*BRONZE[SALES], extract_date=DATE),
+    **{feed: _columns(*BRONZE[name], extract_date=DATE) for name, feed in CHANGE_FEEDS.items()},
     DELIVERY_LINES: _columns(feed=TEXT, file_name=TEXT, line_no=BIGINT, line_text=TEXT),
 }

@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starsmith import schemas
 from starsmith.functions.parsing import whole_number
-from starsmith.operators.lookup import LookupTable
+from starsmith.operators.lookup import lookup
 from starsmith.operators.staging import materialize
 from starsmith.sources.delivery import file_identity
 
@@ -36,13 +36,53 @@ class CsvRules:
     max_bad_lines: int | None = 10
 
 
-@dataclass(frozen=True)
 class ParsedFeed:
-    """The ``rows`` to load, the ``rejects`` with their places, and one account per file."""
+    """The verdict on the whole files that ``read_lines`` found for a feed.
+
+    The files are read once, in blocks that may go to different tasks. What concerns a file as a
+    whole, such as its header and its refusal, is settled afterwards from one summary per block.
+    """
+
+    def __init__(self, lines: DataFrame, feed: str, rules: CsvRules = CsvRules()):
+        self._schema = schemas.BRONZE[feed]
+        # The lines of one block are read in order by one task, so their ids are consecutive.
+        places = {"task": F.spark_partition_id(), "line_id": F.monotonically_increasing_id()}
+        parsed = parse_lines(lines.withColumns(places), self._schema, rules.quoted)
+        text_if_bad = F.when(F.isnotnull("reason"), F.col("line_text"))
+        self._lines = materialize(parsed.withColumn("line_text", text_if_bad))
+        blocks = _account_for_blocks(self._lines, rules)
+        self._blocks = materialize(blocks.withColumn("feed", F.lit(feed)))
+
+    def rows(self) -> DataFrame:
+        """The good data lines of the files that weren't refused, in the feed's declared schema."""
+        is_refused = F.col("status") == "refused"
+        skipped = self._blocks.where(is_refused | F.col("has_header")).select(
+            "task", "first_id", F.when(is_refused, F.col("lines")).otherwise(1).alias("lines")
+        )
+        is_skipped = (F.col("line_id") - F.col("first_id")).between(0, F.col("lines") - 1)
+        good = self._lines.where(F.isnull("reason"))
+        return lookup(good, skipped, "task", "left_anti", is_skipped).select(*self._schema.names)
+
+    def rejects(self) -> DataFrame:
+        """The bad data lines of all files, with their places and reasons."""
+        line_in_block = F.col("line_id") - F.col("first_id")
+        return (
+            self._lines.where(F.isnotnull("reason"))
+            .join(self._blocks, ["uri", "block", "task"])
+            .where(~F.col("has_header") | (line_in_block > 0))
+            .withColumn("line_no", F.col("lines_before") + line_in_block + 1)
+            .select(*schemas.DELIVERY_ACCOUNTS[schemas.REJECTS].names)
+        )
 
-    rows: DataFrame
-    rejects: DataFrame
-    files: DataFrame
+    def files(self) -> DataFrame:
+        """Per file: its status, its data lines, and how many were bad and how many loaded."""
+        good_lines = F.col("data_lines") - F.col("bad_lines")
+        return (
+            self._blocks.groupBy("feed", "file_uri", "file_name", "status")
+            .agg(F.sum("data_lines").alias("data_lines"), F.sum("bad_lines").alias("bad_lines"))
+            .withColumn("rows_loaded", F.when(F.col("status") == "loaded", good_lines).otherwise(0))
+            .drop("file_uri")
+        )
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -61,85 +101,62 @@ def parse_lines(lines: DataFrame, schema: StructType, quoted: bool = False) -> D
     """
     text, fields = F.col("line_text"), F.col("_fields")
     chomped = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    if quoted:
-        split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))
-    else:
-        split = F.split(text, ",")
-    lines = lines.withColumn("line_text", chomped).withColumn("_fields", split)
-
-    values = {}
-    for index, name in enumerate(schema.names):
-        value = F.get(fields, index)
-        if quoted:
-            inner = F.replace(F.substring(value, 2, F.length(value) - 2), F.lit('""'), F.lit('"'))
-            value = F.when(value.startswith('"'), inner).otherwise(value)
-        values[name] = F.when(value != "", value)
+    values = {name: _value(F.get(fields, at), quoted) for at, name in enumerate(schema.names)}
     ids = {
         column.name: whole_number(column.name, column.dataType.simpleString())
         for column in schema
         if column.dataType != schemas.TEXT
     }
     unreadable = [F.isnotnull(name) & F.isnull(number) for name, number in ids.items()]
-    too_long = [F.length(name) > schemas.MAX_TEXT_LENGTH for name in schema.names]
     reason = (
         F.when(F.lit(quoted) & (F.array_join(fields, ",") != text), "bad_quoting")
         .when(F.size(fields) != len(schema), "field_count")
         .when(reduce(or_, unreadable, F.lit(False)), "bad_id")
-        .when(reduce(or_, too_long), "too_long")
+        .when(F.greatest(*map(F.length, schema.names)) > schemas.MAX_TEXT_LENGTH, "too_long")
     )
-    judged = {"reason": reason, "field_count": F.size(fields), **ids}
-    return lines.withColumns(values).withColumns(judged).drop("_fields")
-
-
-def parse_feed(lines: DataFrame, feed: str, rules: CsvRules = CsvRules()) -> ParsedFeed:
-    """Judge the whole files that ``read_lines`` found for a feed. They are read only once."""
-    schema = schemas.BRONZE[feed]
-    is_bad = F.isnotnull("reason")
-    # The lines of one block of a file are read in order by one task, so their ids are consecutive.
-    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    parsed = parse_lines(numbered, schema, rules.quoted)
-    parsed = materialize(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))))
-    blocks = materialize(_account_for_blocks(parsed, rules).withColumn("feed", F.lit(feed)))
-
-    line_in_block = F.col("line_id") - F.col("first_id")
-    data = LookupTable(blocks, ["uri", "block"]).join(parsed, "inner")
-    data = data.where((F.col("block") > 0) | (line_in_block > 0))
-    loaded = F.col("status") == "loaded"
-    good_lines = F.col("data_lines") - F.col("bad_lines")
-    return ParsedFeed(
-        rows=data.where(loaded & ~is_bad).select(*schema.names),
-        rejects=data.where(is_bad).select(
-            "feed",
-            "file_name",
-            (F.col("lines_before") + line_in_block + 1).alias("line_no"),
-            "reason",
-            "field_count",
-            "line_text",
-        ),
-        files=blocks.groupBy("feed", "file_uri", "file_name", "status")
-        .agg(F.sum("data_lines").alias("data_lines"), F.sum("bad_lines").alias("bad_lines"))
-        .withColumn("rows_loaded", F.when(loaded, good_lines).otherwise(0))
-        .drop("file_uri"),
+    return (
+        lines.withColumn("line_text", chomped)
+        # Filters stop at a generator; past it, one would split the line again for every field.
+        .withColumn("_fields", F.explode(F.array(_split(text, quoted))))
+        .withColumns(values)
+        .withColumns({"reason": reason, "field_count": F.size(fields), **ids})
+        .drop("_fields")
     )
 
 
+def _split(line: Column, quoted: bool) -> Column:
+    """The fields as written. With ``quoted``, the list stops before a wrongly quoted one."""
+    if quoted:
+        return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    return F.split(line, ",")
+
+
+def _value(field: Column, quoted: bool) -> Column:
+    if quoted:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        field = F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field != "", field)
+
+
 def _account_for_blocks(parsed: DataFrame, rules: CsvRules) -> DataFrame:
     """One row per block that a task read: its counts, its place in its file, the file's status."""
-    has_header = F.col("block") == 0
+    has_header = F.col("has_header")
     header_is_bad = has_header & F.col("first_bad_id").eqNullSafe(F.col("first_id"))
-    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bad_in_file = F.sum("bad_lines").over(Window.partitionBy("file_uri"))
+    status = F.when(bad_in_file > F.lit(rules.max_bad_lines), "refused").otherwise("loaded")
+    in_order = Window.partitionBy("file_uri", "uri").orderBy("block")
+    in_earlier_blocks = F.sum("lines").over(in_order) - F.col("lines")
     return (
-        parsed.groupBy("uri", "block")
+        parsed.groupBy("uri", "block", "task")
         .agg(
             F.count("*").alias("lines"),
             F.count("reason").alias("bad_lines"),
             F.min("line_id").alias("first_id"),
             F.min(F.when(F.isnotnull("reason"), F.col("line_id"))).alias("first_bad_id"),
         )
-        .withColumns(file_identity(F.col("uri")))
+        .withColumns({"has_header": F.col("block") == 0, **file_identity(F.col("uri"))})
         .withColumn("data_lines", F.col("lines") - has_header.cast("int"))
         .withColumn("bad_lines", F.col("bad_lines") - header_is_bad.cast("int"))
-        .withColumn("lines_before", F.col("lines_before") + F.zeroifnull(F.sum("lines").over(earlier)))
-        .withColumn("status", F.when(bad_in_file > F.lit(rules.max_bad_lines), "refused").otherwise("loaded"))
+        .withColumn("status", status)
+        .withColumn("lines_before", F.col("lines_before") + in_earlier_blocks)
     )

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith import schemas
+from starsmith.session import shuffle_partitions
 from starsmith.storage.files import Folder
 
 _PIECE = r"/piece=(-?\d+)-([^/]*)/[^/]+\z"
+_PIECES_PER_TASK = 4
+_MIN_PIECE_LINES = 5_000
 
 
 def feed_folders(landing: str) -> dict[str, str]:
@@ -21,31 +24,21 @@ def feed_folders(landing: str) -> dict[str, str]:
     return {feed: f"{landing}/{feed}" for feed in schemas.BRONZE}
 
 
-def land_delivery(lines: DataFrame, landing: str, piece_lines: int = 1_000_000) -> None:
+def land_delivery(lines: DataFrame, landing: str, piece_lines: int | None = None) -> None:
     """Add a delivery that came as rows of feed, file_name, line_no and line_text as CSV files.
 
     A feed's files appear together and complete, so a stream may be watching the folder. Feeds that
-    the warehouse doesn't know are left out.
+    the warehouse doesn't know are left out. By default, a piece is a fraction of a task's share.
     """
-    headers = F.create_map(
-        *(F.lit(text) for feed, s in schemas.BRONZE.items() for text in (feed, ",".join(s.names)))
-    )
-    line_no, first = F.col("line_no"), F.col("first_line")
-    piece = Window.partitionBy("feed", "file_name", F.floor((line_no - 1) / piece_lines))
-    lines_before = F.when(first == 1, 0).otherwise(first - 2)
-    own_header = F.when((line_no == first) & (first != 1), headers[F.col("feed")])
-    safe_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+    spark = lines.sparkSession
+    lines = lines.where(F.col("feed").isin(*schemas.BRONZE))
+    if piece_lines is None:
+        pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
+        piece_lines = max(_MIN_PIECE_LINES, lines.count() // pieces)
 
-    folder, drop = Folder(lines.sparkSession, landing), uuid.uuid4().hex
-    (
-        lines.where(F.col("feed").isin(*schemas.BRONZE))
-        .withColumn("first_line", F.min(line_no).over(piece))
-        .withColumn("piece", F.concat_ws("-", lines_before.cast("string"), safe_name))
-        .sortWithinPartitions("feed", "piece", "line_no")
-        .select("feed", "piece", F.concat_ws("\n", own_header, "line_text"))
-        .write.partitionBy("feed", "piece")
-        .text(folder / f"_{drop}")
-    )
+    # Spark doesn't read names that start with an underscore.
+    folder, drop = Folder(spark, landing), uuid.uuid4().hex
+    _in_pieces(lines, piece_lines).write.partitionBy("feed", "piece").text(folder / f"_{drop}")
     delivered = folder.names(f"_{drop}/feed=*")
     for feed in schemas.BRONZE:
         folder.create(feed)
@@ -58,9 +51,28 @@ def file_identity(uri: Column) -> dict[str, Column]:
     is_piece = uri.rlike(_PIECE)
     file_uri = F.regexp_replace(uri, _PIECE, "/$2")
     name = F.url_decode(F.replace(F.substring_index(file_uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    lines_before = F.regexp_extract(uri, _PIECE, 1).try_cast("bigint")
     return {
         "file_uri": file_uri,
         # A piece's name was escaped twice more: by land_delivery and as a partition value.
         "file_name": F.when(is_piece, F.url_decode(F.url_decode(name))).otherwise(name),
-        "lines_before": F.when(is_piece, F.regexp_extract(uri, _PIECE, 1).cast("bigint")).otherwise(0),
+        "lines_before": F.when(is_piece, lines_before).otherwise(0),
     }
+
+
+def _in_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
+    """The ``feed``, ``piece`` and text of each line, in order. Later pieces gain a header."""
+    headers = {feed: ",".join(schema.names) for feed, schema in schemas.BRONZE.items()}
+    header = F.create_map(*(F.lit(text) for entry in headers.items() for text in entry))
+    line_no, first = F.col("line_no"), F.col("first_line")
+    piece = Window.partitionBy("feed", "file_name", F.floor((line_no - 1) / piece_lines))
+    added_header = F.when((line_no == first) & (first != 1), header[F.col("feed")])
+    # An added header takes the place of the line before the piece's first.
+    lines_before = F.when(first == 1, 0).otherwise(first - 2)
+    safe_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+    return (
+        lines.withColumn("first_line", F.min(line_no).over(piece))
+        .withColumn("piece", F.concat_ws("-", lines_before.cast("string"), safe_name))
+        .sortWithinPartitions("feed", "piece", "line_no")
+        .select("feed", "piece", F.concat_ws("\n", added_header, "line_text"))
+    )

@@ -12,30 +12,44 @@ class Tables(Mapping[str, DataFrame]):
     """Tables by name, each opened on first use, so that a job needs only the ones it reads."""
 
     def __init__(self, names: Iterable[str], open_table: Callable[[str], DataFrame]):
-        self._names = tuple(names)
+        self._names = tuple(dict.fromkeys(names))
         self._open = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
+        if name not in self:
             raise KeyError(name)
         return self._open(name)
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._names
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._names)
 
     def __len__(self) -> int:
         return len(self._names)
 
-    def replacing(self, name: str, rows: DataFrame) -> "Tables":
-        """The same tables with ``rows`` in place of one of them."""
-        return Tables(self._names, lambda wanted: rows if wanted == name else self[wanted])
+    def __or__(self, other: Mapping[str, DataFrame]) -> "Tables":
+        """The tables of both. Where they share a name, ``other`` wins."""
+        return Tables([*self, *other], lambda name: (other if name in other else self)[name])
+
+
+def extract_path(data_dir: str, name: str) -> str:
+    """Where an extract lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One extract, with its declared schema."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.INPUTS[name]).parquet(extract_path(data_dir, name))
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Tables:
     """The six raw CRM and ERP tables."""
     return Tables(schemas.BRONZE, partial(read_table, spark, data_dir))
+
+
+def read_changes(spark: SparkSession, data_dir: str) -> Tables:
+    """The CRM's nightly changes, under the names of the raw tables that they change."""
+    feeds = schemas.CHANGE_FEEDS
+    return Tables(feeds, lambda name: read_table(spark, data_dir, feeds[name]))

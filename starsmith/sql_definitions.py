@@ -4,7 +4,7 @@ The statements lie in a ``sql`` folder beside the code they describe, and the te
 They are written for reading, not for speed, and may use three abbreviations:
 
 * ``FROM other`` reads the statement of that name.
-* ``FROM other(table := rows)`` reads it with ``rows`` in place of one of its input tables.
+* ``FROM other(table := rows, ...)`` reads it with other ``rows`` in place of input tables.
 * ``$int(x)``, ``$bigint(x)``, ``$iso_date(x)`` and ``$compact_date(x)`` read raw text.
 """
 
@@ -40,7 +40,7 @@ def expand(statement: str) -> str:
     steps = (f"{name} AS MATERIALIZED (\n{_statements()[name]})" for name in _read_by(statement))
     if prelude := ",\n".join(steps):
         statement = f"WITH {prelude}\nSELECT * FROM (\n{statement})"
-    statement = re.sub(r"(\w+)\((\w+) := (\w+)\)", _over_other_rows, statement)
+    statement = re.sub(r"(\w+)\(((?:\s*\w+ := \w+,?)+)\s*\)", _over_other_rows, statement)
     return re.sub(r"\$(\w+)\(([^()]+)\)", lambda use: _READERS[use[1]].format(use[2]), statement)
 
 
@@ -51,8 +51,8 @@ def _statements() -> dict[str, str]:
 
 
 def _over_other_rows(use: re.Match) -> str:
-    name, table, rows = use.groups()
-    return f"(WITH {table} AS (SELECT * FROM {rows})\nSELECT * FROM (\n{definition(name)}))"
+    stand_ins = re.sub(r"(\w+) := (\w+)", r"\1 AS (SELECT * FROM \2)", use[2])
+    return f"(WITH {stand_ins}\nSELECT * FROM (\n{definition(use[1])}))"
 
 
 def _read_by(statement: str) -> list[str]:

@@ -1,6 +1,7 @@
 """The lasting record of every load: what ran when, for how long, and what went wrong."""
 
 import json
+import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from starsmith.storage.warehouse import Warehouse
 
 _RECORD = """
-    load_id bigint, attempt int, layer string, table_name string, status string,
+    load_id bigint, job string, attempt int, layer string, table_name string, status string,
     started_at timestamp, ended_at timestamp, seconds double, row_count bigint,
     error_class string, error_message string
 """
 
+_log = logging.getLogger(__name__)
+
 
 def load_log(warehouse: Warehouse) -> DataFrame:
     """All records of a warehouse's loads.
@@ -32,17 +35,24 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 
 
 class Load:
-    """One attempt at a load. With ``resume`` it continues the latest load from its records."""
+    """One attempt at a load.
+
+    With ``resume`` it continues the latest load from its records, if that was the same ``job``.
+    """
 
-    def __init__(self, warehouse: Warehouse, resume: bool = False):
-        self.warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, resume: bool = False, job: str = "full_load"):
+        self.warehouse, self.job = warehouse, job
+        self.attempt, self._complete = 1, set()
         earlier = [int(name.split("=")[1]) for name in warehouse.folder.names("audit/load_id=*")]
-        self.load_id, self.attempt, self._complete = max(earlier, default=0) + 1, 1, set()
-        if resume and earlier:
-            self.load_id = max(earlier)
-            steps = self.records().select("attempt", "layer", "table_name", "status").collect()
-            self.attempt = max((step.attempt for step in steps), default=0) + 1
+        self.load_id = max(earlier, default=0)
+
+        # Two records per table and attempt.
+        steps = self.records().where(F.col("job") == job).collect() if resume else []
+        if steps:
+            self.attempt = max(step.attempt for step in steps) + 1
             self._complete = {(s.layer, s.table_name) for s in steps if s.status == "done"}
+        else:
+            self.load_id += 1
 
     def records(self) -> DataFrame:
         """The records of all attempts at this load."""
@@ -63,13 +73,9 @@ class Load:
             )
         )
 
-    def is_complete(self, layer: str, name: str | None = None) -> bool:
-        """Whether an earlier attempt finished that table, or that whole layer."""
-        return (layer, name) in self._complete
-
     def refresh(self, layer: str, name: str, build: Callable[[], DataFrame], **notes: Any) -> None:
         """Replace a table by what ``build`` returns, on record, unless that was done before."""
-        if self.is_complete(layer, name):
+        if (layer, name) in self._complete:
             return
         with self.step(layer, name) as facts:
             table = self.warehouse.table(layer, name)
@@ -95,12 +101,15 @@ class Load:
         else:
             record.update(status="done")
         finally:
-            self._write({**record, "ended_at": _now(), "seconds": time.monotonic() - began})
+            seconds = time.monotonic() - began
+            self._write({**record, "ended_at": _now(), "seconds": seconds})
+            _log.info("%s %s: %s after %.1f s", layer, name or "layer", record["status"], seconds)
 
     def _write(self, record: dict[str, Any]) -> None:
         # A plain file rather than a Spark job, so that it is written even when no executor is left.
         name = f"audit/load_id={self.load_id}/{uuid.uuid4().hex}.json"
-        self.warehouse.folder.write_text(name, json.dumps({"attempt": self.attempt, **record}))
+        text = json.dumps({"job": self.job, "attempt": self.attempt, **record})
+        self.warehouse.folder.write_text(name, text)
 
 
 def _now() -> str:

@@ -1,13 +1,10 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path names."""
 
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 # Keys and order numbers outgrow any dictionary. Giving up on theirs early writes a third faster.
 PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 << 10}
 
@@ -25,6 +22,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self / name))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted last path segments of the entries that match a glob."""
         found = self._files.globStatus(self._hadoop_path(self / pattern)) or []
@@ -54,31 +54,8 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another name in one step, never in place of an existing one."""
-        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
-        if self._files.exists(target):
+        if new_name in self:
             raise FileExistsError(self / new_name)
+        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
         if not self._files.rename(source, target):
             raise OSError(f"could not rename {self / name} to {self / new_name}")
-
-    @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str, keep: bool = False) -> "Folder":
-        """Make a new, empty folder under ``spark.checkpoint.dir``, which all executors share.
-
-        Unless ``keep`` is set, this new folder is removed when the application ends.
-        """
-        folder = cls(spark, f"{_shared_root(spark)}/starsmith-{purpose}-{uuid.uuid4().hex}")
-        folder.create()
-        if not keep:
-            folder._files.deleteOnExit(folder._hadoop_path(folder.path))
-        return folder
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsmith-"))
-    return context.getCheckpointDir()

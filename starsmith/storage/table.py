@@ -40,7 +40,7 @@ class Version:
 
 
 class Table:
-    """A stored table. With a ``schema``, it accepts only rows of exactly those columns and types."""
+    """A stored table. With a ``schema``, it accepts only rows of just those columns and types."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
         self.spark = spark
@@ -66,7 +66,7 @@ class Table:
         return self.version().notes.get(name, default)
 
     def create(self, schema: StructType | str | None = None, **notes: Any) -> None:
-        """Set up an empty table of the given or the declared schema, unless there is one already."""
+        """Set up an empty table of the given or the declared schema, unless there is one."""
         current = self.version()
         if current.number == 0:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -81,7 +81,10 @@ class Table:
         """Make ``rows`` the whole table, with a subfolder per value of ``partition_by``."""
         current = Version(self.version().number)
         rows = self._conform(rows)
-        self._commit(current, [self._write(rows, *partition_by)], rows.schema, notes)
+        written = self._write(rows, *partition_by)
+        # Without rows, a divided write leaves no file that a view could take its columns from.
+        folders = [written] if self.folder.names(f"{written}/[!_.]*") else []
+        self._commit(current, folders, rows.schema, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` without touching the stored ones. Threads may share this object to do so."""
@@ -96,9 +99,9 @@ class Table:
         used = {folder.split("/")[0] for folder in self.version().folders}
         return [self.folder / name for name in self.folder.names("rows-*") if name not in used]
 
-    def select_statement(self) -> str:
-        """SQL that reads the current version, for use as the body of a view."""
-        version = self.version()
+    def select_statement(self, number: int | None = None) -> str:
+        """SQL that reads a version, by default the current one, for use as the body of a view."""
+        version = self.version(number)
         fields = StructType.fromJson(version.schema).fields
         if not version.folders:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
@@ -121,9 +124,9 @@ class Table:
             raise TypeError(f"{self.folder.path} holds {expected}, not {dict(rows.dtypes)}")
         return rows.select(*expected)
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+    def _write(self, rows: DataFrame, *partition_by: str, gather: bool = True) -> str:
         name = f"rows-{uuid.uuid4().hex}"
-        if partition_by:
+        if partition_by and gather:
             # Unlike repartition, rebalance splits a value that is too large for one task.
             rows = rows.hint("rebalance", *partition_by)
         rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(self.folder / name)
@@ -138,17 +141,28 @@ class PartitionedTable(Table):
     """A table divided into parts, so that a merge reads and rewrites only the parts it concerns.
 
     A SQL expression over the columns labels each row's part. It is given to ``load`` or ``create``
-    as ``part_expression`` and stored with the table. Labels should be few and plain, such as months or bucket numbers.
+    as ``part_expression`` and stored with the table. Labels should be few and plain, such as months
+    or bucket numbers.
     """
 
-    def load(self, rows: DataFrame, part_expression: str, **notes: Any) -> None:
-        """Make ``rows`` the whole table, divided by ``part_expression``."""
+    def load(
+        self, rows: DataFrame, part_expression: str, gather: bool = True, **notes: Any
+    ) -> None:
+        """Make ``rows`` the whole table, divided by ``part_expression``.
+
+        Without ``gather`` the rows aren't shuffled, and every task writes a file to every part.
+        That suits a table of very few parts.
+        """
         empty = Version(self.version().number, notes={"part_expression": part_expression})
-        self._exchange(empty, (), rows, notes)
+        rows = self._conform(rows)
+        self._commit(empty, self._write_parts(rows, empty, gather), rows.schema, notes)
 
     def exchange(self, parts: Collection[str], rows: DataFrame, **notes: Any) -> None:
         """Drop all stored rows of ``parts`` and add ``rows``, which may belong to any part."""
-        self._exchange(self.version(), parts, rows, notes)
+        current = self.version()
+        rows = self._conform(rows, current)
+        kept = [name for name in current.folders if _part(name) not in parts]
+        self._commit(current, kept + self._write_parts(rows, current), rows.schema, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to their parts without touching the stored ones."""
@@ -168,12 +182,9 @@ class PartitionedTable(Table):
         """The labels of the parts that have lost or gained rows since that version."""
         return set(map(_part, set(self.version(number).folders) ^ set(self.version().folders)))
 
-    def _exchange(self, base: Version, parts: Collection[str], rows: DataFrame, notes: dict) -> None:
-        rows = self._conform(rows, base)
-        written = self._write(_with_part(rows, base), "part")
-        added = [f"{written}/{name}" for name in self.folder.names(f"{written}/part=*")]
-        kept = [name for name in base.folders if _part(name) not in parts]
-        self._commit(base, kept + added, rows.schema, notes)
+    def _write_parts(self, rows: DataFrame, version: Version, gather: bool = True) -> list[str]:
+        written = self._write(_with_part(rows, version), "part", gather=gather)
+        return [f"{written}/{name}" for name in self.folder.names(f"{written}/part=*")]
 
 
 def _version_file(number: int) -> str:

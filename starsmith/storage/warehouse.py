@@ -1,10 +1,13 @@
 """The warehouse: one folder per layer, one table per subfolder, and their names in the catalog."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith import schemas
 from starsmith.sources.tables import Tables
 from starsmith.storage.files import Folder
+from starsmith.storage.scratch import new_shared_location
 from starsmith.storage.table import PartitionedTable, Table
 
 LAYERS = {
@@ -13,6 +16,8 @@ LAYERS = {
     "gold": schemas.GOLD,
 }
 
+_log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables under ``location``, published in the catalog as ``<prefix><layer>.<table>``."""
@@ -25,7 +30,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse for a one-off run. Its catalog names can't displace a real one's."""
-        return cls(spark, Folder.fresh(spark, "warehouse", keep=True).path, prefix="scratch_")
+        location = new_shared_location(spark, "warehouse")
+        _log.info("no warehouse was named; storing tables in %s", location)
+        return cls(spark, location, prefix="scratch_")
 
     def table(self, layer: str, name: str) -> Table:
         """A table of a layer, held to its declared schema if it has one."""
@@ -41,17 +48,15 @@ class Warehouse:
         for name in LAYERS[layer]:
             self.table(layer, name).create()
 
+    def has_layer(self, layer: str) -> bool:
+        """Whether all declared tables of a layer have been set up."""
+        return all(self.table(layer, name).exists() for name in LAYERS[layer])
+
     def read_layer(self, layer: str) -> Tables:
         """The business tables of a layer by name."""
         names = (name for name in LAYERS[layer] if name not in schemas.DELIVERY_ACCOUNTS)
         return Tables(names, lambda name: self.table(layer, name).read())
 
-    def publish(self, layer: str, name: str) -> None:
-        """Point the table's name in the catalog at its current version."""
-        body = self.table(layer, name).select_statement()
-        self._create_schema(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.prefix}{layer}`.`{name}` AS {body}")
-
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, publish it and return what is stored."""
         table = self.table(layer, name)
@@ -59,6 +64,27 @@ class Warehouse:
         self.publish(layer, name)
         return table.read()
 
+    def publish(self, layer: str, name: str, version: int | None = None) -> None:
+        """Point the table's name in the catalog at a version, by default the current one."""
+        body = self.table(layer, name).select_statement(version)
+        view = f"`{self.prefix}{layer}`.`{name}`"
+        self._create_schema(layer)
+        # CREATE OR REPLACE drops the old view first, so a reader could find none.
+        verb = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
+        self.spark.sql(f"{verb} {view} AS {body}")
+
+    def publish_all(self) -> None:
+        """Publish every stored table, for a session whose catalog doesn't know them yet.
+
+        The dimensions are published in the versions that the stored fact was built on.
+        """
+        fact_notes = self.table("gold", schemas.FACT_SALES).version().notes
+        for layer in self.folder.names():
+            pinned = fact_notes if layer == "gold" else {}
+            for name in self.folder.names(f"{layer}/*"):
+                if self.table(layer, name).exists():
+                    self.publish(layer, name, pinned.get(name))
+
     def _create_schema(self, layer: str) -> None:
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.prefix}{layer}` LOCATION :location",

@@ -1,31 +1,44 @@
 """Send stored history through a streaming job, so that its tables and its state start complete."""
 
 from collections.abc import Callable
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from starsmith.storage.files import Folder
+from starsmith.storage.files import PARQUET_OPTIONS
+from starsmith.storage.scratch import ScratchFolder
 from starsmith.streaming.sinks import drain
 
-INSTALMENTS = 3
+BATCHES = 3
 
 
-def backfill(history: DataFrame, inbox: str, job: Callable[[DataFrame], DataStreamWriter], instalments: int = INSTALMENTS) -> None:
-    """Deliver all of ``history`` to a new ``inbox`` folder, in instalments, and run ``job`` on it.
+def backfill(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    job: Callable[[DataFrame], DataStreamWriter],
+    batches: int = BATCHES,
+) -> None:
+    """Run ``job`` on all Parquet rows at ``path``, as a stream of about ``batches`` batches.
 
-    Rows are dealt by their hash, so they arrive in no particular order. The stream is stopped after
-    each instalment and resumed from its checkpoint, like a job that a scheduler starts now and then.
-    It can go on reading the inbox afterwards.
+    A folder of many files is streamed where it lies. A stream can't take part of a file, so the
+    rows of fewer files are first dealt into instalments. The stream is then stopped after each and
+    resumed from its checkpoint, like a job that a scheduler starts now and then.
     """
-    spark = history.sparkSession
-    folder = Folder(spark, inbox)
-    dealt = history.withColumn("instalment", F.pmod(F.xxhash64(*history.columns), F.lit(instalments)))
+    history, reader = spark.read.schema(schema).parquet(path), spark.readStream.schema(schema)
+    files = len(history.inputFiles())
+    if files >= batches:
+        drain(job(reader.option("maxFilesPerTrigger", ceil(files / batches)).parquet(path)))
+        return
+
+    inbox = ScratchFolder(spark, "inbox")
+    dealt = history.withColumn("instalment", F.pmod(F.xxhash64(*schema.names), F.lit(batches)))
     # Spark doesn't read names that start with an underscore.
-    dealt.write.partitionBy("instalment").parquet(folder / "_pending")
-    stream = spark.readStream.schema(history.schema).parquet(folder.path, recursiveFileLookup=True)
-    writer = job(stream)
-    for name in folder.names("_pending/instalment=*"):
-        folder.rename(f"_pending/{name}", name.replace("=", "-"))
+    dealt.write.options(**PARQUET_OPTIONS).partitionBy("instalment").parquet(inbox / "_pending")
+    writer = job(reader.parquet(inbox.path, recursiveFileLookup=True))
+    for name in inbox.names("_pending/instalment=*"):
+        inbox.rename(f"_pending/{name}", name.replace("=", "-"))
         drain(writer)

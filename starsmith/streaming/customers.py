@@ -22,9 +22,12 @@ def keep_latest_customers(records: DataFrame, table: PartitionedTable) -> DataSt
     latest = tidy_customers(
         records.where(F.isnotnull("cst_id"))
         .groupBy("cst_id")
-        .agg(F.max(F.struct(*CUSTOMER_PRECEDENCE)).alias("latest"), F.count("*").alias("records_seen"))
+        .agg(
+            F.max(F.struct(*CUSTOMER_PRECEDENCE)).alias("latest"),
+            F.count("*").alias("records_seen"),
+        )
         .select("cst_id", "latest.*", "records_seen")
         .select(*CLEANSED[CUSTOMERS].names, "records_seen")
     )
     table.create(latest.schema, part_expression=hash_buckets(table.spark, "cst_id"))
-    return into_table(latest, table, partial(upsert, table, keys=["cst_id"])).outputMode("update")
+    return into_table(latest, table, partial(upsert, table, keys=["cst_id"]))

@@ -1,6 +1,6 @@
 """Load CSV files into the raw layer as they land."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,36 +11,40 @@ from starsmith.functions.amounts import total
 from starsmith.operators.staging import union_all
 from starsmith.schemas import FILES, REJECTS
 from starsmith.session import in_parallel
-from starsmith.sources.csv_feed import CsvRules, parse_feed, read_lines
+from starsmith.sources.csv_feed import CsvRules, ParsedFeed, read_lines
+from starsmith.storage.table import Table
 from starsmith.storage.warehouse import Warehouse
 from starsmith.streaming.sinks import apply_once, each_batch
 
+_ANY_AGE = "36500d"
 
-def ingest_feeds(warehouse: Warehouse, folders: Mapping[str, str], rules: CsvRules = CsvRules()) -> list[DataStreamWriter]:
+
+def ingest_feeds(
+    warehouse: Warehouse, folders: Mapping[str, str], rules: CsvRules = CsvRules()
+) -> list[DataStreamWriter]:
     """One stream per feed that appends each new file's rows, bad lines and account.
 
     Files must appear whole, as by a rename. The three tables keep their own progress, so after a
     stop between two of them only the missing appends are made.
     """
+    spark = warehouse.spark
     warehouse.create_layer("bronze")
     rejects, files = warehouse.table("bronze", REJECTS), warehouse.table("bronze", FILES)
 
     def ingest(feed: str, lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(lines, feed, rules)
-        appends = (
-            (warehouse.table("bronze", feed), parsed.rows),
-            (rejects, parsed.rejects),
-            (files, parsed.files),
-        )
-        in_parallel(
-            warehouse.spark,
-            (partial(apply_once, table, feed, batch_id, partial(table.append, rows)) for table, rows in appends),
-        )
+        def append(table: Table, rows: Callable[[], DataFrame]) -> None:
+            apply_once(table, feed, batch_id, partial(table.append, rows()))
+
+        parsed, raw = ParsedFeed(lines, feed, rules), warehouse.table("bronze", feed)
+        outputs = ((raw, parsed.rows), (rejects, parsed.rejects), (files, parsed.files))
+        in_parallel(spark, (partial(append, table, rows) for table, rows in outputs))
+
+    def writer(feed: str) -> DataStreamWriter:
+        # By default, a stream ignores a file that was last changed a week before the newest.
+        lines = read_lines(spark.readStream.option("maxFileAge", _ANY_AGE), folders[feed])
+        return each_batch(lines, warehouse.table("bronze", feed), partial(ingest, feed))
 
-    return [
-        each_batch(read_lines(warehouse.spark.readStream, folder), warehouse.table("bronze", feed), partial(ingest, feed))
-        for feed, folder in folders.items()
-    ]
+    return [writer(feed) for feed in folders]
 
 
 def feed_totals(warehouse: Warehouse) -> DataFrame:

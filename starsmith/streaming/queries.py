@@ -1,7 +1,6 @@
 """Backfills of the streaming jobs from a folder of extracts, each into a new warehouse.
 
-The whole input is streamed in several batches, with a stop and a restart between them, and the
-stored table is returned.
+The whole input is streamed in several batches, and the stored table is returned.
 """
 
 from collections.abc import Callable
@@ -11,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsmith.plans.star import read_star
-from starsmith.schemas import CUSTOMERS, DELIVERY_LINES, FACT_SALES, SALES, SALES_CHANGES
+from starsmith.plans.layers import read_cleansed
+from starsmith.plans.star import DerivedStar
+from starsmith.schemas import CUSTOMERS, DELIVERY_LINES, FACT_SALES, INPUTS, SALES, SALES_CHANGES
 from starsmith.sources.delivery import feed_folders, land_delivery
-from starsmith.sources.tables import read_table
-from starsmith.storage.files import Folder
+from starsmith.sources.tables import extract_path, read_table
+from starsmith.storage.scratch import ScratchFolder
+from starsmith.storage.table import Table
 from starsmith.storage.warehouse import Warehouse
 from starsmith.streaming import customers, ingest, sales
 from starsmith.streaming.backfill import backfill
@@ -26,10 +27,10 @@ LAYER = "live"
 _DELIVERIES = 2
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, location: str) -> DataFrame:
     """Load CSV files as they land, each once, and give the totals per feed."""
-    warehouse = Warehouse.scratch(spark)
-    lines, landing = read_table(spark, data_dir, DELIVERY_LINES), Folder.fresh(spark, "landing").path
+    warehouse, landing = Warehouse.scratch(spark), ScratchFolder(spark, "landing").path
+    lines = read_table(spark, location, DELIVERY_LINES)
     arrives_with = F.pmod(F.xxhash64("feed", "file_name"), F.lit(_DELIVERIES))
     for delivery in range(_DELIVERIES):
         land_delivery(lines.where(arrives_with == delivery), landing)
@@ -37,41 +38,47 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.feed_totals(warehouse)
 
 
-def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_sales(spark: SparkSession, location: str) -> DataFrame:
     """Build the sales fact from a stream of raw order lines."""
-    return _backfilled(spark, data_dir, SALES, FACT_SALES, partial(sales.append_facts, star=read_star(spark, data_dir)))
+    table = Warehouse.scratch(spark).table(LAYER, FACT_SALES)
+    job = partial(sales.append_facts, star=DerivedStar(read_cleansed(spark, location)))
+    return _backfilled(table, location, SALES, job)
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Keep revenue per day and product line, counting late lines under their own day."""
-    job = partial(sales.total_daily_revenue, star=read_star(spark, data_dir))
-    return _backfilled(spark, data_dir, SALES, "daily_revenue", job)
+    table = Warehouse.scratch(spark).table(LAYER, "daily_revenue")
+    job = partial(sales.total_daily_revenue, star=DerivedStar(read_cleansed(spark, location)))
+    return _backfilled(table, location, SALES, job)
 
 
-def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_dedup(spark: SparkSession, location: str) -> DataFrame:
     """Pass on each nightly order line once, however often the source sends it."""
-    return _backfilled(spark, data_dir, SALES_CHANGES, "distinct_sales_changes", sales.drop_resent_lines)
+    table = Warehouse.scratch(spark).table(LAYER, "distinct_sales_changes")
+    return _backfilled(table, location, SALES_CHANGES, sales.drop_resent_lines)
 
 
-def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_customers(spark: SparkSession, location: str) -> DataFrame:
     """Keep each customer's latest cleansed record while records arrive in any order."""
-    return _backfilled(spark, data_dir, CUSTOMERS, "customers", customers.keep_latest_customers, partitioned=True)
+    table = Warehouse.scratch(spark).partitioned_table(LAYER, "customers")
+    return _backfilled(table, location, CUSTOMERS, customers.keep_latest_customers)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, location: str) -> DataFrame:
     """Count each night's lines with bad dates, bad amounts, unknown customers or long delays."""
-    job = partial(sales.monitor_quality, customer_records=read_table(spark, data_dir, CUSTOMERS))
-    return _backfilled(spark, data_dir, SALES_CHANGES, "nightly_quality", job)
+    table = Warehouse.scratch(spark).table(LAYER, "nightly_quality")
+    job = partial(sales.monitor_quality, customer_records=read_table(spark, location, CUSTOMERS))
+    return _backfilled(table, location, SALES_CHANGES, job)
 
 
-def stream_buying_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_buying_spells(spark: SparkSession, location: str) -> DataFrame:
     """Keep each customer's spells of buying: runs of orders at most 30 days apart."""
-    return _backfilled(spark, data_dir, SALES, "buying_spells", sales.follow_buying_spells, partitioned=True)
+    table = Warehouse.scratch(spark).partitioned_table(LAYER, "buying_spells")
+    return _backfilled(table, location, SALES, sales.follow_buying_spells)
 
 
-def _backfilled(spark: SparkSession, data_dir: str, source: str, name: str, job: Callable[..., DataStreamWriter], partitioned: bool = False) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    table = (warehouse.partitioned_table if partitioned else warehouse.table)(LAYER, name)
-    inbox = Folder.fresh(spark, "inbox").path
-    backfill(read_table(spark, data_dir, source), inbox, partial(job, table=table))
+def _backfilled(
+    table: Table, location: str, source: str, job: Callable[..., DataStreamWriter]
+) -> DataFrame:
+    backfill(table.spark, extract_path(location, source), INPUTS[source], partial(job, table=table))
     return table.read()

@@ -1,4 +1,4 @@
-"""Streaming jobs over raw order lines. Each returns a writer that is yet to be started.
+"""Streaming jobs over raw order lines. Each returns a writer; the caller picks its trigger.
 
 Lines may come months late and must still count, so none of these jobs sets a watermark. Those that
 join or merge do so per batch, where hot keys can be measured, and keep their state in their table.
@@ -15,7 +15,8 @@ from starsmith.incremental.merging import hash_buckets, rewrite_keys
 from starsmith.operators.lookup import LookupTable
 from starsmith.operators.staging import materialize
 from starsmith.plans.cleansing import SALES_AMOUNTS, clean_sales, type_sales
-from starsmith.plans.star import FACT_COLUMNS, PRODUCT, DerivedStar
+from starsmith.plans.dimensions import PRODUCT
+from starsmith.plans.star import DerivedStar
 from starsmith.schemas import BRONZE, FACT_SALES, GOLD, SALES
 from starsmith.storage.table import PartitionedTable, Table
 from starsmith.streaming.sinks import into_table
@@ -23,7 +24,9 @@ from starsmith.streaming.sinks import into_table
 LATE_AFTER_DAYS = 7
 SPELL_GAP_DAYS = 30
 
-_DAILY_REVENUE = "order_date date, product_line string, line_count bigint, revenue bigint, units bigint"
+_DAILY_REVENUE = """
+    order_date date, product_line string, line_count bigint, revenue bigint, units bigint
+"""
 _NIGHTLY_QUALITY = """
     extract_date date, row_count bigint, bad_date_rows bigint, bad_amount_rows bigint,
     unknown_customer_rows bigint, late_rows bigint, clean_rows bigint
@@ -34,14 +37,18 @@ _SPELLS = "customer_id bigint, first_date date, last_date date, line_count bigin
 def append_facts(lines: DataFrame, star: DerivedStar, table: Table) -> DataStreamWriter:
     """Cleanse arriving lines, give them the keys of the star's dimensions and append them."""
     table.create(GOLD[FACT_SALES])
-    link = star.linker(*FACT_COLUMNS)
-    return into_table(clean_sales(lines), table, lambda batch, **notes: table.append(link(batch), **notes))
+    to_facts = star.fact_builder()
+
+    def append(batch: DataFrame, **notes: Any) -> None:
+        table.append(to_facts(batch), **notes)
+
+    return into_table(clean_sales(lines), table, append)
 
 
 def total_daily_revenue(lines: DataFrame, star: DerivedStar, table: Table) -> DataStreamWriter:
     """Add arriving lines to the totals of their order date and product line."""
     table.create(_DAILY_REVENUE)
-    products = star.lookup_table(PRODUCT, ["product_line"])
+    products = star.link(PRODUCT, ["product_line"]).table
 
     def add(batch: DataFrame, **notes: Any) -> None:
         amounts = products.join(batch).select(
@@ -65,19 +72,22 @@ def drop_resent_lines(lines: DataFrame, table: Table) -> DataStreamWriter:
     """
     table.create(BRONZE[SALES])
     columns = BRONZE[SALES].names
+    # In a stream, the current time is that of the batch, and stays the same if it is run again.
     sightings = (
         lines.withColumn("batch_time", F.current_timestamp())
         .groupBy(*columns)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return into_table(sightings.where("is_new").select(*columns), table, table.append).outputMode("update")
+    return into_table(sightings.where("is_new").select(*columns), table, table.append)
 
 
-def monitor_quality(changes: DataFrame, customer_records: DataFrame, table: Table) -> DataStreamWriter:
+def monitor_quality(
+    changes: DataFrame, customer_records: DataFrame, table: Table
+) -> DataStreamWriter:
     """Count each night's lines by fault. A line may have several faults; a clean one has none."""
     table.create(_NIGHTLY_QUALITY)
-    known = customer_records.select("cst_id", F.lit(True).alias("is_known")).distinct()
-    known = LookupTable(materialize(known), {"cst_id": "sls_cust_id"})
+    ids = customer_records.select("cst_id", F.lit(True).alias("is_known")).distinct()
+    known = LookupTable(materialize(ids), {"cst_id": "sls_cust_id"})
     faults = {
         "bad_date_rows": F.isnull("sls_order_dt"),
         "bad_amount_rows": ~amounts_agree(*map(F.col, SALES_AMOUNTS)),
@@ -85,16 +95,19 @@ def monitor_quality(changes: DataFrame, customer_records: DataFrame, table: Tabl
         "late_rows": holds(F.datediff("extract_date", "sls_order_dt") > LATE_AFTER_DAYS),
     }
     flags = {"row_count": F.lit(True), **faults, "clean_rows": ~F.greatest(*faults.values())}
+    counts = [flag.cast("int").alias(name) for name, flag in flags.items()]
 
     def add(batch: DataFrame, **notes: Any) -> None:
-        counts = known.join(batch).select("extract_date", *(flag.cast("int").alias(name) for name, flag in flags.items()))
-        _add_to_totals(table, counts, ["extract_date"], notes)
+        judged = known.join(batch).select("extract_date", *counts)
+        _add_to_totals(table, judged, ["extract_date"], notes)
 
-    needed = type_sales(changes).select("extract_date", "sls_cust_id", "sls_order_dt", *SALES_AMOUNTS)
-    return into_table(needed, table, add)
+    needed = ("extract_date", "sls_cust_id", "sls_order_dt", *SALES_AMOUNTS)
+    return into_table(type_sales(changes).select(*needed), table, add)
 
 
-def follow_buying_spells(lines: DataFrame, table: PartitionedTable, gap_days: int = SPELL_GAP_DAYS) -> DataStreamWriter:
+def follow_buying_spells(
+    lines: DataFrame, table: PartitionedTable, gap_days: int = SPELL_GAP_DAYS
+) -> DataStreamWriter:
     """Keep each customer's runs of order dates that lie at most ``gap_days`` apart.
 
     A batch becomes one-day spells, which are then merged with its customers' stored spells. A late
@@ -104,14 +117,19 @@ def follow_buying_spells(lines: DataFrame, table: PartitionedTable, gap_days: in
 
     def merge(batch: DataFrame, **notes: Any) -> None:
         days = materialize(
-            batch.groupBy(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("first_date"))
-            .agg(F.count("*").alias("line_count"), total("sls_sales").alias("revenue"))
+            batch.dropna(subset=["customer_id", "first_date"])
+            .groupBy("customer_id", "first_date")
+            .agg(F.count("*").alias("line_count"), total("revenue").alias("revenue"))
             .withColumn("last_date", F.col("first_date"))
         )
-        rewrite_keys(table, days.select("customer_id"), lambda stored: join_spells(stored.unionByName(days), gap_days), **notes)
+
+        def extend(stored: DataFrame) -> DataFrame:
+            return join_spells(stored.unionByName(days), gap_days)
+
+        rewrite_keys(table, days.select("customer_id"), extend, **notes)
 
     needed = clean_sales(lines).select("sls_cust_id", "sls_order_dt", "sls_sales")
-    return into_table(needed.dropna(subset=["sls_cust_id", "sls_order_dt"]), table, merge)
+    return into_table(needed.toDF("customer_id", "first_date", "revenue"), table, merge)
 
 
 def join_spells(spells: DataFrame, gap_days: int) -> DataFrame:
@@ -135,7 +153,9 @@ def join_spells(spells: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-def _add_to_totals(table: Table, amounts: DataFrame, keys: list[str], notes: dict[str, Any]) -> None:
+def _add_to_totals(
+    table: Table, amounts: DataFrame, keys: list[str], notes: dict[str, Any]
+) -> None:
     """Add ``amounts`` to a table of sums. It has a few rows per day, so it is rewritten whole."""
     stored = table.read()
     sums = (total(name).alias(name) for name in stored.columns if name not in keys)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starsmith.storage.scratch import scratch_scope
 from starsmith.storage.table import Table
 
 
@@ -22,20 +23,28 @@ def apply_once(table: Table, stream: str, batch_id: int, write: Callable[..., No
     return is_new
 
 
-def each_batch(stream: DataFrame, table: Table, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, table: Table, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A writer that passes on every batch. Its checkpoint lies with the table that it describes."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", table.folder / "_stream")
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", table.folder / "_stream")
+    return writer.foreachBatch(handle_and_tidy_up)
 
 
 def into_table(stream: DataFrame, table: Table, write: Callable[..., None]) -> DataStreamWriter:
-    """A writer that calls ``write(batch, **notes)`` once per batch. The caller picks the trigger."""
+    """A writer that calls ``write(batch, **notes)`` once with each batch's new or updated rows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not apply_once(table, "rows", batch_id, partial(write, batch)):
             # A repeated batch must still be computed, or the stream's own state would miss it.
             batch.write.format("noop").mode("append").save()
 
-    return each_batch(stream, table, handle)
+    return each_batch(stream, table, handle).outputMode("update")
 
 
 def drain(*writers: DataStreamWriter) -> None:

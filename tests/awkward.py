@@ -22,7 +22,20 @@ ISO_DATES = [
     *(None, "", "soon", "2024-02-29", "2023-02-29", "2024-1-5", " 2024-01-05 ", "2024-01-05\n"),
     *("2024-01-05 10:00", "20240105", "0000-01-01", "1500-03-01", "9999-12-31"),
 ]
-FIRST_NAMES = ["Ana", "Anna", " Ana ", "ANA", "Bo", "Zoë", "\tZoe", "", None, "𝒜da", "ﬁn", LONG_TEXT]
+FIRST_NAMES = [
+    "Ana",
+    "Anna",
+    " Ana ",
+    "ANA",
+    "Bo",
+    "Zoë",
+    "\tZoe",
+    "",
+    None,
+    "𝒜da",
+    "ﬁn",
+    LONG_TEXT,
+]
 LAST_NAMES = ["Berg", "Bergh", "Burgh ", "Li", "Østerlund", "Osterlund", "  ", None, "李"]
 CODES = ["S", "M", "F", "R", "T", " m ", "s", "f ", "\tM", "", "X", None]
 GENDERS = ["F", "male ", " Female", "M", "MALE", "", "?", None]
@@ -123,7 +136,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
 def _delivery(tables: dict[str, list[tuple]], rng: random.Random) -> list[tuple]:
     damaged = ["", "\r", "\r\r", ",", "cut,line", "," * 12, '"open,a,b,c,d,e,f', "﻿id,a,b,c,d,e,f"]
-    quoted = ['1,"a,b","say ""hi""","",5"x,,', '"2",k,"n"x,1,R,,', '" 3 ",k,"""",1,R,,""', "\t4,,,,,,"]
+    quoted = [
+        '1,"a,b","say ""hi""","",5"x,,',
+        '"2",k,"n"x,1,R,,',
+        '" 3 ",k,"""",1,R,,""',
+        "\t4,,,,,,",
+    ]
     lines = [("unknown_feed", "a.csv", 1, "id"), ("unknown_feed", "a.csv", 2, "1")]
     for feed, rows in tables.items():
         good = [",".join("" if value is None else str(value) for value in row) for row in rows]
@@ -131,7 +149,8 @@ def _delivery(tables: dict[str, list[tuple]], rng: random.Random) -> list[tuple]
         filler = "," * (len(rows[0]) - 1)
         files = {
             "plain.csv": rng.choices(good, k=30) + quoted,
-            "März 100%+/=.csv": [line + "\r" for line in rng.choices(good, k=20)] + [filler + "\r\r"],
+            "März 100%+/=.csv": [line + "\r" for line in rng.choices(good, k=20)]
+            + [filler + "\r\r"],
             "007": ["x"] * 10 + [filler, filler + "𝒜" * 50],
             "_refused.csv": [filler, *damaged, *(["x"] * 6)],
             "": [],

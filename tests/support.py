@@ -52,7 +52,10 @@ def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
 
     def order(row: tuple) -> list:
         values = [(False, 0) if value is None else (True, value) for value in row]
-        return [(True, 0) if isinstance(value, float) else (known, value) for known, value in values] + values
+        return (
+            [(True, 0) if isinstance(value, float) else (known, value) for known, value in values]
+            + values
+        )
 
     return sorted(map(tuple, result), key=order)
 
@@ -70,7 +73,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     with connect(data_dir) as database:
         expected = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.columns, types)
+        assert result.dtypes == list(zip(expected.columns, types)), (
+            result.dtypes,
+            expected.columns,
+            types,
+        )
         assert_same_rows(result, expected.fetchall())
 
 
