@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsmith.functions.amounts import holds
 from starsmith.operators.lookup import LookupTable, lookup
 from starsmith.operators.staging import materialize
 from starsmith.plans.dimensions import CUSTOMER, PRODUCT, Dimension
@@ -19,8 +20,15 @@ def fact_orphans(star: Star, *further_columns: str) -> DataFrame:
     """Fact rows whose product or customer key is null or names no row of its dimension."""
     fact = probed = star.lines(*FACT_COLUMNS, *further_columns)
     for flag, dimension in (("missing_product", PRODUCT), ("missing_customer", CUSTOMER)):
-        keys = star.dimension(dimension).select(dimension.key, F.lit(False).alias(flag))
-        probed = LookupTable(keys, dimension.key).join(probed, keys_like=fact).fillna(True, flag)
+        keys = star.dimension(dimension).select(dimension.key).distinct()
+        key = F.col(dimension.key)
+        lowest, highest, count = keys.select(F.min(key), F.max(key), F.count(key)).first()
+        if count and highest - lowest + 1 == count:
+            # Keys without gaps, as a load leaves them, spare the fact a join.
+            probed = probed.withColumn(flag, ~holds(key.between(lowest, highest)))
+        else:
+            known = LookupTable(materialize(keys.withColumn(flag, F.lit(False))), dimension.key)
+            probed = known.join(probed, keys_like=fact).fillna(True, flag)
     return probed.where(F.col("missing_product") | F.col("missing_customer"))
 
 

@@ -6,20 +6,20 @@ import pytest
 from starsmith.session import build_session
 from starsmith.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_extracts
+from tests.support import AS_IF_LARGE, settings, write_extracts
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -30,12 +30,13 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: nothing is broadcast and every shuffle stays divided."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, values):
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(params=["as_small", "as_if_large"])
+def at_either_size(request, spark):
+    with settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
         yield
 
 
@@ -49,6 +50,11 @@ def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))

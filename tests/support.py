@@ -2,17 +2,26 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsmith import schemas
+from starsmith.sql_definitions import expand
+
+# Take the paths meant for large data: nothing is broadcast and every shuffle stays divided.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -45,21 +54,29 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement over the extracts and the library's SQL definitions."""
+    with connect(data_dir) as database:
+        return database.sql(expand(statement)).fetchall()
+
+
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in an order that nulls and rounding errors don't disturb."""
     if isinstance(result, DataFrame):
         result = zip(*(column.to_pylist() for column in result.toArrow().columns))
 
     def order(row: tuple) -> list:
-        values = [(False, 0) if value is None else (True, value) for value in row]
-        return (
-            [(True, 0) if isinstance(value, float) else (known, value) for known, value in values]
-            + values
-        )
+        exact = [0 if isinstance(value, float) else value for value in row]
+        return nulls_first([*exact, *row])
 
     return sorted(map(tuple, result), key=order)
 
 
+def nulls_first(values: Iterable) -> list[tuple]:
+    """A sort key that orders values as Spark does."""
+    return [(False, 0) if value is None else (True, value) for value in values]
+
+
 def assert_same_rows(actual, expected) -> None:
     """Compare two results as multisets, allowing for rounding in floating-point columns."""
     actual, expected = rows_of(actual), rows_of(expected)
@@ -73,14 +90,24 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     with connect(data_dir) as database:
         expected = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), (
-            result.dtypes,
-            expected.columns,
-            types,
-        )
+        columns = list(zip(expected.columns, types))
+        assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result, expected.fetchall())
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     """Change session settings for the length of a block."""
@@ -90,7 +117,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

@@ -1,14 +1,67 @@
-"""Every query with an exact result returns what its plain SQL statement returns."""
+"""Every query with an exact result returns what its plain SQL statement returns.
+
+On tables this small a query mostly waits for Spark's planner, so the selected cases run in threads.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starsmith.catalog import all_queries
+from starsmith.clock import AS_OF
+from starsmith.plans.loads import load_from_raw
+from starsmith.sources.tables import read_sources
 from starsmith.sql_definitions import defined_names, definition
-from tests.support import assert_matches_sql
+from starsmith.storage.warehouse import Warehouse
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if name in defined_names()}
+REPORTS = [name for name, query in QUERIES.items() if ".reports." in query.__module__]
+JOIN_HEAVY = [
+    "bronze_sales",
+    "check_fact_orphans",
+    "check_retired_but_active",
+    "customer_identity_groups",
+    "monthly_sales_trend",
+    "price_outliers",
+    "revenue_by_category",
+    "sales_at_product_version",
+    "stream_fact_sales",
+    "top_products_by_country",
+    "warehouse_nightly_update",
+]
+END_TO_END = ["warehouse_full_load", "warehouse_nightly_update", "sales_wide"]
+
+CASES = [
+    *(("awkward", name) for name in QUERIES),
+    *(("stored", name) for name in REPORTS),
+    *(("as_if_large", name) for name in JOIN_HEAVY),
+    *(("empty", name) for name in END_TO_END),
+    *(("realistic", name) for name in END_TO_END),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir, small_dir, tmp_path_factory):
+    stored = Warehouse(spark, str(tmp_path_factory.mktemp("stored")))
+    load_from_raw(stored, read_sources(spark, awkward_dir), AS_OF)
+    large = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        large.conf.set(setting, value)
+
+    def compare(situation, name):
+        extracts = {"empty": empty_dir, "realistic": small_dir}.get(situation, awkward_dir)
+        location = stored.folder.path if situation == "stored" else extracts
+        result = QUERIES[name](large if situation == "as_if_large" else spark, location)
+        assert_matches_sql(result, extracts, definition(name))
+
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    selected = [test.callspec.params["case"] for test in own_tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition_on_awkward_extracts(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, definition(name))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_definition(comparisons, case):
+    comparisons[case].result()
