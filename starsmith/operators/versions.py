@@ -25,11 +25,11 @@ def end_date_versions(
     """Set ``end`` to the day before the next version of the key starts, and null for the last.
 
     Versions are ordered by ``start`` and then ``tie_break``, nulls first. So that a key with very
-    many versions isn't sorted in one task, those of one day are first dealt into heaps. All but
-    the last of a heap are followed by a version of the same day. Only the last ones, at most one
-    per heap and calendar day, need to be compared with the rest of their key.
+    many versions isn't sorted in one task, those of one day are first sorted in heaps, by the
+    partition they come from. All but the last of a heap are followed by a version of the same day.
+    Only the last ones, one per heap and calendar day, are compared with the rest of their key.
     """
-    heap = F.pmod(F.hash(F.spark_partition_id(), *tie_break), shuffle_partitions(rows.sparkSession))
+    heap = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
     from_the_top = Window.partitionBy(key, start, "_heap").orderBy(*map(F.desc, tie_break))
     is_top = F.col("_depth") == 1
     in_sequence = Window.partitionBy(key, "_buried_in").orderBy(start, *tie_break)

@@ -186,8 +186,9 @@ class PublishedStar(Star):
 
 
 def _follow(links: Iterable[Link], lines: DataFrame) -> DataFrame:
+    # Joins widen and may multiply the lines, so those that shuffle them come first.
     linked = lines
-    for link in links:
+    for link in sorted(links, key=lambda link: link.table.is_small):
         linked = link.table.join(linked, link.how, keys_like=lines)
     return linked
 

@@ -54,8 +54,7 @@ def file_identity(uri: Column) -> dict[str, Column]:
     lines_before = F.regexp_extract(uri, _PIECE, 1).try_cast("bigint")
     return {
         "file_uri": file_uri,
-        # A piece's name was escaped twice more: by land_delivery and as a partition value.
-        "file_name": F.when(is_piece, F.url_decode(F.url_decode(name))).otherwise(name),
+        "file_name": F.when(is_piece, _unescaped(name)).otherwise(name),
         "lines_before": F.when(is_piece, lines_before).otherwise(0),
     }
 
@@ -69,10 +68,18 @@ def _in_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
     added_header = F.when((line_no == first) & (first != 1), header[F.col("feed")])
     # An added header takes the place of the line before the piece's first.
     lines_before = F.when(first == 1, 0).otherwise(first - 2)
-    safe_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
     return (
         lines.withColumn("first_line", F.min(line_no).over(piece))
-        .withColumn("piece", F.concat_ws("-", lines_before.cast("string"), safe_name))
+        .withColumn("piece", F.concat_ws("-", lines_before.cast("string"), _escaped("file_name")))
         .sortWithinPartitions("feed", "piece", "line_no")
         .select("feed", "piece", F.concat_ws("\n", added_header, "line_text"))
     )
+
+
+def _escaped(name: str) -> Column:
+    """Any name in characters that file systems take and that Spark doesn't escape again."""
+    return F.translate(F.url_encode(name), "%*", "~!")
+
+
+def _unescaped(name: Column) -> Column:
+    return F.url_decode(F.translate(name, "~!", "%*"))

@@ -55,7 +55,7 @@ def test_no_file_is_refused_without_a_limit(spark, tmp_path):
 
 
 def test_a_file_that_lands_in_pieces_keeps_its_name_and_line_numbers(spark, tmp_path):
-    name, bad = "März/100% =+.csv", (2, 100, 101, 600)
+    name, bad = "März/100% =+*~!.csv", (2, 100, 101, 600)
     lines = [(LOCATIONS, name, at, text) for at, text in enumerate(long_file(bad), 1)]
     land_delivery(frame(spark, DELIVERY_LINES, reversed(lines)), str(tmp_path), piece_lines=100)
     parsed = parse(spark, feed_folders(str(tmp_path))[LOCATIONS])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from starsmith.operators.staging import materialize
 from starsmith.schemas import LOCATIONS
 from starsmith.session import in_parallel
-from starsmith.storage.scratch import new_shared_location, scratch_scope
+from starsmith.storage.scratch import ScratchFolder, new_shared_location, scratch_scope
+from starsmith.storage.warehouse import Warehouse
 from tests.support import frame, rows_of, settings
 
 
@@ -38,6 +39,14 @@ def test_a_reader_keeps_its_version_while_the_name_moves_on(spark, warehouse):
     assert len(warehouse.table("trial", "numbers").unused_folders()) == 1
 
 
+def test_a_name_can_be_published_again_after_its_files_are_gone(spark, warehouse):
+    with scratch_scope():
+        passing = Warehouse(spark, ScratchFolder(spark, "warehouse").path)
+        passing.store("trial", "numbers", spark.range(3))
+    warehouse.store("trial", "numbers", spark.range(5))
+    assert spark.table("trial.numbers").count() == 5
+
+
 def test_a_declared_table_takes_columns_by_name_and_refuses_other_types(spark, warehouse):
     table = warehouse.table("bronze", LOCATIONS)
     table.replace(frame(spark, "cntry string, cid string", [("DE", "K1")]))
