@@ -41,9 +41,9 @@ class Baskets:
             .groupBy("basket")
             .agg(F.sort_array(F.collect_set("product")).alias("products"))
         )
-        large = materialize(oversized.join(lines, "inner").distinct())
+        large, large_count = oversized.join(lines, "inner").distinct(), oversized.row_count
+        large = materialize(large) if large_count else large.where(F.lit(False))
         orders = _entries(small, large).groupBy("product").agg(F.count("*").alias("orders"))
-        large_count = oversized.row_count
         return cls(small, large, materialize(orders), small.count() + large_count, large_count)
 
     def entries(self) -> DataFrame:

@@ -21,6 +21,12 @@ COUNTRIES = {"DE": "Germany", "US": "United States", "USA": "United States", "":
 DEMOGRAPHIC_PREFIX = "NAS"
 
 
+def in_capitals(code: Column | str) -> Column:
+    """A code or key with its ASCII letters in upper case."""
+    # ``upper`` would cost each executor seconds to load its Unicode tables.
+    return F.translate(code, ascii_lowercase, ascii_uppercase)
+
+
 def spell_out(code: Column | str, labels: Mapping[str, str], keep_unlisted: bool = False) -> Column:
     """The label of a code, whatever its case and padding.
 
@@ -28,11 +34,9 @@ def spell_out(code: Column | str, labels: Mapping[str, str], keep_unlisted: bool
     code always becomes ``n/a``.
     """
     trimmed = F.trim(code)
-    # Codes are ASCII, and ``upper`` would cost each executor seconds to load its Unicode tables.
-    capitals = F.translate(trimmed, ascii_lowercase, ascii_uppercase)
     known = F.create_map(*(F.lit(text) for entry in labels.items() for text in entry))
     fallback = [trimmed] if keep_unlisted else []
-    return F.coalesce(F.try_element_at(known, capitals), *fallback, F.lit(UNKNOWN))
+    return F.coalesce(F.try_element_at(known, in_capitals(trimmed)), *fallback, F.lit(UNKNOWN))
 
 
 def first_known(*labels: Column | str) -> Column:

@@ -1,8 +1,8 @@
 -- Ids with the same birthdate and country whose names are at most two edits apart.
 -- DuckDB counts edits in bytes, so each pair's letters are first renamed to single bytes.
 WITH named AS (
-    SELECT customer_id, birthdate, country,
-           string_split(lower(first_name || ' ' || last_name), '') AS letters
+    SELECT DISTINCT customer_id, birthdate, country, lower(first_name || ' ' || last_name) AS name,
+           string_split(name, '') AS letters, if(strlen(name) = length(name), 1, 4) AS letter_bytes
     FROM dim_customers
     WHERE country <> 'n/a' AND first_name <> '' AND last_name <> ''
 ), compared AS (
@@ -10,6 +10,7 @@ WITH named AS (
            a.letters AS x, b.letters AS y, list_sort(list_distinct(x || y)) AS alphabet
     FROM named a JOIN named b USING (birthdate, country)
     WHERE a.customer_id < b.customer_id
+          AND levenshtein(a.name, b.name) <= 2 * greatest(a.letter_bytes, b.letter_bytes)
 )
 SELECT customer_id_a, customer_id_b,
        min(levenshtein(

@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +31,15 @@ def predict_repeat_purchases(
 
     examples, buyers = past.select(F.count("*"), F.count_if("bought")).first()
     if 0 < buyers < examples:
-        model = LogisticRegression(regParam=0.001, tol=1e-4, probabilityCol="chances").fit(past)
-        present, probability = model.transform(present), vector_to_array("chances")[1]
+        # A logistic regression; with so few features, this solver needs only a handful of passes.
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=0.001, tol=1e-3, predictionCol="probability"
+        )
+        scored = regression.fit(past).transform(present)
     else:
         # The history shows only one outcome, or none: all that can be learned is a smoothed rate.
-        probability = F.lit((buyers + 1) / (examples + 2))
-    return present.select("customer_id", probability.alias("probability"), "bought")
+        scored = present.withColumn("probability", F.lit((buyers + 1) / (examples + 2)))
+    return scored.select("customer_id", "probability", "bought")
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``link_count`` and ``score`` of each ``node`` of the undirected links ``a``-``b``.
 
     All nodes start equal. In each iteration a node passes the share ``damping`` of its score on, in
-    proportion to the links' ``weight``, and the rest is spread evenly over all nodes.
+    proportion to the links' ``weight``, and the rest is spread evenly over all nodes. The links of
+    a hub are dealt into shards, and each iteration sends the hub's score to all of them.
     """
     arcs = _both_ways(materialize(links))
     nodes = materialize(
@@ -45,33 +46,36 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         .agg(F.count("*").alias("link_count"), F.sum("weight").alias("total_weight"))
         .withColumn("shards", F.ceil(F.col("link_count") / _LINKS_PER_SHARD))
     )
-    # A hub's arcs are dealt into shards once; each iteration sends the hub's score to all of them.
-    node_of_a = LookupTable(nodes, {"node": "a"})
-    outgoing = node_of_a.join(arcs).select(
-        F.col("a").alias("source"),
-        F.pmod(F.xxhash64("b"), F.col("shards")).alias("shard"),
-        (F.col("weight") / F.col("total_weight")).alias("share"),
-        F.col("b").alias("a"),
-    )
-    arcs = materialize(node_of_a.join(outgoing).withColumnRenamed("a", "node"))
+    node_count, hubs = nodes.select(F.count("*"), F.count_if(F.col("shards") > 1)).first()
+    arcs = materialize(_sharded(arcs, nodes)).hint("merge")
 
-    even_share = 1 / max(node_of_a.row_count, 1)
-    scores = nodes.withColumn("score", F.lit(even_share))
+    # Without hubs, the scores are summed just where the next iteration needs them.
+    keys = ["source", "shard"] if hubs else ["source"]
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    received = F.sum(F.col("score") * F.col("share"))
+    even_share = 1 / max(node_count, 1)
+    new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
+    carried_along = [F.max(name).alias(name) for name in ("link_count", "shards")]
+    scores = nodes.withColumn("score", F.lit(even_share))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_JOB == 0:
             scores = materialize(scores)
         sent = scores.select(F.col("node").alias("source"), every_shard, "score")
-        scores = (
-            arcs.hint("merge")
-            .join(sent, ["source", "shard"])
-            .groupBy("node", "link_count", "shards")
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
+        scores = arcs.join(sent, keys).groupBy("node").agg(new_score.alias("score"), *carried_along)
     return scores.select("node", "link_count", "score")
 
 
+def _sharded(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each arc's ``source``, ``shard`` and ``share``, beside the columns of its target node."""
+    node_of_a = LookupTable(nodes, {"node": "a"})
+    outgoing = node_of_a.join(arcs).select(
+        F.col("a").alias("source"),
+        F.pmod(F.xxhash64("b"), F.col("shards")).alias("shard"),
+        (F.col("weight") / F.col("total_weight")).alias("share"),
+        F.col("b").alias("a"),
+    )
+    return node_of_a.join(outgoing, keys_like=arcs).withColumnRenamed("a", "node")
+
+
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``component`` that it joins in this pass."""
 

@@ -120,6 +120,11 @@ def check_erp_unmatched(spark: SparkSession, location: str) -> DataFrame:
     return source_checks.erp_orphans(read_raw(spark, location), customers, nulls_could_match=False)
 
 
+def check_key_case(spark: SparkSession, location: str) -> DataFrame:
+    """Product, category and customer keys that fail to match only because of their case."""
+    return source_checks.miscased_keys(read_cleansed(spark, location))
+
+
 def check_retired_but_active(
     spark: SparkSession, location: str, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from starsmith.operators.ordering import number_within
 from starsmith.operators.staging import materialize, union_all
 from starsmith.operators.versions import latest_per_key
 from starsmith.plans.cleansing import CUSTOMER_PRECEDENCE, SALES_AMOUNTS, SALES_DATES
-from starsmith.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS
+from starsmith.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starsmith.session import in_parallel
 
 EARLIEST_PLAUSIBLE_BIRTHDATE = date(1945, 1, 1)
 
@@ -24,6 +26,13 @@ _DISPLAYED_TEXTS = {
     PRODUCTS: ("prd_nm",),
     CATEGORIES: ("cat", "subcat", "maintenance"),
 }
+# A table and its column that quotes a key, then the table and the column that own the key.
+_TEXT_KEYS = (
+    (SALES, "sls_prd_key", PRODUCTS, "prd_key"),
+    (PRODUCTS, "cat_id", CATEGORIES, "id"),
+    (CUSTOMERS, "cst_key", DEMOGRAPHICS, "cid"),
+    (CUSTOMERS, "cst_key", LOCATIONS, "cid"),
+)
 
 
 def count_values(
@@ -170,6 +179,32 @@ def erp_orphans(
     return lookup(records, numbers, {"number": F.trim("cleaned_cid")}, "left_anti")
 
 
+def miscased_keys(cleansed: Mapping[str, DataFrame]) -> DataFrame:
+    """Keys that match nothing as they are written, but would match ``known_key`` in another case.
+
+    These are the rows that a database with a case-insensitive collation would link in addition.
+    """
+
+    def findings(table: str, column: str, owner: str, owner_column: str) -> DataFrame:
+        known = cleansed[owner].select(F.trim(owner_column).alias("key")).dropna()
+        known = materialize(known.distinct())
+        spellings = known.groupBy(codes.in_capitals("key").alias("capitals")).agg(
+            F.min("key").alias("known_key")
+        )
+        unmatched = (
+            cleansed[table]
+            .groupBy(F.trim(column).alias("key"))
+            .agg(F.count("*").alias("row_count"))
+            .join(known, "key", "left_anti")
+        )
+        found = unmatched.join(spellings, codes.in_capitals("key") == F.col("capitals"))
+        sought_in = F.lit(owner).alias("sought_in")
+        return in_table(table, found.select("key", sought_in, "known_key", "row_count"))
+
+    spark = cleansed[SALES].sparkSession
+    return union_all(in_parallel(spark, (partial(findings, *link) for link in _TEXT_KEYS)))
+
+
 def retired_but_active(versions: DataFrame, sales: DataFrame, today: date) -> DataFrame:
     """Products whose last raw version has ended by ``today``, with the cleansed sales since then.
 

@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pytest
+
 from starsmith.operators import graph
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -25,8 +27,9 @@ def test_a_graph_without_links_has_no_components_and_no_scores(spark):
     assert graph.page_rank(links, iterations=2, damping=0.85).isEmpty()
 
 
-def test_page_rank_is_unchanged_by_splitting_hubs(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_LINKS_PER_SHARD", 4)
+@pytest.mark.parametrize("links_per_shard", [4, 1000])
+def test_page_rank_is_unchanged_by_splitting_hubs(spark, monkeypatch, links_per_shard):
+    monkeypatch.setattr(graph, "_LINKS_PER_SHARD", links_per_shard)
     links = [*((0, leaf, leaf) for leaf in range(1, 20)), (1, 2, 30), (40, 41, 1)]
     arcs = links + [(b, a, weight) for a, b, weight in links]
     degree, strength = Counter(a for a, _, _ in arcs), Counter()
