@@ -45,6 +45,7 @@ def _ingest(options: argparse.Namespace) -> None:
     """Append the CSV files that have landed since the last run to the raw layer."""
     warehouse, folders = _warehouse(options), feed_folders(options.landing) | dict(options.feed)
     drain(*ingest_feeds(warehouse, folders, _rules(options)))
+    warehouse.publish_all()
     _deliver(feed_totals(warehouse), options)
 
 
@@ -79,8 +80,9 @@ def _log(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a report, check, model or job by name on a warehouse or a folder of Parquet extracts."""
     query, spark = all_queries()[options.name], _session(options)
+    target = Warehouse(spark, options.warehouse or options.location)
     offered = {
-        "warehouse": options.warehouse and _warehouse(options),
+        "warehouse": target if options.warehouse or target.has_layer("bronze") else None,
         "as_of": options.as_of,
         "cutoff": options.cutoff,
     }
@@ -96,7 +98,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return build_session(dict(options.conf))
+    return build_session({"spark.log.level": "ERROR"} | dict(options.conf))
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -146,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_run).add_argument
     option("name", choices=all_queries(), metavar="name")
     option("location")
-    option("--warehouse", help="where to keep the tables that the query stores")
+    option("--warehouse", help="where to store tables; by default the location, if it is one")
     option("--cutoff", type=date.fromisoformat, help="the last day that a model learns from")
     return parser
 

@@ -68,9 +68,3 @@ def rewrite_keys(
     stored, touched = table.read_parts(parts), LookupTable(keys, keys.columns, nulls_match=True)
     rebuilt = rebuild(touched.join(stored, "left_semi"))
     table.exchange(parts, touched.join(stored, "left_anti").unionByName(rebuilt), **notes)
-
-
-def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-    """Store ``rows`` in place of any stored rows with the same ``keys``."""
-    rows = materialize(rows)
-    rewrite_keys(table, rows.select(*keys), lambda _: rows, **notes)

@@ -82,6 +82,7 @@ def update_warehouse(
         with load.step(CURRENT, merged.name):
             table = merged.start(warehouse, raw)
             merged.catch_up(warehouse, changes, batches=1)
+            warehouse.publish(CURRENT, merged.name)
         return merged.source, table.read().select(*CLEANSED[merged.source].names)
 
     tables = (CURRENT_CUSTOMERS, CURRENT_PRODUCTS, CURRENT_SALES)

@@ -101,7 +101,7 @@ class Load:
         else:
             record.update(status="done")
         finally:
-            seconds = time.monotonic() - began
+            seconds = round(time.monotonic() - began, 3)
             self._write({**record, "ended_at": _now(), "seconds": seconds})
             _log.info("%s %s: %s after %.1f s", layer, name or "layer", record["status"], seconds)
 

@@ -12,6 +12,8 @@ import json
 import posixpath
 import threading
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -50,16 +52,14 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, or else the current one."""
-        if number is None:
-            names = self.folder.names("_versions/[0-9]*.json")
-            number = int(names[-1].removesuffix(".json")) if names else 0
+        number = self._last_number() if number is None else number
         if number == 0:
             return Version()
         return Version(**json.loads(self.folder.read_text(_version_file(number))))
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
-        return self.version().number > 0
+        return _version_file(1) in self.folder
 
     def note(self, name: str, default: Any = None) -> Any:
         """A note of the current version."""
@@ -94,6 +94,12 @@ class Table:
             current = self.version()
             self._commit(current, [*current.folders, written], rows.schema, notes)
 
+    def compact(self) -> None:
+        """Rewrite the files of many small appends as fewer, larger ones. Rows and notes stay."""
+        current = self.version()
+        if len(current.folders) > 1:
+            self.replace(self.read(current.number), **current.notes)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes that the current version doesn't read."""
         used = {folder.split("/")[0] for folder in self.version().folders}
@@ -107,7 +113,20 @@ class Table:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
             return f"SELECT {', '.join(nulls)} WHERE false"
         columns = ", ".join(f"`{f.name}`" for f in fields)
-        return f"SELECT {columns} FROM parquet.`{self.folder.path}/{{{','.join(version.folders)}}}`"
+        listed = ",".join(version.folders)
+        pattern = listed if len(version.folders) == 1 else f"{{{listed}}}"
+        return f"SELECT {columns} FROM parquet.`{self.folder / pattern}`"
+
+    def _last_number(self) -> int:
+        """A stream adds a version per batch, so the last is searched for rather than listed."""
+
+        def is_unused(number: int) -> bool:
+            return _version_file(number) not in self.folder
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_unused)
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
@@ -168,6 +187,12 @@ class PartitionedTable(Table):
         """Add ``rows`` to their parts without touching the stored ones."""
         self.exchange((), rows, **notes)
 
+    def compact(self) -> None:
+        """Rewrite the parts that have been appended to. Rows and notes stay."""
+        folders_per_part = Counter(map(_part, self.version().folders))
+        if scattered := {part for part, folders in folders_per_part.items() if folders > 1}:
+            self.exchange(scattered, self.read_parts(scattered))
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The labels of the parts that ``rows`` belong to."""
         labels = _with_part(rows, self.version()).select("part").distinct()

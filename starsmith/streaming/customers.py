@@ -1,12 +1,12 @@
 """A streaming job over raw customer records."""
 
-from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsmith.incremental.merging import hash_buckets, upsert
+from starsmith.incremental.merging import hash_buckets, rewrite_keys
 from starsmith.plans.cleansing import CUSTOMER_PRECEDENCE, tidy_customers
 from starsmith.schemas import CLEANSED, CUSTOMERS
 from starsmith.storage.table import PartitionedTable
@@ -16,18 +16,27 @@ from starsmith.streaming.sinks import into_table
 def keep_latest_customers(records: DataFrame, table: PartitionedTable) -> DataStreamWriter:
     """Keep each customer's latest record, cleansed, and the number of records seen for them.
 
-    The stream's state holds one raw record per customer, so an older record that arrives later
-    loses to it. Only customers that a batch mentions are written.
+    The table also holds that record as it was received, in ``dwh_source``. Arriving records compete
+    with it, so an older one that comes later loses.
     """
-    latest = tidy_customers(
-        records.where(F.isnotnull("cst_id"))
-        .groupBy("cst_id")
-        .agg(
-            F.max(F.struct(*CUSTOMER_PRECEDENCE)).alias("latest"),
-            F.count("*").alias("records_seen"),
-        )
-        .select("cst_id", "latest.*", "records_seen")
-        .select(*CLEANSED[CUSTOMERS].names, "records_seen")
+    sightings = records.where(F.isnotnull("cst_id")).select(
+        "cst_id", F.lit(1).alias("records_seen"), F.struct(*CUSTOMER_PRECEDENCE).alias("dwh_source")
+    )
+    table.create(_latest(sightings).schema, part_expression=hash_buckets(table.spark, "cst_id"))
+
+    def merge(batch: DataFrame, **notes: Any) -> None:
+        def compete(stored: DataFrame) -> DataFrame:
+            return _latest(stored.select(*batch.columns).union(batch))
+
+        rewrite_keys(table, batch.select("cst_id"), compete, **notes)
+
+    return into_table(sightings, table, merge)
+
+
+def _latest(sightings: DataFrame) -> DataFrame:
+    return tidy_customers(
+        sightings.groupBy("cst_id")
+        .agg(F.sum("records_seen").alias("records_seen"), F.max("dwh_source").alias("dwh_source"))
+        .select("*", "dwh_source.*")
+        .select(*CLEANSED[CUSTOMERS].names, "records_seen", "dwh_source")
     )
-    table.create(latest.schema, part_expression=hash_buckets(table.spark, "cst_id"))
-    return into_table(latest, table, partial(upsert, table, keys=["cst_id"]))

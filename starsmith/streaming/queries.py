@@ -61,7 +61,8 @@ def stream_sales_dedup(spark: SparkSession, location: str) -> DataFrame:
 def stream_latest_customers(spark: SparkSession, location: str) -> DataFrame:
     """Keep each customer's latest cleansed record while records arrive in any order."""
     table = Warehouse.scratch(spark).partitioned_table(LAYER, "customers")
-    return _backfilled(table, location, CUSTOMERS, customers.keep_latest_customers)
+    latest = _backfilled(table, location, CUSTOMERS, customers.keep_latest_customers)
+    return latest.drop("dwh_source")
 
 
 def stream_quality_monitor(spark: SparkSession, location: str) -> DataFrame:

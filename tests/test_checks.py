@@ -5,8 +5,8 @@ import pytest
 from starsmith import schemas
 from starsmith.clock import AS_OF
 from starsmith.plans.star import PublishedStar
-from starsmith.quality import source_checks, suites
-from tests.support import frame, rows_of
+from starsmith.quality import queries, source_checks, suites
+from tests.support import frame, nulls_first, rows_of
 
 
 def rows_with(spark, schema, **columns):
@@ -39,6 +39,11 @@ def test_a_customer_that_survived_cleansing_twice_is_found(spark):
     assert rows_of(found.select("cst_id", "flag_last")) == [(2, 2), (2, 3)]
 
 
+def test_inconsistent_amounts_come_sorted_by_their_text(spark, awkward_dir):
+    triples = [row[:3] for row in queries.check_sales_amounts(spark, awkward_dir).collect()]
+    assert len(triples) > 100 and triples == sorted(triples, key=nulls_first)
+
+
 @pytest.mark.parametrize(
     ("numbers", "nulls_could_match", "orphans"),
     [

@@ -40,6 +40,17 @@ def test_load_update_and_report(spark, tmp_path, capsys):
     assert "nightly_update" in capsys.readouterr().out
 
 
+def test_ingested_files_reach_the_star_layer_by_layer(spark, tmp_path):
+    warehouse, landing = str(tmp_path / "warehouse"), write_landing(tmp_path / "landing")
+    for _ in range(2):
+        assert main(["ingest", warehouse, landing]) == 0
+    for layer in ("load_silver", "load_gold"):
+        assert main(["run", layer, warehouse]) == 0
+    assert spark.table("bronze.crm_sales_details").count() == 9
+    assert spark.table("gold.fact_sales").count() == 9
+    assert all(warehouse in file for file in spark.table("gold.fact_sales").inputFiles())
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -76,6 +76,18 @@ def test_an_exchange_leaves_the_files_of_other_parts_alone(spark, warehouse):
     assert table.note("checked")
 
 
+@pytest.mark.parametrize("open_table", [Warehouse.table, Warehouse.partitioned_table])
+def test_compaction_keeps_the_rows_and_notes_of_many_appends(spark, warehouse, open_table):
+    table = open_table(warehouse, "trial", "appended")
+    table.create("id bigint", part_expression="'all'")
+    for batch in range(8):
+        table.append(spark.range(batch, batch + 1), last_batch=batch)
+        assert table.version().number == batch + 2
+    table.compact()
+    assert rows_of(table.read()) == list(zip(range(8)))
+    assert (len(table.version().folders), table.note("last_batch")) == (1, 7)
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark, shared_folder):
     earlier = materialize(spark.range(2))
     with scratch_scope():

@@ -91,7 +91,8 @@ def test_a_folder_of_many_files_is_streamed_in_batches(spark, awkward_dir, wareh
     job = partial(customers.keep_latest_customers, table=table)
     backfill.backfill(spark, folder, records.schema, job, batches=2)
     assert table.note("last_batch_of_rows") == 1
-    assert_matches_sql(table.read(), awkward_dir, definition("stream_latest_customers"))
+    latest = table.read().drop("dwh_source")
+    assert_matches_sql(latest, awkward_dir, definition("stream_latest_customers"))
 
 
 def test_a_late_day_bridges_two_spells_but_not_a_longer_gap(spark):
