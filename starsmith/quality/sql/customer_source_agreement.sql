@@ -14,4 +14,5 @@ SELECT trim(number, ' ') AS customer_number,
 FROM mentions
 WHERE number IS NOT NULL
 GROUP BY 1
-HAVING gender_conflict OR country_conflict OR [crm_rows, demographic_rows, location_rows] <> [1, 1, 1]
+HAVING gender_conflict OR country_conflict
+       OR [crm_rows, demographic_rows, location_rows] <> [1, 1, 1]

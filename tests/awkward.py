@@ -135,7 +135,16 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
 
 def _delivery(tables: dict[str, list[tuple]], rng: random.Random) -> list[tuple]:
-    damaged = ["", "\r", "\r\r", ",", "cut,line", "," * 12, '"open,a,b,c,d,e,f', "﻿id,a,b,c,d,e,f"]
+    damaged = [
+        "",
+        "\r",
+        "\r\r",
+        ",",
+        "cut,line",
+        "," * 12,
+        '"open,a,b,c,d,e,f',
+        "\ufeffid,a,b,c,d,e,f",
+    ]
     quoted = [
         '1,"a,b","say ""hi""","",5"x,,',
         '"2",k,"n"x,1,R,,',
@@ -149,15 +158,14 @@ def _delivery(tables: dict[str, list[tuple]], rng: random.Random) -> list[tuple]
         filler = "," * (len(rows[0]) - 1)
         files = {
             "plain.csv": rng.choices(good, k=30) + quoted,
-            "März 100%+/=.csv": [line + "\r" for line in rng.choices(good, k=20)]
-            + [filler + "\r\r"],
+            "März 100%+/=.csv": [f"{line}\r" for line in [*rng.choices(good, k=20), f"{filler}\r"]],
             "007": ["x"] * 10 + [filler, filler + "𝒜" * 50],
             "_refused.csv": [filler, *damaged, *(["x"] * 6)],
             "": [],
         }
         for name, texts in files.items():
-            header = rng.choice(["", "﻿" + ",".join(schemas.BRONZE[feed].names), good[0]])
+            header = rng.choice(["", "\ufeff" + ",".join(schemas.BRONZE[feed].names), good[0]])
             lines += [(feed, name, at, text) for at, text in enumerate([header, *texts], 1)]
-        lines += [(feed, "headless.csv", 2, "﻿" + filler), (feed, "headless.csv", 3, good[0])]
+        lines += [(feed, "headless.csv", 2, "\ufeff" + filler), (feed, "headless.csv", 3, good[0])]
     rng.shuffle(lines)
     return lines

@@ -19,7 +19,7 @@ def long_file(bad_lines):
 
 
 def test_only_the_first_line_is_a_header_and_text_stays_as_received(spark, tmp_path):
-    text = f"﻿cid,cntry\r\n a , b \r\n\r\ncid,cntry\n,\nx\ry,z\n{'é' * 51},\nlast,{'é' * 50}"
+    text = f"\ufeffcid,cntry\r\n a , b \r\n\r\ncid,cntry\n,\nx\ry,z\n{'é' * 51},\nlast,{'é' * 50}"
     (tmp_path / "a b+c%.csv").write_bytes(text.encode())
     parsed = parse(spark, tmp_path)
     good = [(" a ", " b "), ("cid", "cntry"), (None, None), ("x\ry", "z"), ("last", "é" * 50)]
