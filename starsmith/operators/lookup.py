@@ -1,18 +1,20 @@
 """Join many rows to a table of unknown size, where one key may dominate either side.
 
 The table is measured first. If it is small it is broadcast, and the rows don't move at all.
-Otherwise both sides are shuffled, and each hot key is spread over all tasks. Adaptive execution
-alone isn't enough for that: it can't split the right side of a left join, nor a join that feeds an
-aggregation on the same key.
+Otherwise both sides are shuffled, and each hot key is cut into as many salted pieces as its size
+calls for. Adaptive execution alone isn't enough for that: it can't split the right side of a left
+join, nor a join that feeds an aggregation on the same key, and it judges a task by what it reads
+rather than by what it makes.
 
-The salt of a row is the number of the partition it comes from. A retried task reads the same rows,
-so it salts them the same way, which a random salt would not.
+The salt of a row is a hash of its values and of the partition it comes from. A retried task reads
+the same rows, so it salts them the same way, which a random salt would not.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -23,10 +25,11 @@ from starsmith.session import shuffle_partitions
 # Key columns that have the same name on both sides, or a map from each key column of the table to
 # the expression over the rows that it must equal.
 JoinKeys = str | Sequence[str] | Mapping[str, Column | str]
+# By the hash of a hot key: the number of pieces that it is cut into.
+_Pieces = dict[int, int]
 
 _HASH_TABLE_BYTES = 64 << 20
-_MAX_HOT_KEYS = 1_000
-_TRACKED_KEYS = 10_000
+_PIECES_PER_TASK = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
@@ -35,15 +38,24 @@ class LookupTable:
     """A table that is measured once and can then be joined to any number of frames.
 
     The table is read for the measurement and again for each join, so materialize it first if it is
-    costly to compute. Null keys match nothing, unless ``nulls_match`` is set.
+    costly to compute. Null keys match nothing, unless ``nulls_match`` is set. A table that has one
+    row per key and already knows how many rows will come for it can name that column as
+    ``frequency``, which spares the search for hot keys.
     """
 
-    def __init__(self, table: DataFrame, on: JoinKeys, nulls_match: bool = False):
+    def __init__(
+        self,
+        table: DataFrame,
+        on: JoinKeys,
+        nulls_match: bool = False,
+        frequency: str | None = None,
+    ):
         if not isinstance(on, Mapping):
             on = {name: name for name in ([on] if isinstance(on, str) else on)}
         self._keys = [f"_lookup_{name}" for name in on]
         self._row_keys = [as_column(expression) for expression in on.values()]
         self._nulls_match = nulls_match
+        self._frequency = frequency
         self._table = table.withColumnsRenamed(dict(zip(on, self._keys)))
         if not nulls_match:
             self._table = self._table.dropna(subset=self._keys)
@@ -65,30 +77,43 @@ class LookupTable:
         condition. If the table is large, hot keys are sought in one more pass over ``rows``, or
         over ``keys_like``: a cheaper frame in which the keys are about as frequent.
         """
-        conditions = [*self._equalities(), *([] if where is None else [where])]
+        conditions = self._conditions(where)
         if self.is_small:
             return rows.join(F.broadcast(self._table), conditions, how).drop(*self._keys)
-
-        profiled = rows if keys_like is None else keys_like
-        hot_in_rows = _hot_hashes(profiled, self._row_hash, self._tasks)
-        hot_in_table = self._hot_in_table - hot_in_rows
+        if how == "left" and where is not None and self._hot_in_table:
+            # No single piece of a key could tell that a row has no match at all.
+            matched = self.join(rows, "inner", where, keys_like)
+            found = matched.select(*rows.columns).distinct()
+            unmatched = lookup(rows, found, rows.columns, "left_anti", nulls_match=True)
+            return matched.unionByName(unmatched, allowMissingColumns=True)
+
+        hot_in_rows = self._hot_in(rows if keys_like is None else keys_like)
+        hot_in_table = {key: n for key, n in self._hot_in_table.items() if key not in hot_in_rows}
         table = self._table
         if how in _FILTERING_JOINS and self._hot_in_table:
-            table, hot_in_table = table.distinct(), set()
-        elif how == "left" and where is not None:
-            # No single salt could tell that a row has no match at all.
-            hot_in_table = set()
-
-        columns = rows.columns
-        if how not in _FILTERING_JOINS:
-            columns = [*columns, *(name for name in table.columns if name not in self._keys)]
+            table, hot_in_table = table.distinct(), {}
         if hot_in_rows or hot_in_table:
             rows, table = self._salted(rows, table, hot_in_rows, hot_in_table)
             conditions.append(F.col("_row_salt") == F.col("_table_salt"))
         joined = rows.join(table.hint(self._shuffled_strategy()), conditions, how)
         if hot_in_table:
             joined = joined.where(F.isnull("_copied") | F.isnotnull("_table_salt"))
-        return joined.select(*columns)
+        return joined.drop(*self._keys, "_row_salt", "_table_salt", "_copied")
+
+    def multiply(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
+        """An inner join that makes far more rows than it reads, with that work spread evenly."""
+        conditions = self._conditions(where)
+        if self.is_small:
+            rows, table = rows.repartition(self._tasks, _salt_hash(rows)), F.broadcast(self._table)
+        else:
+            probes = rows.groupBy(self._row_hash.alias("key")).agg(F.count("*").alias("probes"))
+            matches = self._table.groupBy(self._table_hash.alias("key")).count()
+            pairs = probes.join(matches, "key").selectExpr("key", "double(probes) * count")
+            rows, table = self._salted(rows, self._table, hot_keys(pairs, self._tasks), {})
+            rows = rows.repartition(self._tasks, *self._row_keys, "_row_salt")
+            table = table.repartition(self._tasks, *self._keys, "_table_salt").hint("merge")
+            conditions.append(F.col("_row_salt") == F.col("_table_salt"))
+        return rows.join(table, conditions).drop(*self._keys, "_row_salt", "_table_salt")
 
     @cached_property
     def _table_hash(self) -> Column:
@@ -102,8 +127,15 @@ class LookupTable:
         return F.xxhash64(*(key.try_cast(types[name]) for key, name in keys))
 
     @cached_property
-    def _hot_in_table(self) -> set[int]:
-        return _hot_hashes(self._table, self._table_hash, self._tasks)
+    def _hot_in_table(self) -> _Pieces:
+        if self._frequency:
+            return {}
+        return hot_keys(self._table.groupBy(self._table_hash).count(), self._tasks)
+
+    def _hot_in(self, rows: DataFrame) -> _Pieces:
+        if self._frequency:
+            return hot_keys(self._table.select(self._table_hash, self._frequency), self._tasks)
+        return hot_keys(rows.groupBy(self._row_hash).count(), self._tasks)
 
     def _shuffled_strategy(self) -> str:
         """Hashing spares the rows a sort, but can't spill: a task's share of the table must fit.
@@ -113,38 +145,32 @@ class LookupTable:
         fits = self._bytes <= self._tasks * _HASH_TABLE_BYTES and not self._hot_in_table
         return "shuffle_hash" if fits else "merge"
 
-    def _equalities(self) -> list[Column]:
-        return [
+    def _conditions(self, where: Column | None = None) -> list[Column]:
+        equalities = [
             key.eqNullSafe(F.col(name)) if self._nulls_match else key == F.col(name)
             for key, name in zip(self._row_keys, self._keys)
         ]
+        return equalities if where is None else [*equalities, where]
 
     def _salted(
-        self, rows: DataFrame, table: DataFrame, hot_in_rows: set[int], hot_in_table: set[int]
+        self, rows: DataFrame, table: DataFrame, hot_in_rows: _Pieces, hot_in_table: _Pieces
     ) -> tuple[DataFrame, DataFrame]:
-        """Spread each key over the salts on the side where it is hot, and copy it on the other."""
-        spread_rows = _is_among(self._row_hash, hot_in_rows)
-        copy_table = _is_among(self._table_hash, hot_in_rows)
-        spread_table = _is_among(self._table_hash, hot_in_table)
-        copy_rows = F.lit(False)
+        """Spread each key over its pieces on the side where it is hot, and copy it on the other."""
+        hot = _hot_key_frame(rows.sparkSession, hot_in_rows, hot_in_table)
+        rows = rows.join(hot, self._row_hash == F.col("_hot_key"), "left")
+        table = table.join(hot, self._table_hash == F.col("_hot_key"), "left")
+        in_rows, copy_rows = F.col("_hot_in_rows"), F.lit(False)
         if hot_in_table:
             # A row is copied only if it surely has a match, so its unmatched copies can be dropped.
-            # The hashes, and so these keys, number at most _MAX_HOT_KEYS.
-            present = table.where(spread_table).select(*self._keys).distinct()
+            present = table.where(~in_rows).select(*self._keys).distinct()
             present = F.broadcast(present.withColumn("_copied", F.lit(True)))
-            rows = rows.join(present, self._equalities(), "left").drop(*self._keys)
+            rows = rows.join(present, self._conditions(), "left").drop(*self._keys)
             copy_rows = F.col("_copied")
         return (
-            self._with_salt(rows, "_row_salt", spread_rows, copy_rows),
-            self._with_salt(table, "_table_salt", spread_table, copy_table),
+            _with_salt(rows, "_row_salt", spread=in_rows, copied=copy_rows).drop(*hot.columns),
+            _with_salt(table, "_table_salt", spread=~in_rows, copied=in_rows).drop(*hot.columns),
         )
 
-    def _with_salt(self, frame: DataFrame, name: str, spread: Column, copied: Column) -> DataFrame:
-        own = F.when(spread, F.spark_partition_id() % self._tasks).otherwise(0)
-        every = F.sequence(F.lit(0), F.lit(self._tasks - 1))
-        salts = F.when(copied, every).otherwise(F.array(name))
-        return frame.withColumn(name, own).withColumn(name, F.explode(salts))
-
 
 def lookup(
     rows: DataFrame,
@@ -153,15 +179,16 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     nulls_match: bool = False,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` once; see ``LookupTable``."""
-    return LookupTable(table, on, nulls_match).join(rows, how, where)
+    return LookupTable(table, on, nulls_match, frequency).join(rows, how, where)
 
 
 def measure(table: DataFrame) -> tuple[int, int]:
     """A table's rows and its bytes in memory: a word per row and per value, plus all texts."""
     texts = [field.name for field in table.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
-    lengths = (f"zeroifnull(sum(octet_length(CAST(`{name}` AS string))))" for name in texts)
+    lengths = (f"zeroifnull(sum(octet_length(CAST({quoted(name)} AS string))))" for name in texts)
     rows, *text_bytes = table.selectExpr("count(*)", *lengths).first()
     return rows, rows * 8 * (len(table.columns) + 1) + sum(text_bytes)
 
@@ -173,12 +200,41 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _hot_hashes(frame: DataFrame, key_hash: Column, tasks: int) -> set[int]:
-    """The hashes of repeated keys that alone would fill more than half of an average task."""
-    sketch = f"approx_top_k(key, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})"
-    rows, commonest = frame.select(key_hash.alias("key")).selectExpr("count(*)", sketch).first()
-    return {key for key, count in commonest if count > max(1, rows / tasks / 2)}
+def hot_keys(weights: DataFrame, tasks: int) -> _Pieces:
+    """Of (key, weight) rows, the repeated keys that would fill over half of an average task.
+
+    There can't be more than twice as many of them as there are tasks, which bounds what is
+    collected here and broadcast later.
+    """
+    weights = weights.toDF("key", "weight")
+    tasks_filled = F.try_divide(F.col("weight") * tasks, weights.select(F.sum("weight")).scalar())
+    hot = weights.withColumn("filled", tasks_filled).where("filled > 0.5 AND weight > 1")
+    pieces = F.least(F.ceil(F.col("filled") * _PIECES_PER_TASK), "weight").cast("int")
+    return dict(hot.select("key", pieces).collect())
+
+
+def quoted(name: str) -> str:
+    """A column name in the form in which dots and backticks are plain characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _hot_key_frame(spark: SparkSession, in_rows: _Pieces, in_table: _Pieces) -> DataFrame:
+    pieces = in_rows | in_table
+    columns = {
+        "_hot_key": pa.array(list(pieces), pa.int64()),
+        "_hot_pieces": pa.array(list(pieces.values()), pa.int32()),
+        "_hot_in_rows": pa.array([key in in_rows for key in pieces], pa.bool_()),
+    }
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+
+
+def _with_salt(frame: DataFrame, name: str, spread: Column, copied: Column) -> DataFrame:
+    own = F.when(spread, F.pmod(_salt_hash(frame), "_hot_pieces")).otherwise(0)
+    every = F.sequence(F.lit(0), F.col("_hot_pieces") - 1)
+    salts = F.when(copied, every).otherwise(F.array(name))
+    return frame.withColumn(name, own).withColumn(name, F.explode(salts))
 
 
-def _is_among(key_hash: Column, hashes: set[int]) -> Column:
-    return key_hash.isin(sorted(hashes)) if hashes else F.lit(False)
+def _salt_hash(frame: DataFrame) -> Column:
+    hashable = (quoted(name) for name, kind in frame.dtypes if not re.search("map<|variant", kind))
+    return F.hash(F.spark_partition_id(), *hashable)

@@ -1,13 +1,13 @@
 """Compute a result once for several uses; stack results; repeat rows."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.storage.files import PARQUET_OPTIONS
-from starsmith.storage.scratch import ScratchFolder
+from starsmith.storage.scratch import ScratchFolder, scratch_scope
 
 _REPEAT_BLOCK = 100_000
 
@@ -18,9 +18,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor and cuts the lineage. Being Parquet, it also lets each later use
     read only the columns it needs.
     """
-    spark = rows.sparkSession
+    return materialize_outcome(rows.sparkSession, lambda: rows)
+
+
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a job returns, and remove all the copies that it staged on the way."""
     path = ScratchFolder(spark, "stage") / "rows"
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    with scratch_scope():
+        rows = job()
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,8 @@
 """Session settings that suit the jobs, and a way to submit independent Spark actions together."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -23,9 +24,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the recommended settings, apart from ``overrides``."""
+    merged = {**RECOMMENDED_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("starsmith").config(map=merged).getOrCreate()
 
 
@@ -43,3 +44,19 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
