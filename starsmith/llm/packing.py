@@ -10,7 +10,7 @@ import os
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +29,9 @@ _PIECES = pa.schema(
     | {"ids": pa.binary()}
 )
 _SENTENCE_MARKS = (".", "!", "?")
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 _REMEMBERED_WORDS = 400_000
+_WORDS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Layout:
     window: int = 4096
     sentence_penalty: int = 32
     truncation_penalty: int = 128
-    horizon: int = 1 << 22
+    horizon: int = 1 << 21
 
 
 def pack_documents(
@@ -61,13 +62,15 @@ def pack_documents(
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps its own copy of a broadcast, so the words that it learns outlast the task.
+    known_words = context.broadcast({})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         if (first := next(batches, None)) is None:
             return
-        encoder = _Encoder(definition.value, end_id)
+        encoder = _Encoder(definition.value, end_id, known_words.value)
         first_sequence = TaskContext.get().partitionId() << 32
-        packer = _Packer(layout, encoder.sentence_ends(), first_sequence)
+        packer = _Packer(layout, encoder.ids_ending_in(*_SENTENCE_MARKS), first_sequence)
         yield from packer.pieces(encoder.documents(chain([first], batches)))
 
     ordered = (
@@ -109,24 +112,30 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], window: in
 
 
 class _Encoder:
-    """Turns texts into ids. A vocabulary that marks word ends is asked only once for each word."""
+    """Turns texts into ids.
 
-    def __init__(self, definition: str, end_id: int):
+    A tokenizer that marks word ends and ignores case and spacing is asked only once for each word.
+    """
+
+    def __init__(self, definition: str, end_id: int, known: dict[bytes, bytes]):
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._vocabulary = self._tokenizer.get_vocab()
         self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
         self._end = np.array(end_id, _ID).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        spaced, *apart = self._encode(["a \t\n b", "a", "b"])
+        self._known = known
+        self._word_ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._word_ends[self.ids_ending_in("")] = True
+        spaced, *apart = self._encode(["A \t\n b.", "a", "b", "."])
         self._by_word = bool(self._word_end) and spaced == b"".join(apart)
 
-    def sentence_ends(self) -> list[int]:
-        """The ids of the tokens that close a sentence."""
-        marks = tuple(mark + self._word_end for mark in _SENTENCE_MARKS)
-        return [id_ for token, id_ in self._tokenizer.get_vocab().items() if token.endswith(marks)]
+    def ids_ending_in(self, *marks: str) -> list[int]:
+        """The ids of the tokens that close a word with one of these marks."""
+        endings = tuple(mark + self._word_end for mark in marks)
+        return [id_ for token, id_ in self._vocabulary.items() if token.endswith(endings)]
 
     def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """Each document's id and token ids."""
@@ -140,12 +149,37 @@ class _Encoder:
         return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
 
     def _encode_by_word(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.encode().split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new, self._encode([word.decode() for word in new])))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        split = list(map(_words, texts))
+        new = list(map(bytes.decode, set(filterfalse(self._known.__contains__, chain(*split)))))
+        others = list(filterfalse(str.isalpha, new))
+        self._known.update(zip(map(str.encode, others), self._encode(others)))
+        for words in batched(filter(str.isalpha, new), _WORDS_AT_ONCE):
+            self._known.update(zip(map(str.encode, words), self._encode_joined(words)))
+
+        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        # Frequent words are met first, so the latest are the ones to forget.
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
+        return encoded
+
+    def _encode_joined(self, words: Sequence[str]) -> list[bytes]:
+        """Encode words as one text, which is twice as fast, and take that apart at the word ends.
+
+        Every word has at least one end, so if the total is right, each has just one.
+        """
+        (ids,) = self._encode([" ".join(words)])
+        ends = (np.flatnonzero(self._word_ends[np.frombuffer(ids, _ID)]) + 1) * _ID.itemsize
+        if len(ends) != len(words):
+            return self._encode(list(words))
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+
+def _words(text: str) -> list[bytes]:
+    """Words in lower case, with the commas and full stops after their letters set apart."""
+    codes = np.frombuffer(text.encode().lower(), np.uint8)
+    before = np.flatnonzero((codes[1:] == ord(",")) | (codes[1:] == ord(".")))
+    letters = before[(codes[before] >= ord("a")) & (codes[before] <= ord("z"))]
+    return np.insert(codes, letters + 1, ord(" ")).tobytes().split()
 
 
 class _Packer:
