@@ -23,12 +23,15 @@ _SHRINKAGE = 0.3
 
 @dataclass(frozen=True)
 class Training:
-    """How many rules are proposed, and what each unit of weight costs in mean log loss."""
+    """How many rules are proposed, and how dear their weights are.
+
+    What a rule explains by chance grows with the root of the rows, and so does the lasso penalty.
+    """
 
     trees: int = 24
     depth: int = 3
     min_leaf_rows: int = 4
-    penalty: float = 0.001
+    penalty: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -73,8 +76,7 @@ def fit_rules(
     if not rules:
         return RuleEnsemble(tuple(features), prior, {})
     design = np.column_stack([_holds(rule, values) for rule in [(), *rules]])
-    # However few the rows, a rule has to explain more than one of them.
-    intercept, *weights = _lasso_logistic(design, labels, max(training.penalty * len(labels), 1.5))
+    intercept, *weights = _lasso_logistic(design, labels, training.penalty * len(labels) ** 0.5)
     kept = {rule: weight for rule, weight in zip(rules, weights) if abs(weight) > 1e-6}
     return RuleEnsemble(tuple(features), intercept, kept)
 
@@ -162,9 +164,10 @@ def _descend(
 ) -> np.ndarray:
     """Minimise a quadratic around ``start``, plus the penalties, one weight at a time."""
     weights = start.copy()
-    for _ in range(40):
-        for index, penalty in enumerate(penalties.tolist()):
-            own = curvature[index, index]
+    for sweep in range(200):
+        # Most weights stay at zero, so most sweeps leave them out.
+        for index in np.flatnonzero(weights).tolist() if sweep % 20 else range(len(weights)):
+            own, penalty = curvature[index, index], penalties[index]
             pull = weights[index] * own - slope[index]
             moved = (max(pull - penalty, 0) + min(pull + penalty, 0)) / own
             if moved != weights[index]:
