@@ -11,33 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmith.catalog import all_queries
 from starsmith.incremental.nightly import update_warehouse
 from starsmith.plans.full_load import load_warehouse
+from starsmith.plans.loads import refresh_source
 from starsmith.quality.suites import validate
+from starsmith.schemas import BRONZE, CHANGE_FEEDS, DELETIONS
 from starsmith.session import build_session
 from starsmith.sources.csv_feed import CsvRules
 from starsmith.sources.delivery import feed_folders
-from starsmith.sources.tables import read_changes
+from starsmith.sources.tables import read_changes, read_table
 from starsmith.storage.audit import load_log
+from starsmith.storage.files import Folder
+from starsmith.storage.scratch import scratch_scope
 from starsmith.storage.warehouse import Warehouse
 from starsmith.streaming.ingest import feed_totals, ingest_feeds
 from starsmith.streaming.sinks import drain
 
 FAILED_CHECKS_STATUS = 3
 
+_ASSIGNMENTS = {"action": "append", "default": []}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starsmith").setLevel(logging.INFO)
-    return options.command(options) or 0
+    with scratch_scope():
+        return options.command(options) or 0
 
 
 def _load(options: argparse.Namespace) -> None:
     """Rebuild all three layers from CSV files, and validate them."""
     paths = feed_folders(options.landing) | dict(options.feed)
-    load = load_warehouse(
-        _warehouse(options), paths, options.as_of, _rules(options), options.strict, options.resume
-    )
+    switches = {name: getattr(options, name) for name in ("strict", "resume", "ignore_case")}
+    load = load_warehouse(_warehouse(options), paths, options.as_of, _rules(options), **switches)
     _deliver(load.outcome().orderBy("layer", "table_name"), options)
 
 
@@ -49,14 +55,35 @@ def _ingest(options: argparse.Namespace) -> None:
     _deliver(feed_totals(warehouse), options)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Reload one source from its CSV files, and rebuild only what depends on it."""
+    warehouse = _warehouse(options)
+    load = refresh_source(warehouse, options.source, options.path, options.as_of, _rules(options))
+    _deliver(load.outcome().orderBy("layer", "table_name"), options)
+
+
 def _update(options: argparse.Namespace) -> None:
-    """Merge the CRM's nightly changes, and publish the star again."""
+    """Merge the nightly changes and deletions that a folder has, and update the star."""
     warehouse = _warehouse(options)
-    changes = read_changes(warehouse.spark, options.changes)
-    load = update_warehouse(warehouse, changes, options.as_of)
+    spark, folder = warehouse.spark, Folder(warehouse.spark, options.changes)
+    sources = [source for source, feed in CHANGE_FEEDS.items() if f"{feed}.parquet" in folder]
+    has_deletions = f"{DELETIONS}.parquet" in folder
+    if not sources and not has_deletions:
+        raise FileNotFoundError(f"no changes in {folder.path}")
+    deletions = read_table(spark, folder.path, DELETIONS) if has_deletions else None
+    changes = read_changes(spark, folder.path, sources)
+    load = update_warehouse(warehouse, changes, options.as_of, deletions=deletions)
     _deliver(load.outcome().orderBy("layer", "table_name"), options)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Fold the appends and merges of every table into fewer files."""
+    warehouse = _warehouse(options)
+    for layer, name in warehouse.stored_tables():
+        warehouse.table(layer, name).compact()
+    warehouse.publish_all()
+
+
 def _validate(options: argparse.Namespace) -> int:
     """Run all checks. The exit status tells whether any has findings."""
     verdicts = validate(_warehouse(options), options.as_of.date())
@@ -82,9 +109,10 @@ def _run(options: argparse.Namespace) -> None:
     query, spark = all_queries()[options.name], _session(options)
     target = Warehouse(spark, options.warehouse or options.location)
     offered = {
-        "warehouse": target if options.warehouse or target.has_layer("bronze") else None,
+        "warehouse": target if options.warehouse or "bronze" in target.folder else None,
         "as_of": options.as_of,
         "cutoff": options.cutoff,
+        "period": options.period,
     }
     accepted = inspect.signature(query).parameters
     chosen = {name: value for name, value in offered.items() if value and name in accepted}
@@ -130,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=run)
         for name in positionals:
             own.add_argument(name)
+        if "landing" in positionals:
+            own.add_argument("--feed", **_ASSIGNMENTS, type=_assignment, metavar="TABLE=PATH")
         _add_common_options(own.add_argument)
         return own
 
@@ -137,9 +167,16 @@ def _parser() -> argparse.ArgumentParser:
     _add_csv_options(option)
     option("--strict", action="store_true", help="fail on values that can't be typed")
     option("--resume", action="store_true", help="finish the latest load rather than start anew")
+    option("--ignore-case", action="store_true", help="match business keys whatever their case")
+
+    option = command(_refresh, "warehouse").add_argument
+    option("source", choices=BRONZE)
+    option("path")
+    _add_csv_options(option)
 
     _add_csv_options(command(_ingest, "warehouse", "landing").add_argument)
     command(_update, "warehouse", "changes")
+    command(_compact, "warehouse")
     command(_validate, "warehouse")
     command(_sql, "warehouse", "statement")
     command(_log, "warehouse")
@@ -150,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     option("location")
     option("--warehouse", help="where to store tables; by default the location, if it is one")
     option("--cutoff", type=date.fromisoformat, help="the last day that a model learns from")
+    option("--period", type=date.fromisoformat, nargs=2, help="the first and last day to report")
     return parser
 
 
@@ -157,10 +195,9 @@ def _add_common_options(option: Callable) -> None:
     option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     option("--output", help="write the whole result to this new folder as Parquet")
     option("--rows", type=int, default=40, help="how many rows to print otherwise")
-    option("--conf", type=_assignment, action="append", default=[], metavar="SETTING=VALUE")
+    option("--conf", **_ASSIGNMENTS, type=_assignment, metavar="SETTING=VALUE")
 
 
 def _add_csv_options(option: Callable) -> None:
-    option("--feed", type=_assignment, action="append", default=[], metavar="TABLE=PATH")
     option("--quoted", action="store_true", help="fields may be in double quotes")
     option("--max-bad-lines", type=int, default=CsvRules.max_bad_lines, help="per file; -1 is any")

@@ -22,11 +22,16 @@ DEMOGRAPHIC_PREFIX = "NAS"
 
 
 def in_capitals(code: Column | str) -> Column:
-    """A code or key with its ASCII letters in upper case."""
+    """A code with its ASCII letters in upper case."""
     # ``upper`` would cost each executor seconds to load its Unicode tables.
     return F.translate(code, ascii_lowercase, ascii_uppercase)
 
 
+def match_key(key: Column | str, ignore_case: bool = False) -> Column:
+    """A text key in the form in which keys are compared: trimmed, and perhaps in lower case."""
+    return F.lower(F.trim(key)) if ignore_case else F.trim(key)
+
+
 def spell_out(code: Column | str, labels: Mapping[str, str], keep_unlisted: bool = False) -> Column:
     """The label of a code, whatever its case and padding.
 

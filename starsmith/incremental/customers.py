@@ -1,33 +1,30 @@
 """Keep the cleansed customers and their history current."""
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.parsing import iso_date
-from starsmith.incremental.merging import hash_buckets, rewrite_keys
+from starsmith.incremental.journal import Update
+from starsmith.incremental.merging import rewrite_keys
 from starsmith.operators.versions import latest_per_key
 from starsmith.plans.cleansing import CUSTOMER_PRECEDENCE, latest_customer_records, tidy_customers
 from starsmith.schemas import CLEANSED, CUSTOMERS
-from starsmith.storage.table import PartitionedTable, Table
+from starsmith.storage.table import KeyedTable, Table
 
 _TRACKED = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
-def load_customers(table: PartitionedTable, records: DataFrame, **notes: Any) -> None:
-    """Store the cleansed customers so that changes can be merged into them."""
-    table.load(_current(records), hash_buckets(table.spark, "cst_id"), **notes)
+def current_records(records: DataFrame) -> DataFrame:
+    """The cleansed customers, in a form that changes can be merged into."""
+    return _tidied(latest_customer_records(_identified(records)))
 
 
-def merge_customers(table: PartitionedTable, changes: DataFrame, **notes: Any) -> None:
+def merge_customers(table: KeyedTable, update: Update, **notes: Any) -> None:
     """Let raw changes compete with the stored records. A stale change loses whenever it arrives."""
-    changes = _identified(changes)
-
-    def compete(stored: DataFrame) -> DataFrame:
-        return _current(_as_received(stored).unionByName(changes))
-
-    rewrite_keys(table, changes.select("cst_id"), compete, **notes)
+    _rebuild_customers(table, update, current_records, notes)
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -39,23 +36,28 @@ def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*columns, outcome.alias("outcome"))
 
 
-def load_history(table: PartitionedTable, records: DataFrame, **notes: Any) -> None:
-    """Store each customer's record of each day, marking those that open a version.
+def daily_records(records: DataFrame) -> DataFrame:
+    """Each customer's record of each day, marking those that open a version.
 
-    Records that change nothing are stored too: if a late record slips in before one, it becomes a
+    Records that change nothing are kept too: if a late record slips in before one, it becomes a
     change back.
     """
-    table.load(_versioned(_identified(records)), hash_buckets(table.spark, "cst_id"), **notes)
-
+    day = F.col("valid_from")
+    dated = _identified(records).withColumn("valid_from", iso_date("cst_create_date"))
+    # One row per customer and day, so the calendar bounds the window groups.
+    keys = ["cst_id", "valid_from"]
+    daily = _tidied(latest_per_key(dated.where(F.isnotnull(day)), keys, CUSTOMER_PRECEDENCE))
 
-def merge_history(table: PartitionedTable, changes: DataFrame, **notes: Any) -> None:
-    """Fit raw changes into the histories of their customers, wherever their dates put them."""
-    changes = _identified(changes)
+    state, backwards = F.struct(*_TRACKED), Window.partitionBy("cst_id").orderBy(day.desc())
+    later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    next_version = F.min(F.when(F.col("opens_version"), day)).over(later_days)
+    marked = daily.withColumn("opens_version", ~state.eqNullSafe(F.lead(state).over(backwards)))
+    return marked.withColumn("valid_to", F.date_sub(next_version, 1))
 
-    def refit(stored: DataFrame) -> DataFrame:
-        return _versioned(_as_received(stored).unionByName(changes))
 
-    rewrite_keys(table, changes.select("cst_id"), refit, **notes)
+def merge_history(table: KeyedTable, update: Update, **notes: Any) -> None:
+    """Fit raw changes into the histories of their customers, wherever their dates put them."""
+    _rebuild_customers(table, update, daily_records, notes)
 
 
 def read_history(table: Table) -> DataFrame:
@@ -74,22 +76,13 @@ def _tidied(records: DataFrame) -> DataFrame:
     return tidy_customers(records.withColumn("dwh_source", F.struct(*CUSTOMER_PRECEDENCE)))
 
 
-def _as_received(stored: DataFrame) -> DataFrame:
-    return stored.select("cst_id", "dwh_source.*")
-
-
-def _current(records: DataFrame) -> DataFrame:
-    return _tidied(latest_customer_records(records))
+def _rebuild_customers(
+    table: KeyedTable, update: Update, build: Callable[[DataFrame], DataFrame], notes: dict
+) -> None:
+    changes, deleted = _identified(update.rows), update.voided.toDF("cst_id")
 
+    def rebuild(stored: DataFrame) -> DataFrame:
+        received = stored.join(deleted, "cst_id", "left_anti").select("cst_id", "dwh_source.*")
+        return build(received.unionByName(changes))
 
-def _versioned(records: DataFrame) -> DataFrame:
-    day = F.col("valid_from")
-    dated = records.withColumn("valid_from", iso_date("cst_create_date")).where(F.isnotnull(day))
-    # One row per customer and day, so the calendar bounds the window groups.
-    daily = _tidied(latest_per_key(dated, ["cst_id", "valid_from"], CUSTOMER_PRECEDENCE))
-
-    state, backwards = F.struct(*_TRACKED), Window.partitionBy("cst_id").orderBy(day.desc())
-    later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    next_version = F.min(F.when(F.col("opens_version"), day)).over(later_days)
-    marked = daily.withColumn("opens_version", ~state.eqNullSafe(F.lead(state).over(backwards)))
-    return marked.withColumn("valid_to", F.date_sub(next_version, 1))
+    rewrite_keys(table, deleted.union(changes.select("cst_id")), rebuild, **notes)

@@ -1,20 +1,19 @@
 """What all merges share: batches of whole nights, and the rewrite of the keys that they touch."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
 from itertools import batched
 from math import ceil
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.operators.lookup import LookupTable, lookup
+from starsmith.operators.lookup import lookup
 from starsmith.operators.staging import materialize
 from starsmith.storage.scratch import scratch_scope
-from starsmith.storage.table import PartitionedTable, Table
+from starsmith.storage.table import KeyedTable, Table
 
-LAST_NIGHT = "last_night"
+NIGHTS, LAST_NIGHT = "nights", "last_night"
 
 
 def merge_nights(
@@ -22,49 +21,24 @@ def merge_nights(
 ) -> None:
     """Catch a table up on the nights it hasn't seen, oldest first, in up to ``batches`` steps.
 
-    ``merge(table, batch, **notes)`` must store the notes with its result. They name the batch's
-    last night, so a run that is interrupted or repeated continues where the table stands.
+    ``merge(table, batch, **notes)`` must store the notes with its result. They list each merged
+    night with its number of rows. So an interrupted run continues where the table stands, and a
+    night is merged even if it comes after later ones, or comes again with more rows.
     """
-    night = F.col("extract_date")
-    if merged := table.note(LAST_NIGHT):
-        changes = changes.where(night > F.lit(date.fromisoformat(merged)))
-    nights = sorted(row.extract_date for row in changes.select(night).distinct().collect())
-    for batch in batched(nights, max(1, ceil(len(nights) / batches))):
-        rows = changes.where(night.between(batch[0], batch[-1]))
+    night, seen = F.col("extract_date"), set(map(tuple, table.note(NIGHTS, [])))
+    delivered = changes.groupBy(night).count().collect()
+    unseen = sorted((day, rows) for day, rows in delivered if (day.isoformat(), rows) not in seen)
+    for batch in batched(unseen, max(1, ceil(len(unseen) / batches))):
+        seen |= {(day.isoformat(), rows) for day, rows in batch}
+        notes = {NIGHTS: sorted(seen), LAST_NIGHT: max(seen)[0]}
         with scratch_scope():
-            merge(table, rows, **{LAST_NIGHT: batch[-1].isoformat()})
-
-
-def latest_delivery(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the different rows of the last night that brought any. The result is stored."""
-    last_nights = materialize(changes.groupBy(*keys).agg(F.max("extract_date").alias("night")))
-    on = {name: name for name in keys} | {"night": "extract_date"}
-    return materialize(lookup(changes, last_nights, on, "left_semi").distinct())
-
-
-def hash_buckets(spark: SparkSession, key: str) -> str:
-    """A part expression that deals keys into as many buckets as the cluster has cores."""
-    return f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})"
-
-
-def months_of(day: str) -> str:
-    """A part expression that divides a table by calendar month."""
-    return f"substring(CAST({day} AS STRING), 1, 7)"
+            merge(table, changes.where(night.isin([day for day, _ in batch])), **notes)
 
 
 def rewrite_keys(
-    table: PartitionedTable,
-    keys: DataFrame,
-    rebuild: Callable[[DataFrame], DataFrame],
-    **notes: Any,
+    table: KeyedTable, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame], **notes: Any
 ) -> None:
-    """Replace the stored rows of ``keys`` by what ``rebuild`` makes of those rows.
-
-    The table's parts must follow from the key columns. Parts without any of the keys aren't read,
-    and the other rows of the remaining parts are copied as they are.
-    """
+    """Replace the stored rows of ``keys`` by what ``rebuild`` makes of them. No others move."""
     keys = materialize(keys.distinct())
-    parts = table.parts_of(keys)
-    stored, touched = table.read_parts(parts), LookupTable(keys, keys.columns, nulls_match=True)
-    rebuilt = rebuild(touched.join(stored, "left_semi"))
-    table.exchange(parts, touched.join(stored, "left_anti").unionByName(rebuilt), **notes)
+    stored = lookup(table.read(), keys, keys.columns, "left_semi", nulls_match=True)
+    table.upsert(keys, rebuild(stored), **notes)

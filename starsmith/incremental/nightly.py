@@ -1,91 +1,50 @@
-"""The nightly job: merge what the CRM has changed, and publish the star again."""
+"""The nightly job: merge what the sources have changed and deleted, and update the star."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starsmith.incremental import customers, products, sales
-from starsmith.incremental.merging import merge_nights
+from starsmith.incremental.current import CURRENT, MergedTable, merged_tables, with_merged_changes
+from starsmith.incremental.journal import with_deletions
+from starsmith.incremental.star import update_star
 from starsmith.plans.cleansing import cleanse
-from starsmith.plans.layers import CURRENT, STARTED_FROM
-from starsmith.plans.loads import load_gold
-from starsmith.schemas import CHANGE_FEEDS, CLEANSED, CUSTOMERS, PRODUCTS, SALES
+from starsmith.plans.loads import load_gold, loaded_layer
+from starsmith.plans.star import SALES_CHECKSUMS
+from starsmith.schemas import FACT_SALES
 from starsmith.session import in_parallel
 from starsmith.storage.audit import Load
-from starsmith.storage.table import PartitionedTable, Table
 from starsmith.storage.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class MergedTable:
-    """A table that is loaded once from a raw ``source`` and then follows that source's changes.
-
-    ``unusable`` picks the changes that can't be merged; they go to the quarantine.
-    """
-
-    name: str
-    source: str
-    load: Callable[..., None]
-    merge: Callable[..., None]
-    unusable: Callable[[DataFrame], DataFrame] | None = None
-
-    def start(self, warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> PartitionedTable:
-        """The stored table. It is loaded from ``raw`` at first, and again after each full load."""
-        table = warehouse.partitioned_table(CURRENT, self.name)
-        basis = warehouse.table("bronze", self.source).version().number
-        if table.note(STARTED_FROM) != basis:
-            self.load(table, raw[self.source], **{STARTED_FROM: basis})
-        return table
-
-    def catch_up(
-        self, warehouse: Warehouse, changes: Mapping[str, DataFrame], batches: int = 2
-    ) -> None:
-        """Merge the nights that the started table hasn't seen, in up to ``batches`` steps."""
-        table, rows = warehouse.partitioned_table(CURRENT, self.name), changes[self.source]
-        steps = [partial(merge_nights, table, rows, self.merge, batches)]
-        if self.unusable:
-            quarantine = warehouse.table("quarantine", CHANGE_FEEDS[self.source])
-            steps.append(partial(merge_nights, quarantine, self.unusable(rows), Table.append, 1))
-        in_parallel(warehouse.spark, steps)
-
-
-CURRENT_CUSTOMERS = MergedTable(
-    CUSTOMERS, CUSTOMERS, customers.load_customers, customers.merge_customers
-)
-CURRENT_PRODUCTS = MergedTable(
-    PRODUCTS, PRODUCTS, products.load_products, products.merge_products, products.unidentified
-)
-CURRENT_SALES = MergedTable(SALES, SALES, sales.load_sales, sales.merge_sales, sales.unidentified)
-CUSTOMER_HISTORY = MergedTable(
-    "customer_history", CUSTOMERS, customers.load_history, customers.merge_history
-)
-
-
 def update_warehouse(
     warehouse: Warehouse,
     changes: Mapping[str, DataFrame],
     as_of: datetime,
     raw: Mapping[str, DataFrame] | None = None,
+    deletions: DataFrame | None = None,
 ) -> Load:
-    """Merge the new nights of all three CRM tables, on record, and rebuild the star from them.
+    """Merge the new nights of any of the six sources, on record, and bring the star up to date.
 
     The tables start from ``raw`` or else from the bronze layer. After a failure, simply run the job
     again: each table knows which nights it has.
     """
-    raw = warehouse.read_layer("bronze") if raw is None else raw
+    raw = loaded_layer(warehouse, "bronze") if raw is None else raw
     load = Load(warehouse, job="nightly_update")
+    if deletions is not None:
+        changes = with_deletions(warehouse, changes, deletions)
 
-    def caught_up(merged: MergedTable) -> tuple[str, DataFrame]:
+    def catch_up(merged: MergedTable) -> None:
         with load.step(CURRENT, merged.name):
-            table = merged.start(warehouse, raw)
-            merged.catch_up(warehouse, changes, batches=1)
+            merged.start(warehouse, raw)
+            if merged.source in changes:
+                merged.catch_up(warehouse, changes, batches=1)
             warehouse.publish(CURRENT, merged.name)
-        return merged.source, table.read().select(*CLEANSED[merged.source].names)
 
-    tables = (CURRENT_CUSTOMERS, CURRENT_PRODUCTS, CURRENT_SALES)
-    current = in_parallel(warehouse.spark, (partial(caught_up, merged) for merged in tables))
-    load_gold(load, cleanse(raw, as_of) | dict(current))
+    tables = [t for t in merged_tables(as_of) if t.source in changes or t.is_started(warehouse)]
+    in_parallel(warehouse.spark, (partial(catch_up, merged) for merged in tables))
+    has_star = warehouse.table("gold", FACT_SALES).note(SALES_CHECKSUMS) is not None
+    publish = update_star if has_star else load_gold
+    publish(load, with_merged_changes(warehouse, cleanse(raw, as_of)))
     return load

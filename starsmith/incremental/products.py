@@ -3,36 +3,31 @@
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starsmith.incremental.merging import hash_buckets, latest_delivery, rewrite_keys
+from starsmith.incremental.journal import Update
+from starsmith.incremental.merging import rewrite_keys
 from starsmith.operators.lookup import LookupTable
+from starsmith.operators.staging import materialize
 from starsmith.plans.cleansing import end_date_products, tidy_products
-from starsmith.storage.table import PartitionedTable
+from starsmith.storage.table import KeyedTable
 
 
-def load_products(table: PartitionedTable, versions: DataFrame, **notes: Any) -> None:
-    """Store the cleansed versions, with all versions of a product in one part."""
-    cleansed = end_date_products(tidy_products(versions))
-    table.load(cleansed, hash_buckets(table.spark, "dwh_source_key"), **notes)
+def dated_versions(versions: DataFrame) -> DataFrame:
+    """The cleansed versions, each with the full key of its product in ``dwh_source_key``."""
+    return end_date_products(tidy_products(versions))
 
 
-def unidentified(changes: DataFrame) -> DataFrame:
-    """The changes that can't be merged because they don't say which version they are."""
-    return changes.where(F.isnull("prd_id"))
-
-
-def merge_products(table: PartitionedTable, changes: DataFrame, **notes: Any) -> None:
+def merge_products(table: KeyedTable, update: Update, **notes: Any) -> None:
     """Replace versions by id, and mend the end dates of each product that gains or loses one.
 
     A correction may move a version to another product, so its old product is looked up as well.
     """
-    arrivals = tidy_products(latest_delivery(changes.where(F.isnotnull("prd_id")), ["prd_id"]))
-    replaced = LookupTable(arrivals.select("prd_id"), "prd_id")
-    losers = replaced.join(table.read(), "left_semi").select("dwh_source_key")
+    arrivals = materialize(tidy_products(update.rows))
+    voided = LookupTable(update.voided, {"record_key": "prd_id"})
+    losers = voided.join(table.read(), "left_semi").select("dwh_source_key")
 
     def mend(stored: DataFrame) -> DataFrame:
-        kept = replaced.join(stored, "left_anti").drop("prd_end_dt")
+        kept = voided.join(stored, "left_anti").drop("prd_end_dt")
         return end_date_products(kept.unionByName(arrivals))
 
     rewrite_keys(table, losers.union(arrivals.select("dwh_source_key")), mend, **notes)

@@ -6,27 +6,45 @@ only the nights that are new.
 """
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsmith.clock import AS_OF
 from starsmith.incremental import customers, keys, sales
-from starsmith.incremental.merging import merge_nights
-from starsmith.incremental.nightly import (
+from starsmith.incremental.current import (
+    CURRENT,
     CURRENT_CUSTOMERS,
     CURRENT_PRODUCTS,
     CURRENT_SALES,
     CUSTOMER_HISTORY,
-    update_warehouse,
+    MergedTable,
+    erp_tables,
+    merged_tables,
 )
+from starsmith.incremental.deletions import deletion_account
+from starsmith.incremental.journal import with_deletions
+from starsmith.incremental.merging import merge_nights
+from starsmith.incremental.nightly import update_warehouse
+from starsmith.operators.staging import union_all
 from starsmith.plans.cleansing import cleanse
 from starsmith.plans.dimensions import CUSTOMER
-from starsmith.plans.layers import CURRENT, read_cleansed
+from starsmith.plans.layers import read_cleansed
+from starsmith.plans.loads import load_gold
 from starsmith.plans.summaries import summarize_gold
-from starsmith.schemas import CLEANSED, CUSTOMERS, PRODUCTS, SALES
+from starsmith.schemas import (
+    CLEANSED,
+    CRM_SOURCES,
+    CUSTOMERS,
+    DELETIONS,
+    FACT_SALES,
+    PRODUCTS,
+    SALES,
+)
 from starsmith.session import in_parallel
-from starsmith.sources.tables import read_changes, read_sources
+from starsmith.sources.tables import read_changes, read_sources, read_table
+from starsmith.storage.audit import Load
 from starsmith.storage.table import Table
 from starsmith.storage.warehouse import Warehouse
 
@@ -34,9 +52,11 @@ from starsmith.storage.warehouse import Warehouse
 def warehouse_nightly_update(
     spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Merge all three change feeds, publish the star again and give its control totals."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    update_warehouse(warehouse, read_changes(spark, location), as_of, read_sources(spark, location))
+    """Merge the CRM's three change feeds into a published star, and give its control totals."""
+    warehouse, raw = warehouse or Warehouse.scratch(spark), read_sources(spark, location)
+    if not warehouse.is_loaded("gold", FACT_SALES):
+        load_gold(Load(warehouse), cleanse(raw, as_of))
+    update_warehouse(warehouse, read_changes(spark, location, CRM_SOURCES), as_of, raw)
     return summarize_gold(warehouse)
 
 
@@ -85,15 +105,54 @@ def refresh_monthly_sales(
     spark: SparkSession, location: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Merge the sales changes, refresh the months they touch, and show all before and after."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    table = CURRENT_SALES.start(warehouse, read_sources(spark, location))
+    warehouse, raw = warehouse or Warehouse.scratch(spark), read_sources(spark, location)
+    table = CURRENT_SALES.start(warehouse, raw)
     summary = warehouse.partitioned_table(CURRENT, "monthly_sales")
-    if not summary.exists():
-        sales.refresh_summary(summary, table)
-    before = summary.read()
+    sales.refresh_summary(summary, table, raw[SALES])
     CURRENT_SALES.catch_up(warehouse, read_changes(spark, location), batches=1)
-    rewritten = sales.refresh_summary(summary, table)
-    return sales.compare_summaries(before, summary.read(), rewritten)
+    sales.refresh_summary(summary, table, raw[SALES])
+    return sales.compare_with_first_load(summary.read())
+
+
+def revenue_restatements(spark: SparkSession, location: str) -> DataFrame:
+    """Each month's revenue as it stood after every night, and the lines that moved it."""
+    raw, changes = read_sources(spark, location), read_changes(spark, location)
+    return sales.restatements(raw[SALES], changes[SALES])
+
+
+def merge_erp_changes(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Merge the ERP's changes into the stored demographics, locations and categories."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+
+    def caught_up(merged: MergedTable) -> DataFrame:
+        table = merged.start(warehouse, read_sources(spark, location))
+        merged.catch_up(warehouse, read_changes(spark, location))
+        return table.read().select(F.lit(merged.source).alias("table_name"), "*")
+
+    tables = in_parallel(spark, (partial(caught_up, merged) for merged in erp_tables(as_of)))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return stacked.select(*stacked.drop("extract_date").columns, "extract_date")
+
+
+def merge_source_deletions(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Merge the changes and deletions of all six sources, and account for every deleted key."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    raw, changes = read_sources(spark, location), read_changes(spark, location)
+    deletions = read_table(spark, location, DELETIONS)
+    both = with_deletions(warehouse, changes, deletions)
+
+    def account(merged: MergedTable) -> DataFrame:
+        table, source = merged.start(warehouse, raw), merged.source
+        merged.catch_up(warehouse, both)
+        received = raw[source].unionByName(changes[source], allowMissingColumns=True)
+        return deletion_account(source, deletions, received, table.read())
+
+    accounts = (partial(account, merged) for merged in merged_tables(as_of))
+    return union_all(in_parallel(spark, accounts))
 
 
 def stable_customer_keys(

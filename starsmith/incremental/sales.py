@@ -1,74 +1,135 @@
-"""Keep the cleansed order lines and their monthly summary current."""
+"""Follow the revenue of each month while order lines arrive late and are corrected."""
 
-from typing import Any
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.amounts import total
 from starsmith.functions.dates import month_label, month_start
-from starsmith.incremental.merging import latest_delivery, months_of
-from starsmith.operators.lookup import LookupTable
+from starsmith.incremental.current import RAW_VERSION
+from starsmith.incremental.journal import BASIS, has_key, record_key
+from starsmith.operators.lookup import lookup
+from starsmith.operators.staging import materialize
 from starsmith.plans.cleansing import clean_sales
-from starsmith.storage.table import NULL_PART, PartitionedTable
+from starsmith.schemas import SALES
+from starsmith.storage.scratch import scratch_scope
+from starsmith.storage.table import NULL_PART, KeyedTable, PartitionedTable
 
-_LINE_KEY = {"order_key": "sls_ord_num", "product_key": "sls_prd_key"}
-_SALES_VERSION = "sales_version"
+_FIRST_LOAD, _SALES_VERSION = "first_load", "sales_version"
+# A month's totals at the first load, its totals now, and how many of its lines came as changes.
+_MEASURES = ("old_lines", "old_revenue", "lines", "revenue", "changed_lines")
+_MOVES = ("added_revenue", "corrected_revenue", "replaced_revenue")
+# The night that the lines of the first load are counted under.
+_BEFORE_ALL_NIGHTS = date(1600, 1, 1)
 
 
-def load_sales(table: PartitionedTable, lines: DataFrame, **notes: Any) -> None:
-    """Store the cleansed order lines by order month."""
-    cleansed = clean_sales(lines).withColumn("extract_date", F.lit(None).cast("date"))
-    table.load(cleansed, months_of("sls_order_dt"), **notes)
+def refresh_summary(summary: PartitionedTable, sales: KeyedTable, raw: DataFrame) -> set[str]:
+    """Bring the monthly summary up to date with the stored sales; return the months it rewrote.
+
+    The summary starts from the ``raw`` lines of the first load. It remembers which version of the
+    sales it reflects, subtracts the lines that have gone since and adds those that have come.
+    """
+    current = sales.version()
+    first_load = [current.notes[BASIS], current.notes[RAW_VERSION]]
+    notes = {_FIRST_LOAD: first_load, _SALES_VERSION: current.number}
+    if summary.note(_FIRST_LOAD) != first_load:
+        before = _counted(clean_sales(raw).withColumn("extract_date", F.lit(None)), 1)
+        before = before.withColumnsRenamed({"lines": "old_lines", "revenue": "old_revenue"})
+        summary.load(_added_up(before, _counted(sales.read(), 1)), "month", **notes)
+        return summary.parts_changed_since(0)
+    if summary.note(_SALES_VERSION) == current.number:
+        return set()
+
+    gone, come = sales.changes_since(summary.note(_SALES_VERSION))
+    with scratch_scope():
+        moves = _added_up(_counted(gone, -1), _counted(come, 1))
+        moves = materialize(moves.where("lines != 0 OR revenue != 0 OR changed_lines != 0"))
+        months = {row.month or NULL_PART for row in moves.select("month").collect()}
+        totals = _added_up(summary.read_parts(months), moves).where("old_lines + lines > 0")
+        summary.exchange(months, totals, **notes)
+    return months
 
 
-def unidentified(changes: DataFrame) -> DataFrame:
-    """The changes that can't be merged because they lack their order number or their product."""
-    return changes.where(F.isnull("sls_ord_num") | F.isnull("sls_prd_key"))
+def compare_with_first_load(summary: DataFrame) -> DataFrame:
+    """Each month's lines and revenue then and now, and whether it has lost or gained a line."""
+    return summary.selectExpr(
+        "month",
+        "old_lines",
+        "lines AS new_lines",
+        "old_revenue",
+        "revenue AS new_revenue",
+        "changed_lines > 0 OR lines != old_lines AS affected",
+    )
 
 
-def merge_sales(table: PartitionedTable, changes: DataFrame, **notes: Any) -> None:
-    """Replace the lines of each order and product by their latest delivery, or add them.
+def restatements(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each month's lines and revenue as they stood after every night, with what moved them.
 
-    A correction may change the date, so the lines to replace are sought in the key columns of all
-    months. Only months that lose a line are rewritten; new and late lines are just added to theirs.
+    No night is replayed. A line counts from the night that brings it to the next one that brings
+    its key, so each figure is a running sum of comings and goings over the calendar.
     """
-    key = {name: F.trim(column) for name, column in _LINE_KEY.items()}
-    arrivals = latest_delivery(changes.withColumns(key).dropna(subset=list(key)), list(key))
-    replaced = LookupTable(arrivals.select(*key), key)
-    months = table.parts_of(replaced.join(table.read(), "left_semi"))
-    kept = replaced.join(table.read_parts(months), "left_anti")
-    table.exchange(months, kept.unionByName(clean_sales(arrivals.drop(*key))), **notes)
-
+    month, night = F.col("month"), F.col("as_of")
+    nights = [row.extract_date for row in changes.select("extract_date").distinct().collect()]
+    moves = materialize(_nightly_moves(raw, changes))
+    every_night = F.explode(F.lit(nights).cast("array<date>")).alias("as_of")
+    calendar = moves.select(month).distinct().select(month, every_night)
+    so_far = Window.partitionBy(month).orderBy(night)
+    net = F.col("added_revenue") + F.col("corrected_revenue") - F.col("replaced_revenue")
+    return (
+        moves.unionByName(calendar, allowMissingColumns=True)
+        .groupBy(month, night)
+        .agg(*(total(name).alias(name) for name in ("lines", *_MOVES)))
+        .withColumn("line_count", F.sum("lines").over(so_far))
+        .withColumn("revenue", F.sum(net).over(so_far))
+        .where((night > _BEFORE_ALL_NIGHTS) & F.expr("line_count > 0 OR lines < 0"))
+        .select(night, month_label(month).alias("month"), "line_count", "revenue", *_MOVES)
+    )
 
-def refresh_summary(summary: PartitionedTable, sales: PartitionedTable) -> set[str]:
-    """Bring the monthly summary up to date with the stored sales; return the months it rewrote.
 
-    The summary remembers which version of the sales it reflects, and reads only the months that
-    have changed since.
-    """
-    reflected, current = summary.note(_SALES_VERSION, 0), sales.version().number
-    months = sales.parts_changed_since(reflected)
-    totals = (
-        sales.read_parts(months)
-        .groupBy(month_start("sls_order_dt").alias("month"))
-        .agg(F.count("*").alias("lines"), total("sls_sales").alias("revenue"))
+def _counted(lines: DataFrame, sign: int) -> DataFrame:
+    return (
+        lines.groupBy(month_start("sls_order_dt").alias("month"))
+        .agg(
+            (sign * F.count("*")).alias("lines"),
+            (sign * total("sls_sales")).alias("revenue"),
+            (sign * F.count("extract_date")).alias("changed_lines"),
+        )
         .withColumn("month", month_label("month"))
     )
-    if not summary.exists():
-        summary.load(totals, "month", **{_SALES_VERSION: current})
-    elif months:
-        summary.exchange(months, totals, **{_SALES_VERSION: current})
-    return months
 
 
-def compare_summaries(old: DataFrame, new: DataFrame, rewritten: set[str]) -> DataFrame:
-    """Each month's lines and revenue before and after a refresh, and whether it was rewritten."""
-    measures = ("old_lines", "new_lines", "old_revenue", "new_revenue")
+def _added_up(some: DataFrame, others: DataFrame) -> DataFrame:
+    both = some.unionByName(others, allowMissingColumns=True)
+    sums = (total(name).alias(name) for name in _MEASURES if name in both.columns)
+    return both.groupBy("month").agg(*sums)
+
+
+def _nightly_moves(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each night ``as_of`` added to a month and took from it."""
+    key, night = record_key(SALES), F.col("extract_date")
+    delivered = materialize(changes.where(has_key(SALES)).distinct().withColumns(key))
+    first_load = raw.withColumns(key | {"extract_date": F.lit(_BEFORE_ALL_NIGHTS)})
+    deliveries = materialize(delivered.select(*key, night).distinct())
+    corrected_later = lookup(first_load.select(*key, night), deliveries, list(key), "left_semi")
+    # One row per key and night, so the calendar bounds the window groups.
+    in_order = Window.partitionBy(*key).orderBy(night)
+    neighbours = {"earlier": F.lag(night).over(in_order), "until": F.lead(night).over(in_order)}
+    successions = materialize(deliveries.union(corrected_later).distinct().withColumns(neighbours))
+    lines = lookup(first_load.unionByName(delivered), successions, deliveries.columns)
+
+    def move(on: Column, sign: int, kind: Column) -> Column:
+        return F.struct(on.alias("as_of"), F.lit(sign).alias("sign"), kind.alias("kind"))
+
+    added, corrected, replaced = map(F.lit, _MOVES)
+    coming = move(night, 1, F.when(F.isnull("earlier"), added).otherwise(corrected))
+    going = F.when(F.isnotnull("until"), move(F.col("until"), -1, replaced))
+    amounts = (F.sum(F.when(F.col("kind") == name, F.col("amount"))).alias(name) for name in _MOVES)
     return (
-        old.toDF("month", "old_lines", "old_revenue")
-        .unionByName(new.toDF("month", "new_lines", "new_revenue"), allowMissingColumns=True)
-        .groupBy("month")
-        .agg(*(total(name).alias(name) for name in measures))
-        .withColumn("affected", F.coalesce("month", F.lit(NULL_PART)).isin(sorted(rewritten)))
+        clean_sales(lines)
+        .select(month_start("sls_order_dt"), "sls_sales", F.inline(F.array(coming, going)))
+        .toDF("month", "amount", "as_of", "sign", "kind")
+        .where(F.isnotnull("sign"))
+        .groupBy("month", "as_of")
+        .agg(F.sum("sign").alias("lines"), *amounts)
     )

@@ -120,18 +120,19 @@ def clean_sales(lines: DataFrame) -> DataFrame:
 def clean_demographics(records: DataFrame, as_of: datetime) -> DataFrame:
     """ERP demographics under the CRM's customer numbers, without impossible birthdates."""
     birthdate = F.col("bdate")
-    return records.withColumn("bdate", iso_date("bdate")).select(
-        codes.demographic_customer_number("cid").alias("cid"),
-        F.when(within_past_years(birthdate, MAX_AGE_YEARS, as_of), birthdate).alias("bdate"),
-        spelled_out("gen").alias("gen"),
+    return records.withColumn("bdate", iso_date("bdate")).withColumns(
+        {
+            "cid": codes.demographic_customer_number("cid"),
+            "bdate": F.when(within_past_years(birthdate, MAX_AGE_YEARS, as_of), birthdate),
+            "gen": spelled_out("gen"),
+        }
     )
 
 
 def clean_locations(records: DataFrame) -> DataFrame:
     """ERP locations under the CRM's customer numbers, with country names for codes."""
-    return records.select(
-        codes.location_customer_number("cid").alias("cid"), spelled_out("cntry").alias("cntry")
-    )
+    number = codes.location_customer_number("cid")
+    return records.withColumns({"cid": number, "cntry": spelled_out("cntry")})
 
 
 def cleanse(raw: Mapping[str, DataFrame], as_of: datetime) -> Tables:

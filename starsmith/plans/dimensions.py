@@ -1,7 +1,8 @@
 """The customer and product dimensions, built from the cleansed tables.
 
-Business keys are compared without their padding. Nothing is dropped for lack of a match, and a key
-that a source repeats multiplies the rows that match it; the quality checks report both.
+Business keys are compared without their padding, and with ``ignore_case`` in lower case. Nothing is
+dropped for lack of a match, and a key that a source repeats multiplies the rows that match it; the
+quality checks report both.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -11,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.functions.codes import first_known
+from starsmith.functions.codes import first_known, match_key
 from starsmith.functions.parsing import iso_date
 from starsmith.operators.lookup import LookupTable, lookup
 from starsmith.operators.ordering import number_rows
@@ -29,12 +30,12 @@ from starsmith.schemas import (
 from starsmith.session import in_parallel
 
 
-def describe_customers(cleansed: Mapping[str, DataFrame]) -> DataFrame:
+def describe_customers(cleansed: Mapping[str, DataFrame], ignore_case: bool = False) -> DataFrame:
     """CRM customers with what the ERP knows of them. For the gender, the CRM is trusted first."""
 
     def by_number(source: str, *columns: str) -> LookupTable:
-        records = cleansed[source].select(F.trim("cid").alias("cid"), *columns)
-        return LookupTable(records, {"cid": F.trim("cst_key")})
+        records = cleansed[source].select(match_key("cid", ignore_case).alias("cid"), *columns)
+        return LookupTable(records, {"cid": match_key("cst_key", ignore_case)})
 
     customers = cleansed[CUSTOMERS]
     demographics, locations = in_parallel(
@@ -54,13 +55,13 @@ def describe_customers(cleansed: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def describe_products(cleansed: Mapping[str, DataFrame]) -> DataFrame:
+def describe_products(cleansed: Mapping[str, DataFrame], ignore_case: bool = False) -> DataFrame:
     """The current version of each product, with its ERP category."""
     current = cleansed[PRODUCTS].where(F.isnull("prd_end_dt"))
     categories = cleansed[CATEGORIES].select(
-        F.trim("id").alias("id"), "cat", "subcat", "maintenance"
+        match_key("id", ignore_case).alias("id"), "cat", "subcat", "maintenance"
     )
-    return lookup(current, categories, {"id": F.trim("cat_id")}).select(
+    return lookup(current, categories, {"id": match_key("cat_id", ignore_case)}).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -83,21 +84,22 @@ class Dimension:
 
     name: str
     key: str
-    describe: Callable[[Mapping[str, DataFrame]], DataFrame]
+    sources: tuple[str, ...]
+    describe: Callable[..., DataFrame]
     key_order: tuple[str, ...]
     business_key: str
     sales_key: str
 
-    def build(self, cleansed: Mapping[str, DataFrame]) -> DataFrame:
+    def build(self, cleansed: Mapping[str, DataFrame], ignore_case: bool = False) -> DataFrame:
         """The dimension, with surrogate keys from 1 that depend only on its rows' values."""
-        rows = self.describe(cleansed)
+        rows = self.describe(cleansed, ignore_case)
         others = [name for name in rows.columns if name not in self.key_order]
         return number_rows(rows, [*self.key_order, *others], self.key)
 
-    def comparable(self, key: str) -> Column:
+    def comparable(self, key: str, ignore_case: bool = False) -> Column:
         """The business key or the sales key in the form in which the two are compared."""
         is_text = GOLD[self.name][self.business_key].dataType == TEXT
-        return F.trim(key) if is_text else F.col(key)
+        return match_key(key, ignore_case) if is_text else F.col(key)
 
     def columns_among(self, columns: Iterable[str]) -> list[str]:
         """Those of ``columns`` that this dimension provides."""
@@ -107,6 +109,7 @@ class Dimension:
 CUSTOMER = Dimension(
     name=DIM_CUSTOMERS,
     key="customer_key",
+    sources=(CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
     describe=describe_customers,
     key_order=("customer_id", "country", "birthdate", "gender"),
     business_key="customer_id",
@@ -115,6 +118,7 @@ CUSTOMER = Dimension(
 PRODUCT = Dimension(
     name=DIM_PRODUCTS,
     key="product_key",
+    sources=(PRODUCTS, CATEGORIES),
     describe=describe_products,
     key_order=("start_date", "product_number", "product_id"),
     business_key="product_number",

@@ -18,16 +18,17 @@ def load_warehouse(
     rules: CsvRules = CsvRules(),
     strict: bool = False,
     resume: bool = False,
+    ignore_case: bool = False,
 ) -> Load:
     """Load all three layers from a landing folder, or from a path per feed, and validate them.
 
     Failed checks are recorded and remove nothing. With ``resume``, the tables that the latest load
-    completed are kept and only the others are built.
+    completed are kept and only the others are built. ``ignore_case`` is that of ``load_gold``.
     """
     load = Load(warehouse, resume)
     load_bronze(load, landing if isinstance(landing, Mapping) else feed_folders(landing), rules)
     load_silver(load, as_of, strict=strict)
-    load_gold(load)
+    load_gold(load, ignore_case=ignore_case)
     with load.step("quality"):
         validate(warehouse, as_of.date())
     return load

@@ -6,20 +6,16 @@ every check, report and model can also be tried on extracts that have not been l
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from starsmith.clock import AS_OF
+from starsmith.incremental.current import with_merged_changes
+from starsmith.incremental.journal import Journal
 from starsmith.plans.cleansing import cleanse
 from starsmith.plans.star import DerivedStar, PublishedStar, Star
-from starsmith.schemas import CLEANSED
 from starsmith.sources.tables import Tables, read_sources
 from starsmith.storage.warehouse import Warehouse
 
-# The layer of the tables that nightly changes are merged into, and their note of which version of
-# the raw table they started from.
-CURRENT = "current"
-STARTED_FROM = "bronze_version"
-
 
 def read_raw(spark: SparkSession, location: str) -> Tables:
     """The six raw tables."""
@@ -29,19 +25,18 @@ def read_raw(spark: SparkSession, location: str) -> Tables:
     return read_sources(spark, location)
 
 
+def read_changed_raw(spark: SparkSession, location: str) -> Tables:
+    """The six raw tables as the changes merged since the last full load have left them."""
+    warehouse, raw = Warehouse(spark, location), read_raw(spark, location)
+    return Tables(raw, lambda name: Journal(warehouse, name).applied_to(raw[name]))
+
+
 def read_cleansed(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> Tables:
     """The six cleansed tables, with any changes that were merged since the last full load."""
     warehouse = Warehouse(spark, location)
     if not warehouse.has_layer("silver"):
-        return cleanse(read_raw(spark, location), as_of)
-
-    def latest(name: str) -> DataFrame:
-        merged = warehouse.table(CURRENT, name)
-        is_newer = merged.note(STARTED_FROM) == warehouse.table("bronze", name).version().number
-        table = merged if is_newer else warehouse.table("silver", name)
-        return table.read().select(*CLEANSED[name].names)
-
-    return Tables(CLEANSED, latest)
+        return with_merged_changes(warehouse, cleanse(read_raw(spark, location), as_of))
+    return with_merged_changes(warehouse, warehouse.read_layer("silver"))
 
 
 def read_star(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> Star:

@@ -5,7 +5,7 @@ other load side by side, and one that fails doesn't stop the others. A layer's n
 move to the new rows only once all of its tables are stored.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from functools import cache, partial
@@ -13,75 +13,152 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsmith.incremental.current import CURRENT, MergedTable, merged_tables, with_merged_changes
 from starsmith.operators.staging import union_all
 from starsmith.plans.cleansing import cleanse
-from starsmith.plans.dimensions import DIMENSIONS
+from starsmith.plans.dimensions import DIMENSIONS, Dimension
 from starsmith.plans.quarantine import quarantine
-from starsmith.plans.star import DerivedStar
-from starsmith.schemas import BRONZE, FACT_SALES, FILES, REJECTS, SILVER
+from starsmith.plans.star import (
+    BY_ORDER_MONTH,
+    IGNORE_CASE,
+    SALES_CHECKSUMS,
+    DerivedStar,
+    sales_checksums,
+)
+from starsmith.schemas import BRONZE, FACT_SALES, FILES, REJECTS, SALES, SILVER
 from starsmith.session import in_parallel
 from starsmith.sources.csv_feed import CsvRules, ParsedFeed, read_lines
+from starsmith.sources.tables import Tables
 from starsmith.storage.audit import Load
 from starsmith.storage.scratch import scratch_scope
 from starsmith.storage.warehouse import LAYERS, Warehouse
 
 
 def load_bronze(load: Load, paths: Mapping[str, str], rules: CsvRules = CsvRules()) -> None:
-    """Replace the six raw tables by the CSV files at ``paths``: a file, folder or glob per feed.
+    """Replace raw tables by the CSV files at ``paths``: a file, folder or glob per feed.
 
     Bad lines go to ``bronze.rejected_lines``; ``bronze.delivered_files`` accounts for each file.
+    A feed without a path keeps its rows, its bad lines and its account.
     """
-    spark = load.warehouse.spark
+    warehouse = load.warehouse
+    accounts = {REJECTS: ParsedFeed.rejects, FILES: ParsedFeed.files}
 
     @cache
     def parsed(feed: str) -> ParsedFeed:
-        return ParsedFeed(read_lines(spark.read, paths[feed]), feed, rules)
+        return ParsedFeed(read_lines(warehouse.spark.read, paths[feed]), feed, rules)
 
     def good_rows(feed: str) -> DataFrame:
         return parsed(feed).rows()
 
-    accounts = {
-        REJECTS: lambda: union_all(parsed(feed).rejects() for feed in BRONZE),
-        FILES: lambda: union_all(parsed(feed).files() for feed in BRONZE),
-    }
-    with _layer(load, "bronze"):
-        _refresh(load, "bronze", {feed: partial(good_rows, feed) for feed in BRONZE})
-        _refresh(load, "bronze", accounts)
+    def account(name: str) -> DataFrame:
+        others = [feed for feed in BRONZE if feed not in paths]
+        kept = warehouse.table("bronze", name).read().where(F.col("feed").isin(others))
+        return union_all([kept, *(accounts[name](parsed(feed)) for feed in paths)])
+
+    with loading(load, "bronze", [*paths, *accounts]):
+        _refresh(load, "bronze", {feed: partial(good_rows, feed) for feed in paths})
+        _refresh(load, "bronze", {name: partial(account, name) for name in accounts})
 
 
 def load_silver(
-    load: Load, as_of: datetime, raw: Mapping[str, DataFrame] | None = None, strict: bool = False
+    load: Load,
+    as_of: datetime,
+    raw: Mapping[str, DataFrame] | None = None,
+    strict: bool = False,
+    sources: Collection[str] = tuple(SILVER),
 ) -> None:
-    """Replace the six cleansed tables, from ``raw`` or else from the bronze layer.
+    """Replace the cleansed tables of ``sources``, from ``raw`` or else from the bronze layer.
 
-    With ``strict``, a raw value that the typed layer can't hold ends the load before any table is
-    replaced.
+    Tables that nightly changes are merged into take in the files ingested since. With ``strict``, a
+    raw value that the typed layer can't hold ends the load before any table is replaced.
     """
-    raw = load.warehouse.read_layer("bronze") if raw is None else raw
+    warehouse = load.warehouse
+    raw = loaded_layer(warehouse, "bronze") if raw is None else raw
     cleansed = cleanse(raw, as_of)
 
     def stamped_rows(name: str) -> DataFrame:
-        return stamped(cleansed[name])
+        return cleansed[name].withColumn("dwh_create_date", F.current_timestamp())
+
+    def follow(merged: MergedTable) -> None:
+        if merged.is_started(warehouse):
+            merged.start(warehouse, raw)
+            warehouse.publish(CURRENT, merged.name)
 
-    with _layer(load, "silver"):
+    with loading(load, "silver", sources):
         if strict:
-            quarantine(load.warehouse, raw, strict=True)
-        _refresh(load, "silver", {name: partial(stamped_rows, name) for name in SILVER})
+            quarantine(warehouse, raw, strict=True)
+        _refresh(load, "silver", {name: partial(stamped_rows, name) for name in sources})
+        merged = (table for table in merged_tables(as_of) if table.source in sources)
+        in_parallel(warehouse.spark, (partial(follow, table) for table in merged))
 
 
-def load_gold(load: Load, cleansed: Mapping[str, DataFrame] | None = None) -> None:
-    """Replace the dimensions and then the fact, from ``cleansed`` or else from the silver layer.
+def load_gold(
+    load: Load,
+    cleansed: Mapping[str, DataFrame] | None = None,
+    ignore_case: bool = False,
+    dimensions: Collection[Dimension] = DIMENSIONS,
+) -> None:
+    """Replace ``dimensions`` and then the fact, from ``cleansed`` or else from the stored tables.
 
-    The fact is keyed from the stored dimensions, and notes which of their versions it used.
+    The fact is keyed from the stored dimensions, notes which of their versions it used, and is
+    divided by order month. With ``ignore_case``, text keys match whatever their case.
     """
     warehouse = load.warehouse
-    cleansed = warehouse.read_layer("silver") if cleansed is None else cleansed
-    with _layer(load, "gold"):
-        _refresh(load, "gold", {d.name: partial(d.build, cleansed) for d in DIMENSIONS})
+    if cleansed is None:
+        cleansed = with_merged_changes(warehouse, loaded_layer(warehouse, "silver"))
+    with loading(load, "gold"):
+        builds = {d.name: partial(d.build, cleansed, ignore_case) for d in dimensions}
+        _refresh(load, "gold", builds)
         tables = {d.name: warehouse.table("gold", d.name) for d in DIMENSIONS}
-        versions = {name: table.version().number for name, table in tables.items()}
-        stored = {name: table.read(versions[name]) for name, table in tables.items()}
-        load.refresh("gold", FACT_SALES, DerivedStar(cleansed, stored).fact, **versions)
+        notes = {name: table.version().number for name, table in tables.items()}
+        stored = {name: table.read(notes[name]) for name, table in tables.items()}
+        notes |= {IGNORE_CASE: ignore_case, "part_expression": BY_ORDER_MONTH}
+        notes[SALES_CHECKSUMS] = partial(sales_checksums, cleansed[SALES])
+        load.refresh("gold", FACT_SALES, DerivedStar(cleansed, stored, ignore_case).fact, **notes)
+
+
+def reload_dimensions(
+    load: Load, dimensions: Collection[Dimension], cleansed: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Rebuild some dimensions of a published star, and key its fact anew so that all agree.
+
+    Keys match as they did before. A dimension that a failed load has left ahead of the fact is
+    rebuilt as well.
+    """
+    warehouse = load.warehouse
+    warehouse.require("gold", FACT_SALES)
+    built_on = warehouse.table("gold", FACT_SALES).version().notes
+
+    def is_ahead(dimension: Dimension) -> bool:
+        return warehouse.table("gold", dimension.name).version().number != built_on[dimension.name]
+
+    stale = [d for d in DIMENSIONS if d in dimensions or is_ahead(d)]
+    load_gold(load, cleansed, built_on.get(IGNORE_CASE, False), stale)
+
+
+def refresh_source(
+    warehouse: Warehouse,
+    source: str,
+    delivery: DataFrame | str,
+    as_of: datetime,
+    rules: CsvRules = CsvRules(),
+) -> Load:
+    """Reload one source, from raw rows or a path of CSV files, and whatever depends on it.
+
+    All other tables keep their files. Readers see the earlier star until the new fact is stored.
+    """
+    load = Load(warehouse, job="source_refresh")
+    raw = None
+    if isinstance(delivery, str):
+        load_bronze(load, {source: delivery}, rules)
+    elif warehouse.has_layer("bronze"):
+        with loading(load, "bronze", [source]):
+            load.refresh("bronze", source, lambda: delivery)
+    else:
+        raw = {source: delivery}
+    load_silver(load, as_of, raw, sources=[source])
+    reload_dimensions(load, [d for d in DIMENSIONS if source in d.sources])
+    return load
 
 
 def load_from_raw(
@@ -97,21 +174,23 @@ def load_from_raw(
     return load
 
 
-def stamped(rows: DataFrame) -> DataFrame:
-    """Add ``dwh_create_date``, the time at which the rows are written."""
-    return rows.withColumn("dwh_create_date", F.current_timestamp())
-
-
-def _refresh(load: Load, layer: str, builds: Mapping[str, Callable[[], DataFrame]]) -> None:
-    refreshes = (partial(load.refresh, layer, name, build) for name, build in builds.items())
-    in_parallel(load.warehouse.spark, refreshes)
+def loaded_layer(warehouse: Warehouse, layer: str) -> Tables:
+    """The tables of a layer, all of which must have been loaded."""
+    tables = warehouse.read_layer(layer)
+    warehouse.require(layer, *tables)
+    return tables
 
 
 @contextmanager
-def _layer(load: Load, layer: str) -> Iterator[None]:
-    warehouse = load.warehouse
+def loading(load: Load, layer: str, names: Iterable[str] | None = None) -> Iterator[None]:
+    """Record the load of a layer or of some of its tables, and publish them once it succeeds."""
+    warehouse, names = load.warehouse, set(names or LAYERS[layer])
     with load.step(layer), scratch_scope():
-        warehouse.create_layer(layer)
+        warehouse.create_layer(layer, names)
         yield
-        publish = partial(warehouse.publish, layer)
-        in_parallel(warehouse.spark, (partial(publish, name) for name in LAYERS[layer]))
+        in_parallel(warehouse.spark, (partial(warehouse.publish, layer, name) for name in names))
+
+
+def _refresh(load: Load, layer: str, builds: Mapping[str, Callable[[], DataFrame]]) -> None:
+    refreshes = (partial(load.refresh, layer, name, build) for name, build in builds.items())
+    in_parallel(load.warehouse.spark, refreshes)

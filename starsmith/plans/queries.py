@@ -13,18 +13,17 @@ from starsmith import schemas
 from starsmith.clock import AS_OF
 from starsmith.operators.staging import union_all
 from starsmith.plans import loads
-from starsmith.plans.cleansing import cleanse
-from starsmith.plans.dimensions import CUSTOMER, PRODUCT
+from starsmith.plans.dimensions import CUSTOMER, PRODUCT, Dimension
 from starsmith.plans.full_load import load_warehouse
 from starsmith.plans.layers import read_cleansed, read_raw, read_star
 from starsmith.plans.quarantine import quarantine
 from starsmith.plans.star import PublishedStar
 from starsmith.plans.summaries import summarize_gold, summarize_silver
-from starsmith.sources.csv_feed import CsvRules, ParsedFeed, parse_lines, read_lines
+from starsmith.sources.csv_feed import CsvRules, parse_lines
 from starsmith.sources.delivery import feed_folders, land_delivery
 from starsmith.sources.tables import read_table
 from starsmith.storage.audit import Load
-from starsmith.storage.scratch import ScratchFolder
+from starsmith.storage.scratch import ScratchFolder, scratch_scope
 from starsmith.storage.warehouse import Warehouse
 
 
@@ -33,8 +32,9 @@ def load_bronze(
 ) -> DataFrame:
     """Load a CSV delivery into the raw layer, and tell for each file what became of its lines."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    loads.load_bronze(Load(warehouse), _land(spark, location, *schemas.BRONZE))
-    return warehouse.table("bronze", schemas.FILES).read()
+    with scratch_scope():
+        loads.load_bronze(Load(warehouse), _land(spark, location, *schemas.BRONZE))
+    return warehouse.table("bronze", schemas.FILES).read().drop("file_uri")
 
 
 def bronze_customers(
@@ -161,20 +161,27 @@ def load_gold(
     return summarize_gold(warehouse)
 
 
+def load_gold_ignore_case(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Publish the star with keys matched whatever their case, and return it flattened."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    loads.load_gold(Load(warehouse), read_cleansed(spark, location, as_of), ignore_case=True)
+    return PublishedStar(warehouse).wide()
+
+
 def dim_customers(
     spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish the customer dimension: CRM customers with their ERP birthdate and country."""
-    rows = CUSTOMER.build(read_cleansed(spark, location, as_of))
-    return (warehouse or Warehouse.scratch(spark)).store("gold", CUSTOMER.name, rows)
+    return _republish(spark, location, warehouse, CUSTOMER, as_of)
 
 
 def dim_products(
     spark: SparkSession, location: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the dimension of current products with their categories."""
-    rows = PRODUCT.build(read_cleansed(spark, location))
-    return (warehouse or Warehouse.scratch(spark)).store("gold", PRODUCT.name, rows)
+    return _republish(spark, location, warehouse, PRODUCT)
 
 
 def fact_sales(
@@ -201,7 +208,8 @@ def warehouse_full_load(
 ) -> DataFrame:
     """Build and validate the whole warehouse from a CSV delivery; return its star, flattened."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_warehouse(warehouse, _land(spark, location, *schemas.BRONZE), as_of)
+    with scratch_scope():
+        load_warehouse(warehouse, _land(spark, location, *schemas.BRONZE), as_of)
     return PublishedStar(warehouse).wide()
 
 
@@ -210,7 +218,7 @@ def _land(spark: SparkSession, location: str, *feeds: str) -> dict[str, str]:
     landing = ScratchFolder(spark, "landing").path
     lines = read_table(spark, location, schemas.DELIVERY_LINES)
     land_delivery(lines.where(F.col("feed").isin(*feeds)), landing)
-    return feed_folders(landing)
+    return {feed: folder for feed, folder in feed_folders(landing).items() if feed in feeds}
 
 
 def _reload_feed(
@@ -220,9 +228,10 @@ def _reload_feed(
     feed: str,
     rules: CsvRules = CsvRules(),
 ) -> DataFrame:
-    lines = read_lines(spark.read, _land(spark, location, feed)[feed])
-    rows = ParsedFeed(lines, feed, rules).rows()
-    return (warehouse or Warehouse.scratch(spark)).store("bronze", feed, rows)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    with scratch_scope():
+        loads.load_bronze(Load(warehouse, job="feed_reload"), _land(spark, location, feed), rules)
+    return warehouse.table("bronze", feed).read()
 
 
 def _recleanse(
@@ -232,6 +241,23 @@ def _recleanse(
     name: str,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    rows = cleanse(read_raw(spark, location), as_of)[name]
-    stored = (warehouse or Warehouse.scratch(spark)).store("silver", name, loads.stamped(rows))
-    return stored.select(*rows.columns)
+    load = Load(warehouse or Warehouse.scratch(spark), job="table_reload")
+    loads.load_silver(load, as_of, read_raw(spark, location), sources=[name])
+    return load.warehouse.table("silver", name).read().select(*schemas.CLEANSED[name].names)
+
+
+def _republish(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None,
+    dimension: Dimension,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """A rebuilt dimension has other keys, so a fact that is there already is keyed anew."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    cleansed = read_cleansed(spark, location, as_of)
+    if warehouse.is_loaded("gold", schemas.FACT_SALES):
+        loads.reload_dimensions(Load(warehouse, job="table_reload"), [dimension], cleansed)
+        return PublishedStar(warehouse).dimension(dimension)
+    with scratch_scope():
+        return warehouse.store("gold", dimension.name, dimension.build(cleansed))

@@ -7,7 +7,7 @@ star and on one that is worked out on the fly.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,15 @@ from starsmith.functions.parsing import as_column
 from starsmith.operators.lookup import LookupTable
 from starsmith.operators.staging import materialize, repeat_rows
 from starsmith.plans.dimensions import DIMENSIONS, Dimension
-from starsmith.schemas import FACT_SALES, GOLD, PRODUCTS, SALES
+from starsmith.schemas import CLEANSED, FACT_SALES, GOLD, PRODUCTS, SALES
 from starsmith.session import in_parallel
+from starsmith.storage.table import NULL_PART
 from starsmith.storage.warehouse import Warehouse
 
 FACT_COLUMNS = tuple(GOLD[FACT_SALES].names)
+BY_ORDER_MONTH = "substring(CAST(order_date AS STRING), 1, 7)"
+# Notes on a stored fact: how its keys were matched, and which order lines each month was made of.
+IGNORE_CASE, SALES_CHECKSUMS = "ignore_case", "sales_checksums"
 
 _FACT_NAMES = {
     "sls_ord_num": "order_number",
@@ -124,28 +128,36 @@ class DerivedStar(Star):
     """
 
     def __init__(
-        self, cleansed: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame] | None = None
+        self,
+        cleansed: Mapping[str, DataFrame],
+        dimensions: Mapping[str, DataFrame] | None = None,
+        ignore_case: bool = False,
     ):
         super().__init__(cleansed[PRODUCTS].sparkSession)
         self._cleansed = cleansed
         self._built = dict(dimensions or {})
+        self._ignore_case = ignore_case
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension.name not in self._built:
-            self._built[dimension.name] = dimension.build(self._cleansed)
+            self._built[dimension.name] = dimension.build(self._cleansed, self._ignore_case)
         return self._built[dimension.name]
 
     def link(self, dimension: Dimension, columns: Sequence[str], how: str = "left") -> Link:
         wanted = dimension.columns_among(columns)
         is_stored = dimension.key in wanted or dimension.name in self._built
-        rows = self.dimension(dimension) if is_stored else dimension.describe(self._cleansed)
-        rows = rows.select(dimension.comparable(dimension.business_key).alias("key"), *wanted)
+        if is_stored:
+            rows = self.dimension(dimension)
+        else:
+            rows = dimension.describe(self._cleansed, self._ignore_case)
+        comparable = partial(dimension.comparable, ignore_case=self._ignore_case)
+        rows = rows.select(comparable(dimension.business_key).alias("key"), *wanted)
         if not wanted and how == "left":
             # The join then only multiplies lines, so the few repeated keys are all that matter.
             rows = repeat_rows(materialize(rows.groupBy("key").count().where("count > 1")), "count")
         elif not is_stored:
             rows = materialize(rows)
-        table = LookupTable(rows, {"key": dimension.comparable(dimension.sales_key)})
+        table = LookupTable(rows, {"key": comparable(dimension.sales_key)})
         return Link(dimension.sales_key, wanted, table, how)
 
     def fact_builder(self) -> Callable[[DataFrame], DataFrame]:
@@ -164,14 +176,15 @@ class PublishedStar(Star):
     a load is under way or after one has failed.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, layer: str = "gold"):
         super().__init__(warehouse.spark)
-        self._warehouse = warehouse
-        self._fact_version = warehouse.table("gold", FACT_SALES).version()
+        warehouse.require(layer, *GOLD)
+        self._table = partial(warehouse.partitioned_table, layer)
+        self._fact_version = self._table(FACT_SALES).version()
+        self.ignore_case = self._fact_version.notes.get(IGNORE_CASE, False)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        version = self._fact_version.notes.get(dimension.name)
-        return self._warehouse.table("gold", dimension.name).read(version)
+        return self._table(dimension.name).read(self._fact_version.notes.get(dimension.name))
 
     def link(self, dimension: Dimension, columns: Sequence[str], how: str = "left") -> Link | None:
         wanted = [name for name in dimension.columns_among(columns) if name != dimension.key]
@@ -181,8 +194,33 @@ class PublishedStar(Star):
         return Link(dimension.key, wanted, LookupTable(rows, dimension.key), how)
 
     def _order_lines(self) -> DataFrame:
-        fact = self._warehouse.table("gold", FACT_SALES)
-        return _with_month(fact.read(self._fact_version.number))
+        return self._stored_fact
+
+    @cached_property
+    def _stored_fact(self) -> DataFrame:
+        """Where the fact has a folder per month, a filter on ``month`` skips the other folders."""
+        fact, version = self._table(FACT_SALES), self._fact_version
+        if version.notes.get("part_expression") != BY_ORDER_MONTH:
+            return _with_month(fact.read(version.number))
+        month = F.col("part").try_cast("date")
+        return fact.read_labelled(version.number).withColumn("month", month).drop("part")
+
+
+def fact_part() -> Column:
+    """The label of the part of the stored fact that a cleansed order line belongs to."""
+    return F.coalesce(month_label("sls_order_dt"), F.lit(NULL_PART))
+
+
+def sales_checksums(sales: DataFrame) -> dict[str, str]:
+    """For each part of the fact, a sum of the hashes of its cleansed order lines."""
+    line_hash = F.xxhash64(*(part for name in CLEANSED[SALES].names for part in _hashed(name)))
+    by_day = sales.groupBy("sls_order_dt").agg(F.sum(line_hash.cast("decimal(20)")).alias("sum"))
+    return dict(by_day.groupBy(fact_part()).agg(F.sum("sum").cast("string")).collect())
+
+
+def _hashed(name: str) -> tuple[Column, Column]:
+    # A hash skips nulls, so it couldn't tell which of two columns holds a value.
+    return F.isnull(name), F.col(name)
 
 
 def _follow(links: Iterable[Link], lines: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.amounts import total
 from starsmith.operators.staging import union_all
+from starsmith.plans.dimensions import CUSTOMER, PRODUCT, Dimension
+from starsmith.plans.star import Star
 from starsmith.storage.audit import Load
 from starsmith.storage.warehouse import Warehouse
 
@@ -61,5 +63,30 @@ def summarize_gold(warehouse: Warehouse) -> DataFrame:
     return union_all(summary(*table) for table in warehouse.read_layer("gold").items())
 
 
+def sales_by_key(star: Star) -> DataFrame:
+    """Per dimension and surrogate key of the fact: the business key, the lines and the revenue.
+
+    Across a reload, the surrogate keys may move but the figures of a business key must not.
+    """
+
+    def totals(label: str, dimension: Dimension) -> DataFrame:
+        names = star.dimension(dimension).select(dimension.key, dimension.business_key)
+        return (
+            star.lines(dimension.key, "sales_amount")
+            .groupBy(dimension.key)
+            .agg(F.count("*").alias("line_count"), total("sales_amount").alias("revenue"))
+            .join(names, dimension.key, "left")
+            .select(
+                F.lit(label).alias("dimension"),
+                F.col(dimension.key).alias("surrogate_key"),
+                F.col(dimension.business_key).cast("string").alias("business_key"),
+                "line_count",
+                "revenue",
+            )
+        )
+
+    return totals("customer", CUSTOMER).union(totals("product", PRODUCT))
+
+
 def _null_cells(rows: DataFrame) -> Column:
     return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in rows.columns))

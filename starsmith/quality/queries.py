@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmith.clock import AS_OF
 from starsmith.operators.staging import union_all
 from starsmith.plans.dimensions import DIMENSIONS, Dimension
-from starsmith.plans.layers import read_cleansed, read_raw, read_star
+from starsmith.plans.layers import read_changed_raw, read_cleansed, read_raw, read_star
 from starsmith.plans.loads import load_gold
 from starsmith.plans.star import DerivedStar, PublishedStar
 from starsmith.quality import gold_checks, profiles, source_checks, suites
@@ -163,7 +163,8 @@ def sales_repair_preview(spark: SparkSession, location: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, location: str) -> DataFrame:
     """How each month's lines and revenue change on their way from the raw layer to the star."""
-    return profiles.reconcile_sales(read_raw(spark, location)[SALES], read_star(spark, location))
+    received = read_changed_raw(spark, location)[SALES]
+    return profiles.reconcile_sales(received, read_star(spark, location))
 
 
 def customer_source_agreement(spark: SparkSession, location: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsmith.operators.staging import union_all
 from starsmith.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
 from starsmith.plans.layers import read_cleansed
+from starsmith.plans.loads import loaded_layer
 from starsmith.plans.star import PublishedStar, Star
 from starsmith.quality import gold_checks as gold
 from starsmith.quality import source_checks as sources
@@ -72,7 +73,7 @@ def run_suite(warehouse: Warehouse, suite: str, checks: Checks) -> DataFrame:
 
 def validate(warehouse: Warehouse, today: date) -> DataFrame:
     """Run both suites on a loaded warehouse, keep their findings and return their verdicts."""
-    raw = warehouse.read_layer("bronze")
+    raw = loaded_layer(warehouse, "bronze")
     cleansed = read_cleansed(warehouse.spark, warehouse.folder.path)
     suites = {
         "sources": source_checks(raw, cleansed, today),

@@ -1,6 +1,7 @@
 """Declared schemas of every feed and warehouse table. Nothing is ever inferred from data."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     IntegerType,
@@ -25,7 +26,17 @@ CATEGORIES = "erp_px_cat_g1v2"
 CUSTOMER_CHANGES = "crm_cust_delta"
 PRODUCT_CHANGES = "crm_prd_delta"
 SALES_CHANGES = "crm_sales_delta"
-CHANGE_FEEDS = {CUSTOMERS: CUSTOMER_CHANGES, PRODUCTS: PRODUCT_CHANGES, SALES: SALES_CHANGES}
+CHANGE_FEEDS = {
+    CUSTOMERS: CUSTOMER_CHANGES,
+    PRODUCTS: PRODUCT_CHANGES,
+    SALES: SALES_CHANGES,
+    DEMOGRAPHICS: "erp_cust_delta",
+    LOCATIONS: "erp_loc_delta",
+    CATEGORIES: "erp_cat_delta",
+}
+CRM_SOURCES = (CUSTOMERS, PRODUCTS, SALES)
+DELETIONS = "source_deletions"
+MATCH_REVIEWS = "crm_match_reviews"
 
 DELIVERY_LINES = "extract_lines"
 REJECTS = "rejected_lines"
@@ -86,6 +97,7 @@ DELIVERY_ACCOUNTS = {
         data_lines=BIGINT,
         bad_lines=BIGINT,
         rows_loaded=BIGINT,
+        file_uri=TEXT,
     ),
 }
 
@@ -162,4 +174,17 @@ INPUTS = {
     **BRONZE,
     **{feed: _columns(*BRONZE[name], extract_date=DATE) for name, feed in CHANGE_FEEDS.items()},
     DELIVERY_LINES: _columns(feed=TEXT, file_name=TEXT, line_no=BIGINT, line_text=TEXT),
+    DELETIONS: _columns(
+        feed=TEXT,
+        cst_id=BIGINT,
+        prd_id=BIGINT,
+        sls_ord_num=TEXT,
+        sls_prd_key=TEXT,
+        cid=TEXT,
+        id=TEXT,
+        extract_date=DATE,
+    ),
+    MATCH_REVIEWS: _columns(
+        cst_id_a=BIGINT, cst_id_b=BIGINT, same_person=BooleanType(), reviewed_on=DATE
+    ),
 }

@@ -41,9 +41,16 @@ class ParsedFeed:
 
     The files are read once, in blocks that may go to different tasks. What concerns a file as a
     whole, such as its header and its refusal, is settled afterwards from one summary per block.
+    Files whose ``file_uri`` is in ``passing_over`` give no rows, no bad lines and no account.
     """
 
-    def __init__(self, lines: DataFrame, feed: str, rules: CsvRules = CsvRules()):
+    def __init__(
+        self,
+        lines: DataFrame,
+        feed: str,
+        rules: CsvRules = CsvRules(),
+        passing_over: DataFrame | None = None,
+    ):
         self._schema = schemas.BRONZE[feed]
         # The lines of one block are read in order by one task, so their ids are consecutive.
         places = {"task": F.spark_partition_id(), "line_id": F.monotonically_increasing_id()}
@@ -51,13 +58,18 @@ class ParsedFeed:
         text_if_bad = F.when(F.isnotnull("reason"), F.col("line_text"))
         self._lines = materialize(parsed.withColumn("line_text", text_if_bad))
         blocks = _account_for_blocks(self._lines, rules)
-        self._blocks = materialize(blocks.withColumn("feed", F.lit(feed)))
+        if passing_over is not None:
+            known = passing_over.distinct().withColumn("known", F.lit("known"))
+            blocks = blocks.join(known, "file_uri", "left")
+            blocks = blocks.withColumn("status", F.coalesce("known", "status"))
+        self._all_blocks = materialize(blocks.withColumn("feed", F.lit(feed)))
+        self._blocks = self._all_blocks.where(F.col("status") != "known")
 
     def rows(self) -> DataFrame:
         """The good data lines of the files that weren't refused, in the feed's declared schema."""
-        is_refused = F.col("status") == "refused"
-        skipped = self._blocks.where(is_refused | F.col("has_header")).select(
-            "task", "first_id", F.when(is_refused, F.col("lines")).otherwise(1).alias("lines")
+        is_left_out = F.col("status") != "loaded"
+        skipped = self._all_blocks.where(is_left_out | F.col("has_header")).select(
+            "task", "first_id", F.when(is_left_out, F.col("lines")).otherwise(1).alias("lines")
         )
         is_skipped = (F.col("line_id") - F.col("first_id")).between(0, F.col("lines") - 1)
         good = self._lines.where(F.isnull("reason"))
@@ -75,13 +87,13 @@ class ParsedFeed:
         )
 
     def files(self) -> DataFrame:
-        """Per file: its status, its data lines, and how many were bad and how many loaded."""
+        """Per file: its status, its data lines, how many were bad and loaded, and its URI."""
         good_lines = F.col("data_lines") - F.col("bad_lines")
         return (
             self._blocks.groupBy("feed", "file_uri", "file_name", "status")
             .agg(F.sum("data_lines").alias("data_lines"), F.sum("bad_lines").alias("bad_lines"))
             .withColumn("rows_loaded", F.when(F.col("status") == "loaded", good_lines).otherwise(0))
-            .drop("file_uri")
+            .select(*schemas.DELIVERY_ACCOUNTS[schemas.FILES].names)
         )
 
 

@@ -38,12 +38,11 @@ def land_delivery(lines: DataFrame, landing: str, piece_lines: int | None = None
 
     # Spark doesn't read names that start with an underscore.
     folder, drop = Folder(spark, landing), uuid.uuid4().hex
-    _in_pieces(lines, piece_lines).write.partitionBy("feed", "piece").text(folder / f"_{drop}")
-    delivered = folder.names(f"_{drop}/feed=*")
     for feed in schemas.BRONZE:
         folder.create(feed)
-        if f"feed={feed}" in delivered:
-            folder.rename(f"_{drop}/feed={feed}", f"{feed}/{drop}")
+    _in_pieces(lines, piece_lines).write.partitionBy("feed", "piece").text(folder / f"_{drop}")
+    for name in folder.names(f"_{drop}/feed=*"):
+        folder.rename(f"_{drop}/{name}", f"{name.removeprefix('feed=')}/{drop}")
 
 
 def file_identity(uri: Column) -> dict[str, Column]:

@@ -49,7 +49,8 @@ def read_sources(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(schemas.BRONZE, partial(read_table, spark, data_dir))
 
 
-def read_changes(spark: SparkSession, data_dir: str) -> Tables:
-    """The CRM's nightly changes, under the names of the raw tables that they change."""
-    feeds = schemas.CHANGE_FEEDS
-    return Tables(feeds, lambda name: read_table(spark, data_dir, feeds[name]))
+def read_changes(
+    spark: SparkSession, data_dir: str, sources: Iterable[str] = tuple(schemas.BRONZE)
+) -> Tables:
+    """The nightly changes of ``sources``, under the names of the raw tables that they change."""
+    return Tables(sources, lambda name: read_table(spark, data_dir, schemas.CHANGE_FEEDS[name]))

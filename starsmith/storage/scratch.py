@@ -46,6 +46,5 @@ def new_shared_location(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starsmith-"))
-        root = context.getCheckpointDir()
+        root = f"file:{tempfile.gettempdir()}"
     return f"{root}/starsmith-{purpose}-{uuid.uuid4().hex}"

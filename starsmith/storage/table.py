@@ -8,13 +8,13 @@ is ever deleted; ``unused_folders`` tells a retention job what it may remove.
 A table has one writer at a time.
 """
 
+import dataclasses
 import json
-import posixpath
 import threading
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -26,6 +26,10 @@ from starsmith.storage.files import PARQUET_OPTIONS, Folder
 
 NULL_PART = "none"
 
+# In a keyed table, each row and each replaced key carries the number of the version that wrote it.
+_WRITTEN_IN, _REPLACED_IN = "dwh_written_in", "dwh_replaced_in"
+_UPSERTS_BETWEEN_COMPACTIONS = 100
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,21 +37,40 @@ class Version:
 
     ``notes`` are saved in the same step as the rows and carried from version to version. Jobs keep
     their progress there, such as the last batch merged, which makes a repeated batch harmless.
+    ``generation`` is the last version that replaced the whole table, and ``replaced`` names the
+    folders with the keys that upserts have replaced.
     """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict[str, Any] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    generation: int = 0
+    replaced: list[str] = field(default_factory=list)
+
+    def folders_since(self, earlier: "Version") -> list[str] | None:
+        """The folders that were added since an earlier version, or None if any was rewritten."""
+        kept, added = self.folders[: len(earlier.folders)], self.folders[len(earlier.folders) :]
+        return added if (self.generation, kept) == (earlier.generation, earlier.folders) else None
 
 
 class Table:
-    """A stored table. With a ``schema``, it accepts only rows of just those columns and types."""
+    """A stored table. With a ``schema``, it accepts only rows of just those columns and types.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
+    ``pin`` may tell the number of an earlier version that another table still depends on.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | None = None,
+        pin: Callable[[], int | None] = lambda: None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.schema = schema
+        self.pin = pin
         self._appending = threading.Lock()
 
     def version(self, number: int | None = None) -> Version:
@@ -67,55 +90,68 @@ class Table:
 
     def create(self, schema: StructType | str | None = None, **notes: Any) -> None:
         """Set up an empty table of the given or the declared schema, unless there is one."""
-        current = self.version()
-        if current.number == 0:
+        if not self.exists():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(current, [], schema or self.schema, notes)
+            self._commit(Version(), [], schema or self.schema, notes)
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes don't affect them."""
         version = self.version(number)
         return self._scan(version, version.folders)
 
+    def appended_between(self, earlier: int, later: int) -> DataFrame | None:
+        """The rows appended from one version to another, or None if they can't be told apart."""
+        version = self.version(later)
+        added = version.folders_since(self.version(earlier))
+        return None if added is None else self._scan(version, added)
+
     def replace(self, rows: DataFrame, *partition_by: str, **notes: Any) -> None:
         """Make ``rows`` the whole table, with a subfolder per value of ``partition_by``."""
-        current = Version(self.version().number)
+        empty = Version(self.version().number, notes=notes)
         rows = self._conform(rows)
-        written = self._write(rows, *partition_by)
-        # Without rows, a divided write leaves no file that a view could take its columns from.
-        folders = [written] if self.folder.names(f"{written}/[!_.]*") else []
-        self._commit(current, folders, rows.schema, notes)
+        self._commit(empty, self._store(rows, empty, *partition_by), rows.schema, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` without touching the stored ones. Threads may share this object to do so."""
-        rows = self._conform(rows, self.version())
-        written = self._write(rows)
+        current = self.version()
+        rows = self._conform(rows, current)
+        written = self._store(rows, current)
         with self._appending:
             current = self.version()
-            self._commit(current, [*current.folders, written], rows.schema, notes)
+            self._commit(current, current.folders + written, rows.schema, notes)
 
     def compact(self) -> None:
-        """Rewrite the files of many small appends as fewer, larger ones. Rows and notes stay."""
+        """Rewrite what appends and upserts have scattered as fewer files. Rows and notes stay."""
         current = self.version()
-        if len(current.folders) > 1:
-            self.replace(self.read(current.number), **current.notes)
+        per_part = Counter(map(_part, current.folders))
+        kept = [] if current.replaced else [f for f in current.folders if per_part[_part(f)] == 1]
+        if scattered := sorted(set(current.folders) - set(kept)):
+            rows = self._scan(current, scattered)
+            folded = dataclasses.replace(current, replaced=[])
+            self._commit(folded, kept + self._store(rows, current), rows.schema, {})
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes that the current version doesn't read."""
-        used = {folder.split("/")[0] for folder in self.version().folders}
+        """Folders of earlier versions and failed writes that no version in force reads."""
+        in_force = self.version(), self.version(self.pin())
+        used = {name.split("/")[0] for each in in_force for name in each.folders + each.replaced}
         return [self.folder / name for name in self.folder.names("rows-*") if name not in used]
 
     def select_statement(self, number: int | None = None) -> str:
         """SQL that reads a version, by default the current one, for use as the body of a view."""
+
+        def files(folders: list[str]) -> str:
+            pattern = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+            return f"parquet.`{self.folder / pattern}`"
+
         version = self.version(number)
         fields = StructType.fromJson(version.schema).fields
         if not version.folders:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
             return f"SELECT {', '.join(nulls)} WHERE false"
-        columns = ", ".join(f"`{f.name}`" for f in fields)
-        listed = ",".join(version.folders)
-        pattern = listed if len(version.folders) == 1 else f"{{{listed}}}"
-        return f"SELECT {columns} FROM parquet.`{self.folder / pattern}`"
+        source = files(version.folders)
+        if version.replaced:
+            source += f" ANTI JOIN {files(version.replaced)} ON {_is_replaced(version)}"
+        return f"SELECT {', '.join(f'`{f.name}`' for f in fields)} FROM {source}"
 
     def _last_number(self) -> int:
         """A stream adds a version per batch, so the last is searched for rather than listed."""
@@ -131,7 +167,21 @@ class Table:
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        schema = StructType.fromJson(version.schema)
+        if not version.replaced:
+            return self._files(schema, folders)
+        rows = self._files(schema.add(_WRITTEN_IN, "long"), folders)
+        keys = self._replaced_keys(version, version.replaced)
+        # Spark broadcasts the keys while they are few, and otherwise splits a skewed partition.
+        return rows.join(keys, F.expr(_is_replaced(version)), "left_anti").drop(_WRITTEN_IN)
+
+    def _replaced_keys(self, version: Version, folders: list[str]) -> DataFrame:
+        no_rows = self._files(StructType.fromJson(version.schema), [])
+        no_keys = _as_replaced(no_rows.selectExpr(*version.notes["key"]), version)
+        return self._files(no_keys.schema, folders)
+
+    def _files(self, schema: StructType, folders: list[str], **options: Any) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**options)
         return reader.parquet(*(self.folder / name for name in folders))
 
     def _conform(self, rows: DataFrame, stored: Version = Version()) -> DataFrame:
@@ -143,6 +193,19 @@ class Table:
             raise TypeError(f"{self.folder.path} holds {expected}, not {dict(rows.dtypes)}")
         return rows.select(*expected)
 
+    def _store(
+        self, rows: DataFrame, base: Version, *partition_by: str, gather: bool = True
+    ) -> list[str]:
+        """Write the rows for the version after ``base``, in its layout, and name their folders."""
+        if "key" in base.notes:
+            rows = rows.withColumn(_WRITTEN_IN, F.lit(base.number + 1).cast("bigint"))
+        if "part_expression" in base.notes:
+            written = self._write(_with_part(rows, base), "part", gather=gather)
+            return [f"{written}/{name}" for name in self.folder.names(f"{written}/part=*")]
+        written = self._write(rows, *partition_by)
+        # Without rows, a divided write leaves no file that a view could take its columns from.
+        return [written] if self.folder.names(f"{written}/[!_.]*") else []
+
     def _write(self, rows: DataFrame, *partition_by: str, gather: bool = True) -> str:
         name = f"rows-{uuid.uuid4().hex}"
         if partition_by and gather:
@@ -152,16 +215,17 @@ class Table:
         return name
 
     def _commit(self, base: Version, folders: list[str], schema: StructType, notes: dict) -> None:
-        version = Version(base.number + 1, folders, schema.jsonValue(), {**base.notes, **notes})
-        self.folder.write_text(_version_file(version.number), json.dumps(asdict(version)))
+        number, notes = base.number + 1, {**base.notes, **notes}
+        generation = base.generation or number
+        version = Version(number, folders, schema.jsonValue(), notes, generation, base.replaced)
+        self.folder.write_text(_version_file(number), json.dumps(asdict(version)))
 
 
 class PartitionedTable(Table):
-    """A table divided into parts, so that a merge reads and rewrites only the parts it concerns.
+    """A table divided into parts, so that a job reads and rewrites only the parts it concerns.
 
     A SQL expression over the columns labels each row's part. It is given to ``load`` or ``create``
-    as ``part_expression`` and stored with the table. Labels should be few and plain, such as months
-    or bucket numbers.
+    as ``part_expression`` and stored with the table. Labels should be few and plain, like months.
     """
 
     def load(
@@ -174,42 +238,65 @@ class PartitionedTable(Table):
         """
         empty = Version(self.version().number, notes={"part_expression": part_expression})
         rows = self._conform(rows)
-        self._commit(empty, self._write_parts(rows, empty, gather), rows.schema, notes)
+        self._commit(empty, self._store(rows, empty, gather=gather), rows.schema, notes)
 
     def exchange(self, parts: Collection[str], rows: DataFrame, **notes: Any) -> None:
         """Drop all stored rows of ``parts`` and add ``rows``, which may belong to any part."""
         current = self.version()
         rows = self._conform(rows, current)
         kept = [name for name in current.folders if _part(name) not in parts]
-        self._commit(current, kept + self._write_parts(rows, current), rows.schema, notes)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` to their parts without touching the stored ones."""
-        self.exchange((), rows, **notes)
-
-    def compact(self) -> None:
-        """Rewrite the parts that have been appended to. Rows and notes stay."""
-        folders_per_part = Counter(map(_part, self.version().folders))
-        if scattered := {part for part, folders in folders_per_part.items() if folders > 1}:
-            self.exchange(scattered, self.read_parts(scattered))
-
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The labels of the parts that ``rows`` belong to."""
-        labels = _with_part(rows, self.version()).select("part").distinct()
-        return {row.part for row in labels.collect()}
+        self._commit(current, kept + self._store(rows, current), rows.schema, notes)
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
         """The current rows of some parts. The other parts aren't even listed."""
         current = self.version()
         return self._scan(current, [name for name in current.folders if _part(name) in parts])
 
+    def read_labelled(self, number: int | None = None) -> DataFrame:
+        """The rows of a version with their ``part``. A filter on it skips whole folders."""
+        version = self.version(number)
+        schema = StructType.fromJson(version.schema).add("part", "string")
+        options = {"basePath": self.folder.path, "ignoreInvalidPartitionPaths": True}
+        return self._files(schema, version.folders, **options)
+
     def parts_changed_since(self, number: int) -> set[str]:
         """The labels of the parts that have lost or gained rows since that version."""
         return set(map(_part, set(self.version(number).folders) ^ set(self.version().folders)))
 
-    def _write_parts(self, rows: DataFrame, version: Version, gather: bool = True) -> list[str]:
-        written = self._write(_with_part(rows, version), "part", gather=gather)
-        return [f"{written}/{name}" for name in self.folder.names(f"{written}/part=*")]
+
+class KeyedTable(Table):
+    """A table in which a merge writes only the rows that it brings and the keys that it replaces.
+
+    The ``key`` is a list of SQL expressions over the columns, given to ``load`` or ``create``. It
+    need not be unique, and nulls in it are equal. Readers leave out the replaced rows by an anti
+    join, until a compaction drops them for good.
+    """
+
+    def load(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
+        """Make ``rows`` the whole table."""
+        self.replace(rows, key=list(key), **notes)
+
+    def upsert(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
+        """Drop all stored rows of ``keys``, whose columns follow the key's order; add ``rows``."""
+        if len(self.version().replaced) >= _UPSERTS_BETWEEN_COMPACTIONS:
+            self.compact()
+        current = self.version()
+        rows = self._conform(rows, current)
+        replaced = [*current.replaced, self._write(_as_replaced(keys, current))]
+        folders = current.folders + self._store(rows, current)
+        self._commit(dataclasses.replace(current, replaced=replaced), folders, rows.schema, notes)
+
+    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of that version which have gone, and the current rows which have come since.
+
+        Across a compaction, these are all the rows of either version.
+        """
+        earlier, current = self.version(number), self.version()
+        before, added = self._scan(earlier, earlier.folders), current.folders_since(earlier)
+        if added is None:
+            return before, self._scan(current, current.folders)
+        keys = self._replaced_keys(current, current.replaced[len(earlier.replaced) :])
+        return before.join(keys, F.expr(_same_key(current)), "semi"), self._scan(current, added)
 
 
 def _version_file(number: int) -> str:
@@ -222,4 +309,17 @@ def _with_part(rows: DataFrame, version: Version) -> DataFrame:
 
 
 def _part(folder: str) -> str:
-    return posixpath.basename(folder).removeprefix("part=")
+    return folder.partition("/part=")[2]
+
+
+def _as_replaced(keys: DataFrame, base: Version) -> DataFrame:
+    named = keys.toDF(*(f"dwh_key_{at}" for at in range(len(keys.columns))))
+    return named.withColumn(_REPLACED_IN, F.lit(base.number + 1).cast("bigint"))
+
+
+def _same_key(version: Version) -> str:
+    return " AND ".join(f"{key} <=> dwh_key_{at}" for at, key in enumerate(version.notes["key"]))
+
+
+def _is_replaced(version: Version) -> str:
+    return f"{_same_key(version)} AND {_REPLACED_IN} > {_WRITTEN_IN}"

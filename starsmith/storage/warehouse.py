@@ -1,14 +1,14 @@
 """The warehouse: one folder per layer, one table per subfolder, and their names in the catalog."""
 
-import logging
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith import schemas
 from starsmith.sources.tables import Tables
 from starsmith.storage.files import Folder
-from starsmith.storage.scratch import new_shared_location
-from starsmith.storage.table import PartitionedTable, Table
+from starsmith.storage.scratch import ScratchFolder
+from starsmith.storage.table import KeyedTable, PartitionedTable, Table
 
 LAYERS = {
     "bronze": schemas.BRONZE | schemas.DELIVERY_ACCOUNTS,
@@ -16,11 +16,19 @@ LAYERS = {
     "gold": schemas.GOLD,
 }
 
-_log = logging.getLogger(__name__)
+# The note on a table that a load has set up, but not filled yet.
+_AWAITS_LOAD = "awaits_load"
+
+
+class IncompleteLayerError(RuntimeError):
+    """A layer is read although no load has filled all of its tables."""
 
 
 class Warehouse:
-    """Tables under ``location``, published in the catalog as ``<prefix><layer>.<table>``."""
+    """Tables under ``location``, published in the catalog as ``<prefix><layer>.<table>``.
+
+    A dimension is read, published and retained in the version that the fact beside it was built on.
+    """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
         self.spark = spark
@@ -29,33 +37,63 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse for a one-off run. Its catalog names can't displace a real one's."""
-        location = new_shared_location(spark, "warehouse")
-        _log.info("no warehouse was named; storing tables in %s", location)
-        return cls(spark, location, prefix="scratch_")
+        """An empty warehouse in a scratch folder. Its catalog names can't displace a real one's."""
+        return cls(spark, ScratchFolder(spark, "warehouse").path, prefix="scratch_")
 
     def table(self, layer: str, name: str) -> Table:
         """A table of a layer, held to its declared schema if it has one."""
-        return Table(self.spark, self.folder / f"{layer}/{name}", LAYERS.get(layer, {}).get(name))
+        return self._open(Table, layer, name)
 
     def partitioned_table(self, layer: str, name: str) -> PartitionedTable:
-        """A table that merges keep current part by part."""
-        return PartitionedTable(self.spark, self.folder / f"{layer}/{name}")
+        """A table that is kept current part by part."""
+        return self._open(PartitionedTable, layer, name)
+
+    def keyed_table(self, layer: str, name: str) -> KeyedTable:
+        """A table that is kept current key by key."""
+        return self._open(KeyedTable, layer, name)
+
+    def stored_tables(self) -> Iterator[tuple[str, str]]:
+        """The layer and the name of every table."""
+        for layer in self.folder.names("[!_.]*"):
+            names = self.folder.names(f"{layer}/*")
+            yield from ((layer, name) for name in names if self.table(layer, name).exists())
 
-    def create_layer(self, layer: str) -> None:
-        """Set up a layer and its declared tables. Whatever exists already is left as it is."""
+    def create_layer(
+        self, layer: str, names: Iterable[str] | None = None, awaits_load: bool = True
+    ) -> None:
+        """Set up a layer with some or all of its declared tables. What exists is left as it is.
+
+        With ``awaits_load``, a new table counts as missing until it is first replaced.
+        """
         self._create_schema(layer)
-        for name in LAYERS[layer]:
-            self.table(layer, name).create()
+        for name in names or LAYERS[layer]:
+            self.table(layer, name).create(**({_AWAITS_LOAD: True} if awaits_load else {}))
+
+    def is_loaded(self, layer: str, name: str) -> bool:
+        """Whether a table holds the outcome of a load, even if that is no rows."""
+        version = self.table(layer, name).version()
+        return version.number > 0 and _AWAITS_LOAD not in version.notes
 
     def has_layer(self, layer: str) -> bool:
-        """Whether all declared tables of a layer have been set up."""
-        return all(self.table(layer, name).exists() for name in LAYERS[layer])
+        """Whether a layer is stored here. One whose first load never finished is an error."""
+        is_set_up = all(self.table(layer, name).exists() for name in _business_tables(layer))
+        if is_set_up:
+            self.require(layer, *_business_tables(layer))
+        return is_set_up
+
+    def require(self, layer: str, *names: str) -> None:
+        """Raise ``IncompleteLayerError`` unless all of these tables are loaded."""
+        if missing := [f"{layer}.{name}" for name in names if not self.is_loaded(layer, name)]:
+            raise IncompleteLayerError(f"{self.folder.path} has no load of {', '.join(missing)}")
 
     def read_layer(self, layer: str) -> Tables:
         """The business tables of a layer by name."""
-        names = (name for name in LAYERS[layer] if name not in schemas.DELIVERY_ACCOUNTS)
-        return Tables(names, lambda name: self.table(layer, name).read())
+
+        def read(name: str) -> DataFrame:
+            table = self.table(layer, name)
+            return table.read(table.pin())
+
+        return Tables(_business_tables(layer), read)
 
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, publish it and return what is stored."""
@@ -64,29 +102,38 @@ class Warehouse:
         self.publish(layer, name)
         return table.read()
 
-    def publish(self, layer: str, name: str, version: int | None = None) -> None:
-        """Point the table's name in the catalog at a version, by default the current one."""
-        body = self.table(layer, name).select_statement(version)
+    def publish(self, layer: str, name: str) -> None:
+        """Point the table's name in the catalog at the version in force."""
+        table = self.table(layer, name)
         view = f"`{self.prefix}{layer}`.`{name}`"
         self._create_schema(layer)
         # CREATE OR REPLACE drops the old view first, so a reader could find none.
         verb = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
-        self.spark.sql(f"{verb} {view} AS {body}")
+        self.spark.sql(f"{verb} {view} AS {table.select_statement(table.pin())}")
 
     def publish_all(self) -> None:
-        """Publish every stored table, for a session whose catalog doesn't know them yet.
+        """Publish every loaded table, for a session whose catalog doesn't know them yet."""
+        for layer, name in self.stored_tables():
+            if self.is_loaded(layer, name):
+                self.publish(layer, name)
 
-        The dimensions are published in the versions that the stored fact was built on.
-        """
-        fact_notes = self.table("gold", schemas.FACT_SALES).version().notes
-        for layer in self.folder.names():
-            pinned = fact_notes if layer == "gold" else {}
-            for name in self.folder.names(f"{layer}/*"):
-                if self.table(layer, name).exists():
-                    self.publish(layer, name, pinned.get(name))
+    def _open[T: Table](self, kind: type[T], layer: str, name: str) -> T:
+        def pin() -> int | None:
+            is_dimension = name in (schemas.DIM_CUSTOMERS, schemas.DIM_PRODUCTS)
+            return self.table(layer, schemas.FACT_SALES).note(name) if is_dimension else None
+
+        return kind(self.spark, self.folder / f"{layer}/{name}", _declared(layer).get(name), pin)
 
     def _create_schema(self, layer: str) -> None:
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.prefix}{layer}` LOCATION :location",
             {"location": self.folder / layer},
         )
+
+
+def _declared(layer: str) -> dict:
+    return LAYERS.get(layer, {})
+
+
+def _business_tables(layer: str) -> list[str]:
+    return [name for name in _declared(layer) if name not in schemas.DELIVERY_ACCOUNTS]

@@ -1,44 +1,23 @@
-"""Send stored history through a streaming job, so that its tables and its state start complete."""
+"""Read stored history as a stream, so that a streaming job's tables and state start complete."""
 
-from collections.abc import Callable
-from math import ceil
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starsmith.storage.files import PARQUET_OPTIONS
-from starsmith.storage.scratch import ScratchFolder
-from starsmith.streaming.sinks import drain
+BATCH_BYTES = 8 << 30
+# By default, a stream ignores a file that was last changed a week before the newest.
+ANY_AGE = {"maxFileAge": "36500d"}
 
-BATCHES = 3
 
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of a Parquet file, or of the files that a folder has and gets, as a stream.
 
-def backfill(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    job: Callable[[DataFrame], DataStreamWriter],
-    batches: int = BATCHES,
-) -> None:
-    """Run ``job`` on all Parquet rows at ``path``, as a stream of about ``batches`` batches.
-
-    A folder of many files is streamed where it lies. A stream can't take part of a file, so the
-    rows of fewer files are first dealt into instalments. The stream is then stopped after each and
-    resumed from its checkpoint, like a job that a scheduler starts now and then.
+    A batch takes as many whole files as fit into ``batch_bytes``, and at least one.
     """
-    history, reader = spark.read.schema(schema).parquet(path), spark.readStream.schema(schema)
-    files = len(history.inputFiles())
-    if files >= batches:
-        drain(job(reader.option("maxFilesPerTrigger", ceil(files / batches)).parquet(path)))
-        return
-
-    inbox = ScratchFolder(spark, "inbox")
-    dealt = history.withColumn("instalment", F.pmod(F.xxhash64(*schema.names), F.lit(batches)))
-    # Spark doesn't read names that start with an underscore.
-    dealt.write.options(**PARQUET_OPTIONS).partitionBy("instalment").parquet(inbox / "_pending")
-    writer = job(reader.parquet(inbox.path, recursiveFileLookup=True))
-    for name in inbox.names("_pending/instalment=*"):
-        inbox.rename(f"_pending/{name}", name.replace("=", "-"))
-        drain(writer)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_AGE)
+    # A stream takes a single file only as the match of a pattern.
+    parent, name = posixpath.split(path.rstrip("/"))
+    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsmith.incremental.merging import hash_buckets, rewrite_keys
+from starsmith.incremental.merging import rewrite_keys
 from starsmith.plans.cleansing import CUSTOMER_PRECEDENCE, tidy_customers
 from starsmith.schemas import CLEANSED, CUSTOMERS
-from starsmith.storage.table import PartitionedTable
+from starsmith.storage.table import KeyedTable
 from starsmith.streaming.sinks import into_table
 
 
-def keep_latest_customers(records: DataFrame, table: PartitionedTable) -> DataStreamWriter:
+def keep_latest_customers(records: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each customer's latest record, cleansed, and the number of records seen for them.
 
     The table also holds that record as it was received, in ``dwh_source``. Arriving records compete
@@ -22,7 +22,7 @@ def keep_latest_customers(records: DataFrame, table: PartitionedTable) -> DataSt
     sightings = records.where(F.isnotnull("cst_id")).select(
         "cst_id", F.lit(1).alias("records_seen"), F.struct(*CUSTOMER_PRECEDENCE).alias("dwh_source")
     )
-    table.create(_latest(sightings).schema, part_expression=hash_buckets(table.spark, "cst_id"))
+    table.create(_latest(sightings).schema, key=["cst_id"])
 
     def merge(batch: DataFrame, **notes: Any) -> None:
         def compete(stored: DataFrame) -> DataFrame:

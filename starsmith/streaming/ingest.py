@@ -14,10 +14,9 @@ from starsmith.session import in_parallel
 from starsmith.sources.csv_feed import CsvRules, ParsedFeed, read_lines
 from starsmith.storage.table import Table
 from starsmith.storage.warehouse import Warehouse
+from starsmith.streaming.backfill import ANY_AGE
 from starsmith.streaming.sinks import apply_once, each_batch
 
-_ANY_AGE = "36500d"
-
 
 def ingest_feeds(
     warehouse: Warehouse, folders: Mapping[str, str], rules: CsvRules = CsvRules()
@@ -25,23 +24,25 @@ def ingest_feeds(
     """One stream per feed that appends each new file's rows, bad lines and account.
 
     Files must appear whole, as by a rename. The three tables keep their own progress, so after a
-    stop between two of them only the missing appends are made.
+    stop between two of them only the missing appends are made. A file that has an account already,
+    as from a full load of the same folder, is passed over; so the account is always written last.
     """
     spark = warehouse.spark
-    warehouse.create_layer("bronze")
+    warehouse.create_layer("bronze", awaits_load=False)
     rejects, files = warehouse.table("bronze", REJECTS), warehouse.table("bronze", FILES)
 
     def ingest(feed: str, lines: DataFrame, batch_id: int) -> None:
         def append(table: Table, rows: Callable[[], DataFrame]) -> None:
             apply_once(table, feed, batch_id, partial(table.append, rows()))
 
-        parsed, raw = ParsedFeed(lines, feed, rules), warehouse.table("bronze", feed)
-        outputs = ((raw, parsed.rows), (rejects, parsed.rejects), (files, parsed.files))
+        known = files.read().where(F.col("feed") == feed).select("file_uri")
+        parsed = ParsedFeed(lines, feed, rules, passing_over=known)
+        outputs = (warehouse.table("bronze", feed), parsed.rows), (rejects, parsed.rejects)
         in_parallel(spark, (partial(append, table, rows) for table, rows in outputs))
+        append(files, parsed.files)
 
     def writer(feed: str) -> DataStreamWriter:
-        # By default, a stream ignores a file that was last changed a week before the newest.
-        lines = read_lines(spark.readStream.option("maxFileAge", _ANY_AGE), folders[feed])
+        lines = read_lines(spark.readStream.options(**ANY_AGE), folders[feed])
         return each_batch(lines, warehouse.table("bronze", feed), partial(ingest, feed))
 
     return [writer(feed) for feed in folders]

@@ -1,85 +1,154 @@
-"""Backfills of the streaming jobs from a folder of extracts, each into a new warehouse.
+"""The streaming jobs, each run until it has taken in all that has arrived.
 
-The whole input is streamed in several batches, and the stored table is returned.
+Tables and checkpoints are kept in the ``live`` layer of the given ``warehouse``, or else of a new
+one. Run again on the same warehouse, a job resumes and reads only the files that are new.
+``arrivals`` is the stream to read, by default the files of the job's extract at ``location``.
 """
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsmith.plans.layers import read_cleansed
+from starsmith.operators.lookup import lookup
+from starsmith.plans.dimensions import DIMENSIONS, Dimension
+from starsmith.plans.layers import read_cleansed, read_raw
 from starsmith.plans.star import DerivedStar
-from starsmith.schemas import CUSTOMERS, DELIVERY_LINES, FACT_SALES, INPUTS, SALES, SALES_CHANGES
+from starsmith.schemas import (
+    CUSTOMERS,
+    DELIVERY_LINES,
+    FACT_SALES,
+    FILES,
+    INPUTS,
+    SALES,
+    SALES_CHANGES,
+)
+from starsmith.session import in_parallel
 from starsmith.sources.delivery import feed_folders, land_delivery
 from starsmith.sources.tables import extract_path, read_table
-from starsmith.storage.scratch import ScratchFolder
-from starsmith.storage.table import Table
+from starsmith.storage.scratch import scratch_scope
 from starsmith.storage.warehouse import Warehouse
 from starsmith.streaming import customers, ingest, sales
-from starsmith.streaming.backfill import backfill
+from starsmith.streaming.backfill import stream_files
 from starsmith.streaming.sinks import drain
 
 LAYER = "live"
 
-_DELIVERIES = 2
+_LANDING = "_landing"
 
 
-def stream_bronze_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Load CSV files as they land, each once, and give the totals per feed."""
-    warehouse, landing = Warehouse.scratch(spark), ScratchFolder(spark, "landing").path
-    lines = read_table(spark, location, DELIVERY_LINES)
-    arrives_with = F.pmod(F.xxhash64("feed", "file_name"), F.lit(_DELIVERIES))
-    for delivery in range(_DELIVERIES):
-        land_delivery(lines.where(arrives_with == delivery), landing)
+def stream_bronze_ingest(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    delivery: DataFrame | None = None,
+) -> DataFrame:
+    """Land the new files of a delivery, load each of them once, and give the totals per feed."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    lines = read_table(spark, location, DELIVERY_LINES) if delivery is None else delivery
+    landing, accounts = warehouse.folder / _LANDING, warehouse.table("bronze", FILES)
+    if _LANDING in warehouse.folder:
+        # An earlier run may have stopped between landing its files and loading them.
         drain(*ingest.ingest_feeds(warehouse, feed_folders(landing)))
+    if accounts.exists():
+        known = accounts.read().select("feed", "file_name")
+        lines = lookup(lines, known, known.columns, "left_anti")
+    land_delivery(lines, landing)
+    drain(*ingest.ingest_feeds(warehouse, feed_folders(landing)))
     return ingest.feed_totals(warehouse)
 
 
-def stream_fact_sales(spark: SparkSession, location: str) -> DataFrame:
-    """Build the sales fact from a stream of raw order lines."""
-    table = Warehouse.scratch(spark).table(LAYER, FACT_SALES)
-    job = partial(sales.append_facts, star=DerivedStar(read_cleansed(spark, location)))
-    return _backfilled(table, location, SALES, job)
-
-
-def stream_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
+def stream_fact_sales(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
+    """Build a sales fact from a stream of raw order lines, beside the dimensions of its keys."""
+    warehouse, cleansed = warehouse or Warehouse.scratch(spark), read_cleansed(spark, location)
+
+    def fixed(dimension: Dimension) -> tuple[str, DataFrame]:
+        table = warehouse.table(LAYER, dimension.name)
+        if not table.exists():
+            with scratch_scope():
+                table.replace(dimension.build(cleansed))
+        warehouse.publish(LAYER, dimension.name)
+        return dimension.name, table.read()
+
+    dimensions = dict(in_parallel(spark, (partial(fixed, d) for d in DIMENSIONS)))
+    job = partial(sales.append_facts, star=DerivedStar(cleansed, dimensions))
+    return _run(job, _stream(spark, location, SALES, arrivals), warehouse, FACT_SALES)
+
+
+def stream_daily_revenue(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
     """Keep revenue per day and product line, counting late lines under their own day."""
-    table = Warehouse.scratch(spark).table(LAYER, "daily_revenue")
     job = partial(sales.total_daily_revenue, star=DerivedStar(read_cleansed(spark, location)))
-    return _backfilled(table, location, SALES, job)
+    return _run(job, _stream(spark, location, SALES, arrivals), warehouse, "daily_revenue")
 
 
-def stream_sales_dedup(spark: SparkSession, location: str) -> DataFrame:
+def stream_sales_dedup(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
     """Pass on each nightly order line once, however often the source sends it."""
-    table = Warehouse.scratch(spark).table(LAYER, "distinct_sales_changes")
-    return _backfilled(table, location, SALES_CHANGES, sales.drop_resent_lines)
+    changes = _stream(spark, location, SALES_CHANGES, arrivals)
+    return _run(sales.drop_resent_lines, changes, warehouse, "distinct_sales_changes")
 
 
-def stream_latest_customers(spark: SparkSession, location: str) -> DataFrame:
+def stream_latest_customers(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
     """Keep each customer's latest cleansed record while records arrive in any order."""
-    table = Warehouse.scratch(spark).partitioned_table(LAYER, "customers")
-    latest = _backfilled(table, location, CUSTOMERS, customers.keep_latest_customers)
-    return latest.drop("dwh_source")
+    records = _stream(spark, location, CUSTOMERS, arrivals)
+    return _run(customers.keep_latest_customers, records, warehouse, "customers").drop("dwh_source")
 
 
-def stream_quality_monitor(spark: SparkSession, location: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
     """Count each night's lines with bad dates, bad amounts, unknown customers or long delays."""
-    table = Warehouse.scratch(spark).table(LAYER, "nightly_quality")
-    job = partial(sales.monitor_quality, customer_records=read_table(spark, location, CUSTOMERS))
-    return _backfilled(table, location, SALES_CHANGES, job)
+    job = partial(sales.monitor_quality, customer_records=read_raw(spark, location)[CUSTOMERS])
+    changes = _stream(spark, location, SALES_CHANGES, arrivals)
+    return _run(job, changes, warehouse, "nightly_quality")
 
 
-def stream_buying_spells(spark: SparkSession, location: str) -> DataFrame:
+def stream_buying_spells(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
     """Keep each customer's spells of buying: runs of orders at most 30 days apart."""
-    table = Warehouse.scratch(spark).partitioned_table(LAYER, "buying_spells")
-    return _backfilled(table, location, SALES, sales.follow_buying_spells)
+    lines = _stream(spark, location, SALES, arrivals)
+    return _run(sales.follow_buying_spells, lines, warehouse, "buying_spells")
+
+
+def _stream(spark: SparkSession, location: str, name: str, given: DataFrame | None) -> DataFrame:
+    if given is not None:
+        return given
+    return stream_files(spark, extract_path(location, name), INPUTS[name])
 
 
-def _backfilled(
-    table: Table, location: str, source: str, job: Callable[..., DataStreamWriter]
+def _run(
+    job: Callable[..., DataStreamWriter], rows: DataFrame, warehouse: Warehouse | None, name: str
 ) -> DataFrame:
-    backfill(table.spark, extract_path(location, source), INPUTS[source], partial(job, table=table))
+    warehouse = warehouse or Warehouse.scratch(rows.sparkSession)
+    table = warehouse.keyed_table(LAYER, name)
+    with scratch_scope():
+        drain(job(rows, table=table))
+    warehouse.publish(LAYER, name)
     return table.read()

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsmith.functions.amounts import amounts_agree, holds, total
-from starsmith.incremental.merging import hash_buckets, rewrite_keys
-from starsmith.operators.lookup import LookupTable
+from starsmith.incremental.merging import rewrite_keys
+from starsmith.operators.lookup import LookupTable, lookup
 from starsmith.operators.staging import materialize
 from starsmith.plans.cleansing import SALES_AMOUNTS, clean_sales, type_sales
 from starsmith.plans.dimensions import PRODUCT
 from starsmith.plans.star import DerivedStar
 from starsmith.schemas import BRONZE, FACT_SALES, GOLD, SALES
-from starsmith.storage.table import PartitionedTable, Table
+from starsmith.storage.table import KeyedTable, Table
 from starsmith.streaming.sinks import into_table
 
 LATE_AFTER_DAYS = 7
@@ -67,18 +67,18 @@ def total_daily_revenue(lines: DataFrame, star: DerivedStar, table: Table) -> Da
 def drop_resent_lines(lines: DataFrame, table: Table) -> DataStreamWriter:
     """Append each different line when it is first seen, however much later a copy follows.
 
-    ``dropDuplicates`` would send all copies of a line to one task. An aggregate folds them before
-    the shuffle: a line is new if the first batch that held it is also the last.
+    No line ever expires, so the lines seen are too many for a state store. The table is the state:
+    each batch picks its own lines out of it, and appends the others.
     """
     table.create(BRONZE[SALES])
     columns = BRONZE[SALES].names
-    # In a stream, the current time is that of the batch, and stays the same if it is run again.
-    sightings = (
-        lines.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return into_table(sightings.where("is_new").select(*columns), table, table.append)
+
+    def append_new(batch: DataFrame, **notes: Any) -> None:
+        arrived = materialize(batch.distinct())
+        seen = lookup(table.read(), arrived, columns, "left_semi", nulls_match=True)
+        table.append(arrived.subtract(seen), **notes)
+
+    return into_table(lines.select(*columns), table, append_new)
 
 
 def monitor_quality(
@@ -106,14 +106,14 @@ def monitor_quality(
 
 
 def follow_buying_spells(
-    lines: DataFrame, table: PartitionedTable, gap_days: int = SPELL_GAP_DAYS
+    lines: DataFrame, table: KeyedTable, gap_days: int = SPELL_GAP_DAYS
 ) -> DataStreamWriter:
     """Keep each customer's runs of order dates that lie at most ``gap_days`` apart.
 
     A batch becomes one-day spells, which are then merged with its customers' stored spells. A late
     line may thus extend an old spell or bridge two.
     """
-    table.create(_SPELLS, part_expression=hash_buckets(table.spark, "customer_id"))
+    table.create(_SPELLS, key=["customer_id"])
 
     def merge(batch: DataFrame, **notes: Any) -> None:
         days = materialize(

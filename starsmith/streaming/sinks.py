@@ -14,13 +14,11 @@ from starsmith.storage.scratch import scratch_scope
 from starsmith.storage.table import Table
 
 
-def apply_once(table: Table, stream: str, batch_id: int, write: Callable[..., None]) -> bool:
-    """Call ``write(**notes)``, which must store the notes, if the batch is new; tell if it was."""
+def apply_once(table: Table, stream: str, batch_id: int, write: Callable[..., None]) -> None:
+    """Call ``write(**notes)``, which must store the notes, unless the table has had this batch."""
     note = f"last_batch_of_{stream}"
-    is_new = batch_id > table.note(note, -1)
-    if is_new:
+    if batch_id > table.note(note, -1):
         write(**{note: batch_id})
-    return is_new
 
 
 def each_batch(
@@ -37,14 +35,12 @@ def each_batch(
 
 
 def into_table(stream: DataFrame, table: Table, write: Callable[..., None]) -> DataStreamWriter:
-    """A writer that calls ``write(batch, **notes)`` once with each batch's new or updated rows."""
+    """A writer that calls ``write(batch, **notes)`` once per batch of a stateless stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not apply_once(table, "rows", batch_id, partial(write, batch)):
-            # A repeated batch must still be computed, or the stream's own state would miss it.
-            batch.write.format("noop").mode("append").save()
+        apply_once(table, "rows", batch_id, partial(write, batch))
 
-    return each_batch(stream, table, handle).outputMode("update")
+    return each_batch(stream, table, handle)
 
 
 def drain(*writers: DataStreamWriter) -> None:

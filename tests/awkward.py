@@ -52,7 +52,7 @@ CATEGORY_ROWS = [
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """All ten input tables, the same for the same seed."""
+    """All input tables, the same for the same seed."""
     rng = random.Random(seed)
 
     def mostly(usual, odd_values, share=0.8):
@@ -126,13 +126,29 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         schemas.CATEGORIES: CATEGORY_ROWS,
     }
     newcomers = [(new_id, *customer_record()[1:]) for new_id in (75, 80, 80, -9, 2**50)]
-    return tables | {
+    tables |= {
         schemas.CUSTOMER_CHANGES: nightly(table(customer_record, 90) + newcomers),
         schemas.PRODUCT_CHANGES: nightly(table(product_version, 70)),
         schemas.SALES_CHANGES: nightly(table(order_line, 200)),
         schemas.DELIVERY_LINES: _delivery(tables, rng),
     }
 
+    def deletion():
+        feed = mostly(rng.choice(list(schemas.BRONZE)), ["unknown_feed"], 0.95)
+        erp_record = location_record if feed == schemas.LOCATIONS else demographic_record
+        category = rng.choice(["CC_DD", " EE_FF", "gg_hh", None])
+        keys = customer_id(), product_version()[0], *order_line()[:2], erp_record()[0], category
+        return feed, *keys
+
+    regrouped = [("CC_DD", "Outdoor", "Tents", "No"), (" ZZ_ZZ", "Kites", None, "No")]
+    erp_changes = {
+        schemas.DEMOGRAPHICS: table(demographic_record, 50),
+        schemas.LOCATIONS: table(location_record, 50),
+        schemas.CATEGORIES: [*regrouped * 3, ("aa_bb", "bikes", "road", "yes"), CATEGORY_ROWS[-1]],
+    }
+    tables |= {schemas.CHANGE_FEEDS[source]: nightly(rows) for source, rows in erp_changes.items()}
+    return tables | {schemas.DELETIONS: nightly(table(deletion, 160))}
+
 
 def _delivery(tables: dict[str, list[tuple]], rng: random.Random) -> list[tuple]:
     damaged = [

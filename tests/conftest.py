@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from starsmith.session import build_session
+from starsmith.session import build_session, settings
 from starsmith.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_extracts
+from tests.support import AS_IF_LARGE, write_extracts
 
 
 @pytest.fixture(scope="session")

@@ -5,9 +5,10 @@ import gzip
 import pytest
 
 from starsmith.schemas import BRONZE, DELIVERY_LINES, LOCATIONS, PRODUCTS
+from starsmith.session import settings
 from starsmith.sources.csv_feed import CsvRules, ParsedFeed, parse_lines, read_lines
 from starsmith.sources.delivery import feed_folders, land_delivery
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def parse(spark, path, rules=CsvRules()):
@@ -28,7 +29,8 @@ def test_only_the_first_line_is_a_header_and_text_stays_as_received(spark, tmp_p
         (3, "field_count", 1),
         (7, "too_long", 2),
     ]
-    assert rows_of(parsed.files()) == [(LOCATIONS, "a b+c%.csv", "loaded", 7, 2, 5)]
+    account = parsed.files().drop("file_uri")
+    assert rows_of(account) == [(LOCATIONS, "a b+c%.csv", "loaded", 7, 2, 5)]
 
 
 def test_a_file_is_judged_whole_when_many_tasks_read_it(spark, tmp_path):
@@ -38,7 +40,7 @@ def test_a_file_is_judged_whole_when_many_tasks_read_it(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"cid,cntry\nK0,US\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         parsed = parse(spark, tmp_path)
-    assert rows_of(parsed.files().drop("feed")) == [
+    assert rows_of(parsed.files().drop("feed", "file_uri")) == [
         ("eleven.csv", "refused", 599, 11, 0),
         ("packed.csv.gz", "loaded", 1, 0, 1),
         ("ten.csv", "loaded", 599, 10, 589),
@@ -60,7 +62,7 @@ def test_a_file_that_lands_in_pieces_keeps_its_name_and_line_numbers(spark, tmp_
     land_delivery(frame(spark, DELIVERY_LINES, reversed(lines)), str(tmp_path), piece_lines=100)
     parsed = parse(spark, feed_folders(str(tmp_path))[LOCATIONS])
     assert len(list(tmp_path.rglob("*.txt"))) == 6
-    assert rows_of(parsed.files()) == [(LOCATIONS, name, "loaded", 599, 4, 595)]
+    assert rows_of(parsed.files().drop("file_uri")) == [(LOCATIONS, name, "loaded", 599, 4, 595)]
     assert rows_of(parsed.rejects().select("line_no")) == list(zip(bad))
 
 

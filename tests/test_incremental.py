@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsmith import schemas
-from starsmith.incremental import customers, keys, nightly, queries, sales
+from starsmith.incremental import current, customers, keys, queries, sales
+from starsmith.incremental.journal import Journal
 from starsmith.incremental.merging import merge_nights
 from starsmith.sources.tables import read_changes, read_sources
 from starsmith.sql_definitions import definition, expand
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, write_extracts
 
 LAST_NIGHT = date(2025, 1, 5)
 
@@ -21,17 +22,17 @@ def cleansed_columns(name):
 
 MERGES = [
     (
-        nightly.CURRENT_CUSTOMERS,
+        current.CURRENT_CUSTOMERS,
         cleansed_columns(schemas.CUSTOMERS),
         expand("SELECT * EXCLUDE (outcome) FROM upsert_customers"),
     ),
     (
-        nightly.CURRENT_PRODUCTS,
+        current.CURRENT_PRODUCTS,
         cleansed_columns(schemas.PRODUCTS),
         definition("merge_product_versions"),
     ),
-    (nightly.CURRENT_SALES, lambda table: table.read(), definition("upsert_sales")),
-    (nightly.CUSTOMER_HISTORY, customers.read_history, definition("customer_history")),
+    (current.CURRENT_SALES, lambda table: table.read(), definition("upsert_sales")),
+    (current.CUSTOMER_HISTORY, customers.read_history, definition("customer_history")),
 ]
 
 
@@ -46,7 +47,8 @@ def test_batches_and_a_repeated_batch_make_no_difference(
     changes = read_changes(spark, awkward_dir)
     table = merged.start(warehouse, read_sources(spark, awkward_dir))
     merged.catch_up(warehouse, changes, batches=3)
-    merged.merge(table, changes[merged.source].where(F.col("extract_date") == LAST_NIGHT))
+    last_batch = changes[merged.source].where(F.col("extract_date") == LAST_NIGHT)
+    merged.merge_batch(Journal(warehouse, merged.source), table, last_batch)
     assert_matches_sql(read(table), awkward_dir, statement)
 
     version = table.version().number
@@ -55,15 +57,80 @@ def test_batches_and_a_repeated_batch_make_no_difference(
     assert table.version().number == version
 
 
+@pytest.mark.parametrize(("merged", "read", "statement"), MERGES, ids=[m[0].name for m in MERGES])
+def test_nights_may_come_after_later_ones(spark, awkward_dir, warehouse, merged, read, statement):
+    changes = read_changes(spark, awkward_dir)[merged.source]
+    table = merged.start(warehouse, read_sources(spark, awkward_dir))
+    for days in ((2, 5), (1, 3, 4)):
+        delivered = changes.where(F.day("extract_date").isin(*days))
+        merged.catch_up(warehouse, {merged.source: delivered}, batches=1)
+    assert_matches_sql(read(table), awkward_dir, statement)
+
+
+def test_a_night_that_comes_again_with_more_rows_is_merged(spark, warehouse):
+    table = current.CURRENT_SALES.start(warehouse, {schemas.SALES: frame(spark, schemas.SALES, [])})
+    for orders in ("A", "AB"):
+        arrivals = [line(order, "20240105", LAST_NIGHT) for order in orders]
+        changes = {schemas.SALES: frame(spark, schemas.SALES_CHANGES, arrivals)}
+        current.CURRENT_SALES.catch_up(warehouse, changes)
+        assert rows_of(table.read().select("sls_ord_num")) == list(zip(orders))
+
+
+@pytest.mark.parametrize("merged", [m[0] for m in MERGES], ids=lambda merged: merged.name)
+def test_one_night_writes_a_small_share_of_the_table(spark, medium_dir, warehouse, merged):
+    table = merged.start(warehouse, read_sources(spark, medium_dir))
+    files, stored = set(table.read().inputFiles()), table.read().count()
+    night = read_changes(spark, medium_dir)[merged.source].where("extract_date = '2026-06-02'")
+    merged.catch_up(warehouse, {merged.source: night})
+    assert files < set(table.read().inputFiles())
+    written = spark.read.parquet(*set(table.read().inputFiles()) - files).count()
+    assert 0 < written < 0.05 * stored
+
+
+def test_the_monthly_summary_starts_from_the_first_load_even_after_a_merge(
+    spark, awkward_dir, warehouse
+):
+    queries.upsert_sales(spark, awkward_dir, warehouse)
+    for _ in range(2):
+        summary = queries.refresh_monthly_sales(spark, awkward_dir, warehouse)
+        assert_matches_sql(summary, awkward_dir, definition("refresh_monthly_sales"))
+        warehouse.table("current", schemas.SALES).compact()
+
+
+def test_a_deleted_version_reopens_the_one_before_until_it_comes_again(spark, warehouse, tmp_path):
+    def version(prd_id, start, *night):
+        return (prd_id, "AA-BB-P", "Tent", "1", "S", start, None, *night)
+
+    def deletion(feed, prd_id):
+        return (feed, None, prd_id, None, None, None, None, date(2025, 1, 2))
+
+    tables = {
+        schemas.PRODUCTS: [version(1, "2023-01-01"), version(2, "2024-01-01")],
+        schemas.PRODUCT_CHANGES: [version(2, "2024-02-01", date(2025, 1, 2))],
+        schemas.DELETIONS: [deletion(schemas.PRODUCTS, 2), deletion("unknown_feed", 1)],
+    }
+
+    def merged_ends():
+        queries.merge_source_deletions(spark, write_extracts(tmp_path / "in", tables), warehouse)
+        stored = warehouse.table("current", schemas.PRODUCTS).read()
+        return rows_of(stored.select("prd_id", "prd_end_dt"))
+
+    assert merged_ends() == [(1, None)]
+    tables[schemas.PRODUCT_CHANGES].append(version(2, "2024-03-01", LAST_NIGHT))
+    assert merged_ends() == [(1, date(2024, 2, 29)), (2, None)]
+    set_aside = warehouse.table("quarantine", schemas.DELETIONS).read()
+    assert rows_of(set_aside) == [deletion("unknown_feed", 1)]
+
+
 def test_an_interrupted_run_continues_and_keys_never_change(spark, awkward_dir, warehouse):
     table = warehouse.table("current", "customer_keys")
     changes = read_changes(spark, awkward_dir)[schemas.CUSTOMERS]
     keys.load_keys(table, read_sources(spark, awkward_dir)[schemas.CUSTOMERS])
 
-    def fail_in_last_batch(table, batch, last_night):
-        if last_night == LAST_NIGHT.isoformat():
+    def fail_in_last_batch(table, batch, **notes):
+        if notes["last_night"] == LAST_NIGHT.isoformat():
             raise OSError("made-up failure")
-        keys.extend_keys(table, batch, last_night=last_night)
+        keys.extend_keys(table, batch, **notes)
 
     with pytest.raises(OSError):
         merge_nights(table, changes, fail_in_last_batch)
@@ -79,14 +146,15 @@ def test_a_moved_line_rewrites_just_its_two_months(spark, warehouse):
     raw = {schemas.SALES: frame(spark, schemas.SALES, map(line, "ABCD", days))}
     arrivals = [line("A ", "20240210", LAST_NIGHT), line(None, "20240310", LAST_NIGHT)]
     changes = {schemas.SALES: frame(spark, schemas.SALES_CHANGES, arrivals)}
-    table = nightly.CURRENT_SALES.start(warehouse, raw)
+    table = current.CURRENT_SALES.start(warehouse, raw)
     summary = warehouse.partitioned_table("current", "monthly_sales")
-    sales.refresh_summary(summary, table)
+    sales.refresh_summary(summary, table, raw[schemas.SALES])
 
     for expected_months in ({"2024-01", "2024-02"}, set()):
-        nightly.CURRENT_SALES.catch_up(warehouse, changes)
-        assert sales.refresh_summary(summary, table) == expected_months
-        assert rows_of(summary.read()) == [(None, 1, 5), ("2024-02", 2, 10), ("2024-03", 1, 5)]
+        current.CURRENT_SALES.catch_up(warehouse, changes)
+        assert sales.refresh_summary(summary, table, raw[schemas.SALES]) == expected_months
+        totals = summary.read().select("month", "lines", "revenue").where("lines > 0")
+        assert rows_of(totals) == [(None, 1, 5), ("2024-02", 2, 10), ("2024-03", 1, 5)]
         assert rows_of(warehouse.table("quarantine", schemas.SALES_CHANGES).read()) == arrivals[1:]
 
 
@@ -94,7 +162,7 @@ def test_a_new_full_load_starts_the_merged_table_afresh(spark, warehouse):
     for order in ("A", "B"):
         rows = frame(spark, schemas.SALES, [line(order, "20240105")])
         warehouse.table("bronze", schemas.SALES).replace(rows)
-        table = nightly.CURRENT_SALES.start(warehouse, warehouse.read_layer("bronze"))
+        table = current.CURRENT_SALES.start(warehouse, warehouse.read_layer("bronze"))
         assert rows_of(table.read().select("sls_ord_num")) == [(order,)]
 
 

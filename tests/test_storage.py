@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starsmith.operators.staging import materialize
+from starsmith.operators.staging import materialize, materialize_outcome
 from starsmith.schemas import LOCATIONS
-from starsmith.session import in_parallel
+from starsmith.session import in_parallel, settings
 from starsmith.storage.scratch import ScratchFolder, new_shared_location, scratch_scope
 from starsmith.storage.warehouse import Warehouse
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 
 
 @pytest.fixture
@@ -88,6 +88,34 @@ def test_compaction_keeps_the_rows_and_notes_of_many_appends(spark, warehouse, o
     assert (len(table.version().folders), table.note("last_batch")) == (1, 7)
 
 
+def test_an_upsert_replaces_keys_without_rewriting_other_rows(spark, warehouse):
+    def rows(*values):
+        return frame(spark, "name string, size int", values)
+
+    table = warehouse.keyed_table("trial", "keyed")
+    table.load(rows(("a", 1), (" a", 2), ("b", 3), (None, 4), ("c", 5)), ["trim(name)"])
+    first_files = set(table.read().inputFiles())
+    table.upsert(frame(spark, "key string", zip(["a", None])), rows(("a ", 6), ("d", 7)))
+    table.upsert(frame(spark, "key string", zip("db")), rows(("d", 8)))
+    expected = [("a ", 6), ("c", 5), ("d", 8)]
+    warehouse.publish("trial", "keyed")
+    assert rows_of(table.read()) == rows_of(spark.table("trial.keyed")) == expected
+    assert first_files < set(table.read().inputFiles()) and not table.unused_folders()
+    assert list(map(rows_of, table.changes_since(2))) == [[("b", 3), ("d", 7)], [("d", 8)]]
+
+    table.compact()
+    assert rows_of(table.read()) == expected
+    assert (len(table.version().folders), table.version().replaced) == (1, [])
+    table.upsert(frame(spark, "key string", zip("c")), rows())
+    assert rows_of(table.read()) == [("a ", 6), ("d", 8)]
+
+
+def test_a_job_leaves_only_its_outcome_behind(spark, shared_folder):
+    outcome = materialize_outcome(spark, lambda: materialize(materialize(spark.range(2))))
+    assert len(list(shared_folder.iterdir())) == 1
+    assert outcome.count() == 2
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark, shared_folder):
     earlier = materialize(spark.range(2))
     with scratch_scope():

@@ -2,18 +2,19 @@
 
 import os
 from datetime import date
-from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsmith import schemas
+from starsmith.plans.star import PublishedStar
 from starsmith.sources.delivery import feed_folders
 from starsmith.sources.tables import read_table
 from starsmith.sql_definitions import definition
 from starsmith.storage.table import Table
-from starsmith.streaming import backfill, customers, ingest, queries, sales
+from starsmith.streaming import ingest, queries, sales
+from starsmith.streaming.backfill import stream_files
 from starsmith.streaming.sinks import drain
 from tests.example import write_landing
 from tests.support import assert_matches_sql, frame, rows_of
@@ -33,34 +34,47 @@ def crash_once(monkeypatch, applies, after_commit):
     monkeypatch.setattr(Table, "_commit", crashing)
 
 
+def in_three_files(spark, data_dir, name, folder):
+    read_table(spark, data_dir, name).repartition(3).write.parquet(str(folder))
+    return stream_files(spark, str(folder), schemas.INPUTS[name], batch_bytes=1)
+
+
 @pytest.mark.parametrize(
-    ("query", "after_commit"),
+    ("query", "source", "after_commit"),
     [
-        (queries.stream_fact_sales, True),
-        (queries.stream_daily_revenue, True),
-        (queries.stream_quality_monitor, False),
-        (queries.stream_buying_spells, True),
-        (queries.stream_latest_customers, True),
-        (queries.stream_sales_dedup, True),
-        (queries.stream_sales_dedup, False),
+        (queries.stream_fact_sales, schemas.SALES, True),
+        (queries.stream_daily_revenue, schemas.SALES, True),
+        (queries.stream_quality_monitor, schemas.SALES_CHANGES, False),
+        (queries.stream_buying_spells, schemas.SALES, True),
+        (queries.stream_latest_customers, schemas.CUSTOMERS, True),
+        (queries.stream_sales_dedup, schemas.SALES_CHANGES, True),
+        (queries.stream_sales_dedup, schemas.SALES_CHANGES, False),
     ],
 )
-def test_a_crash_in_the_second_batch_does_not_show(
-    spark, awkward_dir, monkeypatch, query, after_commit
+def test_a_second_call_resumes_after_a_crash_in_the_second_batch(
+    spark, awkward_dir, warehouse, tmp_path, monkeypatch, query, source, after_commit
 ):
-    crashes = []
+    arrivals = in_three_files(spark, awkward_dir, source, tmp_path / "inbox")
+    crash_once(monkeypatch, lambda _, notes: notes.get("last_batch_of_rows") == 1, after_commit)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        query(spark, awkward_dir, warehouse, arrivals)
+    resumed = query(spark, awkward_dir, warehouse, arrivals)
+    assert_matches_sql(resumed, awkward_dir, definition(query.__name__))
 
-    def drain_and_restart(writer):
-        try:
-            drain(writer)
-        except StreamingQueryException as crash:
-            crashes.append(str(crash))
-            drain(writer)
 
-    crash_once(monkeypatch, lambda _, notes: notes.get("last_batch_of_rows") == 1, after_commit)
-    monkeypatch.setattr(backfill, "drain", drain_and_restart)
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, definition(query.__name__))
-    assert len(crashes) == 1 and "made-up crash" in crashes[0]
+def test_a_streamed_fact_is_published_with_its_dimensions(spark, awkward_dir, warehouse):
+    for _ in range(2):
+        queries.stream_fact_sales(spark, awkward_dir, warehouse)
+    wide = PublishedStar(warehouse, queries.LAYER).wide()
+    assert_matches_sql(wide, awkward_dir, definition("sales_wide"))
+    assert_matches_sql(spark.table("live.dim_products"), awkward_dir, definition("dim_products"))
+
+
+def test_a_delivery_that_is_offered_again_adds_only_its_new_files(spark, awkward_dir, warehouse):
+    early = read_table(spark, awkward_dir, schemas.DELIVERY_LINES).where("file_name = 'plain.csv'")
+    queries.stream_bronze_ingest(spark, awkward_dir, warehouse, early)
+    totals = queries.stream_bronze_ingest(spark, awkward_dir, warehouse)
+    assert_matches_sql(totals, awkward_dir, definition("stream_bronze_ingest"))
 
 
 def test_each_file_is_loaded_once_despite_a_crash_and_however_old(
@@ -85,13 +99,11 @@ def test_each_file_is_loaded_once_despite_a_crash_and_however_old(
 
 
 def test_a_folder_of_many_files_is_streamed_in_batches(spark, awkward_dir, warehouse, tmp_path):
-    records, folder = read_table(spark, awkward_dir, schemas.CUSTOMERS), str(tmp_path / "history")
-    records.repartition(4).write.parquet(folder)
-    table = warehouse.partitioned_table("live", "customers")
-    job = partial(customers.keep_latest_customers, table=table)
-    backfill.backfill(spark, folder, records.schema, job, batches=2)
-    assert table.note("last_batch_of_rows") == 1
-    latest = table.read().drop("dwh_source")
+    arrivals = in_three_files(spark, awkward_dir, schemas.CUSTOMERS, tmp_path / "history")
+    latest = queries.stream_latest_customers(spark, awkward_dir, warehouse, arrivals)
+    table = warehouse.table(queries.LAYER, "customers")
+    assert table.note("last_batch_of_rows") == 2
+    assert table.version().folders_since(table.version(2)) is not None
     assert_matches_sql(latest, awkward_dir, definition("stream_latest_customers"))
 
 
