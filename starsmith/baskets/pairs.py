@@ -61,7 +61,7 @@ def _within_reach(
     ranked = number_within(large, ["product"], [F.desc("lines"), "basket"], "rank")
     lesser = materialize(ranked.where(F.col("rank") >= min_orders).select("basket", "product"))
     first, second = (lesser.toDF("basket", name) for name in PAIR)
-    large_only = lookup(first, second, "basket", "inner", F.col("product_a") < F.col("product_b"))
+    large_only = LookupTable(second, "basket").multiply(first, F.expr("product_a < product_b"))
     return (
         hopeful.select(*PAIR, "pair_orders")
         .unionByName(large_only.select(*PAIR, F.lit(0).alias("pair_orders")))
@@ -80,7 +80,7 @@ def _add_large(candidates: DataFrame, large: DataFrame, in_large: DataFrame) ->
         F.when(a_is_rarer, b).otherwise(a).alias("product"),
     )
     entries = large.select("basket", "product")
-    visits = lookup(probes, entries, {"product": "rarer"}, "inner")
+    visits = LookupTable(entries, {"product": "rarer"}).multiply(materialize(probes))
     shared = lookup(visits, entries, entries.columns, "left_semi")
     return (
         candidates.unionByName(shared.select(*PAIR, F.lit(1).alias("pair_orders")))

@@ -1,14 +1,18 @@
 """Customer matching in the warehouse, or the folder of extracts, at ``location``."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.clock import AS_OF
-from starsmith.matching import identity, linkage
-from starsmith.plans.dimensions import describe_customers
-from starsmith.plans.layers import read_cleansed
+from starsmith.matching import golden, identity, linkage
+from starsmith.operators.staging import materialize_outcome
+from starsmith.plans.dimensions import CUSTOMER, describe_customers
+from starsmith.plans.layers import read_cleansed, read_star
 from starsmith.schemas import SALES
+from starsmith.storage.scratch import scratch_scope
+from starsmith.storage.warehouse import Warehouse
 
 
 def customer_name_matches(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -20,10 +24,25 @@ def customer_identity_groups(
     spark: SparkSession, location: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """A master id for every customer id, common to all ids of one person."""
-    return identity.identity_groups(describe_customers(read_cleansed(spark, location, as_of)))
+    customers = describe_customers(read_cleansed(spark, location, as_of))
+    return materialize_outcome(spark, partial(identity.identity_groups, customers))
+
+
+def customer_golden_records(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Publish one master record per person, and the map from customer ids to master ids."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    with scratch_scope():
+        customers = read_star(spark, location, as_of).dimension(CUSTOMER)
+        groups = identity.identity_groups(customers).drop("group_size")
+        masters = warehouse.store("gold", "customer_master_ids", groups)
+        records = golden.golden_records(customers, masters, read_cleansed(spark, location)[SALES])
+        return warehouse.store("gold", "customer_golden_records", records)
 
 
 def customer_match_model(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Pairs of ids with something in common, and the learned chance that each is one person."""
     cleansed = read_cleansed(spark, location, as_of)
-    return linkage.match_probabilities(describe_customers(cleansed), cleansed[SALES])
+    score = partial(linkage.match_probabilities, describe_customers(cleansed), cleansed[SALES])
+    return materialize_outcome(spark, score)

@@ -207,7 +207,7 @@ def hot_keys(weights: DataFrame, tasks: int) -> _Pieces:
     collected here and broadcast later.
     """
     weights = weights.toDF("key", "weight")
-    tasks_filled = F.try_divide(F.col("weight") * tasks, weights.select(F.sum("weight")).scalar())
+    tasks_filled = tasks * F.try_divide("weight", weights.select(F.sum("weight")).scalar())
     hot = weights.withColumn("filled", tasks_filled).where("filled > 0.5 AND weight > 1")
     pieces = F.least(F.ceil(F.col("filled") * _PIECES_PER_TASK), "weight").cast("int")
     return dict(hot.select("key", pieces).collect())

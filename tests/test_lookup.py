@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starsmith.operators.lookup import LookupTable, broadcast_limit, lookup
+from starsmith.operators.lookup import LookupTable, broadcast_limit, hot_keys, lookup
 from starsmith.operators.staging import materialize, repeat_rows
-from tests.support import assert_same_rows, frame, largest_task_share, plan_of, rows_of, settings
+from starsmith.session import settings
+from tests.support import assert_same_rows, frame, largest_task_share, plan_of, rows_of
 
 # Key 1 is hot among the rows, 2 in the table and 3 in both. The two sides differ in key width.
 ROWS = list(zip([1, 3, None] * 30 + [2, 2, *range(4, 14)], range(200)))
@@ -46,6 +47,28 @@ def test_a_hot_key_is_shared_by_all_tasks(spark, as_if_large, hot_side):
     assert largest_task_share(lookup(rows, table, "key", "inner")) < 0.6
 
 
+def test_a_table_side_hot_key_is_shared_in_a_left_join_with_a_condition(spark, as_if_large):
+    table = spark.range(6000).select(F.lit(0).alias("key"), F.col("id").alias("limit"))
+    joined = lookup(spark.range(10).toDF("key"), table, "key", where=F.col("limit") > 5)
+    assert largest_task_share(joined) < 0.5
+
+
+def test_thousands_of_hot_keys_are_all_found_and_cut_by_their_size(spark):
+    weights = spark.range(11_000).select("id", F.when(F.col("id") < 3000, 4000).otherwise(1))
+    pieces = hot_keys(weights.union(frame(spark, "id bigint, rows int", [(-1, 8_000_000)])), 20_000)
+    assert set(pieces) == set(range(-1, 3000))
+    assert 4 <= pieces[0] < 100 < 8000 <= pieces[-1]
+
+
+def test_a_join_that_multiplies_few_rows_is_spread_over_all_tasks(spark, at_either_size):
+    members = materialize(spark.range(0, 1500, 1, 1).withColumn("group", F.col("id") % 2))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        partners = LookupTable(members.withColumnRenamed("id", "other"), "group")
+        pairs = partners.multiply(members, F.col("id") < F.col("other"))
+        assert pairs.count() == 750 * 749
+        assert largest_task_share(pairs) < 0.25
+
+
 def test_a_table_is_broadcast_by_its_size_in_memory_not_on_disk(spark):
     wide = materialize(spark.range(2000).withColumn("text", F.repeat(F.lit("x"), 1000)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
