@@ -50,14 +50,13 @@ def forecast_units(star: Star, cutoff: date, horizon_months: int = HORIZON_MONTH
 def seasonal_factors(units: Mapping[int, int], horizon_months: int) -> list[float]:
     """Each coming month's units as a multiple of last year's monthly average.
 
-    ``units`` are keyed by month, 0 being the latest. The unbroken run of full years up to then
-    gives each month's share of a year, and a straight line through their totals gives the growth.
-    Without a full year the forecast is flat.
+    ``units`` are keyed by month, 0 being the latest, and a month that is missing sold nothing. All
+    years on record give each month's share of a year, and a straight line through their totals
+    gives the growth. With under a year on record, or no sale in the last, the forecast is flat.
     """
-    years = []
-    while all(year := [units.get(month - 12 * len(years), 0) for month in range(-11, 1)]):
-        years.insert(0, year)
-    if not years:
+    full_years = (1 - min(units, default=0)) // 12
+    years = np.reshape([units.get(month, 0) for month in range(1 - 12 * full_years, 1)], (-1, 12))
+    if not years[-1:].any():
         return [1.0] * horizon_months
     totals, shares = np.sum(years, axis=1), np.sum(years, axis=0) / np.sum(years)
     trend = np.polyfit(range(-len(years), 0), totals, deg=min(1, len(years) - 1))

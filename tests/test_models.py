@@ -110,6 +110,12 @@ def test_seasonal_factors_continue_season_and_growth():
     assert demand.seasonal_factors({0: 5, -1: 7}, 2) == [1, 1]
 
 
+def test_a_month_without_sales_is_part_of_the_season():
+    season = [0, 1, 2, 2, 3, 6, 3, 2, 1, 1, 1, 2]
+    units = {month - 24: season[month % 12 - 1] for month in range(25) if season[month % 12 - 1]}
+    assert demand.seasonal_factors(units, 6) == pytest.approx([0, 0.5, 1, 1, 1.5, 3])
+
+
 def test_recommendations_get_more_hits_than_the_best_sellers(spark, medium_dir, warehouse):
     bought, later = products_bought(medium_dir, "<="), products_bought(medium_dir, ">")
     result = queries.product_recommendations(spark, medium_dir, warehouse)
