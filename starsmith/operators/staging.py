@@ -1,9 +1,9 @@
-"""Compute a result once for several uses; stack results; repeat rows."""
+"""Compute a result once for several uses; stack, repeat and count rows."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.storage.files import PARQUET_OPTIONS
@@ -44,3 +44,18 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     within_block = F.sequence(F.lit(1), F.least(times, F.lit(_REPEAT_BLOCK)))
     repeated = rows.withColumn(times, F.explode(blocks)).withColumn(times, F.explode(within_block))
     return repeated.drop(times)
+
+
+def with_distinct_counts(
+    rows: DataFrame, key: str, counted: Mapping[str, str], *measures: Column
+) -> DataFrame:
+    """Per non-null ``key``: the different values of each ``counted`` column, and the ``measures``.
+
+    Given several distinct counts at once, Spark copies every row for each of them, at full width.
+    Here each count reads just its two columns, and folds repeats before its shuffle.
+    """
+    groups = rows.where(F.isnotnull(key)).groupBy(key)
+    first, *others = (F.count_distinct(column).alias(name) for name, column in counted.items())
+    totals = groups.agg(first, *measures)
+    joined = reduce(lambda so_far, count: so_far.join(groups.agg(count), key), others, totals)
+    return joined.select(key, *counted, *totals.columns[2:])

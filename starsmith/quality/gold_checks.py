@@ -49,8 +49,9 @@ def repeated_business_keys(dimension: Dimension, rows: DataFrame, sales: DataFra
 def grain_breaches(fact: DataFrame) -> DataFrame:
     """Products that one order has on several fact rows; one distinct row means exact repeats."""
     grain = ["order_number", "product_key"]
+    repeated = materialize(fact.select(*grain).dropna().groupBy(*grain).count().where("count > 1"))
     return (
-        fact.dropna(subset=grain)
+        lookup(fact, repeated, grain, "left_semi", frequency="count")
         .groupBy(*FACT_COLUMNS)
         .count()
         .groupBy(*grain)
@@ -59,7 +60,6 @@ def grain_breaches(fact: DataFrame) -> DataFrame:
             F.count("*").alias("distinct_rows"),
             F.sum(F.col("sales_amount") * F.col("count")).alias("revenue"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

@@ -63,9 +63,10 @@ def duplicate_ids(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def superseded_customers(records: DataFrame) -> DataFrame:
     """The records that lose to a later one of the same customer; ``flag_last`` is their rank."""
-    identified = records.where(F.isnotnull("cst_id"))
+    repeated = materialize(records.groupBy("cst_id").count().where("count > 1"))
+    contested = lookup(records, repeated, "cst_id", "left_semi", frequency="count")
     latest_first = [F.desc(name) for name in CUSTOMER_PRECEDENCE]
-    ranked = number_within(identified, ["cst_id"], latest_first, "flag_last")
+    ranked = number_within(contested, ["cst_id"], latest_first, "flag_last")
     return ranked.where(F.col("flag_last") > 1)
 
 
@@ -123,7 +124,10 @@ def inconsistent_amounts(lines: DataFrame) -> DataFrame:
 
 
 def repair_preview(lines: DataFrame) -> DataFrame:
-    """Faulty order lines before and after repair, and whether the repair makes them consistent."""
+    """Faulty order lines before and after repair, and whether the repair makes them consistent.
+
+    They are sorted by repaired amount, raw quantity and repaired price, so like cases lie together.
+    """
     as_read = [whole_number(name) for name in SALES_AMOUNTS]
     repaired = _faulty(lines).select(
         "sls_ord_num",
@@ -135,7 +139,7 @@ def repair_preview(lines: DataFrame) -> DataFrame:
         repaired_price(*as_read).alias("sls_price"),
     )
     consistent = amounts_agree(F.col("sls_sales"), whole_number("sls_quantity"), F.col("sls_price"))
-    return repaired.withColumn("consistent", consistent)
+    return repaired.withColumn("consistent", consistent).orderBy(*SALES_AMOUNTS)
 
 
 def implausible_birthdates(
@@ -188,7 +192,7 @@ def miscased_keys(cleansed: Mapping[str, DataFrame]) -> DataFrame:
     def findings(table: str, column: str, owner: str, owner_column: str) -> DataFrame:
         known = cleansed[owner].select(F.trim(owner_column).alias("key")).dropna()
         known = materialize(known.distinct())
-        spellings = known.groupBy(codes.in_capitals("key").alias("capitals")).agg(
+        spellings = known.groupBy(F.lower("key").alias("folded")).agg(
             F.min("key").alias("known_key")
         )
         unmatched = (
@@ -197,7 +201,7 @@ def miscased_keys(cleansed: Mapping[str, DataFrame]) -> DataFrame:
             .agg(F.count("*").alias("row_count"))
             .join(known, "key", "left_anti")
         )
-        found = unmatched.join(spellings, codes.in_capitals("key") == F.col("capitals"))
+        found = unmatched.join(spellings, F.lower("key") == F.col("folded"))
         sought_in = F.lit(owner).alias("sought_in")
         return in_table(table, found.select("key", sought_in, "known_key", "row_count"))
 

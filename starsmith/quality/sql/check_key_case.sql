@@ -1,4 +1,4 @@
--- Keys that have no exact match where they are sought, but one that differs in ASCII case.
+-- Keys that have no exact match where they are sought, but one that differs only in case.
 WITH quoted(table_name, key, sought_in) AS (
     SELECT 'crm_sales_details', trim(sls_prd_key, ' '), 'crm_prd_info' FROM silver_sales
     UNION ALL SELECT 'crm_prd_info', trim(cat_id, ' '), 'erp_px_cat_g1v2' FROM silver_products
@@ -14,9 +14,6 @@ WITH quoted(table_name, key, sought_in) AS (
 )
 SELECT table_name, key, q.sought_in, min(known_key) AS known_key, row_count
 FROM counted q
-JOIN known k
-  ON k.sought_in = q.sought_in
- AND translate(key, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
-   = translate(known_key, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+JOIN known k ON k.sought_in = q.sought_in AND lower(key) = lower(known_key)
 GROUP BY table_name, key, q.sought_in, row_count
 HAVING NOT bool_or(key = k.known_key)

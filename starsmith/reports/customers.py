@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsmith.functions.amounts import total
 from starsmith.functions.dates import age_on, month_label, month_number, month_start
 from starsmith.operators.ordering import value_positions
-from starsmith.operators.staging import materialize
+from starsmith.operators.staging import materialize, with_distinct_counts
 from starsmith.plans.dimensions import CUSTOMER
 from starsmith.plans.star import Star
 
@@ -24,17 +24,14 @@ def top_customers(star: Star, count: int = 10) -> DataFrame:
 
 def customer_report(star: Star, today: date) -> DataFrame:
     """One profile per row of the customer dimension, whether or not the customer ever bought."""
-    purchases = (
-        star.fact()
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("product_key").alias("product_count"),
-            F.sum("sales_amount").alias("revenue"),
-            F.sum("quantity").alias("units"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    purchases = with_distinct_counts(
+        star.fact(),
+        "customer_key",
+        {"order_count": "order_number", "product_count": "product_key"},
+        F.sum("sales_amount").alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     orders = F.col("order_count")
     segment = F.when(orders == 0, "none").when(orders == 1, "one_time").otherwise("repeat")

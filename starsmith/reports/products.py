@@ -8,7 +8,7 @@ from starsmith.functions.dates import month_label, month_start
 from starsmith.operators.lookup import lookup
 from starsmith.operators.ordering import value_positions, with_preceding
 from starsmith.operators.periods import join_valid_on, resolve_overlaps
-from starsmith.operators.staging import materialize
+from starsmith.operators.staging import materialize, with_distinct_counts
 from starsmith.plans.dimensions import DIMENSIONS, PRODUCT
 from starsmith.plans.star import Star
 
@@ -20,17 +20,14 @@ _VERSION_PRECEDENCE = ("prd_start_dt", "prd_id", "prd_cost", "prd_line")
 
 def product_report(star: Star) -> DataFrame:
     """One profile per current product, sold or not, with its share of its category's revenue."""
-    sold = (
-        star.fact()
-        .groupBy("product_key")
-        .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
-            F.sum("sales_amount").alias("revenue"),
-            F.sum("quantity").alias("units"),
-            F.avg("price").alias("avg_price"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    sold = with_distinct_counts(
+        star.fact(),
+        "product_key",
+        {"order_count": "order_number", "customer_count": "customer_key"},
+        F.sum("sales_amount").alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.avg("price").alias("avg_price"),
+        F.max("order_date").alias("last_order_date"),
     )
     products = materialize(
         star.dimension(PRODUCT)

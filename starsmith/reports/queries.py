@@ -1,20 +1,22 @@
 """Reports on the warehouse, or the folder of extracts, at ``location``.
 
-The ``report_`` tables are also published in the gold layer of the given ``warehouse``, or else of a
-new one in the cluster's checkpoint folder.
+The ``report_`` tables and the backlog are also published in the gold layer of the given
+``warehouse``, or else of a new one in the cluster's checkpoint folder.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.clock import AS_OF
 from starsmith.plans.dimensions import CUSTOMER, PRODUCT
 from starsmith.plans.layers import read_cleansed, read_star
-from starsmith.reports import customers, orders, products, revenue
+from starsmith.reports import backlog, customers, orders, products, revenue
 from starsmith.schemas import PRODUCTS, SALES
 from starsmith.storage.warehouse import Warehouse
 
+BACKLOG_PERIOD = (date(2022, 1, 1), date(2026, 5, 31))
+
 
 def revenue_by_category(spark: SparkSession, location: str) -> DataFrame:
     """Revenue per product category, highest first."""
@@ -120,6 +122,17 @@ def shipping_performance(spark: SparkSession, location: str) -> DataFrame:
     return orders.shipping_performance(read_star(spark, location))
 
 
+def open_order_backlog(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    period: tuple[date, date] = BACKLOG_PERIOD,
+) -> DataFrame:
+    """Publish for each category and day what was ordered but not shipped, and what was overdue."""
+    snapshot = backlog.order_backlog(read_star(spark, location), *period)
+    return (warehouse or Warehouse.scratch(spark)).store("gold", "open_order_backlog", snapshot)
+
+
 def sales_at_product_version(spark: SparkSession, location: str) -> DataFrame:
     """Each order line with the cost and line that its product had on the order date."""
     cleansed = read_cleansed(spark, location)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.amounts import total
 from starsmith.functions.dates import month_label
-from starsmith.operators.staging import materialize
+from starsmith.operators.staging import materialize, with_distinct_counts
 from starsmith.plans.dimensions import Dimension
 from starsmith.plans.star import Star
 
@@ -62,13 +62,12 @@ def revenue_cube(star: Star) -> DataFrame:
 
 def monthly_report(star: Star) -> DataFrame:
     """Each month's trade, with the year to date and growth on the month and the year before."""
+    lines = star.lines("month", "order_number", "customer_key", "sales_amount", "quantity", "price")
     months = materialize(
-        star.lines("month", "order_number", "customer_key", "sales_amount", "quantity", "price")
-        .where(F.isnotnull("month"))
-        .groupBy("month")
-        .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
+        with_distinct_counts(
+            lines,
+            "month",
+            {"order_count": "order_number", "customer_count": "customer_key"},
             total("sales_amount").alias("revenue"),
             total("quantity").alias("units"),
             F.avg("price").alias("avg_price"),

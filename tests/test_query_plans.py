@@ -10,6 +10,7 @@ from starsmith.plans.dimensions import PRODUCT, describe_products
 from starsmith.plans.layers import read_cleansed, read_star
 from starsmith.plans.loads import load_from_raw
 from starsmith.plans.star import PublishedStar
+from starsmith.quality.gold_checks import grain_breaches
 from starsmith.reports import customers, products, revenue
 from starsmith.sources.tables import read_sources
 from starsmith.storage.warehouse import Warehouse
@@ -43,9 +44,9 @@ def test_only_current_versions_are_read_from_the_stored_products(loaded):
     assert "PushedFilters: [IsNull(prd_end_dt)]" in plan
 
 
-def test_a_report_on_the_fact_reads_two_columns_and_joins_nothing(loaded):
+def test_a_report_on_the_fact_reads_one_column_and_joins_nothing(loaded):
     plan = plan_of(revenue.monthly_trend(PublishedStar(loaded)), "formatted")
-    assert "ReadSchema: struct<order_date:date,sales_amount:int>" in plan
+    assert "ReadSchema: struct<sales_amount:int>" in plan
     assert "Join" not in plan
 
 
@@ -59,3 +60,19 @@ def test_rankings_keep_only_their_leaders_in_each_task(loaded):
     star = PublishedStar(loaded)
     assert "TakeOrderedAndProject" in plan_of(customers.top_customers(star))
     assert re.search("WindowGroupLimit.*Partial", plan_of(products.best_sellers(star)))
+
+
+def test_a_filter_on_the_month_skips_the_other_folders_of_the_fact(loaded):
+    lines = PublishedStar(loaded).lines("month", "order_date")
+    march = lines.where("month = DATE '2025-03-01'")
+    assert re.search(r"PartitionFilters: \[.*part", plan_of(march, "formatted"))
+    assert march.count() == lines.where("trunc(order_date, 'MM') = '2025-03-01'").count() > 0
+
+
+def test_the_grain_check_shuffles_whole_rows_only_of_repeated_keys(loaded):
+    plan = plan_of(grain_breaches(PublishedStar(loaded).fact()))
+    assert "Exchange hashpartitioning" not in plan[plan.index("LeftSemi") :]
+
+
+def test_two_distinct_counts_do_not_multiply_the_fact(loaded):
+    assert "Expand" not in plan_of(customers.customer_report(PublishedStar(loaded), AS_OF.date()))
