@@ -221,7 +221,7 @@ class _Writer(api.DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Archives:
         files, folder = _open(self._folder)
-        records = (dict(zip(batch.schema.names, row)) for batch in iterator for row in rows([batch]))
+        records = (dict(zip(part.schema.names, row)) for part in iterator for row in rows([part]))
         names, room = [], 0
         with ExitStack() as opened:
             for record in records:

@@ -35,7 +35,7 @@ def test_leaks_equal_a_comparison_of_all_positions(spark, at_either_size, broadc
     texts = []
     for seed in range(100, 180):
         item, rate = rng.choice(items), rng.choice([0, 0.05, 0.15, 0.3])
-        quoted = ["other" if rng.random() < rate else word for word in item[rng.choice([0, 0, 3]) :]]
+        quoted = ["x" if rng.random() < rate else word for word in item[rng.choice([0, 0, 3]) :]]
         texts.append(made_up_words(seed % 9, seed) + quoted + made_up_words(seed % 4, -seed))
     expected = [
         (doc_id, item_id, *overlap)

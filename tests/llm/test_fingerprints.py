@@ -3,9 +3,6 @@
 from collections import Counter
 from itertools import combinations
 
-import pytest
-from pyspark.sql import functions as F
-
 from starsmith.llm import fingerprints
 from starsmith.llm.fingerprints import fingerprint, with_fingerprints
 from tests.llm.corpora import ODD_ROWS, documents, made_up_words, with_clashing_columns
@@ -44,9 +41,10 @@ def test_a_group_has_the_fingerprint_of_its_texts_together(spark):
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     lines = [f"{at} {word}" for at, word in enumerate(made_up_words(400, 0))]
-    cases = [("\n".join(lines[:200]), "\n".join(lines[n : n + 200]), 1 - n / 200) for n in range(201)]
+    texts = ["\n".join(lines[shift : shift + 200]) for shift in range(201)]
+    cases = [(texts[0], text, 1 - shift / 200) for shift, text in enumerate(texts)]
     cases += [("", None, 1.0), ("", "a", 0.0)]
     rows = frame(spark, "a string, b string, share double", cases)
     alike = rows_of(rows.select("share", fingerprints.likeness(fingerprint("a"), fingerprint("b"))))
-    assert all(0 <= found <= 1 and found == pytest.approx(share, abs=0.25) for share, found in alike)
+    assert all(0 <= found <= 1 and abs(found - share) <= 0.25 for share, found in alike)
     assert alike[0] == (0, 0) and alike[-2:] == [(1, 1)] * 2

@@ -67,8 +67,9 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("index", [HammingIndex(3, 4, 1), HammingIndex(2, 5, 2), HammingIndex(4, 2, 0)])
-def test_every_signature_within_the_radius_is_met_under_exactly_one_key(spark, index):
+@pytest.mark.parametrize("shape", [(3, 4, 1), (2, 5, 2), (4, 2, 0)])
+def test_every_signature_within_the_radius_is_met_under_exactly_one_key(spark, shape):
+    index = HammingIndex(*shape)
     original = np.arange(index.length, dtype="<u2")
     signatures = [original.tobytes()] + [
         np.where(np.isin(original, places), 999, original).astype("<u2").tobytes()
@@ -76,7 +77,8 @@ def test_every_signature_within_the_radius_is_met_under_exactly_one_key(spark, i
         for places in combinations(original, errors)
     ]
     keys = {signature: set() for signature in signatures}
-    for signature, key in rows_of(index.with_keys(frame(spark, "signature binary", zip(signatures)))):
+    signed = frame(spark, "signature binary", zip(signatures))
+    for signature, key in rows_of(index.with_keys(signed)):
         keys[signature].add(key)
     signer = Signer(index)
     for signature in signatures:

@@ -18,7 +18,7 @@ def corpus(spark, texts):
 @pytest.mark.parametrize("seed", range(30))
 def test_the_first_chain_is_the_best_of_all_subsets(seed):
     rng, gap_cost = random.Random(seed), 0.2
-    anchors = sorted({(rng.randrange(40), rng.randrange(40), rng.randrange(1, 9)) for _ in range(10)})
+    anchors = sorted({(*rng.choices(range(40), k=2), rng.randrange(1, 9)) for _ in range(10)})
 
     def score(chain):
         gaps = [b[side] - a[side] - a[2] for a, b in pairwise(chain) for side in (0, 1)]
@@ -41,11 +41,12 @@ def test_all_exact_repeats_are_covered_and_all_passages_are_true(spark, at_eithe
     texts = [pool[at : at + 30] + made_up_words(30, 1000 + at) for at in range(0, 280, 10)]
     for seed in range(1, 60):
         start, rate = rng.randrange(250), rng.choice([0, 0, 0.03])
-        taken = [w if rng.random() >= rate else "x" for w in pool[start : start + rng.randrange(35, 90)]]
+        taken = pool[start : start + rng.randrange(35, 90)]
+        taken = ["x" if rng.random() < rate else word for word in taken]
         texts.append(made_up_words(seed % 40, seed) + taken + ["echo"] * rng.choice([0, 0, 0, 70]))
 
-    covered = set()
-    for doc, source, start, end, *there, identity in rows_of(repeated_passages(corpus(spark, texts))):
+    passages, covered = repeated_passages(corpus(spark, texts)), set()
+    for doc, source, start, end, *there, identity in rows_of(passages):
         own, other = texts[doc][start:end], texts[source][slice(*there)]
         assert source < doc and len(own) == end - start >= 50
         assert 0.8 <= identity <= 1 - edit_distance(own, other) / max(len(own), len(other))

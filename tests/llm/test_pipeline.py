@@ -42,7 +42,8 @@ def test_only_clean_first_copies_are_packed_without_their_personal_data(spark, c
     pieces = corpus_pipeline.run(spark, corpus_dir).select("doc_id", "start", "ids")
     for doc_id, _, ids in rows_of(pieces):
         packed.setdefault(doc_id, []).extend(np.frombuffer(ids, "<u4").tolist())
-    tokenizer, texts = Tokenizer.from_file(tokenizer_file()), GOOD | {173: f"{prose(120, 173)} [EMAIL]"}
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    texts = GOOD | {173: f"{prose(120, 173)} [EMAIL]"}
     assert packed == {at: [*tokenizer.encode(text).ids, END_ID] for at, text in texts.items()}
 
 

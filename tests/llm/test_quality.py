@@ -37,16 +37,18 @@ def test_a_conjunction_is_recovered_from_noisy_labels_and_compiled(spark):
 def test_statistics_worked_out_by_hand(spark):
     text = "Go go on.\nGo go on.\n#1"
     found = documents(spark, [(1, text)]).select(text_statistics("text")).first()[0]
-    assert tuple(found) == pytest.approx(
-        (7, 16 / 7, 7 / 3, 1, 3 / 7, 2 / 7, 1 / 7, 9 / 20, 2 / 3, 2 / 7, 0.75, 1 / 8, 1 / 16, 1 / 16)
-    )
+    of_words = (7, 16 / 7, 7 / 3, 1, 3 / 7, 2 / 7, 1 / 7)
+    of_lines, of_characters = (9 / 20, 2 / 3), (2 / 7, 12 / 16, 2 / 16, 1 / 16, 1 / 16)
+    assert tuple(found) == pytest.approx(of_words + of_lines + of_characters)
 
 
 def test_odd_rows_and_labels_are_handled(spark):
     # The second half of these texts is made-up junk.
-    texts = [prose(60, n) for n in range(30)] + [prose(60, n).replace(" ", " $$ ") for n in range(30)]
+    texts = [prose(60, n) for n in range(30)]
+    texts += [text.replace(" ", " $$ ") for text in texts]
     labels = [(n, int(n < 30)) for n in range(60)] + [(None, 1), (1, None), (40, 1), (999, 0)]
-    model = train_quality_model(documents(spark, [*enumerate(texts)] * 2), frame(spark, LABEL, labels))
+    twice = documents(spark, [*enumerate(texts)] * 2)
+    model = train_quality_model(twice, frame(spark, LABEL, labels))
     scores = dict(rows_of(with_quality(odd_documents(spark), model).select("text", "score")))
     assert scores.keys() == {text for _, text in ODD_ROWS}
     assert scores[None] == scores[""] and all(0 < score < 1 for score in scores.values())

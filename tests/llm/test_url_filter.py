@@ -44,7 +44,8 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_a_port_or_a_user_name_does_not_get_past_a_block(spark):
     urls = ["http://a.net:8080/", "http://good.org@a.net./", "http://a.net@good.org/"]
     judged = judge_urls(frame(spark, PAGE, enumerate(urls)), block=["A.net"])
-    assert rows_of(judged.select("page_id", "verdict")) == [(0, "block"), (1, "block"), (2, "allow")]
+    verdicts = rows_of(judged.select("page_id", "verdict"))
+    assert verdicts == [(0, "block"), (1, "block"), (2, "allow")]
 
 
 def test_rules_too_large_to_broadcast_are_refused(spark):

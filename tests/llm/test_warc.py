@@ -33,12 +33,10 @@ def record(number, kind, block):
 
 
 def test_odd_pages_survive_a_round_trip(spark, at_either_size, tmp_path):
-    pages, folder = [*PAGES, PAGES[0], PAGES[2], (None, "u", LARGE)], str(tmp_path / "a b%20")
-    archive_pages(with_clashing_columns(frame(spark, PAGE, pages)), folder)
-    expected = [
-        (at, url, *(("revisit", 3) if html == LARGE and at != 3 else ("response", None)), html or "")
-        for at, url, html in pages
-    ]
+    rows, folder = [*PAGES, PAGES[0], PAGES[2], (None, "u", LARGE)], str(tmp_path / "a b%20")
+    archive_pages(with_clashing_columns(frame(spark, PAGE, rows)), folder)
+    kinds = dict.fromkeys((None, 1, 2), ("revisit", 3))
+    expected = [(at, url, *kinds.get(at, ("response", None)), html or "") for at, url, html in rows]
     assert_same_rows(read_pages(spark, folder), expected)
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*/*.warc.gz"))
     assert plain.startswith(b"WARC/1.1\r\n") and plain.count(LARGE.encode()) == 2
@@ -67,7 +65,8 @@ def test_an_unwanted_payload_is_never_decoded(spark, tmp_path):
     # This record is deliberately corrupted, well after its headers.
     corrupt = bytearray(record(2, "resource", random.Random(0).randbytes(50_000)))
     corrupt[-20] ^= 0xFF
-    (tmp_path / "a.warc.gz").write_bytes(record(1, "request", b"a") + corrupt + record(3, "x", b"c"))
+    archive = record(1, "request", b"a") + corrupt + record(3, "metadata", b"c")
+    (tmp_path / "a.warc.gz").write_bytes(archive)
     for where in ("record_type != 'resource'", "number IN ('1', '3')", "content_length < 5"):
         wanted = read_warc(spark, str(tmp_path), where, {"number": "Number"})
         assert rows_of(wanted.select("payload")) == [(b"a",), (b"c",)]
