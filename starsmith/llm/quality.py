@@ -49,13 +49,14 @@ def train_quality_model(
     bounds the broadcast and the collected statistics. Labels with a null or without a document are
     ignored, and the lower of two labels counts. Without any labels, every text scores 0.5.
     """
-    chosen = (
+    usable = (
         labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    # Only about twice as many as are needed reach the one task that picks them.
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(usable.count() + 1)) < 2 * max_examples
+    chosen = usable.where(is_drawn).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = (
         ids_and_texts(documents)
         .join(F.broadcast(chosen), "doc_id")
