@@ -127,6 +127,8 @@ class _Encoder:
         self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
         self._end = np.array(end_id, _ID).tobytes()
         self._known = known
+        specials = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [special.content.encode().lower() for special in specials]
         self._word_ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._word_ends[self.ids_ending_in("")] = True
         spaced, *apart = self._encode(["A \t\n b.", "a", "b", "."])
@@ -149,7 +151,7 @@ class _Encoder:
         return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
 
     def _encode_by_word(self, texts: list[str]) -> list[bytes]:
-        split = list(map(_words, texts))
+        split = list(map(self._words, texts))
         new = list(map(bytes.decode, set(filterfalse(self._known.__contains__, chain(*split)))))
         others = list(filterfalse(str.isalpha, new))
         self._known.update(zip(map(str.encode, others), self._encode(others)))
@@ -173,13 +175,16 @@ class _Encoder:
             return self._encode(list(words))
         return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
-
-def _words(text: str) -> list[bytes]:
-    """Words in lower case, with the commas and full stops after their letters set apart."""
-    codes = np.frombuffer(text.encode().lower(), np.uint8)
-    before = np.flatnonzero((codes[1:] == ord(",")) | (codes[1:] == ord(".")))
-    letters = before[(codes[before] >= ord("a")) & (codes[before] <= ord("z"))]
-    return np.insert(codes, letters + 1, ord(" ")).tobytes().split()
+    def _words(self, text: str) -> list[bytes]:
+        """Words in lower case, with the commas and full stops after their letters set apart."""
+        lowered = text.encode().lower()
+        if any(special in lowered for special in self._specials):
+            # Whether that is a special token depends on its case.
+            return text.encode().split()
+        codes = np.frombuffer(lowered, np.uint8)
+        before = np.flatnonzero((codes[1:] == ord(",")) | (codes[1:] == ord(".")))
+        letters = before[(codes[before] >= ord("a")) & (codes[before] <= ord("z"))]
+        return np.insert(codes, letters + 1, ord(" ")).tobytes().split()
 
 
 class _Packer:

@@ -41,7 +41,7 @@ ODD_ROWS = [
     (5, prose(60, 3)),
     (5, prose(60, 4)),
     (6, prose(80, 2)),
-    (7, "ÉTÉ Été\u00a0x 𝒜da e\u0301 \u0301a İ ΟΔΟΣ 数据。\x00 it's <|endoftext|> <END>\x1c12"),
+    (7, "ÉTÉ Été\u00a0x 𝒜da e\u0301 \u0301a İ ΟΔΟΣ 数据。\x00 it's <|endoftext|><|ENDOFTEXT|> <END>\x1c12"),
     (2**62, prose(30_000, 5)),
 ]
 
