@@ -22,10 +22,13 @@ _DETECTORS: tuple[tuple[str, pii_parsers.Parser, Iterable[str]], ...] = (
     ("ip", pii_parsers.ipv4, string.digits),
     ("card", pii_parsers.card, string.digits),
     ("phone", pii_parsers.phone, ["+"]),
+    ("adjoining_card", pii_parsers.adjoining_card, string.digits),
+    ("adjoining_phone", pii_parsers.adjoining_phone, ["+"]),
     ("masked_email", pii_parsers.email, ["[at]", "(at)", " [at] ", " (at) "]),
     ("ipv6", pii_parsers.ipv6, [":"]),
     ("login", pii_parsers.login, ["://"]),
     ("secret", pii_parsers.secret, ["password", "passwd", "secret", "token", "_key", "apikey"]),
+    ("prefixed_secret", pii_parsers.prefixed_secret, [*map(str.lower, pii_parsers.KEY_PREFIXES)]),
     ("account", pii_parsers.account, ["iban", "account", "account no", "account number", "ssn"]),
 )
 KINDS = tuple(kind for kind, _, _ in _DETECTORS)
@@ -92,6 +95,6 @@ def _redacted(text: str, anchors: ahocorasick.Automaton) -> str:
     parts, done = [], 0
     for kind, start, end in sorted(_spans(text, anchors), key=lambda span: (span[1], -span[2])):
         if start >= done:
-            parts += [text[done:start], f"[{kind.upper()}]"]
+            parts += [text[done:start], f"[{kind.split('_')[-1].upper()}]"]
         done = max(done, end)
     return "".join([*parts, text[done:]])

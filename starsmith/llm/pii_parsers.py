@@ -13,6 +13,9 @@ Span = tuple[int, int]
 Outcome = tuple[int, Span | None]
 Parser = Callable[[str, int, int, int], Outcome]
 
+# How the access keys of common services begin, and how many letters and digits follow.
+KEY_PREFIXES = {"AKIA": (16,), "ASIA": (16,), "ghp_": (36,), "sk_live_": range(24, 100)}
+
 _DIGITS = frozenset(string.digits)
 _LETTERS = frozenset(string.ascii_letters)
 _ALPHANUMERIC = _LETTERS | _DIGITS
@@ -57,6 +60,31 @@ def phone(text: str, start: int, after: int, floor: int) -> Outcome:
     return end, (start, end) if 8 <= len(_only(text[after:end], _DIGITS)) <= 15 else None
 
 
+def adjoining_card(text: str, start: int, after: int, floor: int) -> Outcome:
+    """A card number, whole or in fours, that ``card`` misses because other digits adjoin it."""
+    group_end = end = _run_end(text, start, _DIGITS)
+    if end - start == 4:
+        written = text[start : start + 20]
+        fours = written[: _grouped_end(written, 0, _DIGITS)].replace("-", " ").split()
+        end = start + 19 if list(map(len, fours)) == [4] * 4 else end
+    digits = _only(text[start:end], _DIGITS)
+    if not (16 <= len(digits) <= 19 and _passes_luhn(digits)):
+        return group_end, None
+    follows = start >= 2 and _grouped_end(text[start - 2 : start + 1], 0, _DIGITS) == 3
+    is_followed = _grouped_end(text[end - 1 : end + 2], 0, _DIGITS) == 3
+    return end, (start, end) if follows or is_followed else None
+
+
+def adjoining_phone(text: str, start: int, after: int, floor: int) -> Outcome:
+    """A phone number that ``phone`` misses because another number follows it after a space."""
+    read, whole = phone(text, start, after, floor)
+    written, span = text[start : min(read, start + 40)], None
+    while not whole and not span and " " in written:
+        written = written.rpartition(" ")[0]
+        _, span = phone(written, 0, 1, 0)
+    return read, span and (start, start + span[1])
+
+
 def ipv6(text: str, colon: int, after: int, floor: int) -> Outcome:
     """A well-formed address with a digit and three or more groups that is no part of a word."""
     start, read = _run_start(text, colon, _IPV6, floor), _run_end(text, after, _IPV6)
@@ -90,6 +118,14 @@ def secret(text: str, cue: int, after: int, floor: int) -> Outcome:
     return end, (start, end) if valid else None
 
 
+def prefixed_secret(text: str, start: int, after: int, floor: int) -> Outcome:
+    """An access key that announces itself by its first characters."""
+    end = _run_end(text, after, _ALPHANUMERIC)
+    stands_alone = text[max(start - 1, 0) : start] not in _ALPHANUMERIC
+    is_key = stands_alone and end - after in KEY_PREFIXES.get(text[start:after], ())
+    return end, (start, end) if is_key else None
+
+
 def account(text: str, cue: int, after: int, floor: int) -> Outcome:
     """What follows a cue, if it is an IBAN with right check digits, or six to twenty digits."""
     start = _run_end(text, after, _AFTER_CUE)

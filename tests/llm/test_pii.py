@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from starsmith.llm import queries
 from starsmith.llm.pii import redact_pii, with_pii_spans
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents
@@ -27,12 +29,15 @@ PATTERNS = {
 }
 REDACTIONS = {
     "𝒜 Ada.B@mail.example.org.": "𝒜 [EMAIL].",
-    "ada [at] example.org or bo(AT)example.net": "[MASKED_EMAIL] or [MASKED_EMAIL]",
+    "ada [at] example.org or bo(AT)example.net": "[EMAIL] or [EMAIL]",
     "192.0.2.7, not 192.0.2.256; 2001:db8::7: down": "[IP], not 192.0.2.256; [IPV6]: down",
     "4111 1111 1111 1111 and 4111-1111-1111-1112": "[CARD] and 4111-1111-1111-1112",
     "call +1 (555) 010-0199.": "call [PHONE].",
+    "+1 (555) 010-0199 4111111111111111": "[PHONE] [CARD]",
+    "192.0.2.7 4111 1111 1111 1111 12/30": "[IP] [CARD] 12/30",
     "ftp://ada:open-1@host/ http://example.org/a@b": "ftp://[LOGIN]@host/ http://example.org/a@b",
     'API_KEY = "made0up0value", token: short1': 'API_KEY = "[SECRET]", token: short1',
+    f"AKIA{'MADEUP00' * 2} in ASIA": "[SECRET] in ASIA",
     "IBAN: GB82 WEST 1234 5698 7654 32 BIC": "IBAN: [ACCOUNT] BIC",
     "IBAN GB83WEST12345698765432": "IBAN GB83WEST12345698765432",
     "Account no. 12-345678 or account 7": "Account no. [ACCOUNT] or account 7",
@@ -57,7 +62,9 @@ def test_the_patterned_kinds_equal_their_regular_expressions(spark, tmp_path):
         expected.append((doc_id, *map(len, spans), digest, listed))
     assert all(sum(row[kind] for row in expected) > 100 for kind in range(1, 5))
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
-    assert_same_rows(queries.personal_data(spark, str(tmp_path)), expected)
+    base_spans = F.regexp_replace("spans", ",?adjoining_.*", "")
+    found = queries.personal_data(spark, str(tmp_path)).withColumn("spans", base_spans)
+    assert_same_rows(found, expected)
 
 
 def test_each_kind_is_redacted_to_its_bounds_and_lookalikes_stay(spark):
