@@ -33,6 +33,8 @@ ACCEPTED_FROM = 0.3
 _SPACE, _SMALL, _CAPITAL, _DIGIT, _SENTENCE_MARK, _PUNCTUATION, _SYMBOL = range(7)
 _SENTENCE_MARKS = tuple(".!?。！？")
 _PROSE_PUNCTUATION = ",;:'\"()-–—‘’“”«»¿¡、，"
+# Words count as distinct per segment, because any long text repeats most of its words.
+_SEGMENT_WORDS = 256
 # Beyond this code point lie only tags and private or unassigned characters.
 _LAST_CLASSIFIED = 0x3FFFF
 
@@ -118,12 +120,13 @@ def _statistics(text: str, kinds: np.ndarray) -> tuple[float, ...]:
     lengths = spaces[1:] - spaces[:-1] - 1
     lines = [line for line in map(str.strip, text.splitlines()) if line]
     trigrams = gram_hashes(words, 3)
+    segments = np.arange(len(words), dtype=np.uint64) // _SEGMENT_WORDS
     return (
         len(words),
         visible / len(words),
         len(words) / len(lines),
         np.count_nonzero((lengths > 1) & (lengths <= 3)) / len(words),
-        len(sorted_set(words)) / len(words),
+        len(sorted_set(words + segments)) / len(words),
         np.count_nonzero(words[1:] == words[:-1]) / len(words),
         (len(trigrams) - len(sorted_set(trigrams))) / len(words),
         1 - sum(map(len, set(lines))) / sum(map(len, lines)),

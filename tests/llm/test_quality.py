@@ -42,6 +42,13 @@ def test_statistics_worked_out_by_hand(spark):
     assert tuple(found) == pytest.approx(of_words + of_lines + of_characters)
 
 
+def test_length_alone_does_not_make_a_text_monotonous(spark):
+    words = np.random.default_rng(0).choice(prose(5000, 0).split(), 100_000)
+    texts = documents(spark, [(size, " ".join(words[:size])) for size in (500, 100_000)])
+    shares = rows_of(texts.select(text_statistics("text")["distinct_word_share"]))
+    assert shares[0] == pytest.approx(shares[1], abs=0.03)
+
+
 def test_odd_rows_and_labels_are_handled(spark):
     # The second half of these texts is made-up junk.
     texts = [prose(60, n) for n in range(30)]
