@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsmith import schemas
 from starsmith.incremental import customers, products
 from starsmith.incremental.journal import BASIS, Journal, Update, last_full_load
-from starsmith.incremental.merging import LAST_NIGHT, merge_nights
+from starsmith.incremental.merging import LAST_NIGHT, NIGHTS, merge_nights
 from starsmith.plans.cleansing import clean_demographics, clean_locations, clean_sales
 from starsmith.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starsmith.sources.tables import Tables
@@ -66,6 +66,7 @@ class MergedTable:
             elif has_nights:
                 everything = journal.update()
                 rows = _undated(journal.surviving(raw[self.source], everything))
+                notes |= {NIGHTS: table.note(NIGHTS, []), LAST_NIGHT: table.note(LAST_NIGHT)}
                 table.load(self.build(rows.unionByName(everything.rows)), self.key, **notes)
             else:
                 table.load(self.build(_undated(raw[self.source])), self.key, **notes)

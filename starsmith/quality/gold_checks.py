@@ -1,5 +1,7 @@
 """Checks of the star schema. Each returns its findings; no rows means that it passed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +34,14 @@ def fact_orphans(star: Star, *further_columns: str) -> DataFrame:
     return probed.where(F.col("missing_product") | F.col("missing_customer"))
 
 
-def repeated_business_keys(dimension: Dimension, rows: DataFrame, sales: DataFrame) -> DataFrame:
+def repeated_business_keys(
+    dimension: Dimension, rows: DataFrame, sales: DataFrame, ignore_case: bool = False
+) -> DataFrame:
     """Business keys that a dimension's ``rows`` repeat, and the ``sales`` that they multiply."""
-    keys = rows.select(dimension.comparable(dimension.business_key).alias("business_key")).dropna()
+    comparable = partial(dimension.comparable, ignore_case=ignore_case)
+    keys = rows.select(comparable(dimension.business_key).alias("business_key")).dropna()
     repeated = materialize(repeated_keys(keys, "business_key"))
-    quoted = sales.select(dimension.comparable(dimension.sales_key).alias("business_key"))
+    quoted = sales.select(comparable(dimension.sales_key).alias("business_key"))
     affected = lookup(quoted, repeated.select("business_key"), "business_key", "left_semi")
     return repeated.join(affected.groupBy("business_key").count(), "business_key", "left").select(
         F.lit(dimension.name).alias("dimension"),

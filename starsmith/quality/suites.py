@@ -11,7 +11,7 @@ from starsmith.operators.staging import union_all
 from starsmith.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
 from starsmith.plans.layers import read_cleansed
 from starsmith.plans.loads import loaded_layer
-from starsmith.plans.star import PublishedStar, Star
+from starsmith.plans.star import PublishedStar
 from starsmith.quality import gold_checks as gold
 from starsmith.quality import source_checks as sources
 from starsmith.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
@@ -39,14 +39,15 @@ def source_checks(
     }
 
 
-def gold_checks(star: Star, sales: DataFrame) -> Checks:
+def gold_checks(star: PublishedStar, sales: DataFrame) -> Checks:
     """The checks of a star that was built from the cleansed ``sales``, by name."""
     return {
         "customer_key_unique": lambda: gold.repeated_keys(star.dimension(CUSTOMER), CUSTOMER.key),
         "product_key_unique": lambda: gold.repeated_keys(star.dimension(PRODUCT), PRODUCT.key),
         "check_fact_orphans": lambda: gold.fact_orphans(star),
         "check_business_keys": lambda: union_all(
-            gold.repeated_business_keys(d, star.dimension(d), sales) for d in DIMENSIONS
+            gold.repeated_business_keys(d, star.dimension(d), sales, star.ignore_case)
+            for d in DIMENSIONS
         ),
         "check_fact_grain": lambda: gold.grain_breaches(star.fact()),
         "amount_rule": lambda: gold.amount_breaches(star.fact()),

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from starsmith.baskets.contents import Baskets
 from starsmith.baskets.itemsets import frequent_sets
 from starsmith.baskets.pairs import frequent_pairs
-from tests.support import assert_same_rows, frame, rows_of
+from starsmith.operators.lookup import LookupTable
+from starsmith.session import settings
+from tests.support import assert_same_rows, frame, largest_task_share, rows_of
 
 LINE = "sls_ord_num string, sls_prd_key string"
 
@@ -59,3 +61,18 @@ def test_a_vast_basket_counts_without_being_paired_out(spark):
     singles = spark.range(50_000).select(F.col("id").cast("string"), product)
     lines = frame(spark, LINE, [("A", "P1"), ("A", "P2")]).union(vast).union(singles)
     assert rows_of(frequent_pairs(Baskets.of(lines), min_orders=2)) == [("P1", "P2", 2)]
+
+
+def test_six_vast_baskets_are_paired_out_by_all_tasks(spark, at_either_size, monkeypatch):
+    multiply, shares = LookupTable.multiply, []
+
+    def measured(table, *arguments):
+        shares.append(largest_task_share(pairs := multiply(table, *arguments)))
+        return pairs
+
+    monkeypatch.setattr(LookupTable, "multiply", measured)
+    lines = [(f"O{order}", f"P{product}") for order in range(6) for product in range(300)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        pairs = frequent_pairs(Baskets.of(frame(spark, LINE, lines).coalesce(1)), min_orders=5)
+        assert pairs.where("pair_orders = 6").count() == 300 * 299 // 2
+    assert shares and max(shares) < 0.25

@@ -24,7 +24,7 @@ def test_load_update_and_report(spark, tmp_path, capsys):
     categories.write_text('id,cat,subcat,maintenance\nAC_HE,"Hats, hard",Helmets,No\n')
     own_file = f"{schemas.CATEGORIES}={categories}"
     landing = write_landing(tmp_path / "landing")
-    assert run("load", warehouse, landing, "--quoted", "--feed", own_file) == 0
+    assert run("load", warehouse, landing, "--quoted", "--ignore-case", "--feed", own_file) == 0
     assert "fact_sales" in capsys.readouterr().out
     assert result("run", "revenue_by_category", warehouse) == [(None, 92), ("Hats, hard", 52)]
 
@@ -35,6 +35,11 @@ def test_load_update_and_report(spark, tmp_path, capsys):
     assert result("sql", warehouse, statement) == [(39,)]
     assert result("run", "order_summary", warehouse)[0][:5] == ("SO1", 1, date(2023, 12, 29), 1, 39)
 
+    categories.write_text("id,cat,subcat,maintenance\nac_he,Caps,Helmets,No\n")
+    assert run("refresh", warehouse, schemas.CATEGORIES, categories) == 0
+    assert run("compact", warehouse) == 0
+    assert result("run", "revenue_by_category", warehouse) == [(None, 92), ("Caps", 65)]
+
     assert run("validate", warehouse) == FAILED_CHECKS_STATUS
     assert run("log", warehouse) == 0
     assert "nightly_update" in capsys.readouterr().out
