@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsmith.llm.batches import as_batches
 from starsmith.operators.lookup import quoted
-from starsmith.operators.staging import materialize
+from starsmith.operators.staging import materialize_outcome
 from starsmith.session import settings
 from starsmith.sources.tables import extract_path
 
@@ -23,8 +23,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def stage(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` and free the shuffle files behind them, which may rival the corpus."""
-    with settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
-        return materialize(rows)
+    return stage_outcome(rows.sparkSession, lambda: rows)
+
+
+def stage_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a job returns, and remove whatever it staged on the way."""
+    with settings(spark, _DROP_SHUFFLE_FILES):
+        return materialize_outcome(spark, job)
 
 
 def map_rows(

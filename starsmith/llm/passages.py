@@ -23,9 +23,15 @@ from pyspark.sql import functions as F
 
 from starsmith.llm.batches import gram_hashes, rows, sized_slices, sorted_set, values, word_hashes
 from starsmith.llm.chaining import align_chain, collinear_chains
-from starsmith.llm.corpus import ids_and_texts, map_rows, one_row_per_id, stage, unused_name
+from starsmith.llm.corpus import (
+    ids_and_texts,
+    map_rows,
+    one_row_per_id,
+    stage,
+    stage_outcome,
+    unused_name,
+)
 from starsmith.operators.lookup import lookup
-from starsmith.operators.staging import materialize_outcome
 
 # Words travel between stages as 32-bit hashes.
 _WORD = np.dtype("<u4")
@@ -73,16 +79,19 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     Null and short texts have no passages. Rows that share an id are one document with the greatest
     of their texts, rows without an id are left out, and other columns are ignored.
     """
-    texts = one_row_per_id(ids_and_texts(documents))
+    spark, texts = documents.sparkSession, one_row_per_id(ids_and_texts(documents))
+
+    def match_short_seeds() -> DataFrame:
+        return _matches(stage(_short_seeds(texts, search)), search.seed_words)
 
     def find() -> DataFrame:
-        short = stage(_matches(stage(_short_seeds(texts, search)), search.seed_words))
+        short = stage_outcome(spark, match_short_seeds)
         suspects = stage(_suspects(texts, short, search))
         matches = short.unionByName(_matches(suspects, search.min_words))
         chains = stage(_chains(matches.where("doc_id != source_id"), search))
         return _outermost(_aligned(chains, suspects.select("doc_id", "words"), search))
 
-    return materialize_outcome(documents.sparkSession, find)
+    return stage_outcome(spark, find)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -105,13 +114,27 @@ def _minimizers(words: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, n
     return hashes, (stretches.argmin(axis=1) + np.arange(len(stretches))).astype(np.int32)
 
 
+def _thinned(
+    hashes: np.ndarray, positions: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and seeds, but of a seed that recurs within a passage's length, just two.
+
+    Periodic text has the same seed everywhere. The first and the last one cover all between them.
+    """
+    positions = positions[np.argsort(hashes[positions], kind="stable")]
+    seeds, blocks = hashes[positions], positions // search.min_words
+    differs = (seeds[1:] != seeds[:-1]) | (blocks[1:] != blocks[:-1])
+    kept = np.ones(len(seeds), bool)
+    kept[1:-1] = differs[1:] | differs[:-1]
+    return positions[kept], seeds[kept]
+
+
 def _short_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for doc_id, text in rows(batches):
             if len(words := word_hashes(text).astype(_WORD)) >= search.min_words:
                 hashes, least = _minimizers(words, search)
-                positions = sorted_set(least)
-                yield doc_id, positions, hashes[positions]
+                yield doc_id, *_thinned(hashes, sorted_set(least), search)
 
     return map_rows(texts, sample, _SHORT_SEEDS)
 
@@ -140,14 +163,14 @@ def _suspects(texts: DataFrame, matches: DataFrame, search: PassageSearch) -> Da
         for doc_id, text, common_positions in rows(batches):
             words = word_hashes(text).astype(_WORD)
             starts, seeds = np.empty(0, np.int32), np.empty(0, np.int64)
-            if len(common_positions) * search.stretch >= search.stretches_per_passage:
-                is_common = np.zeros(len(words), bool)
-                is_common[common_positions] = True
-                by_stretch = is_common[_minimizers(words, search)[1]]
+            if len(common_positions) >= min(2, search.stretches_per_passage / search.stretch):
+                hashes, least = _minimizers(words, search)
+                by_stretch = np.isin(hashes[least], hashes[common_positions])
                 all_common = sliding_window_view(by_stretch, search.stretches_per_passage).all(1)
                 starts = np.flatnonzero(all_common).astype(np.int32)
             if len(starts):
-                seeds = gram_hashes(words, search.min_words)[starts].view(np.int64)
+                hashes = gram_hashes(words, search.min_words).view(np.int64)
+                starts, seeds = _thinned(hashes, starts, search)
             yield doc_id, starts, seeds, words.tobytes()
 
     common = F.collect_list(F.when(F.col("uses") > 2, F.col("position"))).alias("common")
