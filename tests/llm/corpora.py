@@ -28,6 +28,7 @@ def prose(count: int, seed: int) -> str:
     return "".join(word + endings.get(at % 27, " ") for at, word in enumerate(words)).strip()
 
 
+MARKERS = "<|endoftext|> <|ENDOFTEXT|> <END>"
 # Null and repeated ids, null, blank and very long texts, equal texts, and unusual characters.
 ODD_ROWS = [
     (None, prose(70, 1)),
@@ -41,7 +42,7 @@ ODD_ROWS = [
     (5, prose(60, 3)),
     (5, prose(60, 4)),
     (6, prose(80, 2)),
-    (7, "ÉTÉ Été\u00a0x 𝒜da e\u0301 \u0301a İ ΟΔΟΣ 数据。\x00 it's <|endoftext|><|ENDOFTEXT|> <END>\x1c12"),
+    (7, "ÉTÉ Été\u00a0x 𝒜da e\u0301 \u0301a İ ΟΔΟΣ 数据。\x00 it's\x1c12 " + MARKERS),
     (2**62, prose(30_000, 5)),
 ]
 
