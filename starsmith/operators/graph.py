@@ -13,9 +13,10 @@ _ITERATIONS_PER_JOB = 5
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected links ``a``-``b``: a ``component`` for each ``node``.
 
-    Each pass merges every node into the one among itself and its neighbours with the lowest hash.
-    Whatever the shape of the graph, that removes a fixed share of the nodes on average, so a chain
-    of any length takes a logarithmic number of ever smaller passes (Boegeholz, Brand and Todor,
+    Each pass merges every node into the lowest among itself and its neighbours, by value and by
+    hash in turn. By value, links to the first member of each group collapse at once. By hash, a
+    fixed share of the nodes goes on average whatever the shape of the graph, so a chain of any
+    length takes a logarithmic number of ever smaller passes (Boegeholz, Brand and Todor,
     "In-database connected component analysis", 2020). The label is an arbitrary member. A node that
     is linked only to itself is left out.
     """
@@ -79,10 +80,11 @@ def _sharded(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``component`` that it joins in this pass."""
 
-    def by_hash(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+    def ranked(node: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), node) if seed % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
-    leader = F.min(F.least(by_hash("a"), by_hash("b")))["node"]
+    leader = F.min(F.least(ranked("a"), ranked("b")))["node"]
     neighbourhoods = _both_ways(links).groupBy(F.col("a").alias("node"))
     return materialize(neighbourhoods.agg(leader.alias("component")))
 
