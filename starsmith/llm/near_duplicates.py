@@ -30,6 +30,7 @@ from starsmith.operators.staging import materialize_outcome
 from starsmith.session import shuffle_partitions
 
 _MAX_MISS_PROBABILITY = 1e-4
+_FOLLOWERS_PER_CELL = 32
 _SIGNED = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set": pa.binary(), "signature": pa.binary()}
 )
@@ -41,7 +42,10 @@ _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 @dataclass(frozen=True)
 class Likeness:
-    """Documents are linked if the Jaccard similarity of their shingles reaches ``threshold``."""
+    """Documents are linked if the Jaccard similarity of their shingles reaches ``threshold``.
+
+    ``block_nodes`` bounds how many signatures a task compares at once; results don't depend on it.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -122,7 +126,7 @@ def _components(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
     def connect(cells: DataFrame) -> DataFrame:
         return connected_components(_confirmed(cells, texts, likeness))
 
-    components = connect(_pivot_cells(members, likeness))
+    components = connect(_pivot_cells(members))
     labelled = members.select("key", "node").join(components, "node", "left")
     labelled = stage(labelled.withColumn("component", F.coalesce("component", "node")))
     merges = connect(_tile_cells(labelled, nodes, likeness))
@@ -140,12 +144,12 @@ def _first_nodes(components: DataFrame) -> DataFrame:
     return lookup(components, stage(firsts), "component", frequency="size").select("node", "first")
 
 
-def _pivot_cells(members: DataFrame, likeness: Likeness) -> DataFrame:
+def _pivot_cells(members: DataFrame) -> DataFrame:
     """Cells that each hold a pivot and one block of the nodes that share a bucket with it."""
     followers = (
         members.where("node != pivot").groupBy("node", "pivot").agg(F.max("size").alias("size"))
     )
-    block = F.pmod(F.xxhash64("node"), _blocks(F.col("size"), likeness))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / _FOLLOWERS_PER_CELL))
     roles = F.array(
         F.struct("node", F.array("pivot").alias("partners")),
         F.struct(F.col("pivot").alias("node"), F.array().cast("array<bigint>").alias("partners")),
@@ -220,7 +224,7 @@ def _confirmed(cells: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
                         parents[max(a, b)] = min(a, b)
                         yield a, b
 
-    with_texts = cells.join(texts, "node").select(*_CELLS.names, "text")
+    with_texts = lookup(stage(cells), texts, "node", "inner").select(*_CELLS.names, "text")
     return map_rows(_by_cell(with_texts), confirm, _LINKS)
 
 
