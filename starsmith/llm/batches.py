@@ -54,7 +54,11 @@ def as_batches(results: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.Re
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word: a run without ASCII white space, with A to Z in lower case."""
-    words = text.encode().lower().split()
+    return hashes_of(text.encode().lower().split())
+
+
+def hashes_of(words: Sequence[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, taken as it is."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 

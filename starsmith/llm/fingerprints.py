@@ -3,13 +3,15 @@
 A text is the multiset of its paragraphs, that is, of its lines that aren't blank. Each paragraph is
 hashed to a wide vector, and the fingerprint is the sum of these modulo 2**32 (the lattice hash of
 Bellare and Micciancio, "A new paradigm for collision-free hashing", 1997). The first lanes are
-uniformly random and decide equality. In the others a paragraph counts plus or minus one, which
-makes their sums a random projection of the multiset that tells how alike two texts are.
+uniformly random and decide equality. The others are a count sketch of the paragraph's phrases: each
+run of three words adds plus or minus one to one lane. Their sums tell how alike two texts are, even
+if every paragraph was edited.
 
 Only the hashing runs in Python; all arithmetic on fingerprints is Spark expressions.
 """
 
 import hashlib
+from collections.abc import Sequence
 from itertools import batched
 
 import numpy as np
@@ -17,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.llm.batches import values
+from starsmith.llm.batches import gram_hashes, hashes_of, values
 from starsmith.llm.corpus import or_empty
 
-_UNIFORM_LANES, _SIGN_LANES = 32, 128
-_LANES = _UNIFORM_LANES + _SIGN_LANES
+_UNIFORM_LANES, _SKETCH_LANES = 32, 128
+_LANES = _UNIFORM_LANES + _SKETCH_LANES
 _MODULUS = 1 << 32
 _PARAGRAPHS_AT_ONCE = 4096
+_PHRASE_WORDS = 3
+# Words that no UTF-8 text has, and enough of them that no phrase reaches into the next paragraph.
+_MARGIN = b" \xff " * (_PHRASE_WORDS - 1)
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -63,13 +68,13 @@ def group_fingerprints(fingerprinted: DataFrame, *group_by: str) -> DataFrame:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """An estimate, from 0 to 1, of the cosine between two texts' counts of paragraphs.
+    """An estimate, from 0 to 1, of the cosine between two texts' counts of phrases.
 
     Its standard error is below 0.09. Equal fingerprints give 1; an empty text is unlike any other.
     """
 
     def product(left: Column, right: Column) -> Column:
-        sides = (F.slice(side, _UNIFORM_LANES + 1, _SIGN_LANES) for side in (left, right))
+        sides = (F.slice(side, _UNIFORM_LANES + 1, _SKETCH_LANES) for side in (left, right))
         terms = F.zip_with(*sides, lambda x, y: _signed(x) * _signed(y))
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
@@ -88,12 +93,19 @@ def _signed(lane: Column) -> Column:
 
 def _lanes(text: str) -> np.ndarray:
     total = np.zeros(_LANES, np.int64)
-    uniform_bytes = 4 * _UNIFORM_LANES
-    width = uniform_bytes + _SIGN_LANES // 8
     for some in batched(filter(bytes.strip, text.encode().splitlines()), _PARAGRAPHS_AT_ONCE):
-        hashed = b"".join([hashlib.shake_128(paragraph).digest(width) for paragraph in some])
-        vectors = np.frombuffer(hashed, np.uint8).reshape(-1, width)
-        ones = np.unpackbits(vectors[:, uniform_bytes:], axis=1).sum(axis=0, dtype=np.int64)
-        total[:_UNIFORM_LANES] += vectors[:, :uniform_bytes].view("<u4").sum(0, dtype=np.int64)
-        total[_UNIFORM_LANES:] += 2 * ones - len(some)
+        total[:_UNIFORM_LANES] += _uniform_sums(some)
+        total[_UNIFORM_LANES:] += _phrase_sketch(some)
     return total
+
+
+def _uniform_sums(paragraphs: Sequence[bytes]) -> np.ndarray:
+    hashed = b"".join([hashlib.shake_128(each).digest(4 * _UNIFORM_LANES) for each in paragraphs])
+    return np.frombuffer(hashed, "<u4").reshape(-1, _UNIFORM_LANES).sum(axis=0, dtype=np.int64)
+
+
+def _phrase_sketch(paragraphs: Sequence[bytes]) -> np.ndarray:
+    words = hashes_of(_MARGIN.join([b"", *paragraphs, b""]).split())
+    slots = (gram_hashes(words, _PHRASE_WORDS) >> 48).astype(np.intp) % (2 * _SKETCH_LANES)
+    added, subtracted = np.bincount(slots, minlength=2 * _SKETCH_LANES).reshape(2, -1)
+    return added - subtracted

@@ -48,3 +48,15 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     alike = rows_of(rows.select("share", fingerprints.likeness(fingerprint("a"), fingerprint("b"))))
     assert all(0 <= found <= 1 and abs(found - share) <= 0.25 for share, found in alike)
     assert alike[0] == (0, 0) and alike[-2:] == [(1, 1)] * 2
+
+
+def test_an_edited_paragraph_stays_like_the_original(spark):
+    words, others = made_up_words(300, 1), made_up_words(300, 2)
+    cases = [
+        (" ".join(words), " ".join(words[:kept] + others[kept:]), kept / 300)
+        for kept in range(0, 300, 10)
+    ]
+    rows = frame(spark, "a string, b string, share double", cases)
+    a, b = fingerprint("a"), fingerprint("b")
+    for share, found, equal in rows_of(rows.select("share", fingerprints.likeness(a, b), a == b)):
+        assert abs(found - share) <= 0.25 and not equal
