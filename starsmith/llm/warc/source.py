@@ -93,7 +93,8 @@ def write_warc(records: DataFrame, path: str, archive_bytes: int = _ARCHIVE_BYTE
     """Add archives of about ``archive_bytes`` to a folder, from rows shaped like ``read_warc``'s.
 
     Missing and null columns are left out of a record, and unknown ones are ignored. Archives stay
-    hidden until every task has finished, so a retried task adds nothing twice.
+    hidden until every task has finished, so a retried task adds nothing twice. The drafts that
+    failed tasks of this write have left by its end are removed.
     """
     spark = records.sparkSession
     spark.dataSource.register(WarcSource)
@@ -218,6 +219,7 @@ class _Writer(api.DataSourceArrowWriter):
     def __init__(self, options: Mapping[str, str]):
         self._folder = options["path"]
         self._archive_bytes = int(options.get("archive_bytes", _ARCHIVE_BYTES))
+        self._mark = uuid.uuid4().hex
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Archives:
         files, folder = _open(self._folder)
@@ -227,7 +229,7 @@ class _Writer(api.DataSourceArrowWriter):
             for record in records:
                 if room <= 0:
                     opened.close()
-                    names.append(f"{uuid.uuid4().hex}.warc.gz")
+                    names.append(f"{self._mark}-{uuid.uuid4().hex}.warc.gz")
                     draft = files.open_output_stream(f"{folder}/.{names[-1]}", None, 1 << 20)
                     archive, room = opened.enter_context(draft), self._archive_bytes
                 room -= archive.write(_encoded(record))
@@ -237,6 +239,17 @@ class _Writer(api.DataSourceArrowWriter):
         files, folder = _open(self._folder)
         for name in (name for written in messages for name in written.paths):
             files.move(f"{folder}/.{name}", f"{folder}/{name}")
+        self._remove_drafts()
+
+    def abort(self, messages: list[_Archives | None]) -> None:
+        self._remove_drafts()
+
+    def _remove_drafts(self) -> None:
+        """Failed and lost tasks report nothing, so their drafts are known by this write's mark."""
+        files, folder = _open(self._folder)
+        for entry in files.get_file_info(fs.FileSelector(folder)):
+            if entry.base_name.startswith(f".{self._mark}-"):
+                files.delete_file(entry.path)
 
 
 def _encoded(record: dict) -> bytes:

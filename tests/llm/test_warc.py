@@ -4,13 +4,14 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from starsmith.llm import queries
 from starsmith.llm.warc.pages import archive_pages, read_pages
 from starsmith.llm.warc.records import encode_record, read_records
-from starsmith.llm.warc.source import read_warc, write_warc
+from starsmith.llm.warc.source import WarcSource, read_warc, write_warc
 from tests.llm.corpora import with_clashing_columns
 from tests.llm.statements import assert_matches_page_sql
 from tests.support import assert_same_rows, frame, rows_of
@@ -88,3 +89,14 @@ def test_pushed_conditions_mean_what_they_mean_to_spark(spark, tmp_path):
         assert_same_rows(pushed, records.where(where))
     assert (pushed.where("record_type = 'request'").count(), pushed.count()) == (1, 2)
     assert read_warc(spark, str(tmp_path), task_bytes=1).rdd.getNumPartitions() == len(rows)
+
+
+@pytest.mark.parametrize(("ending", "records"), [("commit", 1), ("abort", 0)])
+def test_a_write_leaves_no_drafts_but_those_of_other_writes(spark, tmp_path, ending, records):
+    source = WarcSource({"path": str(tmp_path)})
+    writer, other = (source.writer(None, overwrite=False) for _ in range(2))
+    batch = pa.record_batch({"record_type": ["resource"]})
+    foreign, _lost, retried = (each.write(iter([batch])) for each in (other, writer, writer))
+    getattr(writer, ending)([retried])
+    assert [file.name[1:] for file in tmp_path.glob(".*")] == foreign.paths
+    assert read_warc(spark, str(tmp_path)).count() == records
