@@ -10,27 +10,30 @@ Counts are exact and stay in a table. Tasks get a bounded list of the commonest
 remaining, rare ones are joined to the table, so no frequent word becomes a hot key.
 """
 
+import json
 import math
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.llm.batches import text_slices
 from starsmith.llm.corpus import ids_and_texts, stage
 from starsmith.llm.log_bilinear import LogBilinear, Trainer
+from starsmith.storage.files import Folder
 
 # No word equals this token, because words have no capitals.
 _END = "<END>"
 _SLICE_BYTES = 3 << 20
 # The phases of training: the sixteenths of the corpus that each one reads, and its learning rate.
 _PHASES = ((range(0, 1), 0.2), (range(1, 4), 0.1), (range(4, 16), 0.1))
+_COUNTS_FOLDER, _MODEL_FILE = "counts", "model.json"
 
 
 @dataclass(frozen=True)
@@ -82,6 +85,35 @@ def train_language_model(documents: DataFrame, shape: ModelShape = ModelShape())
     return LanguageModel(shape, counts, common, *totals, mass, network)
 
 
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Store a model in a folder that holds none yet, for scoring in later applications.
+
+    The network is written last, so a save that was cut short can't be loaded.
+    """
+    folder = Folder(model.counts.sparkSession, path)
+    model.counts.write.parquet(folder / _COUNTS_FOLDER)
+    stored = {
+        "shape": asdict(model.shape),
+        "train_tokens": model.train_tokens,
+        "distinct_tokens": model.distinct_tokens,
+        "symbol_mass": model.symbol_mass.tolist(),
+        "weights": model.network.weights.tolist(),
+    }
+    folder.write_text(_MODEL_FILE, json.dumps(stored))
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` stored. Its counts stay in their table."""
+    folder = Folder(spark, path)
+    stored = json.loads(folder.read_text(_MODEL_FILE))
+    shape, mass = ModelShape(**stored["shape"]), np.array(stored["symbol_mass"])
+    counts = spark.read.parquet(folder / _COUNTS_FOLDER)
+    common = spark.sparkContext.broadcast(_commonest(counts, shape))
+    network = LogBilinear(mass / mass.sum(), np.array(stored["weights"], np.float32))
+    totals = stored["train_tokens"], stored["distinct_tokens"]
+    return LanguageModel(shape, counts, common, *totals, mass, network)
+
+
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, and three measures of its text.
 

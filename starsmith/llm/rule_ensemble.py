@@ -5,6 +5,7 @@ the rules: each path from a root to a node is a conjunction of thresholds. A log
 with a lasso penalty then keeps the few that earn their place.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -66,6 +67,18 @@ class RuleEnsemble:
             for rule, weight in sorted(self.weights.items(), key=lambda item: -abs(item[1]))
         ]
 
+    def to_json(self) -> str:
+        """The whole model as text, so that later crawls can be judged by the same rules."""
+        rules = list(self.weights.items())
+        return json.dumps({"features": self.features, "intercept": self.intercept, "rules": rules})
+
+    @classmethod
+    def from_json(cls, text: str) -> "RuleEnsemble":
+        """The model that ``to_json`` wrote."""
+        stored = json.loads(text)
+        weights = {tuple(map(tuple, rule)): weight for rule, weight in stored["rules"]}
+        return cls(tuple(stored["features"]), stored["intercept"], weights)
+
 
 def fit_rules(
     features: Sequence[str], values: np.ndarray, labels: np.ndarray, training: Training = Training()

@@ -5,9 +5,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from starsmith.llm import queries
-from starsmith.llm.language_model import ModelShape, score_documents, train_language_model
+from starsmith.llm.language_model import (
+    ModelShape,
+    load_language_model,
+    save_language_model,
+    score_documents,
+    train_language_model,
+)
 from starsmith.llm.log_bilinear import LogBilinear, Trainer
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents
 from tests.support import assert_same_rows, rows_of
@@ -37,6 +44,16 @@ def test_the_counts_of_odd_rows_are_exact_however_few_are_broadcast(spark, broad
     assert_same_rows(scores.where("score < 0").drop("score", "perplexity"), expected)
 
 
+@pytest.mark.parametrize("training", [ODD_ROWS[:12], []])
+def test_a_stored_model_scores_as_before_and_is_never_overwritten(spark, tmp_path, training):
+    model = train_language_model(documents(spark, training), ModelShape(broadcast_tokens=20))
+    save_language_model(model, str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_language_model(model, str(tmp_path))
+    texts, loaded = documents(spark, ODD_ROWS[:12]), load_language_model(spark, str(tmp_path))
+    assert_same_rows(score_documents(texts, loaded), score_documents(texts, model))
+
+
 def test_the_next_symbol_has_a_total_probability_of_one():
     contexts = np.repeat([[0, 0], [3, 6], [6, 3]], 7, axis=0)
     chances = np.exp(random_network().log_probabilities(contexts, np.tile(np.arange(7), 3)))

@@ -12,7 +12,7 @@ from starsmith.llm.quality import (
     train_quality_model,
     with_quality,
 )
-from starsmith.llm.rule_ensemble import fit_rules
+from starsmith.llm.rule_ensemble import RuleEnsemble, fit_rules
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 from tests.support import frame, plan_of, rows_of
 
@@ -34,6 +34,14 @@ def test_a_conjunction_is_recovered_from_noisy_labels_and_compiled(spark):
     assert np.mean((scored.toArrow()["score"].to_numpy() > 0.5) == truth[5000:]) > 0.98
 
 
+@pytest.mark.parametrize("rows", [0, 500])
+def test_a_model_comes_back_from_its_text_unchanged(rows):
+    values = np.random.default_rng(0).random((rows, 2))
+    model = fit_rules("ab", values, (values[:, 0] > values[:, 1]).astype(int))
+    assert bool(model.weights) == bool(rows)
+    assert RuleEnsemble.from_json(model.to_json()) == model
+
+
 def test_statistics_worked_out_by_hand(spark):
     text = "Go go on.\nGo go on.\n#1"
     found = documents(spark, [(1, text)]).select(text_statistics("text")).first()[0]
