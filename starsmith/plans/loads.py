@@ -23,6 +23,7 @@ from starsmith.plans.star import (
     IGNORE_CASE,
     SALES_CHECKSUMS,
     DerivedStar,
+    PublishedStar,
     sales_checksums,
 )
 from starsmith.schemas import BRONZE, FACT_SALES, FILES, REJECTS, SALES, SILVER
@@ -117,6 +118,25 @@ def load_gold(
         load.refresh("gold", FACT_SALES, DerivedStar(cleansed, stored, ignore_case).fact, **notes)
 
 
+def build_trial_star(cleansed: Mapping[str, DataFrame]) -> PublishedStar:
+    """The rows that ``load_gold`` would publish, stored in scratch space for checking.
+
+    No night is ever merged into this star, so its fact is spared the shuffle into months and the
+    pass for their checksums.
+    """
+    trial = Warehouse.scratch(cleansed[SALES].sparkSession)
+
+    def store(dimension: Dimension) -> tuple[str, DataFrame]:
+        table = trial.table("gold", dimension.name)
+        table.replace(dimension.build(cleansed))
+        return dimension.name, table.read()
+
+    with scratch_scope():
+        stored = dict(in_parallel(trial.spark, (partial(store, d) for d in DIMENSIONS)))
+        trial.table("gold", FACT_SALES).replace(DerivedStar(cleansed, stored).fact())
+    return PublishedStar(trial)
+
+
 def reload_dimensions(
     load: Load, dimensions: Collection[Dimension], cleansed: Mapping[str, DataFrame] | None = None
 ) -> None:

@@ -13,12 +13,11 @@ from starsmith.clock import AS_OF
 from starsmith.operators.staging import union_all
 from starsmith.plans.dimensions import DIMENSIONS, Dimension
 from starsmith.plans.layers import read_changed_raw, read_cleansed, read_raw, read_star
-from starsmith.plans.loads import load_gold
+from starsmith.plans.loads import build_trial_star
 from starsmith.plans.star import DerivedStar, PublishedStar
 from starsmith.quality import gold_checks, profiles, source_checks, suites
 from starsmith.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
 from starsmith.session import in_parallel
-from starsmith.storage.audit import Load
 from starsmith.storage.warehouse import Warehouse
 
 
@@ -39,12 +38,9 @@ def check_suite_gold(
     Where no star is published yet, a trial one is built first.
     """
     checked, cleansed = Warehouse(spark, location), read_cleansed(spark, location, as_of)
-    trial = Warehouse.scratch(spark)
-    if not checked.has_layer("gold"):
-        load_gold(Load(trial), cleansed)
-        checked = trial
-    checks = suites.gold_checks(PublishedStar(checked), cleansed[SALES])
-    return suites.run_suite(warehouse or trial, "gold", checks)
+    star = PublishedStar(checked) if checked.has_layer("gold") else build_trial_star(cleansed)
+    checks = suites.gold_checks(star, cleansed[SALES])
+    return suites.run_suite(warehouse or Warehouse.scratch(spark), "gold", checks)
 
 
 def check_duplicate_ids(spark: SparkSession, location: str) -> DataFrame:

@@ -5,8 +5,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Keys and order numbers outgrow any dictionary. Giving up on theirs early writes a third faster.
-PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 << 10}
+PARQUET_OPTIONS = {
+    # Keys and order numbers outgrow any dictionary. Giving theirs up early writes a third faster.
+    "parquet.dictionary.page.size": 64 << 10,
+    # Nothing learns of a folder before its write has ended, so it needs no marker of success.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 class Folder:

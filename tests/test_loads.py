@@ -9,7 +9,13 @@ from starsmith.clock import AS_OF
 from starsmith.plans import queries
 from starsmith.plans.cleansing import cleanse
 from starsmith.plans.dimensions import CUSTOMER
-from starsmith.plans.loads import load_bronze, load_from_raw, load_gold, load_silver
+from starsmith.plans.loads import (
+    build_trial_star,
+    load_bronze,
+    load_from_raw,
+    load_gold,
+    load_silver,
+)
 from starsmith.plans.quarantine import UnreadableValuesError
 from starsmith.plans.star import PublishedStar
 from starsmith.quality.suites import run_suite
@@ -127,3 +133,9 @@ def test_a_check_that_cannot_run_does_not_stop_the_others(spark, warehouse):
     with pytest.raises(PySparkException):
         run_suite(warehouse, "trial", checks)
     assert warehouse.table("quality", "sound").read().count() == 2
+
+
+def test_a_trial_star_has_the_published_rows_without_a_folder_per_month(spark, awkward_dir):
+    fact = build_trial_star(cleanse(read_sources(spark, awkward_dir), AS_OF)).fact()
+    assert_same_rows(fact, sql_rows(awkward_dir, definition("fact_sales")))
+    assert not any("part=" in file for file in fact.inputFiles())
