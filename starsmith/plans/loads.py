@@ -27,7 +27,7 @@ from starsmith.plans.star import (
     sales_checksums,
 )
 from starsmith.schemas import BRONZE, FACT_SALES, FILES, REJECTS, SALES, SILVER
-from starsmith.session import in_parallel
+from starsmith.session import in_background, in_parallel
 from starsmith.sources.csv_feed import CsvRules, ParsedFeed, read_lines
 from starsmith.sources.tables import Tables
 from starsmith.storage.audit import Load
@@ -107,14 +107,18 @@ def load_gold(
     warehouse = load.warehouse
     if cleansed is None:
         cleansed = with_merged_changes(warehouse, loaded_layer(warehouse, "silver"))
-    with loading(load, "gold"):
+
+    def sum_months() -> dict[str, str]:
+        return {} if load.has_completed("gold", FACT_SALES) else sales_checksums(cleansed[SALES])
+
+    with loading(load, "gold"), in_background(warehouse.spark, sum_months) as checksums:
         builds = {d.name: partial(d.build, cleansed, ignore_case) for d in dimensions}
         _refresh(load, "gold", builds)
         tables = {d.name: warehouse.table("gold", d.name) for d in DIMENSIONS}
         notes = {name: table.version().number for name, table in tables.items()}
         stored = {name: table.read(notes[name]) for name, table in tables.items()}
         notes |= {IGNORE_CASE: ignore_case, "part_expression": BY_ORDER_MONTH}
-        notes[SALES_CHECKSUMS] = partial(sales_checksums, cleansed[SALES])
+        notes[SALES_CHECKSUMS] = checksums
         load.refresh("gold", FACT_SALES, DerivedStar(cleansed, stored, ignore_case).fact, **notes)
 
 

@@ -214,8 +214,17 @@ def fact_part() -> Column:
 def sales_checksums(sales: DataFrame) -> dict[str, str]:
     """For each part of the fact, a sum of the hashes of its cleansed order lines."""
     line_hash = F.xxhash64(*(part for name in CLEANSED[SALES].names for part in _hashed(name)))
-    by_day = sales.groupBy("sls_order_dt").agg(F.sum(line_hash.cast("decimal(20)")).alias("sum"))
-    return dict(by_day.groupBy(fact_part()).agg(F.sum("sum").cast("string")).collect())
+    # Wide decimals are slow. Within one task, the halves of the hashes add up as plain integers.
+    halves = (
+        sales.select("sls_order_dt", line_hash.alias("hash"), F.spark_partition_id().alias("task"))
+        .groupBy("sls_order_dt", "task")
+        .agg(
+            F.sum(F.shiftright("hash", 32)).alias("high"),
+            F.sum(F.col("hash").bitwiseAND((1 << 32) - 1)).alias("low"),
+        )
+    )
+    total = F.sum(F.col("high").cast("decimal(20)") * (1 << 32) + F.col("low"))
+    return dict(halves.groupBy(fact_part()).agg(total.cast("string")).collect())
 
 
 def _hashed(name: str) -> tuple[Column, Column]:

@@ -44,6 +44,13 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
     return [outcome.result() for outcome in outcomes]
 
 
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], T]) -> Iterator[Callable[[], T]]:
+    """Run an action beside a block, which gets a function that awaits its result or its error."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(action)).result
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.session import in_parallel
 from starsmith.storage.warehouse import Warehouse
 
 _RECORD = """
@@ -74,18 +73,22 @@ class Load:
             )
         )
 
+    def has_completed(self, layer: str, name: str) -> bool:
+        """Whether an earlier attempt stored the table."""
+        return (layer, name) in self._complete
+
     def refresh(self, layer: str, name: str, build: Callable[[], DataFrame], **notes: Any) -> None:
         """Replace a table by what ``build`` returns, on record, unless that was done before.
 
-        A note that is a function is worked out beside ``build``, as part of the same step.
+        A note that is a function is called as part of the same step.
         """
-        if (layer, name) in self._complete:
+        if self.has_completed(layer, name):
             return
         with self.step(layer, name) as facts:
             table = self.warehouse.table(layer, name)
-            pending = {note: value for note, value in notes.items() if callable(value)}
-            rows, *values = in_parallel(table.spark, [build, *pending.values()])
-            table.replace(rows, **notes | dict(zip(pending, values)))
+            rows = build()
+            notes |= {note: value() for note, value in notes.items() if callable(value)}
+            table.replace(rows, **notes)
             facts["row_count"] = table.read().count()
 
     @contextmanager

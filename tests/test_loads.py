@@ -17,7 +17,7 @@ from starsmith.plans.loads import (
     load_silver,
 )
 from starsmith.plans.quarantine import UnreadableValuesError
-from starsmith.plans.star import PublishedStar
+from starsmith.plans.star import PublishedStar, fact_part, sales_checksums
 from starsmith.quality.suites import run_suite
 from starsmith.sources.delivery import feed_folders
 from starsmith.sources.tables import read_sources
@@ -139,3 +139,10 @@ def test_a_trial_star_has_the_published_rows_without_a_folder_per_month(spark, a
     fact = build_trial_star(cleanse(read_sources(spark, awkward_dir), AS_OF)).fact()
     assert_same_rows(fact, sql_rows(awkward_dir, definition("fact_sales")))
     assert not any("part=" in file for file in fact.inputFiles())
+
+
+def test_checksums_count_every_line_however_the_lines_are_dealt(spark, awkward_dir):
+    sales = cleanse(read_sources(spark, awkward_dir), AS_OF)[schemas.SALES]
+    once, twice = sales_checksums(sales), sales_checksums(sales.union(sales).repartition(7))
+    assert sorted(zip(once)) == rows_of(sales.select(fact_part()).distinct())
+    assert twice == {month: str(2 * int(total)) for month, total in once.items()}
