@@ -1,5 +1,6 @@
 """Chain the exact matches between two texts, and align the chains into fuzzy passages."""
 
+import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -108,6 +109,23 @@ def align_chain(
     return [passage for passage in passages if passage.end - passage.start >= min_words]
 
 
+def most_edits(words: int, identity: float) -> int:
+    """How many edits an extension can have made in its first so many words without giving up."""
+    return math.ceil((words - 1) * max(1 - identity, 1e-9)) + _DROP_EDITS
+
+
+def may_extend(words: np.ndarray, source: np.ndarray, edits: int) -> np.ndarray:
+    """False for each row of words that so many edits can't turn into a start of its source's row.
+
+    Every word that is not edited stands in the source too, ``edits`` places away at most.
+    """
+    words, source = words.T.copy(), source.T.copy()
+    missing = np.zeros(words.shape[1], int)
+    for at, word in enumerate(words):
+        missing += (source[max(at - edits, 0) : at + edits + 1] != word).all(axis=0)
+    return missing <= edits
+
+
 def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
     """The Levenshtein distance, computed a row at a time."""
     shorter, longer = map(np.asarray, sorted((a, b), key=len))

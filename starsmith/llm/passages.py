@@ -4,25 +4,24 @@ Seeds are hashed runs of words. Every occurrence of a seed is matched with the s
 occurrence, so a passage that a million documents share costs a million matches, not their pairs.
 The matches between two documents are chained, and the words around each chain are aligned.
 
-Short seeds are minimizers: of every stretch of runs, the one with the least hash. They find edited
-passages, but a seed with three or more occurrences may first occur outside the passage. So wherever
-all short seeds of ``min_words`` words are that common, those words become a long seed too. Every
-exact repeat of that length is therefore found.
+Every run of ``seed_words`` is a short seed. Those find edited passages, but a seed with three or
+more occurrences may first occur outside the passage. So wherever all short seeds of ``min_words``
+words are that common, those words become a long seed too. Every exact repeat of that length is
+therefore found.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsmith.llm.batches import gram_hashes, rows, sized_slices, sorted_set, values, word_hashes
-from starsmith.llm.chaining import align_chain, collinear_chains
+from starsmith.llm.batches import gram_hashes, rows, text_slices, values, word_hashes
+from starsmith.llm.chaining import align_chain, collinear_chains, may_extend, most_edits
 from starsmith.llm.corpus import (
     ids_and_texts,
     map_rows,
@@ -31,41 +30,49 @@ from starsmith.llm.corpus import (
     stage_outcome,
     unused_name,
 )
+from starsmith.llm.occurrences import (
+    MANY,
+    Occurrences,
+    changes,
+    decoded,
+    encoded,
+    with_first_occurrences,
+)
 from starsmith.operators.lookup import lookup
 
 # Words travel between stages as 32-bit hashes.
 _WORD = np.dtype("<u4")
-_SEED_LISTS = {"doc_id": pa.int64(), "position": pa.list_(pa.int32()), "seed": pa.list_(pa.int64())}
-_SHORT_SEEDS = pa.schema(_SEED_LISTS)
-_SUSPECTS = pa.schema(_SEED_LISTS | {"words": pa.binary()})
+# So many ``words`` in a row start seeds that first occur in one source, ``shift`` words further on.
+_ORIGIN = np.dtype([("source_id", "<i8"), ("shift", "<i4"), ("uses", "u1"), ("words", "<i4")])
+_TEXTS = {"doc_id": pa.list_(pa.int64()), "words": pa.list_(pa.binary()), "keys": pa.int64()}
+_TRACED = pa.schema(_TEXTS | {"pack": pa.int64(), "origins": pa.binary()})
 _PAIR = dict.fromkeys(("doc_id", "source_id"), pa.int64())
 _BOUNDS = dict.fromkeys(("start_word", "end_word", "source_start", "source_end"), pa.int32())
-_CHAINS = pa.schema(_PAIR | _BOUNDS | {"anchors": pa.binary()})
+_CHAINS = pa.schema(_PAIR | _BOUNDS | {"anchors": pa.binary(), "flanks": pa.binary()})
 _PASSAGES = pa.schema(_PAIR | _BOUNDS | {"identity": pa.float64()})
-_MATCHES_AT_ONCE = 1 << 18
+_PACK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class PassageSearch:
     """A passage has ``min_words`` words or more, with at most 1 - ``identity`` edits per word.
 
-    One short seed of ``seed_words`` is taken from every ``stretch`` of consecutive ones.
+    It is found by the runs of ``seed_words`` that no edit has touched.
     """
 
     min_words: int = 50
     identity: float = 0.8
     seed_words: int = 5
-    stretch: int = 16
     gap_cost: float = 0.1
 
     def __post_init__(self):
-        if self.stretches_per_passage < 1:
-            raise ValueError("a passage must be long enough to hold a stretch of seeds")
+        if self.min_words < self.seed_words:
+            raise ValueError("a passage must be long enough to hold a seed")
 
     @property
-    def stretches_per_passage(self) -> int:
-        """How many stretches of seeds lie wholly within the shortest passage."""
-        return self.min_words - self.seed_words - self.stretch + 2
+    def flank(self) -> int:
+        """So many words on either side of a short match tell whether it can become a passage."""
+        return self.min_words // 3 or 1
 
 
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -81,15 +88,16 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     """
     spark, texts = documents.sparkSession, one_row_per_id(ids_and_texts(documents))
 
-    def match_short_seeds() -> DataFrame:
-        return _matches(stage(_short_seeds(texts, search)), search.seed_words)
+    def trace() -> DataFrame:
+        steps = partial(_short_seeds, search), partial(_traced, search)
+        return with_first_occurrences(stage(_packs(texts, search)), *steps, _TRACED)
 
     def find() -> DataFrame:
-        short = stage_outcome(spark, match_short_seeds)
-        suspects = stage(_suspects(texts, short, search))
-        matches = short.unionByName(_matches(suspects, search.min_words))
-        chains = stage(_chains(matches.where("doc_id != source_id"), search))
-        return _outermost(_aligned(chains, suspects.select("doc_id", "words"), search))
+        packs = stage_outcome(spark, trace)
+        steps = partial(_long_seeds, search), partial(_chains, search)
+        chains = stage_outcome(spark, lambda: with_first_occurrences(packs, *steps, _CHAINS))
+        words = packs.select(F.inline(F.arrays_zip("doc_id", "words")))
+        return _outermost(_aligned(chains, words, search))
 
     return stage_outcome(spark, find)
 
@@ -107,117 +115,183 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return marked.withColumn("text", without("text", cuts)).drop(cuts)
 
 
-def _minimizers(words: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all runs of words, and for each stretch the position of the least."""
-    hashes = gram_hashes(words, search.seed_words).view(np.int64)
-    stretches = sliding_window_view(hashes, search.stretch)
-    return hashes, (stretches.argmin(axis=1) + np.arange(len(stretches))).astype(np.int32)
+class _Words:
+    """The words of a pack, laid end to end. From each, so many are ``left`` in its document."""
+
+    def __init__(self, pack: dict):
+        sizes = np.array([len(words) // _WORD.itemsize for words in pack["words"]])
+        self.hashes = np.frombuffer(b"".join(pack["words"]), _WORD)
+        self._ids, self._starts = np.array(pack["doc_id"]), np.cumsum(sizes) - sizes
+        self.doc_id = np.repeat(self._ids, sizes)
+        self.position = (np.arange(sizes.sum()) - np.repeat(self._starts, sizes)).astype(np.int32)
+        self.left = np.repeat(sizes, sizes) - self.position
+
+    def index(self, doc_id: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Where words of the documents lie in the pack."""
+        return self._starts[np.searchsorted(self._ids, doc_id)] + position
+
+
+def _packs(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The hashed words of the documents that can hold a passage, many to a row and sorted by id."""
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _PACK_BYTES):
+            pack = {"doc_id": [], "words": [], "keys": 0}
+            for doc_id, text in sorted(rows([batch])):
+                if len(words := word_hashes(text).astype(_WORD)) >= search.min_words:
+                    pack["doc_id"].append(doc_id)
+                    pack["words"].append(words.tobytes())
+                    pack["keys"] += len(words) - search.seed_words + 1
+            if pack["keys"]:
+                yield pa.RecordBatch.from_pylist([pack], pa.schema(_TEXTS))
+
+    packs = texts.mapInArrow(gather, "doc_id array<bigint>, words array<binary>, keys bigint")
+    return packs.withColumn("pack", F.monotonically_increasing_id())
+
+
+def _short_seeds(search: PassageSearch, pack: dict) -> Occurrences:
+    words = _Words(pack)
+    at = np.flatnonzero(words.left >= search.seed_words)
+    seeds = gram_hashes(words.hashes, search.seed_words)[at]
+    return Occurrences(seeds, words.doc_id[at], words.position[at], np.zeros(len(at), np.int32))
+
+
+def _traced(search: PassageSearch, pack: dict, seeds: Occurrences, firsts: np.ndarray) -> pa.Table:
+    """A pack with the ``origins`` of its short seeds, and the number of its long ones."""
+    words = _Words(pack)
+    origins, seeded = np.zeros(len(words.hashes), _ORIGIN), words.left >= search.seed_words
+    origins["source_id"] = words.doc_id
+    origins["source_id"][seeded] = firsts["doc_id"]
+    origins["shift"][seeded] = firsts["position"] - seeds.position
+    origins["uses"][seeded] = firsts["uses"]
+    starts = np.flatnonzero(changes(origins["source_id"], origins["shift"], origins["uses"]))
+    origins = origins.take(starts)
+    origins["words"] = np.diff(starts, append=len(seeded))
+    pack = pack | {"origins": encoded(origins)}
+    return pa.Table.from_pylist([pack | {"keys": len(_long_seeds(search, pack).key)}], _TRACED)
+
+
+def _origins(pack: dict) -> list[np.ndarray]:
+    """The source, the shift and the uses of the short seed at each word."""
+    origins = decoded([pack["origins"]], _ORIGIN)
+    return [np.repeat(origins[name], origins["words"]) for name in ("source_id", "shift", "uses")]
+
+
+def _long_seeds(search: PassageSearch, pack: dict) -> Occurrences:
+    """The long seeds, except those whose short seeds already lead to their first occurrence."""
+    words, (source, shift, uses) = _Words(pack), _origins(pack)
+    at = np.flatnonzero((uses == MANY) & (words.left >= search.min_words))
+    last = at + search.min_words - search.seed_words
+    rare, diagonal = np.cumsum(uses < MANY), np.cumsum(changes(source, shift))
+    at = at[(rare[at] == rare[last]) & (diagonal[at] != diagonal[last])]
+    keys, distance = gram_hashes(words.hashes, search.min_words)[at], np.zeros(len(at), np.int32)
+    return Occurrences(keys, words.doc_id[at], words.position[at], distance)
+
+
+def _matches(
+    search: PassageSearch, pack: dict, words: _Words, seeds: Occurrences, firsts: np.ndarray
+) -> Iterator[tuple]:
+    """The matches with earlier documents: index in the pack, source, shift, and length."""
+    source, shift, _ = _origins(pack)
+    at = np.flatnonzero(source != words.doc_id)
+    yield at, source[at], shift[at], np.full(len(at), search.seed_words)
+
+    later = np.flatnonzero(firsts["doc_id"] != seeds.doc_id)
+    at, firsts = words.index(seeds.doc_id[later], seeds.position[later]), firsts.take(later)
+    moved = firsts["position"] - seeds.position[later]
+    yield at, firsts["doc_id"], moved, np.full(len(at), search.min_words)
+
+
+def _exact_runs(words: _Words, matches: Iterable[tuple]) -> np.ndarray:
+    """Matches that touch on one diagonal, merged: both ids, both starts, and the length."""
+    at, source, shift, length = map(np.concatenate, zip(*matches))
+    order = np.lexsort((at, shift, source, words.doc_id[at]))
+    at, source, shift, length = (field[order] for field in (at, source, shift, length))
+    doc, x = words.doc_id[at], words.position[at]
 
+    diagonal = np.cumsum(changes(doc, source, shift)) << 32
+    reach = np.maximum.accumulate(diagonal + x + length)
+    firsts = np.flatnonzero(diagonal + x > np.r_[0, reach][:-1])
+    lengths = np.maximum.reduceat(x + length, firsts) - x[firsts]
+    return np.column_stack([*(field[firsts] for field in (doc, source, x, x + shift)), lengths])
 
-def _thinned(
-    hashes: np.ndarray, positions: np.ndarray, search: PassageSearch
-) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and seeds, but of a seed that recurs within a passage's length, just two.
 
-    Periodic text has the same seed everywhere. The first and the last one cover all between them.
+def _thinned(runs: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The runs by document and source, but of one that recurs within a passage's length, just two.
+
+    Periodic text has the same run everywhere. The first and the last one cover all between them.
     """
-    positions = positions[np.argsort(hashes[positions], kind="stable")]
-    seeds, blocks = hashes[positions], positions // search.min_words
-    differs = (seeds[1:] != seeds[:-1]) | (blocks[1:] != blocks[:-1])
-    kept = np.ones(len(seeds), bool)
-    kept[1:-1] = differs[1:] | differs[:-1]
-    return positions[kept], seeds[kept]
-
-
-def _short_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc_id, text in rows(batches):
-            if len(words := word_hashes(text).astype(_WORD)) >= search.min_words:
-                hashes, least = _minimizers(words, search)
-                yield doc_id, *_thinned(hashes, sorted_set(least), search)
-
-    return map_rows(texts, sample, _SHORT_SEEDS)
-
-
-def _matches(seed_lists: DataFrame, length: int) -> DataFrame:
-    """Each occurrence of a seed that several documents have, beside the seed's first occurrence."""
-    seeds = seed_lists.select("doc_id", F.inline(F.arrays_zip("position", "seed")))
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(
-            F.min(F.struct("doc_id", "position")).alias("first"),
-            F.max("doc_id").alias("last_id"),
-            F.count("*").alias("uses"),
-        )
-        .where("first.doc_id < last_id")
-        .selectExpr("seed", "uses", "first.doc_id source_id", "first.position source_position")
-    )
-    matches = lookup(seeds, stage(firsts), "seed", "inner", frequency="uses")
-    return matches.drop("seed").withColumn("length", F.lit(length))
-
-
-def _suspects(texts: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The hashed words and the long seeds of the documents that share any short seed."""
-
-    def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc_id, text, common_positions in rows(batches):
-            words = word_hashes(text).astype(_WORD)
-            starts, seeds = np.empty(0, np.int32), np.empty(0, np.int64)
-            if len(common_positions) >= min(2, search.stretches_per_passage / search.stretch):
-                hashes, least = _minimizers(words, search)
-                by_stretch = np.isin(hashes[least], hashes[common_positions])
-                all_common = sliding_window_view(by_stretch, search.stretches_per_passage).all(1)
-                starts = np.flatnonzero(all_common).astype(np.int32)
-            if len(starts):
-                hashes = gram_hashes(words, search.min_words).view(np.int64)
-                starts, seeds = _thinned(hashes, starts, search)
-            yield doc_id, starts, seeds, words.tobytes()
-
-    common = F.collect_list(F.when(F.col("uses") > 2, F.col("position"))).alias("common")
-    per_document = matches.groupBy("doc_id").agg(common).hint("shuffle_hash")
-    return map_rows(texts.join(per_document, "doc_id"), examine, _SUSPECTS)
-
-
-def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each chain with the stretch of both documents that it may grow into."""
-    margin = 2 * search.min_words
-
-    def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        all_runs = (
-            run
-            for batch in batches
-            for part in sized_slices(batch, _match_counts(batch), _MATCHES_AT_ONCE)
-            for run in _exact_runs(part)
-        )
-        for pair, runs in groupby(all_runs, lambda run: run[:2]):
-            for anchors in collinear_chains([run[2:] for run in runs], search.gap_cost):
-                start, source_start = (max(first - margin, 0) for first in anchors[0][:2])
-                end, source_end = (last + anchors[-1][2] + margin for last in anchors[-1][:2])
-                within = np.array(anchors) - (start, source_start, 0)
-                yield *pair, start, end, source_start, source_end, within.astype("<i4").tobytes()
-
-    # A document has at most two matches for each of its words.
-    match = F.struct("source_id", "position", "source_position", "length")
-    per_document = matches.groupBy("doc_id").agg(F.collect_list(match).alias("matches"))
-    return map_rows(per_document, chain, _CHAINS)
-
-
-def _match_counts(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["matches"].value_lengths().to_numpy()
-
-
-def _exact_runs(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Matches that touch on one diagonal, merged: both ids, both starts, and the length."""
-    doc = np.repeat(batch["doc_id"].to_numpy(), _match_counts(batch))
-    source, x, y, length = (field.to_numpy() for field in batch["matches"].flatten().flatten())
-    order = np.lexsort((x, y - x, source, doc))
-    doc, source, x, y, length = (field[order] for field in (doc, source, x, y, length))
+    doc, source, x, y, length = runs.T
+    runs = runs[np.lexsort((x, length, y, source, doc))]
+    doc, source, x, y, length = runs.T
+    differs = changes(doc, source, y, length, x // search.min_words)
+    return runs[differs | np.roll(differs, -1)]
 
-    diagonal = np.cumsum(np.r_[True, np.diff([doc, source, y - x]).any(axis=0)]) << 32
-    reach = np.maximum.accumulate(diagonal + x + length)
-    firsts = np.flatnonzero(np.r_[True, (diagonal + x)[1:] > reach[:-1]])
-    lengths = np.maximum.reduceat(x + length, firsts) - x[firsts]
-    return zip(*(field[firsts].tolist() for field in (doc, source, x, y)), lengths.tolist())
+
+def _chains(search: PassageSearch, pack: dict, seeds: Occurrences, firsts: np.ndarray) -> pa.Table:
+    """Each chain with the stretch of both documents that it may grow into.
+
+    Its ``flanks`` are the lowest bytes of the words on either side, going outwards.
+    """
+    words = _Words(pack)
+    runs = _thinned(_exact_runs(words, _matches(search, pack, words, seeds, firsts)), search)
+    anchors, opens = runs[:, 2:], changes(runs[:, 0], runs[:, 1])
+    bounds = np.r_[np.flatnonzero(opens), len(runs)]
+    for pair in np.flatnonzero(np.diff(bounds) > 1):
+        at, end = bounds[pair : pair + 2].tolist()
+        for chain in collinear_chains(anchors[at:end].tolist(), search.gap_cost):
+            anchors[at : at + len(chain)], opens[at] = chain, True
+            at += len(chain)
+
+    bounds, margin = np.r_[np.flatnonzero(opens), len(runs)], 2 * search.min_words
+    first, last = runs[bounds[:-1]], runs[bounds[1:] - 1]
+    starts, ends = np.maximum(first[:, 2:4] - margin, 0), last[:, 2:4] + last[:, 4:] + margin
+    at, steps = words.index(first[:, 0], first[:, 2])[:, None], np.arange(search.flank)
+    flanks = words.hashes.take(np.hstack([at - 1 - steps, at + first[:, 4:] + steps]), mode="clip")
+    anchors[:, :2] -= np.repeat(starts, np.diff(bounds), axis=0)
+    columns = [
+        *(first[:, 0], first[:, 1], starts[:, 0], ends[:, 0], starts[:, 1], ends[:, 1]),
+        _as_binary(anchors.astype("<i4"), bounds),
+        _as_binary(flanks.astype(np.uint8), np.arange(len(bounds))),
+    ]
+    return pa.table(columns, names=_CHAINS.names).cast(_CHAINS)
+
+
+def _as_binary(matrix: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the rows between each two bounds."""
+    offsets = (bounds * matrix.shape[1] * matrix.itemsize).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _as_numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit numbers in a binary column, and the bounds of each value among them."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset) // 4
+    return np.frombuffer(data, "<i4", bounds[-1]), bounds
+
+
+def _promising(
+    search: PassageSearch, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The chains without those that the alignment is certain to reject.
+
+    Most chains are one short match by chance. To become a passage, that must grow across a flank.
+    """
+    edits = most_edits(search.flank, search.identity)
+    steps = np.arange(search.flank + edits)
+    for batch in filter(len, batches):
+        anchors, bounds = _as_numbers(batch["anchors"])
+        y, length = anchors[bounds[:-1] + 1], anchors[bounds[:-1] + 2]
+        kept = (np.diff(bounds) > 3) | (length + 2 * (search.flank - 1) >= search.min_words)
+        flanks = np.frombuffer(b"".join(batch["flanks"].to_numpy(zero_copy_only=False)), np.uint8)
+        before, after = np.hsplit(flanks.reshape(len(batch), -1), 2)
+        source, bounds = _as_numbers(batch["source"])
+        at = (bounds[:-1] + y)[:, None]
+        for own, there in ((before, at - 1 - steps), (after, at + length[:, None] + steps)):
+            kept |= may_extend(own, source.take(there, mode="clip").astype(np.uint8), edits)
+        yield batch.filter(kept)
 
 
 def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
@@ -235,11 +309,13 @@ def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> Data
 
     demand = chains.groupBy(F.col("source_id").alias("doc_id")).count()
     sources = stage(words.join(demand.hint("shuffle_hash"), "doc_id"))
+    sourced = lookup(chains, sources, {"doc_id": "source_id"}, "inner", frequency="count")
+    sourced = sourced.select(*_CHAINS.names, between("source_start", "source_end").alias("source"))
     stretches = (
-        lookup(chains, sources, {"doc_id": "source_id"}, "inner", frequency="count")
-        .select(*_CHAINS.names, between("source_start", "source_end").alias("source"))
-        .join(words, "doc_id")
-        .select(*_CHAINS.names, between("start_word", "end_word").alias("own"), "source")
+        sourced.mapInArrow(partial(_promising, search), sourced.schema)
+        .join(words.hint("merge"), "doc_id")
+        .withColumn("own", between("start_word", "end_word"))
+        .select(*_PAIR, *_BOUNDS, "anchors", "own", "source")
     )
     return map_rows(stretches, align, _PASSAGES)
 

@@ -3,9 +3,16 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
-from starsmith.llm.chaining import collinear_chains, edit_distance
+from starsmith.llm.chaining import (
+    align_chain,
+    collinear_chains,
+    edit_distance,
+    may_extend,
+    most_edits,
+)
 from starsmith.llm.passages import remove_passages, repeated_passages
 from tests.llm.corpora import ODD_ROWS, documents, made_up_words, odd_documents
 from tests.support import assert_same_rows, rows_of
@@ -70,6 +77,41 @@ def test_edited_passages_are_found_and_cut_but_short_ones_stay(spark):
     assert_same_rows(remove_passages(corpus(spark, texts), passages), left)
 
 
+def replaced(words, every):
+    """The words with one in ``every`` replaced, but none among the last five."""
+    edited = range(every - 1, len(words) - 5, every)
+    return ["x" if at in edited else word for at, word in enumerate(words)]
+
+
+def test_densely_edited_passages_are_found_as_by_comparing_all_pairs(spark):
+    sources = [made_up_words(55 + seed % 6, seed) for seed in range(120)]
+    texts = sources + [replaced(words, (6, 7, 8, 10)[n // 30]) for n, words in enumerate(sources)]
+    expected = [
+        (doc, source, 0, len(own), 0, len(other), identity)
+        for (source, other), (doc, own) in combinations(enumerate(texts), 2)
+        if set(own) & set(other)
+        and (identity := 1 - edit_distance(own, other) / max(len(own), len(other))) >= 0.8
+    ]
+    found = repeated_passages(corpus(spark, texts))
+    assert found.count() == len(expected) == 120
+    assert_same_rows(found, expected)
+
+
+def test_no_match_that_grows_across_a_flank_is_ruled_out():
+    rng, flank, grown = random.Random(0), 16, 0
+    edits = most_edits(flank, 0.8)
+    for _ in range(2000):
+        source = rng.sample(range(1000), 90)
+        own = source.copy()
+        for at in rng.choices(range(5, 25), k=rng.randrange(14)):
+            own[at : at + rng.randrange(2)] = [-1] * rng.randrange(2)
+        if align_chain(own, source, [(0, 0, 5)], 50, 0.8):
+            grown += 1
+            assert may_extend(np.array([own[5 : 5 + flank]]), np.array([source[5:]]), edits).all()
+    assert grown > 1000
+    assert not may_extend(np.full((1, flank), -1), np.array([source]), edits).any()
+
+
 def test_a_passage_of_many_documents_gives_one_row_for_each(spark, as_if_large):
     texts = [[f"first{n}", *made_up_words(60, 0), f"last{n}"] for n in range(500)]
     expected = [(n, 0, 1, 61, 1, 61, 1.0) for n in range(1, 500)]
