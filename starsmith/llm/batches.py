@@ -62,12 +62,15 @@ def hashes_of(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` hashed words; none if there are fewer words."""
+def gram_hashes(words: np.ndarray, length: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` hashed words; none if there are fewer words.
+
+    ``at`` picks the runs by their starts.
+    """
     if len(words) < length:
         return np.empty(0, np.uint64)
     powers = np.cumprod(np.full(length, _MULTIPLIER, np.uint64))
-    return sliding_window_view(words.astype(np.uint64, copy=False), length) @ powers
+    return sliding_window_view(words.astype(np.uint64, copy=False), length)[at] @ powers
 
 
 def sorted_set(hashes: np.ndarray) -> np.ndarray:

@@ -5,11 +5,15 @@ occurrence, so a passage that a million documents share costs a million matches,
 The matches between two documents are chained, and the words around each chain are aligned.
 
 Every run of ``seed_words`` is a short seed. Those find edited passages, but a seed with three or
-more occurrences may first occur outside the passage. So wherever all short seeds of ``min_words``
-words are that common, those words become a long seed too. Every exact repeat of that length is
-therefore found.
+more occurrences may first occur outside the passage. Such common seeds also form long seeds, which
+are matched with their own first occurrence:
+
+* ``min_words`` words, if all their short seeds are common. So every exact repeat is found.
+* A common seed and another shared one, about as far apart as the ends of the shortest passage. The
+  words between them and their number don't count, so this pair survives edits that lie between.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -68,12 +72,20 @@ class PassageSearch:
     def __post_init__(self):
         if self.min_words < self.seed_words:
             raise ValueError("a passage must be long enough to hold a seed")
+        if not 0 < self.identity <= 1:
+            raise ValueError("the identity must be above 0 and at most 1")
 
     @property
     def flank(self) -> int:
         """So many words on either side of a short match tell whether it can become a passage."""
         return self.min_words // 3 or 1
 
+    @property
+    def distances(self) -> range:
+        """How far apart the first and last seed of the shortest passage may start in a source."""
+        fewest, most = self.min_words * self.identity, self.min_words / self.identity
+        return range(max(math.ceil(fewest) - self.seed_words, 1), int(most) - self.seed_words + 1)
+
 
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per passage of a ``doc_id`` that a ``source_id`` with a smaller id holds too.
@@ -184,10 +196,28 @@ def _long_seeds(search: PassageSearch, pack: dict) -> Occurrences:
     last = at + search.min_words - search.seed_words
     rare, diagonal = np.cumsum(uses < MANY), np.cumsum(changes(source, shift))
     at = at[(rare[at] == rare[last]) & (diagonal[at] != diagonal[last])]
-    keys, distance = gram_hashes(words.hashes, search.min_words)[at], np.zeros(len(at), np.int32)
+    exact = gram_hashes(words.hashes, search.min_words, at), at, np.zeros(len(at), np.int32)
+    paired = _seed_pairs(search, words, source, shift, uses)
+    keys, at, distance = map(np.concatenate, zip(exact, paired))
     return Occurrences(keys, words.doc_id[at], words.position[at], distance)
 
 
+def _seed_pairs(
+    search: PassageSearch, words: _Words, source: np.ndarray, shift: np.ndarray, uses: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key, the index in the pack and the distance of each pair of short seeds."""
+    places = [np.empty(0, np.int64)]
+    for apart in search.distances:
+        wanted = uses[:-apart] + uses[apart:] >= MANY + 2
+        wanted &= words.left[:-apart] >= apart + search.seed_words
+        wanted &= (source[:-apart] != source[apart:]) | (shift[:-apart] != shift[apart:])
+        places.append(np.flatnonzero(wanted) << 32 | apart)
+    places = np.sort(np.concatenate(places))
+    at, distance = places >> 32, places.astype(np.int32)
+    seeds = gram_hashes(words.hashes, search.seed_words)
+    return seeds[at] + seeds.byteswap()[at + distance], at, distance
+
+
 def _matches(
     search: PassageSearch, pack: dict, words: _Words, seeds: Occurrences, firsts: np.ndarray
 ) -> Iterator[tuple]:
@@ -198,8 +228,12 @@ def _matches(
 
     later = np.flatnonzero(firsts["doc_id"] != seeds.doc_id)
     at, firsts = words.index(seeds.doc_id[later], seeds.position[later]), firsts.take(later)
-    moved = firsts["position"] - seeds.position[later]
-    yield at, firsts["doc_id"], moved, np.full(len(at), search.min_words)
+    holder, moved = firsts["doc_id"], firsts["position"] - seeds.position[later]
+    exact = (distance := seeds.distance[later]) == 0
+    yield at[exact], holder[exact], moved[exact], np.full(exact.sum(), search.min_words)
+    for start, by in ((at, moved), (at + distance, moved + firsts["distance"] - distance)):
+        new = np.flatnonzero(~exact & ((holder != source[start]) | (by != shift[start])))
+        yield start[new], holder[new], by[new], np.full(len(new), search.seed_words)
 
 
 def _exact_runs(words: _Words, matches: Iterable[tuple]) -> np.ndarray:

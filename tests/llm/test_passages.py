@@ -97,6 +97,28 @@ def test_densely_edited_passages_are_found_as_by_comparing_all_pairs(spark):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("scrap_words, scraps_until", [(30, 90), (49, 90), (30, 20)])
+def test_edited_copies_find_their_source_behind_earlier_scraps(spark, scrap_words, scraps_until):
+    # The edits are made up: each gives the copy and how many words it changes.
+    edits = [
+        lambda words: (words[:45] + ["x"] + words[46:], 1),
+        lambda words: (words[:45] + words[46:], 1),
+        lambda words: (words[:45] + ["x"] * 12 + words[45:], 12),
+        lambda words: (replaced(words, 6), 14),
+        lambda words: ([word for at, word in enumerate(words) if at % 9 != 8 or at > 81], 9),
+    ]
+    texts, expected = [], []
+    for seed, edit in enumerate(edits):
+        whole = made_up_words(90, seed)
+        for at in range(0, scraps_until, 5):
+            texts.append(whole[at : at + scrap_words] + made_up_words(50, 1000 + len(texts)))
+        copy, changed = edit(whole)
+        identity = 1 - changed / max(len(copy), 90)
+        expected.append((len(texts) + 1, len(texts), 0, len(copy), 0, 90, identity))
+        texts += [whole, copy]
+    assert_same_rows(repeated_passages(corpus(spark, texts)), expected)
+
+
 def test_no_match_that_grows_across_a_flank_is_ruled_out():
     rng, flank, grown = random.Random(0), 16, 0
     edits = most_edits(flank, 0.8)
