@@ -42,7 +42,7 @@ class ModelShape:
 
     context: int = 2
     dimensions: int = 12
-    word_symbols: int = 256
+    word_symbols: int = 2048
     ending_symbols: int = 384
     broadcast_tokens: int = 1 << 18
     broadcast_token_bytes: int = 64

@@ -95,6 +95,15 @@ def test_the_network_learns_an_order_that_counts_cannot_see():
     assert np.exp(trainer.model.log_probabilities(contexts[:5], symbols[:5])).min() > 0.9
 
 
+def test_less_common_words_with_one_ending_are_told_apart_by_their_context(spark):
+    commoner = " ".join(f"word{rank}" for rank in range(1500))
+    usual, exchanged = "left walking right talking", "left talking right walking"
+    model = train_language_model(documents(spark, enumerate([commoner, usual] * 200 + [commoner])))
+    scores = score_documents(documents(spark, enumerate([usual, exchanged])), model)
+    (_, of_usual), (_, of_exchanged) = rows_of(scores.select("doc_id", "score"))
+    assert of_usual > of_exchanged + 0.1
+
+
 def test_an_empty_corpus_gives_an_untrained_model(spark):
     model = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).isEmpty()
