@@ -12,7 +12,7 @@ from starsmith.incremental.star import update_star
 from starsmith.plans.cleansing import cleanse
 from starsmith.plans.loads import load_gold, loaded_layer
 from starsmith.plans.star import SALES_CHECKSUMS
-from starsmith.schemas import FACT_SALES
+from starsmith.schemas import FACT_SALES, SALES
 from starsmith.session import in_parallel
 from starsmith.storage.audit import Load
 from starsmith.storage.warehouse import Warehouse
@@ -37,9 +37,12 @@ def update_warehouse(
 
     def catch_up(merged: MergedTable) -> None:
         with load.step(CURRENT, merged.name):
-            merged.start(warehouse, raw)
+            table = merged.start(warehouse, raw)
             if merged.source in changes:
                 merged.catch_up(warehouse, changes, batches=1)
+            if merged.source == SALES:
+                # Updating the star reads the order lines several times.
+                table.compact_if_costly()
             warehouse.publish(CURRENT, merged.name)
 
     tables = [t for t in merged_tables(as_of) if t.source in changes or t.is_started(warehouse)]
