@@ -1,7 +1,11 @@
 """Large tables are shuffled as seldom as possible, and no task holds more than its share."""
 
+from datetime import date
+
+from starsmith import session
+from starsmith.models.recommendations import recommend
 from starsmith.session import settings
-from tests.support import AS_IF_LARGE, plan_of, rows_of
+from tests.support import AS_IF_LARGE, largest_task_share, plan_of, rows_of
 
 
 def test_replaced_keys_are_folded_in_once_they_outgrow_a_broadcast(spark, warehouse):
@@ -14,3 +18,15 @@ def test_replaced_keys_are_folded_in_once_they_outgrow_a_broadcast(spark, wareho
         table.compact_if_costly()
         assert "Exchange" not in plan_of(table.read())
     assert rows_of(table.read()) == [(0,), (5,), (6,), (7,), (8,), (9,)]
+
+
+def test_candidates_are_ranked_in_as_many_tasks_as_their_number_calls_for(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    sales = spark.range(900).selectExpr(
+        "id % 300 AS sls_cust_id",
+        "string(id % 71) AS sls_prd_key",
+        "DATE '2025-01-01' AS sls_order_dt",
+    )
+    chosen = recommend(sales, date(2025, 2, 1), tastes=2)
+    assert chosen.count() == 3000
+    assert largest_task_share(chosen) < 0.1
