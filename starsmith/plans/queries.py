@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsmith import schemas
 from starsmith.clock import AS_OF
+from starsmith.operators.lookup import keeping_lots
 from starsmith.operators.staging import union_all
 from starsmith.plans import loads
 from starsmith.plans.dimensions import CUSTOMER, PRODUCT, Dimension
@@ -198,8 +199,9 @@ def sales_wide(
 ) -> DataFrame:
     """Export the star as one flat table with a folder per order month, for reporting tools."""
     export = (warehouse or Warehouse.scratch(spark)).table("exports", "sales_wide")
-    wide = read_star(spark, location, as_of).wide()
-    export.replace(wide, "order_month")
+    wide = read_star(spark, location, as_of).wide(by_month=True)
+    with keeping_lots(spark):
+        export.replace(wide, "order_month", gather=False)
     return export.read().select(*wide.columns)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.functions.dates import month_label, month_start
@@ -18,7 +18,7 @@ from starsmith.operators.lookup import LookupTable
 from starsmith.operators.staging import materialize, repeat_rows
 from starsmith.plans.dimensions import DIMENSIONS, Dimension
 from starsmith.schemas import CLEANSED, FACT_SALES, GOLD, PRODUCTS, SALES
-from starsmith.session import in_parallel
+from starsmith.session import ROWS_PER_TASK, in_parallel, tasks_for
 from starsmith.storage.table import NULL_PART
 from starsmith.storage.warehouse import Warehouse
 
@@ -27,6 +27,8 @@ BY_ORDER_MONTH = "substring(CAST(order_date AS STRING), 1, 7)"
 # Notes on a stored fact: how its keys were matched, and which order lines each month was made of.
 IGNORE_CASE, SALES_CHECKSUMS = "ignore_case", "sales_checksums"
 
+_LOT_BUCKETS = 1024
+_LARGEST_BUCKET = 4 * ROWS_PER_TASK
 _FACT_NAMES = {
     "sls_ord_num": "order_number",
     "sls_order_dt": "order_date",
@@ -93,13 +95,18 @@ class Star(ABC):
             lines, links = materialize(add_up(lines, [last.column, *known])), [last]
         return add_up(_follow(links, lines), by)
 
-    def fact(self) -> DataFrame:
-        """The sales fact."""
-        return self.lines(*FACT_COLUMNS)
+    def fact(self, by_month: bool = False) -> DataFrame:
+        """The sales fact.
 
-    def wide(self) -> DataFrame:
-        """The fact as one flat table, with the order month and the commonly used attributes."""
-        return self.lines(*FACT_COLUMNS, *_WIDE_ATTRIBUTES).select(
+        With ``by_month``, each task holds few months, ready to be written to a folder per month.
+        Under ``keeping_lots``, that takes one shuffle of the lines however large the dimensions.
+        """
+        return (self._lines_by_month if by_month else self.lines)(*FACT_COLUMNS)
+
+    def wide(self, by_month: bool = False) -> DataFrame:
+        """The ``fact`` as one flat table, with the order month and the commonly used attributes."""
+        lines = self._lines_by_month if by_month else self.lines
+        return lines(*FACT_COLUMNS, *_WIDE_ATTRIBUTES).select(
             *FACT_COLUMNS, month_label("order_date").alias("order_month"), *_WIDE_ATTRIBUTES
         )
 
@@ -111,6 +118,19 @@ class Star(ABC):
     def link(self, dimension: Dimension, columns: Sequence[str], how: str = "left") -> Link | None:
         """The join to a dimension that order lines need in order to have ``columns``, if any."""
 
+    def _lines_by_month(self, *columns: str) -> DataFrame:
+        links, lines = self._links(columns, linked_to=()), self._order_lines()
+        large = [link.table for link in links if not link.table.is_small]
+        fits_lots = large and not any(table.has_hot_keys for table in large)
+        if fits_lots and (lots := _monthly_lots(lines)):
+            lines, tasks = lots
+            linked = lines.repartition(tasks, "lot")
+            for link in links:
+                linked = link.table.join_in_place(linked, lines, "lot", tasks)
+        else:
+            linked = _follow(links, lines).select(*columns, "month").hint("rebalance", "month")
+        return linked.select(*columns)
+
     def _links(self, columns: Sequence[str], linked_to: Collection[Dimension]) -> list[Link]:
         preparations = (
             partial(self.link, dimension, columns, "inner" if dimension in linked_to else "left")
@@ -240,6 +260,25 @@ def _follow(links: Iterable[Link], lines: DataFrame) -> DataFrame:
     return linked
 
 
+def _monthly_lots(lines: DataFrame) -> tuple[DataFrame, int] | None:
+    """The lines with their ``lot``, a task's worth of one month's orders; and the tasks needed.
+
+    Lots are filled with buckets of order numbers. There are none if a bucket would swamp its task.
+    """
+    cell = {"_month": F.xxhash64("month"), "_bucket": F.pmod(F.hash("order_number"), _LOT_BUCKETS)}
+    lines = lines.withColumns(cell)
+    so_far = F.sum("count").over(Window.partitionBy("_month").orderBy("_bucket"))
+    buckets = lines.groupBy(*cell).count().withColumn("lot", F.ceil(so_far / ROWS_PER_TASK))
+    buckets = materialize(buckets)
+    count, largest = buckets.select(F.sum("count"), F.max("count")).first()
+    if not count or largest > _LARGEST_BUCKET:
+        return None
+    # Only the months that fill several lots have buckets to broadcast.
+    later = F.broadcast(buckets.where("lot > 1").drop("count"))
+    lines = lines.join(later, list(cell), "left").withColumn("lot", F.xxhash64("_month", "lot"))
+    return lines.drop(*cell), tasks_for(lines.sparkSession, count)
+
+
 def _as_fact(sales: DataFrame) -> DataFrame:
     return sales.withColumnsRenamed(_FACT_NAMES)
 

@@ -1,11 +1,43 @@
 """Large tables are shuffled as seldom as possible, and no task holds more than its share."""
 
+import re
 from datetime import date
 
-from starsmith import session
+import pytest
+
+from starsmith import schemas, session
 from starsmith.models.recommendations import recommend
+from starsmith.operators.lookup import keeping_lots
+from starsmith.plans.layers import read_star
 from starsmith.session import settings
-from tests.support import AS_IF_LARGE, largest_task_share, plan_of, rows_of
+from starsmith.sql_definitions import definition
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    largest_task_share,
+    plan_of,
+    rows_of,
+    write_extracts,
+)
+
+SHUFFLE_TO_DIMENSION = r"Exchange hashpartitioning\([^\n]*sls_(cust_id|prd_key)"
+
+
+@pytest.fixture(scope="module")
+def shop_dir(tmp_path_factory):
+    """A made-up shop with undated and repeated lines, and unknown customers and products."""
+    days = ["20250105", "20250206", None]
+    lines = [
+        (f"SO{n // 2}", f"P{n % 43}", str(n % 47), *[days[n % 3]] * 3, str(n + 1), "1", str(n + 1))
+        for n in range(300)
+    ]
+    tables = {
+        schemas.CUSTOMERS: [(n, f"KU{n}", "A", "B", "S", "F", "2020-01-01") for n in range(40)],
+        schemas.PRODUCTS: [(n, f"AA-BB-P{n}", "C", "1", "", "2020-01-01", None) for n in range(40)],
+        schemas.SALES: lines + lines[:3],
+        schemas.SALES_CHANGES: [(*line, date(2026, 6, n)) for line in lines[:9] for n in (1, 2)],
+    }
+    return write_extracts(tmp_path_factory.mktemp("shop"), tables)
 
 
 def test_replaced_keys_are_folded_in_once_they_outgrow_a_broadcast(spark, warehouse):
@@ -30,3 +62,27 @@ def test_candidates_are_ranked_in_as_many_tasks_as_their_number_calls_for(spark,
     chosen = recommend(sales, date(2025, 2, 1), tastes=2)
     assert chosen.count() == 3000
     assert largest_task_share(chosen) < 0.1
+
+
+def test_lines_gathered_by_month_stay_there_for_large_dimensions(
+    spark, shop_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("starsmith.plans.star.ROWS_PER_TASK", 30)
+    wide = read_star(spark, shop_dir).wide(by_month=True)
+    with keeping_lots(spark):
+        assert not re.search(SHUFFLE_TO_DIMENSION, plan_of(wide))
+        assert plan_of(wide).count("Exchange hashpartitioning(lot#") == 1
+        assert_matches_sql(wide, shop_dir, definition("sales_wide"))
+
+
+def test_rows_that_lie_together_are_written_without_another_shuffle(spark, warehouse):
+    table = warehouse.table("exports", "numbers")
+    table.replace(spark.range(0, 30, 1, 3).selectExpr("id", "'a' AS kind"), "kind", gather=False)
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_an_order_too_large_for_a_lot_is_left_to_rebalancing(
+    spark, shop_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("starsmith.plans.star._LARGEST_BUCKET", 1)
+    assert "REBALANCE" in plan_of(read_star(spark, shop_dir).fact(by_month=True))
