@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.operators.lookup import lookup
+from starsmith.operators.lookup import keeping_lots, lookup
 from starsmith.operators.ordering import number_rows, number_within
 from starsmith.operators.staging import materialize
 from starsmith.plans.dimensions import DIMENSIONS, Dimension
@@ -58,10 +58,10 @@ def update_star(load: Load, cleansed: Mapping[str, DataFrame]) -> None:
         tables = {d.name: warehouse.table("gold", d.name) for d in DIMENSIONS}
         notes = {name: table.version().number for name, table in tables.items()}
         stored = {name: table.read(notes[name]) for name, table in tables.items()}
-        with load.step("gold", FACT_SALES) as record:
-            to_facts = DerivedStar(cleansed, stored, old.ignore_case).fact_builder()
-            rows = to_facts(sales.where(fact_part().isin(sorted(months))))
-            fact.exchange(months, rows, **notes, **{SALES_CHECKSUMS: checksums})
+        with load.step("gold", FACT_SALES) as record, keeping_lots(warehouse.spark):
+            due = {**cleansed, SALES: sales.where(fact_part().isin(sorted(months)))}
+            rows = DerivedStar(due, stored, old.ignore_case).fact(by_month=True)
+            fact.exchange(months, rows, gather=False, **notes, **{SALES_CHECKSUMS: checksums})
             record["row_count"] = fact.read().count()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.incremental.current import CURRENT, MergedTable, merged_tables, with_merged_changes
+from starsmith.operators.lookup import keeping_lots
 from starsmith.operators.staging import union_all
 from starsmith.plans.cleansing import cleanse
 from starsmith.plans.dimensions import DIMENSIONS, Dimension
@@ -119,7 +120,9 @@ def load_gold(
         stored = {name: table.read(notes[name]) for name, table in tables.items()}
         notes |= {IGNORE_CASE: ignore_case, "part_expression": BY_ORDER_MONTH}
         notes[SALES_CHECKSUMS] = checksums
-        load.refresh("gold", FACT_SALES, DerivedStar(cleansed, stored, ignore_case).fact, **notes)
+        fact = partial(DerivedStar(cleansed, stored, ignore_case).fact, by_month=True)
+        with keeping_lots(warehouse.spark):
+            load.refresh("gold", FACT_SALES, fact, gather=False, **notes)
 
 
 def build_trial_star(cleansed: Mapping[str, DataFrame]) -> PublishedStar:

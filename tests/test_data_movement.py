@@ -8,9 +8,11 @@ import pytest
 from starsmith import schemas, session
 from starsmith.models.recommendations import recommend
 from starsmith.operators.lookup import keeping_lots
+from starsmith.plans import queries as plans
 from starsmith.plans.layers import read_star
 from starsmith.session import settings
 from starsmith.sql_definitions import definition
+from starsmith.storage.table import Table
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -86,3 +88,22 @@ def test_an_order_too_large_for_a_lot_is_left_to_rebalancing(
 ):
     monkeypatch.setattr("starsmith.plans.star._LARGEST_BUCKET", 1)
     assert "REBALANCE" in plan_of(read_star(spark, shop_dir).fact(by_month=True))
+
+
+@pytest.fixture
+def extra_shuffles(as_if_large, monkeypatch):
+    """For each write to a folder per month: does it gather, or shuffle the lines to a dimension?"""
+    write, seen = Table._write, []
+
+    def watched(table, rows, *partition_by, gather=True):
+        if partition_by:
+            seen.append(gather or bool(re.search(SHUFFLE_TO_DIMENSION, plan_of(rows))))
+        return write(table, rows, *partition_by, gather=gather)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    return seen
+
+
+def test_a_load_shuffles_the_lines_of_the_fact_once(spark, shop_dir, extra_shuffles):
+    assert_matches_sql(plans.fact_sales(spark, shop_dir), shop_dir, definition("fact_sales"))
+    assert extra_shuffles == [False]
