@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from starsmith import schemas, session
+from starsmith.matching.candidates import candidate_pairs
 from starsmith.models.recommendations import recommend
 from starsmith.operators.lookup import keeping_lots
 from starsmith.plans import queries as plans
@@ -16,6 +17,7 @@ from starsmith.storage.table import Table
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
+    frame,
     largest_task_share,
     plan_of,
     rows_of,
@@ -107,3 +109,13 @@ def extra_shuffles(as_if_large, monkeypatch):
 def test_a_load_shuffles_the_lines_of_the_fact_once(spark, shop_dir, extra_shuffles):
     assert_matches_sql(plans.fact_sales(spark, shop_dir), shop_dir, definition("fact_sales"))
     assert extra_shuffles == [False]
+
+
+def test_further_fields_make_blocks_only_within_a_crowd(spark):
+    texts = ("first_name", "last_name", "number", "birthdate", "country")
+    schema = f"customer_id bigint, {' string, '.join(texts)} string, bought array<bigint>"
+    # Made-up namesakes.
+    people = [(n, "al", "bo", f"ku{n}", None, "peru" if n else "fiji", [n]) for n in range(3)]
+    records = frame(spark, schema, people)
+    assert rows_of(candidate_pairs(records)).count((1, 2)) == 1
+    assert set(rows_of(candidate_pairs(records, crowded=2))) == {(0, 1), (0, 2), (1, 2)}
