@@ -11,7 +11,7 @@ from starsmith.functions.dates import month_label, month_start
 from starsmith.operators.staging import union_all
 from starsmith.plans.cleansing import SALES_AMOUNTS, spelled_out, type_sales
 from starsmith.plans.star import Star
-from starsmith.quality.source_checks import count_values, in_table
+from starsmith.quality.source_checks import in_table
 from starsmith.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS
 
 _CODED_COLUMNS = {
@@ -51,10 +51,19 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(None).cast("string").alias("raw_value"),
             F.lit(0).alias("row_count"),
         )
-        counts.append(in_table(name, count_values(rows, rows.columns).unionByName(listed)))
+        # Counted column by column, a task holds the values of only one of them.
+        counted = (
+            rows.groupBy(F.col(column).cast("string").alias("raw_value"))
+            .agg(F.count("*").alias("row_count"))
+            .withColumn("column_name", F.lit(column))
+            for column in rows.columns
+        )
+        counts.append(in_table(name, union_all([listed, *counted])))
 
     value, rows_with_it = F.col("raw_value"), F.col("row_count")
     top = F.min(F.when(F.isnotnull(value), F.struct((-rows_with_it).alias("rarity"), value)))
+    # With a set among the aggregates, Spark hashes the few groups instead of sorting all values.
+    lengths = F.collect_set(F.length(value))
     return (
         union_all(counts)
         .groupBy("table_name", "column_name")
@@ -63,7 +72,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             total(F.when(F.isnull(value), rows_with_it)).alias("null_count"),
             total(F.when(F.trim(value) == "", rows_with_it)).alias("blank_count"),
             F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
+            F.array_max(lengths).alias("max_length"),
             top["raw_value"].alias("top_value"),
             F.zeroifnull(-top["rarity"]).alias("top_count"),
         )

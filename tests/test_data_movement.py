@@ -11,6 +11,7 @@ from starsmith.models.recommendations import recommend
 from starsmith.operators.lookup import keeping_lots
 from starsmith.plans import queries as plans
 from starsmith.plans.layers import read_star
+from starsmith.quality import queries as quality
 from starsmith.session import settings
 from starsmith.sql_definitions import definition
 from starsmith.storage.table import Table
@@ -119,3 +120,9 @@ def test_further_fields_make_blocks_only_within_a_crowd(spark):
     records = frame(spark, schema, people)
     assert rows_of(candidate_pairs(records)).count((1, 2)) == 1
     assert set(rows_of(candidate_pairs(records, crowded=2))) == {(0, 1), (0, 2), (1, 2)}
+
+
+def test_a_profile_neither_sorts_values_nor_counts_all_columns_in_one_task(spark, shop_dir):
+    profile = quality.column_profile(spark, shop_dir)
+    assert not re.search("Sort|Expand", plan_of(profile))
+    assert_matches_sql(profile, shop_dir, definition("column_profile"))
