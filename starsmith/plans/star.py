@@ -78,8 +78,8 @@ class Star(ABC):
     ) -> DataFrame:
         """Sums of ``measures``, which are expressions over the fact, per group of ``lines``.
 
-        If a dimension is too large to broadcast, the lines are added up per key before they are
-        shuffled to it.
+        If a dimension is too large to broadcast, the lines are added up per key before they meet
+        the dimension that gives most attributes, so that no line is shuffled with those.
         """
 
         def add_up(rows: DataFrame, groups: Iterable[str]) -> DataFrame:
@@ -87,9 +87,8 @@ class Star(ABC):
 
         links = self._links(by, linked_to)
         lines = self._order_lines().withColumns({n: as_column(m) for n, m in measures.items()})
-        large = [link for link in links if not link.table.is_small]
-        if large:
-            last = max(large, key=lambda link: len(link.attributes))
+        if not all(link.table.is_small for link in links):
+            last = max(links, key=lambda link: (len(link.attributes), not link.table.is_small))
             lines = _follow([link for link in links if link is not last], lines)
             known = (name for name in by if name not in (last.column, *last.attributes))
             lines, links = materialize(add_up(lines, [last.column, *known])), [last]

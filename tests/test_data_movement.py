@@ -10,7 +10,8 @@ from starsmith.matching.candidates import candidate_pairs
 from starsmith.models.recommendations import recommend
 from starsmith.operators.lookup import keeping_lots
 from starsmith.plans import queries as plans
-from starsmith.plans.layers import read_star
+from starsmith.plans.layers import read_cleansed, read_star
+from starsmith.plans.star import DerivedStar
 from starsmith.quality import queries as quality
 from starsmith.session import settings
 from starsmith.sql_definitions import definition
@@ -126,3 +127,13 @@ def test_a_profile_neither_sorts_values_nor_counts_all_columns_in_one_task(spark
     profile = quality.column_profile(spark, shop_dir)
     assert not re.search("Sort|Expand", plan_of(profile))
     assert_matches_sql(profile, shop_dir, definition("column_profile"))
+
+
+def test_totals_are_not_staged_per_customer_and_product(spark, shop_dir):
+    customers = spark.range(5000).selectExpr("id AS customer_id", "'Peru' AS country")
+    star = DerivedStar(read_cleansed(spark, shop_dir), {schemas.DIM_CUSTOMERS: customers})
+    groups = ("country", "product_number", "product_line")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        totals = star.totals(*groups, revenue="sales_amount")
+    assert spark.read.parquet(*totals.inputFiles()).count() == 43 + 40
+    assert rows_of(totals) == rows_of(star.totals(*groups, revenue="sales_amount"))
