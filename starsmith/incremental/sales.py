@@ -106,30 +106,49 @@ def _added_up(some: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _nightly_moves(raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """What each night ``as_of`` added to a month and took from it."""
+    """What each night ``as_of`` added to a month and took from it.
+
+    The first load comes as a total per month. Only its keys, months and amounts meet the changes.
+    """
     key, night = record_key(SALES), F.col("extract_date")
-    delivered = materialize(changes.where(has_key(SALES)).distinct().withColumns(key))
-    first_load = raw.withColumns(key | {"extract_date": F.lit(_BEFORE_ALL_NIGHTS)})
-    deliveries = materialize(delivered.select(*key, night).distinct())
-    corrected_later = lookup(first_load.select(*key, night), deliveries, list(key), "left_semi")
-    # One row per key and night, so the calendar bounds the window groups.
-    in_order = Window.partitionBy(*key).orderBy(night)
-    neighbours = {"earlier": F.lag(night).over(in_order), "until": F.lead(night).over(in_order)}
-    successions = materialize(deliveries.union(corrected_later).distinct().withColumns(neighbours))
-    lines = lookup(first_load.unionByName(delivered), successions, deliveries.columns)
+
+    def narrowed(lines: DataFrame) -> DataFrame:
+        figures = {"month": month_start("sls_order_dt"), "amount": F.col("sls_sales")}
+        return clean_sales(lines).withColumns(key | figures).select(*key, night, *figures)
+
+    def added_up(lines: DataFrame, *groups: str) -> DataFrame:
+        figures = F.count("*").alias("lines"), F.sum("amount").alias("amount")
+        return lines.groupBy(*groups, night, "month").agg(*figures)
+
+    first_load = narrowed(raw.withColumn("extract_date", F.lit(_BEFORE_ALL_NIGHTS)))
+    delivered = materialize(added_up(narrowed(changes.where(has_key(SALES)).distinct()), *key))
+    corrected_later = lookup(first_load, delivered.select(*key), list(key), "left_semi")
+    # One row per key, night and month, so the calendar bounds the window groups.
+    in_order = Window.partitionBy(*key).orderBy(F.unix_date(night))
+    backwards = Window.partitionBy(*key).orderBy(F.unix_date(night).desc())
+    neighbours = {
+        "earlier": F.max(night).over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
+        "until": F.min(night).over(backwards.rangeBetween(Window.unboundedPreceding, -1)),
+    }
+    changed = (
+        delivered.withColumn("comes", F.lit(True))
+        .unionByName(added_up(corrected_later, *key), allowMissingColumns=True)
+        .withColumns(neighbours)
+    )
+    loaded = added_up(first_load).withColumn("comes", F.lit(True))
 
     def move(on: Column, sign: int, kind: Column) -> Column:
         return F.struct(on.alias("as_of"), F.lit(sign).alias("sign"), kind.alias("kind"))
 
     added, corrected, replaced = map(F.lit, _MOVES)
-    coming = move(night, 1, F.when(F.isnull("earlier"), added).otherwise(corrected))
+    arrives_as = F.when(F.isnull("earlier"), added).otherwise(corrected)
+    coming = F.when(F.col("comes"), move(night, 1, arrives_as))
     going = F.when(F.isnotnull("until"), move(F.col("until"), -1, replaced))
     amounts = (F.sum(F.when(F.col("kind") == name, F.col("amount"))).alias(name) for name in _MOVES)
     return (
-        clean_sales(lines)
-        .select(month_start("sls_order_dt"), "sls_sales", F.inline(F.array(coming, going)))
-        .toDF("month", "amount", "as_of", "sign", "kind")
+        changed.unionByName(loaded, allowMissingColumns=True)
+        .select("month", "lines", "amount", F.inline(F.array(coming, going)))
         .where(F.isnotnull("sign"))
         .groupBy("month", "as_of")
-        .agg(F.sum("sign").alias("lines"), *amounts)
+        .agg(F.sum(F.col("sign") * F.col("lines")).alias("lines"), *amounts)
     )

@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from starsmith import schemas, session
+from starsmith.incremental import queries as incremental
 from starsmith.matching.candidates import candidate_pairs
 from starsmith.models.recommendations import recommend
-from starsmith.operators.lookup import keeping_lots
+from starsmith.operators.lookup import LookupTable, keeping_lots
 from starsmith.plans import queries as plans
 from starsmith.plans.layers import read_cleansed, read_star
 from starsmith.plans.star import DerivedStar
@@ -137,3 +138,18 @@ def test_totals_are_not_staged_per_customer_and_product(spark, shop_dir):
         totals = star.totals(*groups, revenue="sales_amount")
     assert spark.read.parquet(*totals.inputFiles()).count() == 43 + 40
     assert rows_of(totals) == rows_of(star.totals(*groups, revenue="sales_amount"))
+
+
+def test_restatements_join_the_first_load_once_and_without_its_raw_text(
+    spark, shop_dir, as_if_large, monkeypatch
+):
+    join, joined = LookupTable.join, []
+
+    def watched(table, rows, *arguments):
+        joined.append(rows.columns)
+        return join(table, rows, *arguments)
+
+    monkeypatch.setattr(LookupTable, "join", watched)
+    restated = incremental.revenue_restatements(spark, shop_dir)
+    assert_matches_sql(restated, shop_dir, definition("revenue_restatements"))
+    assert joined == [["record_key", "product_number", "extract_date", "month", "amount"]]
