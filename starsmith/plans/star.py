@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.dates import month_label, month_start
 from starsmith.functions.parsing import as_column
-from starsmith.operators.lookup import LookupTable
+from starsmith.operators.lookup import LookupTable, lookup
 from starsmith.operators.staging import materialize, repeat_rows
 from starsmith.plans.dimensions import DIMENSIONS, Dimension
 from starsmith.schemas import CLEANSED, FACT_SALES, GOLD, PRODUCTS, SALES
@@ -102,6 +102,11 @@ class Star(ABC):
         """
         return (self._lines_by_month if by_month else self.lines)(*FACT_COLUMNS)
 
+    def fact_of_orders(self, orders: DataFrame) -> DataFrame:
+        """The fact rows of the stored ``order_number`` values. No other line meets a dimension."""
+        lines = materialize(lookup(self._order_lines(), orders, "order_number", "left_semi"))
+        return _follow(self._links(FACT_COLUMNS, linked_to=()), lines).select(*FACT_COLUMNS)
+
     def wide(self, by_month: bool = False) -> DataFrame:
         """The ``fact`` as one flat table, with the order month and the commonly used attributes."""
         lines = self._lines_by_month if by_month else self.lines

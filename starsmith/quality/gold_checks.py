@@ -51,6 +51,13 @@ def repeated_business_keys(
     )
 
 
+def orders_with_repeats(star: Star) -> DataFrame:
+    """The fact rows of the orders that repeat a product, found without their customers' keys."""
+    grain = star.lines("order_number", "product_key").dropna()
+    repeated = grain.groupBy(*grain.columns).count().where("count > 1")
+    return star.fact_of_orders(materialize(repeated.select("order_number").distinct()))
+
+
 def grain_breaches(fact: DataFrame) -> DataFrame:
     """Products that one order has on several fact rows; one distinct row means exact repeats."""
     grain = ["order_number", "product_key"]

@@ -149,7 +149,7 @@ def check_business_keys(spark: SparkSession, location: str) -> DataFrame:
 
 def check_fact_grain(spark: SparkSession, location: str) -> DataFrame:
     """Orders that have one product on more than one fact row."""
-    return gold_checks.grain_breaches(read_star(spark, location).fact())
+    return gold_checks.grain_breaches(gold_checks.orders_with_repeats(read_star(spark, location)))
 
 
 def sales_repair_preview(spark: SparkSession, location: str) -> DataFrame:

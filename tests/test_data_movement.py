@@ -153,3 +153,10 @@ def test_restatements_join_the_first_load_once_and_without_its_raw_text(
     restated = incremental.revenue_restatements(spark, shop_dir)
     assert_matches_sql(restated, shop_dir, definition("revenue_restatements"))
     assert joined == [["record_key", "product_number", "extract_date", "month", "amount"]]
+
+
+def test_only_orders_with_a_repeat_get_customer_keys_in_the_grain_check(spark, shop_dir):
+    breaches = quality.check_fact_grain(spark, shop_dir)
+    assert not any(schemas.SALES in file for file in breaches.inputFiles())
+    assert breaches.count() == 3
+    assert_matches_sql(breaches, shop_dir, definition("check_fact_grain"))
