@@ -102,6 +102,10 @@ class Star(ABC):
         """
         return (self._lines_by_month if by_month else self.lines)(*FACT_COLUMNS)
 
+    def line_count(self) -> int:
+        """The number of order lines before any join, for sizing the work on them."""
+        return self._order_lines().count()
+
     def fact_of_orders(self, orders: DataFrame) -> DataFrame:
         """The fact rows of the stored ``order_number`` values. No other line meets a dimension."""
         lines = materialize(lookup(self._order_lines(), orders, "order_number", "left_semi"))

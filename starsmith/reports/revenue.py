@@ -14,6 +14,7 @@ from starsmith.functions.dates import month_label
 from starsmith.operators.staging import materialize, with_distinct_counts
 from starsmith.plans.dimensions import Dimension
 from starsmith.plans.star import Star
+from starsmith.session import tasks_for
 
 _CUBE_FLAGS = {"product_line": "by_line", "category": "by_category", "country": "by_country"}
 
@@ -42,11 +43,14 @@ def revenue_cube(star: Star) -> DataFrame:
     axes = list(_CUBE_FLAGS)
     sums = [F.sum(name).alias(name) for name in ("revenue", "units")]
     marks = {f"orders_{level}": mark for level, mark in enumerate(_first_of_order(axes))}
+    lines = star.lines("order_number", *axes, "sales_amount", "quantity")
+    # Marking holds a task's rows in three sorts at once, so their number must not grow.
+    tasks = tasks_for(lines.sparkSession, star.line_count())
     cells = (
-        star.lines("order_number", *axes, "sales_amount", "quantity")
-        .withColumnsRenamed({"sales_amount": "revenue", "quantity": "units"})
+        lines.withColumnsRenamed({"sales_amount": "revenue", "quantity": "units"})
         .groupBy("order_number", *axes)
         .agg(*sums)
+        .repartition(tasks, "order_number")
         .withColumns(marks)
         .groupBy(*axes)
         .agg(*sums, *(F.count_if(name).alias(name) for name in marks))

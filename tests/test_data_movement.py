@@ -14,6 +14,7 @@ from starsmith.plans import queries as plans
 from starsmith.plans.layers import read_cleansed, read_star
 from starsmith.plans.star import DerivedStar
 from starsmith.quality import queries as quality
+from starsmith.reports import queries as reports
 from starsmith.session import settings
 from starsmith.sql_definitions import definition
 from starsmith.storage.table import Table
@@ -160,3 +161,10 @@ def test_only_orders_with_a_repeat_get_customer_keys_in_the_grain_check(spark, s
     assert not any(schemas.SALES in file for file in breaches.inputFiles())
     assert breaches.count() == 3
     assert_matches_sql(breaches, shop_dir, definition("check_fact_grain"))
+
+
+def test_the_cube_sorts_orders_in_as_many_tasks_as_the_lines_call_for(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    cube = reports.revenue_cube(spark, shop_dir)
+    assert re.search(r"hashpartitioning\(order_number#\d+, 16\), REPARTITION_BY_NUM", plan_of(cube))
+    assert_matches_sql(cube, shop_dir, definition("revenue_cube"))
