@@ -40,9 +40,10 @@ def append_facts(lines: DataFrame, star: DerivedStar, table: Table) -> DataStrea
     to_facts = star.fact_builder()
 
     def append(batch: DataFrame, **notes: Any) -> None:
-        table.append(to_facts(batch), **notes)
+        # A batch computes all columns of its stream on every pass, even in a search for hot keys.
+        table.append(to_facts(clean_sales(batch)), **notes)
 
-    return into_table(clean_sales(lines), table, append)
+    return into_table(lines, table, append)
 
 
 def total_daily_revenue(lines: DataFrame, star: DerivedStar, table: Table) -> DataStreamWriter:

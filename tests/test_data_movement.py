@@ -18,6 +18,8 @@ from starsmith.reports import queries as reports
 from starsmith.session import settings
 from starsmith.sql_definitions import definition
 from starsmith.storage.table import Table
+from starsmith.streaming import queries as streaming
+from starsmith.streaming.sinks import into_table
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -168,3 +170,16 @@ def test_the_cube_sorts_orders_in_as_many_tasks_as_the_lines_call_for(spark, sho
     cube = reports.revenue_cube(spark, shop_dir)
     assert re.search(r"hashpartitioning\(order_number#\d+, 16\), REPARTITION_BY_NUM", plan_of(cube))
     assert_matches_sql(cube, shop_dir, definition("revenue_cube"))
+
+
+def test_a_streamed_fact_is_cleansed_inside_each_batch(spark, shop_dir, monkeypatch):
+    offered = []
+
+    def watched(stream, table, write):
+        offered.append({kind for _, kind in stream.dtypes})
+        return into_table(stream, table, write)
+
+    monkeypatch.setattr("starsmith.streaming.sales.into_table", watched)
+    fact = streaming.stream_fact_sales(spark, shop_dir)
+    assert_matches_sql(fact, shop_dir, definition("fact_sales"))
+    assert offered == [{"string"}]
