@@ -62,13 +62,13 @@ def pack_documents(
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    # A worker keeps its own copy of a broadcast, so the words that it learns outlast the task.
-    known_words = context.broadcast({})
+    # A worker keeps its own copy of a broadcast, so its encoder and words outlast the task.
+    encoders = context.broadcast({})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         if (first := next(batches, None)) is None:
             return
-        encoder = _Encoder(definition.value, end_id, known_words.value)
+        encoder = _kept_encoder(encoders.value, definition.value, end_id)
         first_sequence = TaskContext.get().partitionId() << 32
         packer = _Packer(layout, encoder.ids_ending_in(*_SENTENCE_MARKS), first_sequence)
         yield from packer.pieces(encoder.documents(chain([first], batches)))
@@ -117,7 +117,7 @@ class _Encoder:
     A tokenizer that marks word ends and ignores case and spacing is asked only once for each word.
     """
 
-    def __init__(self, definition: str, end_id: int, known: dict[bytes, bytes]):
+    def __init__(self, definition: str, end_id: int):
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -126,7 +126,7 @@ class _Encoder:
         self._vocabulary = self._tokenizer.get_vocab()
         self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
         self._end = np.array(end_id, _ID).tobytes()
-        self._known = known
+        self._known: dict[bytes, bytes] = {}
         specials = self._tokenizer.get_added_tokens_decoder().values()
         self._specials = [special.content.encode().lower() for special in specials]
         self._word_ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
@@ -187,6 +187,12 @@ class _Encoder:
         return np.insert(codes, letters + 1, ord(" ")).tobytes().split()
 
 
+def _kept_encoder(encoders: dict[int, _Encoder], definition: str, end_id: int) -> _Encoder:
+    if end_id not in encoders:
+        encoders[end_id] = _Encoder(definition, end_id)
+    return encoders[end_id]
+
+
 class _Packer:
     """Cuts a stream of documents into pieces, holding about one horizon of tokens."""
 

@@ -8,8 +8,9 @@ from itertools import accumulate, combinations, groupby, pairwise
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
-from starsmith.llm import queries
+from starsmith.llm import packing, queries
 from starsmith.llm.corpus import read_corpus_table
 from starsmith.llm.packing import Layout, assemble_sequences, cheapest_cuts, pack_documents
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
@@ -99,3 +100,9 @@ def test_a_corpus_is_packed_tightly_with_the_tokenizers_own_ids(spark, medium_di
     tokens = sum(piece.length for piece in pieces)
     assert tokens == sum(map(len, ids.values()))
     assert tokens > 0.98 * 4096 * len({piece.sequence_id for piece in pieces})
+
+
+def test_a_worker_loads_its_tokenizer_once():
+    definition, encoders = Tokenizer(WordLevel({"?": 0}, "?")).to_str(), {}
+    first = packing._kept_encoder(encoders, definition, END)
+    assert packing._kept_encoder(encoders, definition, END) is first
