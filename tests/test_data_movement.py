@@ -183,3 +183,9 @@ def test_a_streamed_fact_is_cleansed_inside_each_batch(spark, shop_dir, monkeypa
     fact = streaming.stream_fact_sales(spark, shop_dir)
     assert_matches_sql(fact, shop_dir, definition("fact_sales"))
     assert offered == [{"string"}]
+
+
+def test_keys_in_any_case_also_take_one_shuffle(spark, shop_dir, extra_shuffles):
+    wide = plans.load_gold_ignore_case(spark, shop_dir)
+    assert_matches_sql(wide, shop_dir, definition("load_gold_ignore_case"))
+    assert extra_shuffles == [False]
