@@ -18,7 +18,7 @@ from starsmith.operators.lookup import LookupTable, lookup
 from starsmith.operators.staging import materialize, repeat_rows
 from starsmith.plans.dimensions import DIMENSIONS, Dimension
 from starsmith.schemas import CLEANSED, FACT_SALES, GOLD, PRODUCTS, SALES
-from starsmith.session import ROWS_PER_TASK, in_parallel, tasks_for
+from starsmith.session import ROWS_PER_TASK, in_parallel, shuffle_partitions, tasks_for
 from starsmith.storage.table import NULL_PART
 from starsmith.storage.warehouse import Warehouse
 
@@ -283,8 +283,10 @@ def _monthly_lots(lines: DataFrame) -> tuple[DataFrame, int] | None:
         return None
     # Only the months that fill several lots have buckets to broadcast.
     later = F.broadcast(buckets.where("lot > 1").drop("count"))
-    lines = lines.join(later, list(cell), "left").withColumn("lot", F.xxhash64("_month", "lot"))
-    return lines.drop(*cell), tasks_for(lines.sparkSession, count)
+    lines = lines.join(later, list(cell), "left").withColumn("lot", F.hash("_month", "lot"))
+    # Given fewer tasks than shuffle partitions, a join would deal the lines anew by its own keys.
+    spark = lines.sparkSession
+    return lines.drop(*cell), max(tasks_for(spark, count), shuffle_partitions(spark))
 
 
 def _as_fact(sales: DataFrame) -> DataFrame:

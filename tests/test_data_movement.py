@@ -189,3 +189,11 @@ def test_keys_in_any_case_also_take_one_shuffle(spark, shop_dir, extra_shuffles)
     wide = plans.load_gold_ignore_case(spark, shop_dir)
     assert_matches_sql(wide, shop_dir, definition("load_gold_ignore_case"))
     assert extra_shuffles == [False]
+
+
+def test_lots_are_kept_however_many_shuffle_partitions_there_are(spark, shop_dir, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": "9"}), keeping_lots(spark):
+        fact = read_star(spark, shop_dir).fact(by_month=True)
+        assert not re.search(SHUFFLE_TO_DIMENSION, plan_of(fact))
+        assert len(re.findall(r"Exchange hashpartitioning\([^\n]*_asked", plan_of(fact))) == 2
+        assert_matches_sql(fact, shop_dir, definition("fact_sales"))
