@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.dates import month_label, month_start
 from starsmith.functions.parsing import as_column
-from starsmith.operators.lookup import LookupTable, lookup
+from starsmith.operators.lookup import Dealing, LookupTable, lookup
 from starsmith.operators.staging import materialize, repeat_rows
 from starsmith.plans.dimensions import DIMENSIONS, Dimension
 from starsmith.schemas import CLEANSED, FACT_SALES, GOLD, PRODUCTS, SALES
@@ -113,7 +113,7 @@ class Star(ABC):
 
     def wide(self, by_month: bool = False) -> DataFrame:
         """The ``fact`` as one flat table, with the order month and the commonly used attributes."""
-        lines = self._lines_by_month if by_month else self.lines
+        lines = self._lines_by_month if by_month else self._flat_lines
         return lines(*FACT_COLUMNS, *_WIDE_ATTRIBUTES).select(
             *FACT_COLUMNS, month_label("order_date").alias("order_month"), *_WIDE_ATTRIBUTES
         )
@@ -128,17 +128,19 @@ class Star(ABC):
 
     def _lines_by_month(self, *columns: str) -> DataFrame:
         links, lines = self._links(columns, linked_to=()), self._order_lines()
-        large = [link.table for link in links if not link.table.is_small]
-        fits_lots = large and not any(table.has_hot_keys for table in large)
-        if fits_lots and (lots := _monthly_lots(lines)):
-            lines, tasks = lots
-            linked = lines.repartition(tasks, "lot")
-            for link in links:
-                linked = link.table.join_in_place(linked, lines, "lot", tasks)
-        else:
+        linked = _follow_in_lots(links, lines, DataFrame.repartition)
+        if linked is None:
             linked = _follow(links, lines).select(*columns, "month").hint("rebalance", "month")
         return linked.select(*columns)
 
+    def _flat_lines(self, *columns: str) -> DataFrame:
+        """As ``lines``, but no line carries one dimension's attributes to the other one."""
+        links, lines = self._links(columns, linked_to=()), self._order_lines()
+        all_large = not any(link.table.is_small for link in links)
+        # The caller runs these joins later, so they can't depend on a setting.
+        linked = _follow_in_lots(links, lines, DataFrame.repartitionById) if all_large else None
+        return (_follow(links, lines) if linked is None else linked).select(*columns)
+
     def _links(self, columns: Sequence[str], linked_to: Collection[Dimension]) -> list[Link]:
         preparations = (
             partial(self.link, dimension, columns, "inner" if dimension in linked_to else "left")
@@ -268,6 +270,19 @@ def _follow(links: Iterable[Link], lines: DataFrame) -> DataFrame:
     return linked
 
 
+def _follow_in_lots(links: Sequence[Link], lines: DataFrame, deal: Dealing) -> DataFrame | None:
+    """The lines dealt into monthly lots and joined there, unless lots are of no use or overflow."""
+    large = [link.table for link in links if not link.table.is_small]
+    fits_lots = large and not any(table.has_hot_keys for table in large)
+    if not (fits_lots and (lots := _monthly_lots(lines))):
+        return None
+    lines, tasks = lots
+    linked = deal(lines, tasks, "lot")
+    for link in links:
+        linked = link.table.join_in_place(linked, lines, "lot", tasks, deal)
+    return linked
+
+
 def _monthly_lots(lines: DataFrame) -> tuple[DataFrame, int] | None:
     """The lines with their ``lot``, a task's worth of one month's orders; and the tasks needed.
 

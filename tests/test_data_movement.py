@@ -197,3 +197,11 @@ def test_lots_are_kept_however_many_shuffle_partitions_there_are(spark, shop_dir
         assert not re.search(SHUFFLE_TO_DIMENSION, plan_of(fact))
         assert len(re.findall(r"Exchange hashpartitioning\([^\n]*_asked", plan_of(fact))) == 2
         assert_matches_sql(fact, shop_dir, definition("fact_sales"))
+
+
+def test_a_published_fact_is_flattened_with_one_shuffle(spark, shop_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr("starsmith.plans.star.ROWS_PER_TASK", 30)
+    wide = plans.load_gold_ignore_case(spark, shop_dir)
+    assert not re.search(r"Exchange [^\n]*[( ](customer|product)_key#", plan_of(wide))
+    assert len(re.findall(r"Exchange [^\n]*\(lot#", plan_of(wide))) == 1
+    assert_matches_sql(wide, shop_dir, definition("load_gold_ignore_case"))
