@@ -145,20 +145,25 @@ def _extend(
     """
     best, outcome = 0.0, (0, 0, 0)
     front, edits = {y - x: x}, 0
+    size, source_size, drop = len(words), len(source), _DROP_EDITS * edit_cost
     while front:
         following: dict[int, int] = {}
+        reach, cost = following.get, edit_cost * edits
         for shift, at in front.items():
-            limit = min(len(words), len(source) - shift)
+            limit = size if size + shift < source_size else source_size - shift
             while at < limit and words[at] == source[at + shift]:
                 at += 1
-            score = at - x - edit_cost * edits
-            if at > limit or score <= best - _DROP_EDITS * edit_cost:
+            score = at - x - cost
+            if at > limit or score <= best - drop:
                 continue
             if score > best:
                 best, outcome = score, (at - x, at + shift - y, edits)
-            for diagonal, reach in ((shift - 1, at + 1), (shift, at + 1), (shift + 1, at)):
-                if following.get(diagonal, -1) < reach:
-                    following[diagonal] = reach
+            if reach(shift - 1, -1) <= at:
+                following[shift - 1] = at + 1
+            if reach(shift, -1) <= at:
+                following[shift] = at + 1
+            if reach(shift + 1, -1) < at:
+                following[shift + 1] = at
         front, edits = following, edits + 1
     return outcome
 

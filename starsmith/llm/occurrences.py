@@ -25,23 +25,26 @@ MANY = 3
 
 _PLACE = [("doc_id", "<i8"), ("position", "<i4"), ("distance", "<i4")]
 _FIRST = np.dtype([*_PLACE, ("uses", "u1"), ("index", "<u4")])
-_OFFER = np.dtype([("key", "<u8"), ("first", _FIRST)])
+_KEY = np.dtype("<u8")
+_OFFER = np.dtype([("key", _KEY), ("first", _FIRST)])
 _BLOCKS = pa.schema({"bucket": pa.int64(), "pack": pa.int64(), "block": pa.binary()})
 _KEYS_PER_BUCKET = 1 << 19
-# Buckets take turns, so that only a part of the offers is on disk at a time.
-_MAX_TURNS = 4
+# Buckets take turns, so that only a part of the offers is on disk at a time. Each turn makes all
+# keys again, and with two the offers already take less room than the join of the answers.
+_MAX_TURNS = 2
 
 
 class Occurrences(NamedTuple):
     """The keys of a pack, equal ones in the order of their places.
 
-    A key that is made of two runs of words has the second at ``distance`` from the first.
+    Each starts ``at`` a word of the pack, whose ``doc_id`` and position there ``place`` tells. A
+    key that is made of two runs of words has the second at ``distance`` from the first.
     """
 
     key: np.ndarray
-    doc_id: np.ndarray
-    position: np.ndarray
+    at: np.ndarray
     distance: np.ndarray
+    place: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def with_first_occurrences(
@@ -58,15 +61,17 @@ def with_first_occurrences(
     turns = min(buckets // shuffle_partitions(packs.sparkSession) + 1, _MAX_TURNS)
 
     def answers_of(turn: int) -> DataFrame:
-        offers = map_rows(packs, partial(_offers, keys_of, range(turn, buckets, turns)), _BLOCKS)
+        due = range(buckets * turn // turns, buckets * (turn + 1) // turns)
+        offers = map_rows(packs, partial(_offers, keys_of, buckets, due), _BLOCKS)
         return stage(offers.groupBy("bucket").applyInArrow(_answers, from_arrow_schema(_BLOCKS)))
 
     def resolve(own: pa.Table, answers: pa.Table) -> pa.Table:
         (pack,) = own.to_pylist()
         found = keys_of(pack)
         leaders, group, uses = _equal_keys(found.key)
-        firsts, elsewhere = _firsts(found, leaders, uses), decoded(_blocks(answers), _FIRST)
-        firsts[group[elsewhere["index"]]] = elsewhere
+        firsts, elsewhere = np.empty(len(leaders), _FIRST), decoded(_blocks(answers), _FIRST)
+        _describe(firsts, found, leaders, np.minimum(uses, MANY))
+        firsts.put(group.take(elsewhere["index"]), elsewhere)
         return task(pack, found, firsts.take(group))
 
     by_pack = union_all(map(answers_of, range(turns))).groupBy("pack")
@@ -75,13 +80,13 @@ def with_first_occurrences(
 
 def encoded(records: np.ndarray) -> bytes:
     """Records with their first bytes together, then their second: that compresses well."""
-    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+    # On a view, tobytes would move one byte at a time.
+    return records.view(np.uint8).reshape(-1, records.itemsize).T.copy().tobytes()
 
 
 def decoded(blocks: Iterable[bytes], kind: np.dtype) -> np.ndarray:
     """The records of any number of encoded blocks."""
-    planes = [np.frombuffer(block, np.uint8).reshape(kind.itemsize, -1) for block in (b"", *blocks)]
-    return np.frombuffer(np.hstack(planes).T.copy(), kind)
+    return _records(_joined(blocks, kind), kind)
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:
@@ -92,31 +97,42 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def _offers(
-    keys_of: Callable[[dict], Occurrences], buckets: range, batches: Iterable[pa.RecordBatch]
+    keys_of: Callable[[dict], Occurrences],
+    buckets: int,
+    due: range,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple]:
+    """Each pack's blocks for the buckets that are ``due``. A bucket holds a range of keys."""
+    lowest, beyond = (-(-(bucket << 32) // buckets) << 32 for bucket in (due.start, due.stop))
     for (pack,) in (some.slice(at, 1).to_pylist() for some in batches for at in range(len(some))):
         found = keys_of(pack)
-        bucket = ((found.key >> 32) * buckets.stop >> 32).astype(np.uint32)
-        due = np.flatnonzero(bucket % buckets.step == buckets.start)
-        leaders, _, uses = _equal_keys(found.key[due])
-        leaders = due[leaders]
-        order = np.argsort(bucket[leaders].astype(np.int64) << 32 | leaders)
-        leaders, offers = leaders[order], np.empty(len(order), _OFFER)
-        offers["key"], offers["first"] = found.key[leaders], _firsts(found, leaders, uses[order])
-        for number, block in _split(bucket[leaders], offers):
+        chosen = np.flatnonzero((found.key >= lowest) & (found.key <= beyond - 1))
+        order, keys = _sorted_keys(found.key.take(chosen))
+        starts = np.flatnonzero(changes(keys))
+        leaders, uses = chosen.take(order.take(starts)), np.empty(len(found.key), np.uint8)
+        uses[leaders] = np.minimum(np.diff(starts, append=len(keys)), MANY)
+        bucket = ((keys.take(starts) >> 32) * buckets >> 32).view(np.int64)
+        dealt = np.sort(bucket << 32 | leaders)
+        leaders, offers = dealt & 0xFFFFFFFF, np.empty(len(dealt), _OFFER)
+        offers["key"] = found.key.take(leaders)
+        _describe(offers["first"], found, leaders, uses.take(leaders))
+        for number, block in _split(dealt >> 32, offers):
             yield number, pack["pack"], block
 
 
 def _answers(bucket: pa.Table) -> pa.Table:
     """For each offer of a key that several packs have, its first place and all its uses."""
     blocks = _blocks(bucket)
-    offers = decoded(blocks, _OFFER)
+    planes = _joined(blocks, _OFFER)
     pack = np.repeat(bucket["pack"].to_numpy(), [len(block) // _OFFER.itemsize for block in blocks])
-    _, group, holders = _equal_keys(offers["key"])
-    shared = np.flatnonzero(holders[group] > 1)
-    offers, group = offers.take(shared)["first"], group[shared]
-
-    earliest, winner = np.full(len(holders), np.iinfo(np.int64).max), np.zeros(len(holders), int)
+    order, keys = _sorted_keys(_records(planes[: _KEY.itemsize], _KEY))
+    opens = changes(keys)
+    repeated = np.flatnonzero(~(opens & np.roll(opens, -1)))
+    dealt = np.sort(order.take(repeated) << 32 | np.cumsum(opens.take(repeated)) - 1)
+    shared, group = dealt >> 32, dealt & 0xFFFFFFFF
+    offers = _records(planes[_KEY.itemsize :].take(shared, axis=1), _FIRST)
+
+    earliest, winner = np.full(len(shared), np.iinfo(np.int64).max), np.zeros(len(shared), int)
     np.minimum.at(earliest, group, doc_id := offers["doc_id"].copy())
     winners = np.flatnonzero(doc_id == earliest[group])
     winner[group[winners]] = winners
@@ -127,21 +143,36 @@ def _answers(bucket: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(by_pack, _BLOCKS)
 
 
+def _sorted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the keys, and the keys in it.
+
+    Sorting numbers is far quicker than sorting indices, so each key's index takes the place of its
+    lowest bits. Keys that differ in those bits alone are put right afterwards.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    ordered = keys.take(order := tagged.view(np.int64))
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        return order.take(again), ordered.take(again)
+    return order, ordered
+
+
 def _equal_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first index of each group of equal keys, each key's group, and the groups' sizes."""
-    order = np.argsort(keys)
-    opens, group = changes(keys[order]), np.empty(len(keys), int)
-    group[order] = np.cumsum(opens) - 1
+    order, ordered = _sorted_keys(keys)
+    opens, group = changes(ordered), np.empty(len(keys), np.int32)
+    group[order] = np.cumsum(opens, dtype=np.int32) - 1
     starts = np.flatnonzero(opens)
-    return np.minimum.reduceat(order, starts), group, np.diff(starts, append=len(keys))
+    return order.take(starts), group, np.diff(starts, append=len(keys))
 
 
-def _firsts(found: Occurrences, leaders: np.ndarray, uses: np.ndarray) -> np.ndarray:
-    firsts = np.empty(len(leaders), _FIRST)
-    for name, _ in _PLACE:
-        firsts[name] = getattr(found, name)[leaders]
-    firsts["uses"], firsts["index"] = np.minimum(uses, MANY), leaders
-    return firsts
+def _describe(into: np.ndarray, found: Occurrences, leaders: np.ndarray, uses: np.ndarray) -> None:
+    into["doc_id"], into["position"] = found.place(found.at.take(leaders))
+    into["distance"], into["uses"], into["index"] = found.distance.take(leaders), uses, leaders
 
 
 def _split(labels: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -150,5 +181,15 @@ def _split(labels: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, bytes
         yield int(labels[start]), encoded(records[start:end])
 
 
+def _joined(blocks: Iterable[bytes], kind: np.dtype) -> np.ndarray:
+    """A row for each byte of the records in some encoded blocks."""
+    planes = [np.frombuffer(block, np.uint8).reshape(kind.itemsize, -1) for block in (b"", *blocks)]
+    return np.hstack(planes)
+
+
+def _records(planes: np.ndarray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(planes.T.copy(), kind)
+
+
 def _blocks(table: pa.Table) -> list[bytes]:
     return table["block"].to_pylist()

@@ -17,10 +17,11 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,19 +129,57 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 class _Words:
-    """The words of a pack, laid end to end. From each, so many are ``left`` in its document."""
+    """The words of a pack, laid end to end."""
 
     def __init__(self, pack: dict):
-        sizes = np.array([len(words) // _WORD.itemsize for words in pack["words"]])
         self.hashes = np.frombuffer(b"".join(pack["words"]), _WORD)
-        self._ids, self._starts = np.array(pack["doc_id"]), np.cumsum(sizes) - sizes
-        self.doc_id = np.repeat(self._ids, sizes)
-        self.position = (np.arange(sizes.sum()) - np.repeat(self._starts, sizes)).astype(np.int32)
-        self.left = np.repeat(sizes, sizes) - self.position
+        self._ids = np.array(pack["doc_id"])
+        self._sizes = np.array([len(words) // _WORD.itemsize for words in pack["words"]], np.int32)
+        self._ends = np.cumsum(self._sizes, dtype=np.int32)
+
+    @cached_property
+    def doc_id(self) -> np.ndarray:
+        """Each word's document."""
+        return np.repeat(self._ids, self._sizes)
+
+    @cached_property
+    def position(self) -> np.ndarray:
+        """Where each word stands in its document."""
+        starts = np.repeat(self._ends - self._sizes, self._sizes)
+        return np.arange(len(starts), dtype=np.int32) - starts
+
+    @cached_property
+    def left(self) -> np.ndarray:
+        """From each word, so many are left in its document."""
+        return np.repeat(self._ends, self._sizes) - np.arange(len(self.hashes), dtype=np.int32)
+
+    def place(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents of some words of the pack, and their positions there."""
+        return self.doc_id.take(at), self.position.take(at)
 
     def index(self, doc_id: np.ndarray, position: np.ndarray) -> np.ndarray:
         """Where words of the documents lie in the pack."""
-        return self._starts[np.searchsorted(self._ids, doc_id)] + position
+        return (self._ends - self._sizes)[np.searchsorted(self._ids, doc_id)] + position
+
+
+class _Origins:
+    """The ``runs`` of a pack's short seeds that have one origin, and their bounds in the pack."""
+
+    def __init__(self, pack: dict):
+        self.runs = decoded([pack["origins"]], _ORIGIN)
+        self.ends = np.cumsum(self.runs["words"])
+        self.starts = self.ends - self.runs["words"]
+
+    def per_word(self, of_runs: np.ndarray) -> np.ndarray:
+        """A value of each run, for each of its words."""
+        return np.repeat(of_runs, self.runs["words"])
+
+    def diagonals(self) -> np.ndarray:
+        """A number for each run, which it shares with those of the same source and shift."""
+        source, shift = self.runs["source_id"], self.runs["shift"]
+        order, numbers = np.lexsort((shift, source)), np.empty(len(source), np.int32)
+        numbers[order] = np.cumsum(changes(source[order], shift[order]))
+        return numbers
 
 
 def _packs(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -164,71 +203,97 @@ def _packs(texts: DataFrame, search: PassageSearch) -> DataFrame:
 def _short_seeds(search: PassageSearch, pack: dict) -> Occurrences:
     words = _Words(pack)
     at = np.flatnonzero(words.left >= search.seed_words)
-    seeds = gram_hashes(words.hashes, search.seed_words)[at]
-    return Occurrences(seeds, words.doc_id[at], words.position[at], np.zeros(len(at), np.int32))
+    seeds = gram_hashes(words.hashes, search.seed_words).take(at)
+    return Occurrences(seeds, at, np.zeros(len(at), np.int32), words.place)
 
 
 def _traced(search: PassageSearch, pack: dict, seeds: Occurrences, firsts: np.ndarray) -> pa.Table:
     """A pack with the ``origins`` of its short seeds, and the number of its long ones."""
     words = _Words(pack)
-    origins, seeded = np.zeros(len(words.hashes), _ORIGIN), words.left >= search.seed_words
-    origins["source_id"] = words.doc_id
-    origins["source_id"][seeded] = firsts["doc_id"]
-    origins["shift"][seeded] = firsts["position"] - seeds.position
-    origins["uses"][seeded] = firsts["uses"]
-    starts = np.flatnonzero(changes(origins["source_id"], origins["shift"], origins["uses"]))
-    origins = origins.take(starts)
-    origins["words"] = np.diff(starts, append=len(seeded))
+    source, there = words.doc_id.copy(), words.position.copy()
+    uses = np.zeros(len(source), np.uint8)
+    for per_word, name in ((source, "doc_id"), (there, "position"), (uses, "uses")):
+        per_word[seeds.at] = firsts[name]
+    fields = source, there - words.position, uses
+    starts = np.flatnonzero(changes(*fields))
+    origins = np.empty(len(starts), _ORIGIN)
+    for name, field in zip(_ORIGIN.names, fields):
+        origins[name] = field.take(starts)
+    origins["words"] = np.diff(starts, append=len(source))
     pack = pack | {"origins": encoded(origins)}
     return pa.Table.from_pylist([pack | {"keys": len(_long_seeds(search, pack).key)}], _TRACED)
 
 
-def _origins(pack: dict) -> list[np.ndarray]:
-    """The source, the shift and the uses of the short seed at each word."""
-    origins = decoded([pack["origins"]], _ORIGIN)
-    return [np.repeat(origins[name], origins["words"]) for name in ("source_id", "shift", "uses")]
+def _long_seeds(search: PassageSearch, pack: dict) -> Occurrences:
+    """The long seeds, except those whose short seeds already lead to their first occurrence.
+
+    All others reach from one run of origins into another, so only the runs' edges are searched.
+    """
+    words, origins = _Words(pack), _Origins(pack)
+    kinds = _common_windows(search, words, origins), _seed_pairs(search, words, origins)
+    return Occurrences(*map(np.concatenate, zip(*kinds)), words.place)
 
 
-def _long_seeds(search: PassageSearch, pack: dict) -> Occurrences:
-    """The long seeds, except those whose short seeds already lead to their first occurrence."""
-    words, (source, shift, uses) = _Words(pack), _origins(pack)
-    at = np.flatnonzero((uses == MANY) & (words.left >= search.min_words))
-    last = at + search.min_words - search.seed_words
-    rare, diagonal = np.cumsum(uses < MANY), np.cumsum(changes(source, shift))
-    at = at[(rare[at] == rare[last]) & (diagonal[at] != diagonal[last])]
-    exact = gram_hashes(words.hashes, search.min_words, at), at, np.zeros(len(at), np.int32)
-    paired = _seed_pairs(search, words, source, shift, uses)
-    keys, at, distance = map(np.concatenate, zip(exact, paired))
-    return Occurrences(keys, words.doc_id[at], words.position[at], distance)
+def _common_windows(
+    search: PassageSearch, words: _Words, origins: _Origins
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key, the index in the pack and a distance of 0 for ``min_words`` of common seeds."""
+    common, last = origins.runs["uses"] == MANY, search.min_words - search.seed_words
+    starts, ends = origins.starts[common], origins.ends[common]
+    rare = np.append(origins.starts[~common], len(words.hashes))
+    next_rare = rare[np.searchsorted(rare, ends)]
+    at = _ranges(np.maximum(starts, ends - last), np.minimum(ends, next_rare - last))
+    at = at[words.left.take(at) >= search.min_words]
+    return gram_hashes(words.hashes, search.min_words, at), at, np.zeros(len(at), np.int32)
 
 
 def _seed_pairs(
-    search: PassageSearch, words: _Words, source: np.ndarray, shift: np.ndarray, uses: np.ndarray
+    search: PassageSearch, words: _Words, origins: _Origins
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The key, the index in the pack and the distance of each pair of short seeds."""
-    places = [np.empty(0, np.int64)]
-    for apart in search.distances:
-        wanted = uses[:-apart] + uses[apart:] >= MANY + 2
-        wanted &= words.left[:-apart] >= apart + search.seed_words
-        wanted &= (source[:-apart] != source[apart:]) | (shift[:-apart] != shift[apart:])
-        places.append(np.flatnonzero(wanted) << 32 | apart)
-    places = np.sort(np.concatenate(places))
-    at, distance = places >> 32, places.astype(np.int32)
-    seeds = gram_hashes(words.hashes, search.seed_words)
-    return seeds[at] + seeds.byteswap()[at + distance], at, distance
+    shared, distances = origins.runs["uses"] > 1, np.array(search.distances, np.int32)
+    starts, ends, farthest = origins.starts[shared], origins.ends[shared], search.distances.stop - 1
+    at = _ranges(np.maximum(starts[:-1], starts[1:] - farthest), ends[:-1])
+    reached = _ranges(starts[1:], np.minimum(ends[1:], ends[:-1] + farthest))
+    seeds, needed = np.zeros(len(words.hashes), np.uint64), np.zeros(len(words.hashes), bool)
+    needed[at] = needed[reached] = True
+    seeds[needed] = gram_hashes(words.hashes, search.seed_words, np.flatnonzero(needed))
+
+    def own(per_word: np.ndarray) -> np.ndarray:
+        return per_word.take(at)[:, None]
+
+    def ahead(per_word: np.ndarray) -> np.ndarray:
+        padded = np.append(per_word, np.zeros(farthest, per_word.dtype))
+        return sliding_window_view(padded, len(distances))[at + search.distances.start]
+
+    uses, diagonal = map(origins.per_word, (origins.runs["uses"], origins.diagonals()))
+    wanted = (own(uses) + ahead(uses) >= MANY + 2) & (own(diagonal) != ahead(diagonal))
+    wanted &= own(words.left) >= distances + search.seed_words
+    keys = ahead(seeds.byteswap())
+    keys += own(seeds)
+    fields = np.broadcast_arrays(keys, at[:, None], distances)
+    return tuple(field[wanted] for field in fields)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start to just before its end."""
+    sizes = np.maximum(ends - starts, 0)
+    firsts = np.repeat((starts - np.cumsum(sizes) + sizes).astype(np.int32), sizes)
+    return firsts + np.arange(len(firsts), dtype=np.int32)
 
 
 def _matches(
     search: PassageSearch, pack: dict, words: _Words, seeds: Occurrences, firsts: np.ndarray
 ) -> Iterator[tuple]:
     """The matches with earlier documents: index in the pack, source, shift, and length."""
-    source, shift, _ = _origins(pack)
+    origins = _Origins(pack)
+    source, shift = (origins.per_word(origins.runs[name]) for name in ("source_id", "shift"))
     at = np.flatnonzero(source != words.doc_id)
     yield at, source[at], shift[at], np.full(len(at), search.seed_words)
 
-    later = np.flatnonzero(firsts["doc_id"] != seeds.doc_id)
-    at, firsts = words.index(seeds.doc_id[later], seeds.position[later]), firsts.take(later)
-    holder, moved = firsts["doc_id"], firsts["position"] - seeds.position[later]
+    later = np.flatnonzero(firsts["doc_id"] != words.doc_id.take(seeds.at))
+    at, firsts = seeds.at[later].astype(np.int64), firsts.take(later)
+    holder, moved = firsts["doc_id"].copy(), firsts["position"] - words.position[at]
     exact = (distance := seeds.distance[later]) == 0
     yield at[exact], holder[exact], moved[exact], np.full(exact.sum(), search.min_words)
     for start, by in ((at, moved), (at + distance, moved + firsts["distance"] - distance)):

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from starsmith.llm.batches import gram_hashes
 from starsmith.llm.chaining import (
     align_chain,
     collinear_chains,
@@ -13,7 +14,14 @@ from starsmith.llm.chaining import (
     may_extend,
     most_edits,
 )
-from starsmith.llm.passages import remove_passages, repeated_passages
+from starsmith.llm.occurrences import MANY, _sorted_keys, changes, encoded
+from starsmith.llm.passages import (
+    _ORIGIN,
+    PassageSearch,
+    _long_seeds,
+    remove_passages,
+    repeated_passages,
+)
 from tests.llm.corpora import ODD_ROWS, documents, made_up_words, odd_documents
 from tests.support import assert_same_rows, rows_of
 
@@ -134,6 +142,50 @@ def test_no_match_that_grows_across_a_flank_is_ruled_out():
     assert not may_extend(np.full((1, flank), -1), np.array([source]), edits).any()
 
 
+def traced_document(runs):
+    """A pack of one made-up document, whose seeds have runs of (source, shift, uses, words)."""
+    origins = np.array([*runs, (9, 0, 0, 4)], _ORIGIN)
+    origins = origins[changes(origins["source_id"], origins["shift"], origins["uses"])]
+    words = np.random.default_rng(0).integers(1 << 32, size=origins["words"].sum(), dtype="u4")
+    pack = {"doc_id": [9], "words": [words.tobytes()], "origins": encoded(origins)}
+    return pack, np.repeat(origins, origins["words"]).tolist()
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_the_edges_of_runs_give_the_long_seeds_of_a_search_at_every_word(seed):
+    rng, choices = random.Random(seed), ([1, 2], [0, 7], [1, 2, 3, 3], [1, 3, 20, 70])
+    pack, origins = traced_document([tuple(map(rng.choice, choices)) for _ in range(40)])
+    expected = []
+    for at, first in enumerate(origins):
+        window = origins[at : at + 46]
+        if {each[2] for each in window} == {MANY} and len({each[:2] for each in window}) > 1:
+            expected.append((at, 0))
+        for apart, second in enumerate(origins[at + 35 : at + 58], 35):
+            if first[2] + second[2] >= MANY + 2 and first[:2] != second[:2]:
+                expected.append((at, apart))
+    found = _long_seeds(PassageSearch(), pack)
+    assert expected and sorted(zip(found.at.tolist(), found.distance.tolist())) == expected
+
+
+def test_words_far_from_the_edge_of_a_run_are_not_hashed_again(monkeypatch):
+    hashed = []
+
+    def watched(*arguments):
+        hashed.append(gram_hashes(*arguments))
+        return hashed[-1]
+
+    monkeypatch.setattr("starsmith.llm.passages.gram_hashes", watched)
+    pack, _ = traced_document([(1, 0, MANY, 5000), (2, 0, MANY, 5000)])
+    assert len(_long_seeds(PassageSearch(), pack).key) == 45 + sum(range(35, 58))
+    assert sum(map(len, hashed)) < 200
+
+
+def test_keys_that_differ_in_their_lowest_bits_alone_are_sorted_too():
+    keys = np.array([2**64 - 1, 3, 2**64 - 2, 1, 3, 2**40, 1], np.uint64)
+    order, ordered = _sorted_keys(keys)
+    assert order.tolist() == [3, 6, 1, 4, 5, 2, 0] and ordered.tolist() == sorted(keys.tolist())
+
+
 def test_a_passage_of_many_documents_gives_one_row_for_each(spark, as_if_large):
     texts = [[f"first{n}", *made_up_words(60, 0), f"last{n}"] for n in range(500)]
     expected = [(n, 0, 1, 61, 1, 61, 1.0) for n in range(1, 500)]
