@@ -250,13 +250,15 @@ def _score_common_tokens(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """All that a task can tell about each text, with the ``rare`` tokens whose counts it lacks."""
     shape, common, network = model.shape, model.common, model.network
     log_mass = np.log(model.symbol_mass)
+    log_sums = texts.sparkSession.sparkContext.broadcast(network.log_sum_table())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = np.append(np.log10(common.value["count"].to_numpy() + shape.smoothing), 0)
         for batch in text_slices(batches, _SLICE_BYTES):
             tokens = _Tokens(batch["text"])
             contexts, symbols = tokens.examples(common.value, shape)
-            log_shares = network.log_probabilities(contexts, symbols) - log_mass[symbols]
+            log_shares = network.log_probabilities(contexts, symbols, log_sums.value)
+            log_shares -= log_mass[symbols]
             ranks = _ranks(tokens.vocabulary, common.value)[tokens.codes]
             rare = np.flatnonzero(ranks < 0)
             rare_bounds = np.searchsorted(rare, tokens.bounds)

@@ -13,6 +13,8 @@ import numpy as np
 # A step learns from so many groups of so many tokens. The tokens of a group share their noise.
 _GROUPS, _GROUP_TOKENS, _NOISE_SAMPLES = 64, 32, 8
 _CONTEXTS_AT_ONCE = 256
+# The sums of so many contexts take 32 MiB.
+_TABULATED_CONTEXTS = 1 << 23
 
 
 @dataclass
@@ -33,25 +35,47 @@ class LogBilinear:
         weights = np.vstack([vectors, np.ones((context, dimensions))])
         return cls(frequencies, weights.astype(np.float32))
 
-    def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    def log_sum_table(self) -> np.ndarray | None:
+        """The logarithm of the normalising sum after every pair of symbols.
+
+        A logit has one term for each preceding symbol, so its exponential is a product of two
+        factors, and all the sums are one product of two matrices. There is no table if contexts
+        aren't pairs, or are too many.
+        """
+        vectors, _, positions = self._tables()
+        if len(positions) != 2 or len(vectors) ** 2 > _TABULATED_CONTEXTS:
+            return None
+        targets = self._biased_targets().astype(np.float64)
+        near, far = ((vectors * position)[:, :-1] for position in positions)
+        far_factors, far_peaks = _exp_below_peaks(targets[:, :-1] @ far.T + targets[:, -1:])
+        table = np.empty((len(vectors), len(vectors)), self.weights.dtype)
+        for start in range(0, len(vectors), _CONTEXTS_AT_ONCE):
+            block = slice(start, start + _CONTEXTS_AT_ONCE)
+            factors, peaks = _exp_below_peaks(targets[:, :-1] @ near[block].T)
+            table[block] = np.log(factors.T @ far_factors) + peaks[:, None] + far_peaks
+        return table
+
+    def log_probabilities(
+        self, contexts: np.ndarray, symbols: np.ndarray, table: np.ndarray | None = None
+    ) -> np.ndarray:
         """The natural logarithm of each symbol's probability after its row of ``contexts``.
 
-        The normalising sum over all symbols is computed once for each different context.
+        The normalising sum over all symbols is read from the ``log_sum_table`` if that is given,
+        and else computed once for each different context.
         """
-        _, targets, _ = self._tables()
+        targets = self._biased_targets()
+        if table is not None:
+            logits = np.einsum("td,td->t", self._predict(contexts)[0], targets.take(symbols, 0))
+            return logits.astype(np.float64) - table[*contexts.T]
         shape = (len(self.frequencies),) * contexts.shape[1]
         different, which = np.unique(np.ravel_multi_index(contexts.T, shape), return_inverse=True)
         predictions, _ = self._predict(np.column_stack(np.unravel_index(different, shape)))
-        targets = targets.copy()
-        targets[:, -1] += np.log(self.frequencies)
 
         log_sums = np.empty(len(different))
         for start in range(0, len(different), _CONTEXTS_AT_ONCE):
             block = slice(start, start + _CONTEXTS_AT_ONCE)
-            logits = targets @ predictions[block].T
-            peaks = logits.max(axis=0)
-            logits -= peaks
-            log_sums[block] = peaks + np.log(np.exp(logits, out=logits).sum(axis=0))
+            shares, peaks = _exp_below_peaks(targets @ predictions[block].T)
+            log_sums[block] = peaks + np.log(shares.sum(axis=0))
         logits = np.einsum("td,td->t", predictions.take(which, 0), targets.take(symbols, 0))
         return logits - log_sums[which]
 
@@ -81,6 +105,11 @@ class LogBilinear:
     def _tables(self) -> list[np.ndarray]:
         return np.split(self.weights, [len(self.frequencies), 2 * len(self.frequencies)])
 
+    def _biased_targets(self) -> np.ndarray:
+        targets = self._tables()[1].copy()
+        targets[:, -1] += np.log(self.frequencies)
+        return targets
+
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         vectors, _, positions = self._tables()
         seen = vectors.take(contexts.T, 0)
@@ -122,5 +151,12 @@ class Trainer:
             self.model.weights += self._rate * gradient / np.sqrt(self._squares)
 
 
+def _exp_below_peaks(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentiate each column in place, relative to its peak; and tell the peaks."""
+    peaks = logits.max(axis=0)
+    logits -= peaks
+    return np.exp(logits, out=logits), peaks
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)

@@ -60,6 +60,27 @@ def test_the_next_symbol_has_a_total_probability_of_one():
     assert chances.reshape(3, 7).sum(axis=1) == pytest.approx(1)
 
 
+def test_tabulated_sums_give_the_probabilities_of_sums_per_context():
+    network, rng = random_network(300), np.random.default_rng(3)
+    contexts, symbols = rng.integers(0, 300, (2000, 2)), rng.integers(0, 300, 2000)
+    tabulated = network.log_probabilities(contexts, symbols, network.log_sum_table())
+    assert tabulated == pytest.approx(network.log_probabilities(contexts, symbols), abs=1e-9)
+
+
+@pytest.mark.parametrize("symbols, context", [(7, 1), (7, 3), (3000, 2)])
+def test_only_a_bounded_number_of_pairs_is_tabulated(symbols, context):
+    assert LogBilinear.untrained(np.full(symbols, 1 / symbols), context, 4).log_sum_table() is None
+
+
+def test_scoring_takes_its_sums_from_the_table(spark, monkeypatch):
+    texts = documents(spark, [(1, "one two three")])
+    model = train_language_model(texts)
+    score, tenfold = score_documents(texts, model).first().score, model.network.log_sum_table()
+    tenfold += math.log(10)
+    monkeypatch.setattr(LogBilinear, "log_sum_table", lambda network: tenfold)
+    assert score_documents(texts, model).first().score == pytest.approx(score - 4)
+
+
 def test_all_texts_together_have_a_probability_of_one(spark):
     training = documents(spark, enumerate(["", "", "", "", "", "a", "b"] * 30))
     model = train_language_model(training, ModelShape(word_symbols=1, ending_symbols=1))
