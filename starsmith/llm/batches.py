@@ -14,6 +14,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _ROWS_AT_ONCE = 512
 
+# Lists of numbers laid end to end, and the bounds of each list among them.
+Lists = tuple[np.ndarray, np.ndarray]
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice's ``text`` exceeds ``max_bytes`` by one document at most."""
@@ -52,6 +55,37 @@ def as_batches(results: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.Re
         yield pa.record_batch(list(zip(*some)), schema=schema)
 
 
+def as_binary(matrix: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the rows between each two bounds."""
+    offsets = (bounds * matrix.shape[1] * matrix.itemsize).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def word_codes(texts: Sequence[bytes]) -> Lists:
+    """A 32-bit hash of each word of each text, for the same words as ``word_hashes`` finds.
+
+    A word of up to 16 bytes is told by its size and its first and last eight, so those words are
+    hashed all at once.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    letters = np.frombuffer(joined, np.uint8)
+    space = (letters == ord(" ")) | ((letters >= ord("\t")) & (letters <= ord("\r")))
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    codes = _mixed(eights[starts] << 8 * np.maximum(8 - sizes, 0).view(np.uint64))
+    codes += sizes.view(np.uint64) * _MULTIPLIER
+    longer = np.flatnonzero(sizes > 8)
+    codes[longer] ^= eights[starts[longer] + sizes[longer] - 8]
+    longest = longer[sizes[longer] > 16]
+    spans = zip(starts[longest].tolist(), sizes[longest].tolist())
+    codes[longest] = hashes_of([joined[start : start + size] for start, size in spans])
+    bounds = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)]))
+    return _mixed(codes).astype("<u4"), bounds
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word: a run without ASCII white space, with A to Z in lower case."""
     return hashes_of(text.encode().lower().split())
@@ -77,3 +111,12 @@ def sorted_set(hashes: np.ndarray) -> np.ndarray:
     """The different values in ascending order."""
     ordered = np.sort(hashes)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, in place: every bit comes to depend on all the others."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        numbers ^= numbers >> shift
+        numbers *= factor
+    numbers ^= numbers >> 31
+    return numbers

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from starsmith.llm.batches import Lists
+
 # An exact match: its start in the text, its start in the source, and its length.
 Anchor = tuple[int, int, int]
 
@@ -14,6 +16,9 @@ Anchor = tuple[int, int, int]
 _DROP_EDITS = 4
 # Matches that lie more words apart are separate passages.
 _MAX_GAP = 100
+# Extensions run side by side for so many edits. The few that go further are made one at a time.
+_JOINT_EDITS = 48
+_WORDS_AT_ONCE = 1 << 16
 
 
 class Passage(NamedTuple):
@@ -85,18 +90,48 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> Iterator[lis
             yield chain[::-1]
 
 
+def align_chains(
+    words: Lists, sources: Lists, chains: Lists, min_words: int, identity: float
+) -> Iterator[tuple[int, Passage]]:
+    """What ``align_chain`` finds along each of many chains, with the number of that chain.
+
+    The first anchors of all chains grow together, and most chains have no other.
+    """
+    anchors, bounds = chains
+    x, y = anchors[bounds[:-1]], anchors[bounds[:-1] + 1]
+    grown, ended = _grow_all(words, sources, x, y, _edit_cost(identity))
+    due = np.flatnonzero(~ended | (np.diff(bounds) > 3) | (grown[:, 1] - grown[:, 0] >= min_words))
+    for number, fields in zip(due.tolist(), grown[due].tolist()):
+        first = Passage(*fields) if ended[number] else None
+        if first and bounds[number + 1] - bounds[number] == 3:
+            yield number, first
+            continue
+        own, source, chain = (
+            numbers[at[number] : at[number + 1]] for numbers, at in (words, sources, chains)
+        )
+        lists = own.tolist(), source.tolist(), chain.reshape(-1, 3).tolist()
+        for passage in align_chain(*lists, min_words, identity, first):
+            yield number, passage
+
+
 def align_chain(
-    words: list[int], source: list[int], chain: Sequence[Anchor], min_words: int, identity: float
+    words: list[int],
+    source: list[int],
+    chain: Sequence[Anchor],
+    min_words: int,
+    identity: float,
+    first: Passage | None = None,
 ) -> list[Passage]:
     """The passages along a chain that have at least ``min_words`` and that ``identity``.
 
     An anchor grows both ways for as long as the identity holds. The next anchor that it doesn't
     cover grows likewise, and the two join if the identity also holds across the gap between them.
+    ``first`` is what the first anchor grows into, if that is known already.
     """
-    edit_cost = 1 / max(1 - identity, 1e-9)
+    edit_cost = _edit_cost(identity)
     backwards = words[::-1], source[::-1]
-    passages: list[Passage] = []
-    for x, y, length in chain:
+    passages = [first] if first else []
+    for x, y, length in chain[len(passages) :]:
         if passages and _covers(passages[-1], words, source, (x, y, length), min_words):
             continue
         left = _extend(*backwards, len(words) - x, len(source) - y, edit_cost)
@@ -136,6 +171,10 @@ def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
     return int(row[-1])
 
 
+def _edit_cost(identity: float) -> float:
+    return 1 / max(1 - identity, 1e-9)
+
+
 def _extend(
     words: list[int], source: list[int], x: int, y: int, edit_cost: float
 ) -> tuple[int, int, int]:
@@ -168,6 +207,79 @@ def _extend(
     return outcome
 
 
+def _grow_all(
+    texts: Lists, sources: Lists, x: np.ndarray, y: np.ndarray, edit_cost: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The fields of the passage around each text's (x, y), and whether both its ends are final."""
+    (words, bounds), (source, source_bounds) = texts, sources
+    at, there = bounds[:-1] + x, source_bounds[:-1] + y
+    backwards = words[::-1].copy(), source[::-1].copy(), len(words) - at, len(source) - there
+    left, left_ended = _extend_all(*backwards, x, y, edit_cost)
+    rooms = bounds[1:] - at, source_bounds[1:] - there
+    right, right_ended = _extend_all(words, source, at, there, *rooms, edit_cost)
+    fields = x - left[0], x + right[0], y - left[1], y + right[1], left[2] + right[2]
+    return np.column_stack(fields), left_ended & right_ended
+
+
+def _extend_all(
+    words: np.ndarray,
+    source: np.ndarray,
+    x: np.ndarray,
+    y: np.ndarray,
+    room: np.ndarray,
+    source_room: np.ndarray,
+    edit_cost: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_extend`` from many points that have so much room, and whether each came to its end.
+
+    The front has a row for each diagonal and a column for each live extension. It holds the words
+    passed, or a negative number where a diagonal is not followed.
+    """
+    best, outcome, ended = np.zeros(len(x)), np.zeros((3, len(x)), int), np.ones(len(x), bool)
+    live, front, edits = np.arange(len(x)), np.zeros((1, len(x)), int), 0
+    while len(live) and edits <= _JOINT_EDITS:
+        row, column = followed = np.nonzero(front >= 0)
+        each, passed = live[column], front[followed]
+        source_passed = passed + row - edits
+        most = np.minimum(room[each] - passed, source_room[each] - source_passed)
+        passed += _equal_words(words, source, x[each] + passed, y[each] + source_passed, most)
+        front[followed] = np.where(most < 0, -1, passed)
+
+        score = np.where(front < 0, -np.inf, front - edit_cost * edits)
+        so_far = np.maximum(np.maximum.accumulate(score), best[live])
+        column = np.flatnonzero(so_far[-1] > best[live])
+        passed = front[row := score[:, column].argmax(axis=0), column]
+        outcome[:, live[column]] = passed, passed + row - edits, np.full(len(column), edits)
+        best[live] = so_far[-1]
+
+        dropped = score <= so_far - _DROP_EDITS * edit_cost
+        going = ~dropped.all(axis=0)
+        padded = np.full((len(front) + 4, going.sum()), -2)
+        padded[2:-2] = np.where(dropped, -2, front)[:, going]
+        front = np.maximum(np.maximum(padded[2:], padded[1:-1]) + 1, padded[:-2])
+        live, edits = live[going], edits + 1
+    ended[live] = False
+    return outcome, ended
+
+
+def _equal_words(
+    words: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """How many words in a row agree from each (x, y), up to its ``most``."""
+    equal, going, width = np.zeros(len(x), int), np.flatnonzero(most > 0), 1
+    going = going[words[x[going]] == source[y[going]]]
+    while len(going):
+        width = min(2 * width, _WORDS_AT_ONCE // len(going) + 1)
+        steps = equal[going, None] + np.arange(width)
+        own = words.take(x[going, None] + steps, mode="clip")
+        same = own == source.take(y[going, None] + steps, mode="clip")
+        same &= steps < most[going, None]
+        whole = same.all(axis=1)
+        equal[going] += np.where(whole, width, same.argmin(axis=1))
+        going = going[whole]
+    return equal
+
+
 def _covers(passage: Passage, words: list, source: list, anchor: Anchor, reach: int) -> bool:
     """Whether a passage holds an anchor, and the words within reach that match along with it."""
     x, y, length = anchor

@@ -3,11 +3,15 @@
 A row for each key would cost far more than the key, so keys travel in binary blocks. Each pack of
 documents offers its different keys to their buckets, and a bucket answers those that several packs
 have. A pack offers a key once however often it holds it, so no frequent key crowds a bucket.
+
+The more buckets there are, the less a pack has for each. So that blocks don't dwindle, neighbouring
+packs then form a lot, which shares its blocks. A pack's ``slot`` is its place in the lot.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsmith.llm.corpus import map_rows, stage
+from starsmith.llm.batches import as_binary
+from starsmith.llm.corpus import stage
 from starsmith.operators.staging import union_all
 from starsmith.session import shuffle_partitions
 
@@ -24,14 +29,18 @@ from starsmith.session import shuffle_partitions
 MANY = 3
 
 _PLACE = [("doc_id", "<i8"), ("position", "<i4"), ("distance", "<i4")]
-_FIRST = np.dtype([*_PLACE, ("uses", "u1"), ("index", "<u4")])
+_FIRST = np.dtype([*_PLACE, ("uses", "u1"), ("slot", "u1"), ("index", "<u4")])
 _KEY = np.dtype("<u8")
 _OFFER = np.dtype([("key", _KEY), ("first", _FIRST)])
-_BLOCKS = pa.schema({"bucket": pa.int64(), "pack": pa.int64(), "block": pa.binary()})
+_BLOCKS = pa.schema({"bucket": pa.int64(), "lot": pa.int64(), "block": pa.binary()})
 _KEYS_PER_BUCKET = 1 << 19
 # Buckets take turns, so that only a part of the offers is on disk at a time. Each turn makes all
 # keys again, and with two the offers already take less room than the join of the answers.
 _MAX_TURNS = 2
+# A lot gains a pack for every so many buckets, until it has as many keys as a task holds with ease.
+_BUCKETS_PER_SLOT = 64
+_KEYS_PER_LOT = 1 << 21
+_LAST_SLOT = np.iinfo(_FIRST["slot"]).max
 
 
 class Occurrences(NamedTuple):
@@ -57,25 +66,35 @@ def with_first_occurrences(
 
     A row has its own number as ``pack``, and as ``keys`` how many ``keys_of`` makes of it.
     """
-    buckets = (packs.agg(F.sum("keys")).first()[0] or 0) // _KEYS_PER_BUCKET + 1
+    keys, count = packs.agg(F.zeroifnull(F.sum("keys")), F.count("*")).first()
+    buckets, blocks = keys // _KEYS_PER_BUCKET + 1, from_arrow_schema(_BLOCKS)
     turns = min(buckets // shuffle_partitions(packs.sparkSession) + 1, _MAX_TURNS)
+    slots = min(buckets // _BUCKETS_PER_SLOT, _KEYS_PER_LOT * count // (keys + 1), _LAST_SLOT) + 1
+    packs = _in_lots(packs, slots)
 
     def answers_of(turn: int) -> DataFrame:
         due = range(buckets * turn // turns, buckets * (turn + 1) // turns)
-        offers = map_rows(packs, partial(_offers, keys_of, buckets, due), _BLOCKS)
-        return stage(offers.groupBy("bucket").applyInArrow(_answers, from_arrow_schema(_BLOCKS)))
+        offers = packs.mapInArrow(partial(_offers, keys_of, buckets, due), blocks)
+        return stage(offers.groupBy("bucket").applyInArrow(_answers, blocks))
 
-    def resolve(own: pa.Table, answers: pa.Table) -> pa.Table:
-        (pack,) = own.to_pylist()
+    def resolve_pack(pack: dict, elsewhere: np.ndarray) -> pa.Table:
         found = keys_of(pack)
         leaders, group, uses = _equal_keys(found.key)
-        firsts, elsewhere = np.empty(len(leaders), _FIRST), decoded(_blocks(answers), _FIRST)
+        firsts = np.zeros(len(leaders), _FIRST)
         _describe(firsts, found, leaders, np.minimum(uses, MANY))
         firsts.put(group.take(elsewhere["index"]), elsewhere)
         return task(pack, found, firsts.take(group))
 
-    by_pack = union_all(map(answers_of, range(turns))).groupBy("pack")
-    return packs.groupBy("pack").cogroup(by_pack).applyInArrow(resolve, from_arrow_schema(schema))
+    def resolve(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        elsewhere = decoded(_blocks(answers), _FIRST)
+        slot = elsewhere["slot"].copy()
+        return pa.concat_tables(
+            resolve_pack(pack, elsewhere.compress(slot == pack["slot"]))
+            for pack in _each_pack(lot.to_batches())
+        )
+
+    by_lot = union_all(map(answers_of, range(turns))).groupBy("lot")
+    return packs.groupBy("lot").cogroup(by_lot).applyInArrow(resolve, from_arrow_schema(schema))
 
 
 def encoded(records: np.ndarray) -> bytes:
@@ -96,35 +115,54 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def _in_lots(packs: DataFrame, slots: int) -> DataFrame:
+    """The packs with their ``lot`` and ``slot``. One with over twice its share opens a lot."""
+    fits = F.col("keys") * slots <= 2 * _KEYS_PER_LOT
+    slot = F.when(fits, F.col("pack") % slots).otherwise(0)
+    return packs.withColumns({"lot": F.col("pack") - slot, "slot": slot})
+
+
+def _each_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (some.slice(at, 1).to_pylist()[0] for some in batches for at in range(len(some)))
+
+
 def _offers(
     keys_of: Callable[[dict], Occurrences],
     buckets: int,
     due: range,
     batches: Iterable[pa.RecordBatch],
-) -> Iterator[tuple]:
-    """Each pack's blocks for the buckets that are ``due``. A bucket holds a range of keys."""
+) -> Iterator[pa.RecordBatch]:
+    """Each lot's blocks for the buckets that are ``due``. A bucket holds a range of keys."""
     lowest, beyond = (-(-(bucket << 32) // buckets) << 32 for bucket in (due.start, due.stop))
-    for (pack,) in (some.slice(at, 1).to_pylist() for some in batches for at in range(len(some))):
+
+    def offers_of(pack: dict) -> np.ndarray:
         found = keys_of(pack)
         chosen = np.flatnonzero((found.key >= lowest) & (found.key <= beyond - 1))
         order, keys = _sorted_keys(found.key.take(chosen))
-        starts = np.flatnonzero(changes(keys))
-        leaders, uses = chosen.take(order.take(starts)), np.empty(len(found.key), np.uint8)
-        uses[leaders] = np.minimum(np.diff(starts, append=len(keys)), MANY)
-        bucket = ((keys.take(starts) >> 32) * buckets >> 32).view(np.int64)
-        dealt = np.sort(bucket << 32 | leaders)
-        leaders, offers = dealt & 0xFFFFFFFF, np.empty(len(dealt), _OFFER)
-        offers["key"] = found.key.take(leaders)
-        _describe(offers["first"], found, leaders, uses.take(leaders))
-        for number, block in _split(dealt >> 32, offers):
-            yield number, pack["pack"], block
+        starts, uses = np.flatnonzero(changes(keys)), np.zeros(len(chosen), np.uint8)
+        uses[order.take(starts)] = np.minimum(np.diff(starts, append=len(keys)), MANY)
+        leading = np.flatnonzero(uses > 0)
+        leaders, offers = chosen.take(leading), np.empty(len(leading), _OFFER)
+        offers["key"], offers["first"]["slot"] = found.key.take(leaders), pack["slot"]
+        _describe(offers["first"], found, leaders, uses.take(leading))
+        # As bytes, records are joined whole rather than field by field.
+        return offers.view(np.uint8)
+
+    for lot, members in groupby(_each_pack(batches), itemgetter("lot")):
+        offers = np.concatenate(list(map(offers_of, members))).view(_OFFER)
+        dealt = ((offers["key"] >> 32) * buckets >> 32 << 32).view(np.int64)
+        dealt |= np.arange(len(dealt))
+        dealt.sort()
+        offers = offers.take(dealt & 0xFFFFFFFF)
+        bucket, blocks = _split(dealt >> 32, offers)
+        yield pa.record_batch([bucket, np.full(len(blocks), lot), blocks], schema=_BLOCKS)
 
 
 def _answers(bucket: pa.Table) -> pa.Table:
     """For each offer of a key that several packs have, its first place and all its uses."""
     blocks = _blocks(bucket)
     planes = _joined(blocks, _OFFER)
-    pack = np.repeat(bucket["pack"].to_numpy(), [len(block) // _OFFER.itemsize for block in blocks])
+    lot = np.repeat(bucket["lot"].to_numpy(), [len(block) // _OFFER.itemsize for block in blocks])
     order, keys = _sorted_keys(_records(planes[: _KEY.itemsize], _KEY))
     opens = changes(keys)
     repeated = np.flatnonzero(~(opens & np.roll(opens, -1)))
@@ -138,9 +176,9 @@ def _answers(bucket: pa.Table) -> pa.Table:
     winner[group[winners]] = winners
     answers = offers.take(winner[group])
     answers["uses"] = np.minimum(np.bincount(group, offers["uses"]), MANY)[group]
-    answers["index"] = offers["index"]
-    by_pack = [{"pack": number, "block": block} for number, block in _split(pack[shared], answers)]
-    return pa.Table.from_pylist(by_pack, _BLOCKS)
+    answers["slot"], answers["index"] = offers["slot"], offers["index"]
+    lot, blocks = _split(lot[shared], answers)
+    return pa.table([pa.nulls(len(blocks), pa.int64()), lot, blocks], schema=_BLOCKS)
 
 
 def _sorted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,10 +213,13 @@ def _describe(into: np.ndarray, found: Occurrences, leaders: np.ndarray, uses: n
     into["distance"], into["uses"], into["index"] = found.distance.take(leaders), uses, leaders
 
 
-def _split(labels: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Each run of equal labels, with the block of its records."""
-    for start, end in pairwise([*np.flatnonzero(changes(labels)).tolist(), len(labels)]):
-        yield int(labels[start]), encoded(records[start:end])
+def _split(labels: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Each run of equal labels, and the block of its records, which are encoded in place."""
+    bounds = np.append(np.flatnonzero(changes(labels)), len(labels))
+    matrix = records.view(np.uint8).reshape(-1, records.itemsize)
+    for start, end in pairwise(bounds.tolist()):
+        matrix[start:end] = matrix[start:end].T.reshape(-1, records.itemsize)
+    return labels[bounds[:-1]], as_binary(matrix, bounds).cast(pa.binary())
 
 
 def _joined(blocks: Iterable[bytes], kind: np.dtype) -> np.ndarray:

@@ -25,8 +25,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsmith.llm.batches import gram_hashes, rows, text_slices, values, word_hashes
-from starsmith.llm.chaining import align_chain, collinear_chains, may_extend, most_edits
+from starsmith.llm.batches import Lists, as_binary, gram_hashes, text_slices, values, word_codes
+from starsmith.llm.chaining import align_chains, collinear_chains, may_extend, most_edits
 from starsmith.llm.corpus import (
     ids_and_texts,
     map_rows,
@@ -174,13 +174,6 @@ class _Origins:
         """A value of each run, for each of its words."""
         return np.repeat(of_runs, self.runs["words"])
 
-    def diagonals(self) -> np.ndarray:
-        """A number for each run, which it shares with those of the same source and shift."""
-        source, shift = self.runs["source_id"], self.runs["shift"]
-        order, numbers = np.lexsort((shift, source)), np.empty(len(source), np.int32)
-        numbers[order] = np.cumsum(changes(source[order], shift[order]))
-        return numbers
-
 
 def _packs(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The hashed words of the documents that can hold a passage, many to a row and sorted by id."""
@@ -188,8 +181,10 @@ def _packs(texts: DataFrame, search: PassageSearch) -> DataFrame:
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _PACK_BYTES):
             pack = {"doc_id": [], "words": [], "keys": 0}
-            for doc_id, text in sorted(rows([batch])):
-                if len(words := word_hashes(text).astype(_WORD)) >= search.min_words:
+            ordered = batch.sort_by("doc_id")
+            codes, bounds = word_codes(ordered["text"].cast(pa.large_binary()).to_pylist())
+            for doc_id, words in zip(values(ordered["doc_id"]), np.split(codes, bounds[1:-1])):
+                if len(words) >= search.min_words:
                     pack["doc_id"].append(doc_id)
                     pack["words"].append(words.tobytes())
                     pack["keys"] += len(words) - search.seed_words + 1
@@ -221,7 +216,9 @@ def _traced(search: PassageSearch, pack: dict, seeds: Occurrences, firsts: np.nd
         origins[name] = field.take(starts)
     origins["words"] = np.diff(starts, append=len(source))
     pack = pack | {"origins": encoded(origins)}
-    return pa.Table.from_pylist([pack | {"keys": len(_long_seeds(search, pack).key)}], _TRACED)
+    traced = search, words, _Origins(pack)
+    keys = len(_window_starts(*traced)) + int(_pair_ranges(*traced)[-1].sum())
+    return pa.Table.from_pylist([pack | {"keys": keys}], _TRACED)
 
 
 def _long_seeds(search: PassageSearch, pack: dict) -> Occurrences:
@@ -238,48 +235,64 @@ def _common_windows(
     search: PassageSearch, words: _Words, origins: _Origins
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The key, the index in the pack and a distance of 0 for ``min_words`` of common seeds."""
+    at = _window_starts(search, words, origins)
+    return gram_hashes(words.hashes, search.min_words, at), at, np.zeros(len(at), np.int32)
+
+
+def _window_starts(search: PassageSearch, words: _Words, origins: _Origins) -> np.ndarray:
     common, last = origins.runs["uses"] == MANY, search.min_words - search.seed_words
     starts, ends = origins.starts[common], origins.ends[common]
     rare = np.append(origins.starts[~common], len(words.hashes))
     next_rare = rare[np.searchsorted(rare, ends)]
     at = _ranges(np.maximum(starts, ends - last), np.minimum(ends, next_rare - last))
-    at = at[words.left.take(at) >= search.min_words]
-    return gram_hashes(words.hashes, search.min_words, at), at, np.zeros(len(at), np.int32)
+    return at[words.left.take(at) >= search.min_words]
 
 
 def _seed_pairs(
     search: PassageSearch, words: _Words, origins: _Origins
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The key, the index in the pack and the distance of each pair of short seeds."""
-    shared, distances = origins.runs["uses"] > 1, np.array(search.distances, np.int32)
-    starts, ends, farthest = origins.starts[shared], origins.ends[shared], search.distances.stop - 1
-    at = _ranges(np.maximum(starts[:-1], starts[1:] - farthest), ends[:-1])
-    reached = _ranges(starts[1:], np.minimum(ends[1:], ends[:-1] + farthest))
+    at, starts, sizes = _pair_ranges(search, words, origins)
+    first, second = np.repeat(at, sizes), _ranges(starts, starts + sizes)
     seeds, needed = np.zeros(len(words.hashes), np.uint64), np.zeros(len(words.hashes), bool)
-    needed[at] = needed[reached] = True
+    needed[at] = needed[second] = True
     seeds[needed] = gram_hashes(words.hashes, search.seed_words, np.flatnonzero(needed))
+    keys = seeds.byteswap().take(second)
+    keys += seeds.take(first)
+    return keys, first, np.subtract(second, first, dtype=np.int32)
 
-    def own(per_word: np.ndarray) -> np.ndarray:
-        return per_word.take(at)[:, None]
 
-    def ahead(per_word: np.ndarray) -> np.ndarray:
-        padded = np.append(per_word, np.zeros(farthest, per_word.dtype))
-        return sliding_window_view(padded, len(distances))[at + search.distances.start]
+def _pair_ranges(
+    search: PassageSearch, words: _Words, origins: _Origins
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each seed and each run that has partners for it: the seed, the first one, their number.
 
-    uses, diagonal = map(origins.per_word, (origins.runs["uses"], origins.diagonals()))
-    wanted = (own(uses) + ahead(uses) >= MANY + 2) & (own(diagonal) != ahead(diagonal))
-    wanted &= own(words.left) >= distances + search.seed_words
-    keys = ahead(seeds.byteswap())
-    keys += own(seeds)
-    fields = np.broadcast_arrays(keys, at[:, None], distances)
-    return tuple(field[wanted] for field in fields)
+    No run holds a seed twice, so going by pairs of runs leaves equal keys in their order.
+    """
+    shared, distances = origins.runs["uses"] > 1, search.distances
+    source, shift, uses = (origins.runs[name][shared] for name in ("source_id", "shift", "uses"))
+    starts, ends, farthest = origins.starts[shared], origins.ends[shared], distances.stop - 1
+    low = np.searchsorted(ends, starts + distances.start, "right")
+    high = np.searchsorted(starts, ends + farthest)
+    own, other = np.repeat(np.arange(len(low)), np.maximum(high - low, 0)), _ranges(low, high)
+    differs = (source[own] != source[other]) | (shift[own] != shift[other])
+    wanted = np.flatnonzero(differs & (uses[own] + uses[other] >= MANY + 2))
+    own, other = own[wanted], other[wanted]
+
+    low = np.maximum(starts[own], starts[other] - farthest)
+    high = np.minimum(ends[own], ends[other] - distances.start)
+    at, other = _ranges(low, high), np.repeat(other, np.maximum(high - low, 0))
+    first = np.maximum(starts.take(other), at + distances.start)
+    last = at + np.minimum(words.left.take(at) - search.seed_words, farthest)
+    return at, first, np.maximum(np.minimum(ends.take(other), last + 1) - first, 0)
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The numbers from each start to just before its end."""
     sizes = np.maximum(ends - starts, 0)
-    firsts = np.repeat((starts - np.cumsum(sizes) + sizes).astype(np.int32), sizes)
-    return firsts + np.arange(len(firsts), dtype=np.int32)
+    numbers = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    numbers += np.arange(len(numbers))
+    return numbers
 
 
 def _matches(
@@ -289,21 +302,32 @@ def _matches(
     origins = _Origins(pack)
     source, shift = (origins.per_word(origins.runs[name]) for name in ("source_id", "shift"))
     at = np.flatnonzero(source != words.doc_id)
-    yield at, source[at], shift[at], np.full(len(at), search.seed_words)
+    yield at, source[at], shift[at], search.seed_words
 
     later = np.flatnonzero(firsts["doc_id"] != words.doc_id.take(seeds.at))
-    at, firsts = seeds.at[later].astype(np.int64), firsts.take(later)
+    at, firsts = seeds.at[later], firsts.take(later)
     holder, moved = firsts["doc_id"].copy(), firsts["position"] - words.position[at]
     exact = (distance := seeds.distance[later]) == 0
-    yield at[exact], holder[exact], moved[exact], np.full(exact.sum(), search.min_words)
+    yield at[exact], holder[exact], moved[exact], search.min_words
     for start, by in ((at, moved), (at + distance, moved + firsts["distance"] - distance)):
         new = np.flatnonzero(~exact & ((holder != source[start]) | (by != shift[start])))
-        yield start[new], holder[new], by[new], np.full(len(new), search.seed_words)
+        yield start[new], holder[new], by[new], search.seed_words
+
+
+def _folded(
+    words: _Words, at: np.ndarray, source: np.ndarray, shift: np.ndarray, length: int
+) -> tuple[np.ndarray, ...]:
+    """Matches of one length, merged where one repeats the one before it or starts a word later."""
+    step = np.diff(at, prepend=0)
+    opens = changes(words.doc_id.take(at), source, shift) | (step < 0) | (step > 1)
+    first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+    return at[first], source[first], shift[first], at[last] - at[first] + length
 
 
 def _exact_runs(words: _Words, matches: Iterable[tuple]) -> np.ndarray:
     """Matches that touch on one diagonal, merged: both ids, both starts, and the length."""
-    at, source, shift, length = map(np.concatenate, zip(*matches))
+    folded = (_folded(words, *some) for some in matches)
+    at, source, shift, length = map(np.concatenate, zip(*folded))
     order = np.lexsort((at, shift, source, words.doc_id[at]))
     at, source, shift, length = (field[order] for field in (at, source, shift, length))
     doc, x = words.doc_id[at], words.position[at]
@@ -350,20 +374,13 @@ def _chains(search: PassageSearch, pack: dict, seeds: Occurrences, firsts: np.nd
     anchors[:, :2] -= np.repeat(starts, np.diff(bounds), axis=0)
     columns = [
         *(first[:, 0], first[:, 1], starts[:, 0], ends[:, 0], starts[:, 1], ends[:, 1]),
-        _as_binary(anchors.astype("<i4"), bounds),
-        _as_binary(flanks.astype(np.uint8), np.arange(len(bounds))),
+        as_binary(anchors.astype("<i4"), bounds),
+        as_binary(flanks.astype(np.uint8), np.arange(len(bounds))),
     ]
     return pa.table(columns, names=_CHAINS.names).cast(_CHAINS)
 
 
-def _as_binary(matrix: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of the rows between each two bounds."""
-    offsets = (bounds * matrix.shape[1] * matrix.itemsize).astype(np.int64)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
-def _as_numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _as_numbers(column: pa.Array) -> Lists:
     """The 32-bit numbers in a binary column, and the bounds of each value among them."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
@@ -399,10 +416,12 @@ def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> Data
         return F.substring("words", F.col(start) * size + 1, (F.col(end) - F.col(start)) * size)
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc_id, source_id, x, _, y, _, anchors, *stretches in rows(batches):
-            own, source = (np.frombuffer(stretch, _WORD).tolist() for stretch in stretches)
-            chain = np.frombuffer(anchors, "<i4").reshape(-1, 3).tolist()
-            for found in align_chain(own, source, chain, search.min_words, search.identity):
+        for batch in filter(len, batches):
+            lists = (_as_numbers(batch[name]) for name in ("own", "source", "anchors"))
+            names = *_PAIR, "start_word", "source_start"
+            places = np.column_stack([batch[name].to_numpy() for name in names])
+            for number, found in align_chains(*lists, search.min_words, search.identity):
+                doc_id, source_id, x, y = places[number].tolist()
                 bounds = (offset + bound for offset, bound in zip((x, x, y, y), found))
                 yield doc_id, source_id, *bounds, found.identity
 

@@ -1,27 +1,42 @@
 """Every long exact repeat is found, edited ones are aligned, and other text is left alone."""
 
 import random
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starsmith.llm.batches import gram_hashes
+from starsmith.llm.batches import gram_hashes, word_codes, word_hashes
 from starsmith.llm.chaining import (
     align_chain,
+    align_chains,
     collinear_chains,
     edit_distance,
     may_extend,
     most_edits,
 )
-from starsmith.llm.occurrences import MANY, _sorted_keys, changes, encoded
+from starsmith.llm.occurrences import (
+    _OFFER,
+    MANY,
+    _in_lots,
+    _offers,
+    _sorted_keys,
+    _split,
+    changes,
+    decoded,
+    encoded,
+)
 from starsmith.llm.passages import (
     _ORIGIN,
     PassageSearch,
     _long_seeds,
+    _short_seeds,
     remove_passages,
     repeated_passages,
 )
+from starsmith.session import settings
 from tests.llm.corpora import ODD_ROWS, documents, made_up_words, odd_documents
 from tests.support import assert_same_rows, rows_of
 
@@ -186,6 +201,89 @@ def test_keys_that_differ_in_their_lowest_bits_alone_are_sorted_too():
     assert order.tolist() == [3, 6, 1, 4, 5, 2, 0] and ordered.tolist() == sorted(keys.tolist())
 
 
+def test_words_hashed_all_at_once_are_told_apart_as_if_hashed_one_by_one():
+    # The words are made up to differ in a single byte, or in their size alone.
+    alike = ["a" * n + odd + "a" * m for n in range(20) for m in range(20) for odd in "aB\0"]
+    texts = ["", " ".join(alike), " \t", "\n".join(alike).swapcase()]
+    texts += ["É é é\xa0é\x1fa\v\f\rA\b \x0e", ""]
+    codes, bounds = word_codes([text.encode() for text in texts])
+    singly = list(map(word_hashes, texts))
+    assert bounds.tolist() == np.cumsum([0, *map(len, singly)]).tolist()
+    hashes = np.concatenate(singly)
+    assert len(set(zip(codes, hashes))) == len(set(codes)) == len(set(hashes)) < len(hashes)
+
+
+def as_lists(lists):
+    flat = list(map(np.ravel, lists))
+    return np.concatenate(flat), np.cumsum([0, *map(len, flat)])
+
+
+@pytest.mark.parametrize("identity", [0.6, 0.8, 1])
+def test_chains_aligned_together_give_the_passages_of_each_alone(identity):
+    rng, cases = random.Random(0), []
+    for _ in range(300):
+        source = rng.choices(range(rng.choice([2, 5, 1000])), k=rng.choice([5, 30, 90, 900]))
+        own, anchors, rate = [], [], rng.choice([0, 0.1, 0.2, 0.4])
+        for at, word in enumerate(source):
+            if anchors and rng.random() < rate:
+                own += rng.choice([[], [-1], [-1, word]])
+            else:
+                anchors.append((len(own), at, 1))
+                own.append(word)
+        cases.append((own, source, sorted(set(rng.choices(anchors, k=rng.choice([1, 1, 4]))))))
+    alone = [(n, one) for n, case in enumerate(cases) for one in align_chain(*case, 20, identity)]
+    assert len(alone) > 50
+    assert list(align_chains(*map(as_lists, zip(*cases)), 20, identity)) == alone
+
+
+def test_lone_anchors_are_not_extended_one_at_a_time(monkeypatch):
+    monkeypatch.delattr("starsmith.llm.chaining._extend")
+    source = list(range(80))
+    cases = [(source[:at] + [-1] + source[at + 1 :], source, [(0, 0, 5)]) for at in range(10, 60)]
+    found = align_chains(*map(as_lists, zip(*cases)), 50, 0.8)
+    assert list(found) == [(n, (0, 80, 0, 80, 1)) for n in range(50)]
+
+
+def test_the_packs_of_a_lot_share_one_block_for_each_bucket():
+    words = np.random.default_rng(0).integers(1 << 32, size=(6, 504), dtype="u4")
+    packs = [
+        {"doc_id": [n], "words": [own.tobytes()], "pack": n, "lot": n - n % 3, "slot": n % 3}
+        for n, own in enumerate(words)
+    ]
+    seeds = partial(_short_seeds, PassageSearch())
+    blocks = pa.Table.from_batches(_offers(seeds, 8, range(8), [pa.RecordBatch.from_pylist(packs)]))
+    assert blocks["bucket"].to_pylist() == [*range(8)] * 2
+    assert blocks["lot"].to_pylist() == [0] * 8 + [3] * 8
+    offers = decoded(blocks["block"].to_pylist(), _OFFER)["first"]
+    expected = [(n, at, n % 3) for n in range(6) for at in range(500)]
+    assert sorted(offers[["doc_id", "position", "slot"]].tolist()) == expected
+
+
+def test_a_pack_with_very_many_keys_joins_no_lot(spark):
+    packs = spark.createDataFrame(enumerate([9, 10**7, 9, 9, 9]), "pack long, keys long")
+    expected = [(0, 0, 0), (1, 1, 0), (2, 0, 2), (3, 3, 0), (4, 3, 1)]
+    assert_same_rows(_in_lots(packs, 3).select("pack", "lot", "slot"), expected)
+
+
+def test_blocks_of_any_size_are_encoded_in_place():
+    labels = np.repeat(np.arange(40), np.arange(1, 41))
+    records = np.frombuffer(random.Random(0).randbytes(len(labels) * _OFFER.itemsize), _OFFER)
+    numbers, blocks = _split(labels, records.copy())
+    assert numbers.tolist() == list(range(40))
+    assert blocks.to_pylist() == [encoded(records[labels == n]) for n in range(40)]
+
+
+def test_lots_change_no_passage(spark, monkeypatch):
+    rng, pool = random.Random(0), made_up_words(600, 0)
+    texts = [pool[at : at + rng.choice([55, 70, 90, 400])] for at in rng.choices(range(500), k=80)]
+    expected = rows_of(repeated_passages(corpus(spark, texts)))
+    for name, value in {"KEYS_PER_BUCKET": 500, "BUCKETS_PER_SLOT": 2, "KEYS_PER_LOT": 600}.items():
+        monkeypatch.setattr(f"starsmith.llm.occurrences._{name}", value)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_same_rows(repeated_passages(corpus(spark, texts)), expected)
+    assert len(expected) > 70
+
+
 def test_a_passage_of_many_documents_gives_one_row_for_each(spark, as_if_large):
     texts = [[f"first{n}", *made_up_words(60, 0), f"last{n}"] for n in range(500)]
     expected = [(n, 0, 1, 61, 1, 61, 1.0) for n in range(1, 500)]
