@@ -7,20 +7,23 @@ program finds the cheapest cuts in linear time.
 """
 
 import os
+import re
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, filterfalse, pairwise
+from itertools import batched, chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starsmith.llm.batches import text_slices
+from starsmith.llm.batches import as_binary, text_slices
 from starsmith.llm.corpus import ids_and_texts, map_rows
 
 _ID = np.dtype("<u4")
@@ -30,8 +33,12 @@ _PIECES = pa.schema(
 )
 _SENTENCE_MARKS = (".", "!", "?")
 _SLICE_BYTES = 1 << 18
+# Words in Arrow take far less memory than the tokenizer's encodings, so more text fits at once.
+_WORD_SLICE_BYTES = 1 << 23
 _REMEMBERED_WORDS = 400_000
 _WORDS_AT_ONCE = 256
+# The small letters of the Latin, Greek and Cyrillic scripts.
+_LETTERS = "".join(filter(str.islower, map(chr, range(0x500))))
 
 
 @dataclass(frozen=True)
@@ -115,6 +122,7 @@ class _Encoder:
     """Turns texts into ids.
 
     A tokenizer that marks word ends and ignores case and spacing is asked only once for each word.
+    Arrow splits the texts, looks their words up and joins the ids, so Python meets only new words.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -126,13 +134,16 @@ class _Encoder:
         self._vocabulary = self._tokenizer.get_vocab()
         self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
         self._end = np.array(end_id, _ID).tobytes()
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
         specials = self._tokenizer.get_added_tokens_decoder().values()
-        self._specials = [special.content.encode().lower() for special in specials]
+        # Case decides what is a special token, and whether a letter merges with its accent.
+        self._case_matters = "|".join([r"[a-z]\p{M}", *(re.escape(s.content) for s in specials)])
         self._word_ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._word_ends[self.ids_ending_in("")] = True
         spaced, *apart = self._encode(["A \t\n b.", "a", "b", "."])
         self._by_word = bool(self._word_end) and spaced == b"".join(apart)
+        self._parted = self._parted_pairs() if self._by_word else None
 
     def ids_ending_in(self, *marks: str) -> list[int]:
         """The ids of the tokens that close a word with one of these marks."""
@@ -141,50 +152,93 @@ class _Encoder:
 
     def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """Each document's id and token ids."""
-        encode = self._encode_by_word if self._by_word else self._encode
-        for batch in text_slices(batches, _SLICE_BYTES):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+        slices = text_slices(batches, _SLICE_BYTES)
+        if self._by_word:
+            slices = _gathered(slices, _WORD_SLICE_BYTES)
+        for rows in slices:
+            if self._by_word:
+                encoded = self._encode_by_word(rows["text"])
+            else:
+                encoded = self._encode(rows["text"].to_pylist())
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded):
                 yield doc_id, np.frombuffer(ids + self._end, _ID)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, texts: Sequence[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
 
-    def _encode_by_word(self, texts: list[str]) -> list[bytes]:
-        split = list(map(self._words, texts))
-        new = list(map(bytes.decode, set(filterfalse(self._known.__contains__, chain(*split)))))
-        others = list(filterfalse(str.isalpha, new))
-        self._known.update(zip(map(str.encode, others), self._encode(others)))
-        for words in batched(filter(str.isalpha, new), _WORDS_AT_ONCE):
-            self._known.update(zip(map(str.encode, words), self._encode_joined(words)))
-
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+    def _parted_pairs(self) -> str | None:
+        """A pattern for a letter and a punctuation mark between which the tokenizer ends a word."""
+        letters = "".join(letter for letter in _LETTERS if self._sets_apart(letter, "."))
+        marks = "".join(mark for mark in punctuation if self._sets_apart("a", mark + "a"))
+        return f"([{letters}])([{re.escape(marks)}])" if letters and marks else None
+
+    def _sets_apart(self, left: str, right: str) -> bool:
+        """Whether both have ids, and a space between them changes none."""
+        together, *apart = self._encode([left + right, left, right])
+        return all(apart) and together == b"".join(apart)
+
+    def _encode_by_word(self, texts: pa.ChunkedArray) -> list[bytes]:
+        words = self._words(texts.cast(pa.large_string()).combine_chunks())
+        ids = pa.ListArray.from_arrays(words.offsets, self._look_up(words.flatten()))
+        return pc.binary_join(ids, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words are numbered as they first appear, the known ones first."""
+        known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = self._known_ids
+        if len(numbered.dictionary) > known:
+            ids = pa.concat_arrays([ids, self._encode_new(numbered.dictionary[known:])])
         # Frequent words are met first, so the latest are the ones to forget.
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
-        return encoded
-
-    def _encode_joined(self, words: Sequence[str]) -> list[bytes]:
+        self._known_words = numbered.dictionary[:_REMEMBERED_WORDS]
+        self._known_ids = ids[:_REMEMBERED_WORDS]
+        return ids.take(numbered.indices[known:])
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The tokenizer's ids for each word. Those of letters alone are handed over together."""
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        strings = words.to_numpy(zero_copy_only=False)
+        parts = [
+            *map(self._encode_singly, batched(strings[~plain], _WORDS_AT_ONCE)),
+            *map(self._encode_joined, batched(strings[plain], _WORDS_AT_ONCE)),
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable")))
+
+    def _encode_singly(self, words: Sequence[str]) -> pa.Array:
+        return pa.array(self._encode(words), pa.large_binary())
+
+    def _encode_joined(self, words: Sequence[str]) -> pa.Array:
         """Encode words as one text, which is twice as fast, and take that apart at the word ends.
 
         Every word has at least one end, so if the total is right, each has just one.
         """
-        (ids,) = self._encode([" ".join(words)])
-        ends = (np.flatnonzero(self._word_ends[np.frombuffer(ids, _ID)]) + 1) * _ID.itemsize
+        ids = np.frombuffer(self._encode([" ".join(words)])[0], _ID)
+        ends = np.flatnonzero(self._word_ends[ids]) + 1
         if len(ends) != len(words):
-            return self._encode(list(words))
-        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
-
-    def _words(self, text: str) -> list[bytes]:
-        """Words in lower case, with the commas and full stops after their letters set apart."""
-        lowered = text.encode().lower()
-        if any(special in lowered for special in self._specials):
-            # Whether that is a special token depends on its case.
-            return text.encode().split()
-        codes = np.frombuffer(lowered, np.uint8)
-        before = np.flatnonzero((codes[1:] == ord(",")) | (codes[1:] == ord(".")))
-        letters = before[(codes[before] >= ord("a")) & (codes[before] <= ord("z"))]
-        return np.insert(codes, letters + 1, ord(" ")).tobytes().split()
+            return self._encode_singly(words)
+        return as_binary(ids[:, None], np.append(0, ends))
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """Words in lower case, with the punctuation after their letters set apart."""
+        spaced = pc.ascii_lower(texts)
+        if self._parted:
+            spaced = pc.replace_substring_regex(spaced, self._parted, r"\1 \2")
+        as_written = pc.match_substring_regex(texts, self._case_matters, ignore_case=True)
+        return pc.ascii_split_whitespace(pc.if_else(as_written, texts, spaced))
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
+    """Neighbouring batches as tables, of which all but the last just reach ``min_bytes``."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _kept_encoder(encoders: dict[int, _Encoder], definition: str, end_id: int) -> _Encoder:

@@ -2,13 +2,18 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import accumulate, combinations, groupby, pairwise
+from string import punctuation, whitespace
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import Whitespace
 
 from starsmith.llm import packing, queries
 from starsmith.llm.corpus import read_corpus_table
@@ -28,6 +33,15 @@ def ids_of(binary):
     return np.frombuffer(binary, "<u4").tolist()
 
 
+def encoder_of(file):
+    return packing._Encoder(Tokenizer.from_file(file).to_str(), END)
+
+
+def encoded_by(encoder, texts):
+    batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(7)
+    return [ids for _, ids in encoder.documents(batches)]
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_the_cuts_are_the_cheapest_of_all_possible_ones(seed):
     rng, window = random.Random(seed), 10
@@ -106,3 +120,47 @@ def test_a_worker_loads_its_tokenizer_once():
     definition, encoders = Tokenizer(WordLevel({"?": 0}, "?")).to_str(), {}
     first = packing._kept_encoder(encoders, definition, END)
     assert packing._kept_encoder(encoders, definition, END) is first
+
+
+def test_known_words_become_no_python_objects():
+    encoder, texts = encoder_of(queries.tokenizer_file()), ["to be or not to be " * 50_000]
+    encoded_by(encoder, texts)
+    tracemalloc.start()
+    try:
+        (ids,) = encoded_by(encoder, texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == 300_001
+    assert peak < 4 * ids.nbytes
+
+
+@pytest.mark.parametrize("word", ["tea", "café", "чай"])
+def test_a_word_is_tokenized_once_whatever_mark_follows_it(word):
+    encoder = encoder_of(queries.tokenizer_file())
+    encoder._encode = Mock(wraps=encoder._encode)
+    for mark in punctuation:
+        encoded_by(encoder, [word + mark])
+    asked = [text for call in encoder._encode.call_args_list for text in call.args[0]]
+    assert " ".join(asked).count(word) == 1
+
+
+def test_ids_stay_the_tokenizers_own_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(packing, "_WORD_SLICE_BYTES", 2000)
+    # Garbled text, made up for this test.
+    scraps = [*punctuation, *whitespace, *"asStJWéÉßİıΣςя数1²\u030a\u030c\u0338\xa0\x85\x1c\x00"]
+    scraps += ["the", "It", "'s", "'ll", " "] * 8 + ["<|endoftext|>", "<|EndOfText|>"]
+    rng, file = random.Random(0), queries.tokenizer_file()
+    texts = ["".join(rng.choices(scraps, k=rng.randrange(20))) for _ in range(3000)] + ["J\u030c"]
+    encoder = encoder_of(file)
+    assert list(map(ids_of, encoded_by(encoder, texts))) == encoded(texts, file)
+    assert len(encoder._known_words) == 50
+
+
+def test_a_mark_that_the_tokenizer_keeps_inside_words_stays_there(tmp_path):
+    tokenizer, file = Tokenizer.from_file(queries.tokenizer_file()), str(tmp_path / "words.json")
+    tokenizer.pre_tokenizer = Whitespace()
+    tokenizer.save(file)
+    texts = ["snake_case, kebab-case and trailing_ marks!"]
+    assert list(map(ids_of, encoded_by(encoder_of(file), texts))) == encoded(texts, file)
