@@ -13,6 +13,7 @@ from starsmith.plans.dimensions import DIMENSIONS, Dimension
 from starsmith.plans.loads import loading
 from starsmith.plans.star import (
     SALES_CHECKSUMS,
+    SALES_VERSION,
     DerivedStar,
     PublishedStar,
     fact_part,
@@ -61,7 +62,8 @@ def update_star(load: Load, cleansed: Mapping[str, DataFrame]) -> None:
         with load.step("gold", FACT_SALES) as record, keeping_lots(warehouse.spark):
             due = {**cleansed, SALES: sales.where(fact_part().isin(sorted(months)))}
             rows = DerivedStar(due, stored, old.ignore_case).fact(by_month=True)
-            fact.exchange(months, rows, gather=False, **notes, **{SALES_CHECKSUMS: checksums})
+            notes |= {SALES_CHECKSUMS: checksums, SALES_VERSION: None}
+            fact.exchange(months, rows, gather=False, **notes)
             record["row_count"] = fact.read().count()
 
 

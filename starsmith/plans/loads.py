@@ -13,7 +13,13 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.incremental.current import CURRENT, MergedTable, merged_tables, with_merged_changes
+from starsmith.incremental.current import (
+    CURRENT,
+    CURRENT_SALES,
+    MergedTable,
+    merged_tables,
+    with_merged_changes,
+)
 from starsmith.operators.lookup import keeping_lots
 from starsmith.operators.staging import union_all
 from starsmith.plans.cleansing import cleanse
@@ -23,6 +29,7 @@ from starsmith.plans.star import (
     BY_ORDER_MONTH,
     IGNORE_CASE,
     SALES_CHECKSUMS,
+    SALES_VERSION,
     DerivedStar,
     PublishedStar,
     sales_checksums,
@@ -105,11 +112,16 @@ def load_gold(
     The fact is keyed from the stored dimensions, notes which of their versions it used, and is
     divided by order month. With ``ignore_case``, text keys match whatever their case.
     """
-    warehouse = load.warehouse
+    warehouse, sales_version = load.warehouse, None
     if cleansed is None:
         cleansed = with_merged_changes(warehouse, loaded_layer(warehouse, "silver"))
+        layer = CURRENT if CURRENT_SALES.is_started(warehouse) else "silver"
+        sales_version = [layer, warehouse.table(layer, SALES).version().number]
 
     def sum_months() -> dict[str, str]:
+        built_on = warehouse.table("gold", FACT_SALES).version().notes
+        if sales_version and built_on.get(SALES_VERSION) == sales_version:
+            return built_on[SALES_CHECKSUMS]
         return {} if load.has_completed("gold", FACT_SALES) else sales_checksums(cleansed[SALES])
 
     with loading(load, "gold"), in_background(warehouse.spark, sum_months) as checksums:
@@ -119,7 +131,7 @@ def load_gold(
         notes = {name: table.version().number for name, table in tables.items()}
         stored = {name: table.read(notes[name]) for name, table in tables.items()}
         notes |= {IGNORE_CASE: ignore_case, "part_expression": BY_ORDER_MONTH}
-        notes[SALES_CHECKSUMS] = checksums
+        notes |= {SALES_CHECKSUMS: checksums, SALES_VERSION: sales_version}
         fact = partial(DerivedStar(cleansed, stored, ignore_case).fact, by_month=True)
         with keeping_lots(warehouse.spark):
             load.refresh("gold", FACT_SALES, fact, gather=False, **notes)

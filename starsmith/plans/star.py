@@ -26,6 +26,8 @@ FACT_COLUMNS = tuple(GOLD[FACT_SALES].names)
 BY_ORDER_MONTH = "substring(CAST(order_date AS STRING), 1, 7)"
 # Notes on a stored fact: how its keys were matched, and which order lines each month was made of.
 IGNORE_CASE, SALES_CHECKSUMS = "ignore_case", "sales_checksums"
+# The note of the stored version of the order lines that those checksums describe, if it is known.
+SALES_VERSION = "sales_version"
 
 _LOT_BUCKETS = 1024
 _LARGEST_BUCKET = 4 * ROWS_PER_TASK

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.amounts import total
 from starsmith.operators.staging import union_all
-from starsmith.plans.dimensions import CUSTOMER, PRODUCT, Dimension
+from starsmith.plans.dimensions import CUSTOMER, PRODUCT
 from starsmith.plans.star import Star
 from starsmith.storage.audit import Load
 from starsmith.storage.warehouse import Warehouse
@@ -68,24 +68,23 @@ def sales_by_key(star: Star) -> DataFrame:
 
     Across a reload, the surrogate keys may move but the figures of a business key must not.
     """
-
-    def totals(label: str, dimension: Dimension) -> DataFrame:
-        names = star.dimension(dimension).select(dimension.key, dimension.business_key)
-        return (
-            star.lines(dimension.key, "sales_amount")
-            .groupBy(dimension.key)
-            .agg(F.count("*").alias("line_count"), total("sales_amount").alias("revenue"))
-            .join(names, dimension.key, "left")
-            .select(
-                F.lit(label).alias("dimension"),
-                F.col(dimension.key).alias("surrogate_key"),
-                F.col(dimension.business_key).cast("string").alias("business_key"),
-                "line_count",
-                "revenue",
-            )
-        )
-
-    return totals("customer", CUSTOMER).union(totals("product", PRODUCT))
+    dimensions = {"customer": CUSTOMER, "product": PRODUCT}
+    keys, group = [d.key for d in dimensions.values()], ["position", "surrogate_key"]
+    names = union_all(
+        star.dimension(dimension)
+        .select(F.lit(position), dimension.key, F.col(dimension.business_key).cast("string"))
+        .toDF(*group, "business_key")
+        for position, dimension in enumerate(dimensions.values())
+    )
+    label = F.lit(list(dimensions))[F.col("position")]
+    return (
+        star.lines(*keys, "sales_amount")
+        .select(F.posexplode(F.array(*keys)).alias(*group), "sales_amount")
+        .groupBy(*group)
+        .agg(F.count("*").alias("line_count"), total("sales_amount").alias("revenue"))
+        .join(names, group, "left")
+        .select(label.alias("dimension"), "surrogate_key", "business_key", "line_count", "revenue")
+    )
 
 
 def _null_cells(rows: DataFrame) -> Column:

@@ -1,5 +1,6 @@
 """One warehouse that is kept: whichever jobs run on it, in whichever order, its star is right."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -9,22 +10,24 @@ from pyspark.errors import PySparkException
 from starsmith import schemas
 from starsmith.clock import AS_OF
 from starsmith.incremental.nightly import update_warehouse
+from starsmith.incremental.star import update_star
 from starsmith.plans import loads, queries
 from starsmith.plans.dimensions import CUSTOMER, DIMENSIONS
 from starsmith.plans.layers import read_cleansed
-from starsmith.plans.star import PublishedStar
+from starsmith.plans.star import SALES_CHECKSUMS, PublishedStar, sales_checksums
+from starsmith.plans.summaries import sales_by_key
 from starsmith.quality import queries as checks
 from starsmith.quality.suites import validate
 from starsmith.reports.queries import monthly_sales_trend
 from starsmith.sources.delivery import feed_folders
 from starsmith.sources.tables import read_changes, read_sources
-from starsmith.sql_definitions import expand
+from starsmith.sql_definitions import definition, expand
 from starsmith.storage.audit import Load
 from starsmith.storage.warehouse import IncompleteLayerError
 from starsmith.streaming.ingest import ingest_feeds
 from starsmith.streaming.sinks import drain
 from tests.example import CSV_LINES, header, write_landing
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, plan_of, rows_of
 from tests.test_loads import with_failing_sales
 
 REVENUE_BY_NAME = """
@@ -126,6 +129,41 @@ def test_a_source_is_refreshed_alone_and_a_failed_refresh_does_not_show(spark, w
     assert unused and not any(Path(folder).name in needed for folder in unused)
 
 
+def test_order_lines_get_new_checksums_only_if_they_may_have_changed(
+    spark, warehouse, landing, monkeypatch
+):
+    passes = []
+
+    def watched(sales):
+        passes.append(sales)
+        return sales_checksums(sales)
+
+    def passes_to_refresh(source):
+        passes.clear()
+        loads.refresh_source(warehouse, source, landing[source], AS_OF)
+        noted = warehouse.table("gold", schemas.FACT_SALES).note(SALES_CHECKSUMS)
+        assert noted == sales_checksums(read_cleansed(spark, warehouse.folder.path)[schemas.SALES])
+        return len(passes)
+
+    monkeypatch.setattr(loads, "sales_checksums", watched)
+    loads.load_gold(Load(warehouse))
+    assert passes_to_refresh(schemas.CUSTOMERS) == 0
+    add_file(landing, schemas.SALES, "FILE,KITE,1,20240301,0,0,4,1,4")
+    assert passes_to_refresh(schemas.SALES) == 1
+    cleansed = read_cleansed(spark, warehouse.folder.path)
+    update_star(Load(warehouse), cleansed | {schemas.SALES: cleansed[schemas.SALES].limit(0)})
+    assert sales_by_key(PublishedStar(warehouse)).isEmpty()
+    assert passes_to_refresh(schemas.PRODUCTS) == 1
+
+
+def test_sales_are_totalled_by_both_keys_in_one_pass(spark, awkward_dir, warehouse):
+    loads.load_from_raw(warehouse, read_sources(spark, awkward_dir), AS_OF)
+    totals = sales_by_key(PublishedStar(warehouse))
+    assert len(re.findall(r"FileScan [^\n]*sales_amount", plan_of(totals))) == 1
+    assert totals.where("surrogate_key IS NULL").count() == 2
+    assert_matches_sql(totals, awkward_dir, definition("sales_by_key"))
+
+
 def test_a_star_whose_first_load_failed_cannot_be_read(spark, warehouse, landing):
     location = warehouse.folder.path
     with pytest.raises(PySparkException):
