report_products: shuffle the order lines once, by product

Symptom: With dimensions too large to broadcast, the report shuffled more than ten times the bytes that it read.
Evidence: On 4.0 million order lines, five shuffles of nearly every line wrote 427 of 586 MB: one to the products, two to the customers and one for each distinct count.
Fix: The lines are dealt once into small lots of whole products, get their dimension rows there and are counted there. A lot that a best seller would crowd is spread out, and only its values are shuffled again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1508 -> 918 s, shuffle 5.21 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.14 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 419 -> 503 MB; at 6 GB of input CPU 5309 -> 4011 s, shuffle 42.65 -> 22.17 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 7.76 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 638 -> 738 MB; with hot keys, at 1 GB of input CPU 1011 -> 898 s, shuffle 4.88 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.11 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 419 -> 503 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsmith.storage.files import PARQUET_OPTIONS
@@ -52,10 +52,27 @@ def with_distinct_counts(
     """Per non-null ``key``: the different values of each ``counted`` column, and the ``measures``.
 
     Given several distinct counts at once, Spark copies every row for each of them, at full width.
-    Here each count reads just its two columns, and folds repeats before its shuffle.
+    Here each count reads just its two columns, and folds repeats before its shuffle. Rows that
+    come in lots by the key, with a ``lot`` and ``is_split``, are counted where they lie.
     """
-    groups = rows.where(F.isnotnull(key)).groupBy(key)
+    rows = rows.where(F.isnotnull(key))
+    if {"lot", "is_split"} <= set(rows.columns):
+        return _counted_in_lots(rows, key, counted, *measures)
+    groups = rows.groupBy(key)
     first, *others = (F.count_distinct(column).alias(name) for name, column in counted.items())
     totals = groups.agg(first, *measures)
     joined = reduce(lambda so_far, count: so_far.join(groups.agg(count), key), others, totals)
     return joined.select(key, *counted, *totals.columns[2:])
+
+
+def _counted_in_lots(
+    rows: DataFrame, key: str, counted: Mapping[str, str], *measures: Column
+) -> DataFrame:
+    """A key in one lot marks the first row of each value. Only split keys shuffle their values."""
+    is_split, counts = F.col("is_split"), []
+    for name, column in counted.items():
+        value, in_lot = F.col(column), Window.partitionBy(key, "lot").orderBy(column)
+        # Nulls sort first, so they never differ from what precedes them.
+        rows = rows.withColumn(name, ~is_split & ~value.eqNullSafe(F.lag(value).over(in_lot)))
+        counts.append((F.count_if(name) + F.count_distinct(F.when(is_split, value))).alias(name))
+    return rows.groupBy(key).agg(*counts, *measures)

@@ -16,7 +16,7 @@ from starsmith.functions.dates import month_label, month_start
 from starsmith.functions.parsing import as_column
 from starsmith.operators.lookup import Dealing, LookupTable, lookup
 from starsmith.operators.staging import materialize, repeat_rows
-from starsmith.plans.dimensions import DIMENSIONS, Dimension
+from starsmith.plans.dimensions import DIMENSIONS, PRODUCT, Dimension
 from starsmith.schemas import CLEANSED, FACT_SALES, GOLD, PRODUCTS, SALES
 from starsmith.session import ROWS_PER_TASK, in_parallel, shuffle_partitions, tasks_for
 from starsmith.storage.table import NULL_PART
@@ -29,8 +29,13 @@ IGNORE_CASE, SALES_CHECKSUMS = "ignore_case", "sales_checksums"
 # The note of the stored version of the order lines that those checksums describe, if it is known.
 SALES_VERSION = "sales_version"
 
+# Order lines that have their ``lot``, and the tasks needed; or None if they don't fit into lots.
+_Lots = tuple[DataFrame, int] | None
+
 _LOT_BUCKETS = 1024
 _LARGEST_BUCKET = 4 * ROWS_PER_TASK
+# The share of a task's rows above which a lot of whole keys is split.
+_CROWDED_SHARE = 0.5
 _FACT_NAMES = {
     "sls_ord_num": "order_number",
     "sls_order_dt": "order_date",
@@ -59,6 +64,8 @@ class Link:
 class Star(ABC):
     """What reports read, whether the star is stored or worked out on the fly."""
 
+    ignore_case: bool
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
 
@@ -66,14 +73,29 @@ class Star(ABC):
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The rows of ``CUSTOMER`` or ``PRODUCT``."""
 
-    def lines(self, *columns: str, linked_to: Collection[Dimension] = ()) -> DataFrame:
+    def lines(
+        self,
+        *columns: str,
+        linked_to: Collection[Dimension] = (),
+        lots_by: Column | str | None = None,
+    ) -> DataFrame:
         """One row per fact row, with any columns of the fact and of its two dimensions.
 
         There is also ``month``, the first day of the order's month. Ask only for the columns you
         need: the work done follows from them. Rows that lack a dimension in ``linked_to`` are left
         out.
+
+        ``lots_by`` is a value of the order lines that the caller will group by. Where that spares
+        them the shuffles to large dimensions, the lines are dealt into lots by it and stay there.
+        They then also have their ``lot``, and ``is_split`` if their group may lie in several.
         """
-        return _follow(self._links(columns, linked_to), self._order_lines()).select(*columns)
+        links, lines = self._links(columns, linked_to), self._order_lines()
+        if lots_by is not None and links and not linked_to:
+            make_lots = partial(self._keyed_lots, lots_by, ["order_number", links[0].column])
+            linked = _follow_in_lots(links, lines, DataFrame.repartitionById, make_lots)
+            if linked is not None:
+                return linked.select(*columns, "lot", "is_split")
+        return _follow(links, lines).select(*columns)
 
     def totals(
         self, *by: str, linked_to: Collection[Dimension] = (), **measures: Column | str
@@ -96,13 +118,17 @@ class Star(ABC):
             lines, links = materialize(add_up(lines, [last.column, *known])), [last]
         return add_up(_follow(links, lines), by)
 
-    def fact(self, by_month: bool = False) -> DataFrame:
+    def fact(self, by_month: bool = False, by_product: bool = False) -> DataFrame:
         """The sales fact.
 
         With ``by_month``, each task holds few months, ready to be written to a folder per month.
         Under ``keeping_lots``, that takes one shuffle of the lines however large the dimensions.
+        With ``by_product`` instead, the rows may come in lots of whole products; see ``lines``.
         """
-        return (self._lines_by_month if by_month else self.lines)(*FACT_COLUMNS)
+        if by_month:
+            return self._lines_by_month(*FACT_COLUMNS)
+        product = PRODUCT.comparable(PRODUCT.sales_key, self.ignore_case) if by_product else None
+        return self.lines(*FACT_COLUMNS, lots_by=product)
 
     def line_count(self) -> int:
         """The number of order lines before any join, for sizing the work on them."""
@@ -130,7 +156,7 @@ class Star(ABC):
 
     def _lines_by_month(self, *columns: str) -> DataFrame:
         links, lines = self._links(columns, linked_to=()), self._order_lines()
-        linked = _follow_in_lots(links, lines, DataFrame.repartition)
+        linked = _follow_in_lots(links, lines, DataFrame.repartition, _monthly_lots)
         if linked is None:
             linked = _follow(links, lines).select(*columns, "month").hint("rebalance", "month")
         return linked.select(*columns)
@@ -140,9 +166,28 @@ class Star(ABC):
         links, lines = self._links(columns, linked_to=()), self._order_lines()
         all_large = not any(link.table.is_small for link in links)
         # The caller runs these joins later, so they can't depend on a setting.
-        linked = _follow_in_lots(links, lines, DataFrame.repartitionById) if all_large else None
+        deal = DataFrame.repartitionById
+        linked = _follow_in_lots(links, lines, deal, _monthly_lots) if all_large else None
         return (_follow(links, lines) if linked is None else linked).select(*columns)
 
+    def _keyed_lots(self, key: Column | str, spread_by: Sequence[str], lines: DataFrame) -> _Lots:
+        """The lines with their ``lot``, which follows from ``key``; and the tasks needed.
+
+        A lot that a hot key would crowd is spread over all tasks, and its lines say ``is_split``.
+        Lots start a third full, to leave room. There are none if copies would still crowd a task.
+        """
+        tasks = max(tasks_for(self._spark, 3 * self.line_count()), shuffle_partitions(self._spark))
+        whole = F.pmod(F.hash(key), tasks)
+        spread = F.pmod(F.hash(*spread_by), tasks)
+        places = lines.select(F.posexplode(F.array(whole, spread)).alias("spread", "lot"))
+        sizes = places.groupBy("spread", "lot").count()
+        crowded = sizes.where(F.col("count") > _CROWDED_SHARE * ROWS_PER_TASK).collect()
+        if any(place.spread for place in crowded):
+            return None
+        is_split = whole.isin([place.lot for place in crowded])
+        lot = F.when(is_split, spread).otherwise(whole)
+        return lines.withColumns({"lot": lot, "is_split": is_split}), tasks
+
     def _links(self, columns: Sequence[str], linked_to: Collection[Dimension]) -> list[Link]:
         preparations = (
             partial(self.link, dimension, columns, "inner" if dimension in linked_to else "left")
@@ -168,11 +213,11 @@ class DerivedStar(Star):
         super().__init__(cleansed[PRODUCTS].sparkSession)
         self._cleansed = cleansed
         self._built = dict(dimensions or {})
-        self._ignore_case = ignore_case
+        self.ignore_case = ignore_case
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension.name not in self._built:
-            self._built[dimension.name] = dimension.build(self._cleansed, self._ignore_case)
+            self._built[dimension.name] = dimension.build(self._cleansed, self.ignore_case)
         return self._built[dimension.name]
 
     def link(self, dimension: Dimension, columns: Sequence[str], how: str = "left") -> Link:
@@ -181,8 +226,8 @@ class DerivedStar(Star):
         if is_stored:
             rows = self.dimension(dimension)
         else:
-            rows = dimension.describe(self._cleansed, self._ignore_case)
-        comparable = partial(dimension.comparable, ignore_case=self._ignore_case)
+            rows = dimension.describe(self._cleansed, self.ignore_case)
+        comparable = partial(dimension.comparable, ignore_case=self.ignore_case)
         rows = rows.select(comparable(dimension.business_key).alias("key"), *wanted)
         if not wanted and how == "left":
             # The join then only multiplies lines, so the few repeated keys are all that matter.
@@ -272,11 +317,13 @@ def _follow(links: Iterable[Link], lines: DataFrame) -> DataFrame:
     return linked
 
 
-def _follow_in_lots(links: Sequence[Link], lines: DataFrame, deal: Dealing) -> DataFrame | None:
-    """The lines dealt into monthly lots and joined there, unless lots are of no use or overflow."""
+def _follow_in_lots(
+    links: Sequence[Link], lines: DataFrame, deal: Dealing, make_lots: Callable[[DataFrame], _Lots]
+) -> DataFrame | None:
+    """The lines dealt into lots and joined there, unless lots are of no use or overflow."""
     large = [link.table for link in links if not link.table.is_small]
     fits_lots = large and not any(table.has_hot_keys for table in large)
-    if not (fits_lots and (lots := _monthly_lots(lines))):
+    if not (fits_lots and (lots := make_lots(lines))):
         return None
     lines, tasks = lots
     linked = deal(lines, tasks, "lot")
@@ -285,7 +332,7 @@ def _follow_in_lots(links: Sequence[Link], lines: DataFrame, deal: Dealing) -> D
     return linked
 
 
-def _monthly_lots(lines: DataFrame) -> tuple[DataFrame, int] | None:
+def _monthly_lots(lines: DataFrame) -> _Lots:
     """The lines with their ``lot``, a task's worth of one month's orders; and the tasks needed.
 
     Lots are filled with buckets of order numbers. There are none if a bucket would swamp its task.

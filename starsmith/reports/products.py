@@ -21,7 +21,7 @@ _VERSION_PRECEDENCE = ("prd_start_dt", "prd_id", "prd_cost", "prd_line")
 def product_report(star: Star) -> DataFrame:
     """One profile per current product, sold or not, with its share of its category's revenue."""
     sold = with_distinct_counts(
-        star.fact(),
+        star.fact(by_product=True),
         "product_key",
         {"order_count": "order_number", "customer_count": "customer_key"},
         F.sum("sales_amount").alias("revenue"),

@@ -4,17 +4,20 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsmith import schemas, session
 from starsmith.incremental import queries as incremental
 from starsmith.matching.candidates import candidate_pairs
 from starsmith.models.recommendations import recommend
 from starsmith.operators.lookup import LookupTable, keeping_lots
+from starsmith.operators.staging import materialize
 from starsmith.plans import queries as plans
 from starsmith.plans.layers import read_cleansed, read_star
 from starsmith.plans.star import DerivedStar
 from starsmith.quality import queries as quality
 from starsmith.reports import queries as reports
+from starsmith.reports.products import product_report
 from starsmith.session import settings
 from starsmith.sql_definitions import definition
 from starsmith.storage.table import Table
@@ -205,3 +208,80 @@ def test_a_published_fact_is_flattened_with_one_shuffle(spark, shop_dir, as_if_l
     assert not re.search(r"Exchange [^\n]*[( ](customer|product)_key#", plan_of(wide))
     assert len(re.findall(r"Exchange [^\n]*\(lot#", plan_of(wide))) == 1
     assert_matches_sql(wide, shop_dir, definition("load_gold_ignore_case"))
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """A made-up shop with a best seller, a vast order, and null, padded and repeated keys."""
+
+    def line(n):
+        order = None if n % 19 == 0 else "VAST" if n % 3 == 0 else f"SO{n // 6}"
+        product = None if n % 23 == 0 else "P1" if n % 5 < 2 else f"P{n // 2 % 43}"
+        spellings = [product, product and f" {product} ", product and product.lower(), product]
+        customer = None if n % 29 == 0 else str(n // 4 % 47)
+        amounts = [None] * 3 if n % 11 == 0 else [str(n), "1", str(n)]
+        return (order, spellings[n % 4], customer, *[f"202501{n % 30:02}"] * 3, *amounts)
+
+    products = [f"AA-B{n % 4}-P{n}" for n in range(40)] + ["AA-B0-P1", "AA-B0-P2", "AA-B0-UNSOLD"]
+    countries, categories = ["DE", "US", None, "", "Peru"], ["Bikes", "Kites", None]
+    tables = {
+        schemas.CUSTOMERS: [(n, f"KU{n}", "A", "B", "S", "F", "2020-01-01") for n in range(40)],
+        schemas.LOCATIONS: [(f"KU{n % 36}", countries[n % 5]) for n in range(40)],
+        schemas.PRODUCTS: [
+            (n, key, "C", "1", "MRS"[n % 3], "2020-01-01", None) for n, key in enumerate(products)
+        ],
+        schemas.CATEGORIES: [(f"AA_B{n}", categories[n], "S", "No") for n in range(3)],
+        schemas.SALES: [line(n % 590) for n in range(600)],
+    }
+    return write_extracts(tmp_path_factory.mktemp("busy"), tables)
+
+
+@pytest.fixture(params=[session.ROWS_PER_TASK, 300], ids=["whole_keys", "split_keys"])
+def in_lots(request, as_if_large, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", request.param)
+    monkeypatch.setattr("starsmith.plans.star.ROWS_PER_TASK", request.param)
+
+
+def assert_lines_are_shuffled_once(plan):
+    assert not re.search(SHUFFLE_TO_DIMENSION, plan)
+    assert len(re.findall(r"Exchange [^\n]*[( ]lot#", plan)) == 1
+
+
+def test_the_product_report_shuffles_the_lines_once(spark, busy_dir, in_lots, monkeypatch):
+    staged = []
+
+    def watched(rows):
+        staged.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("starsmith.reports.products.materialize", watched)
+    report = reports.report_products(spark, busy_dir)
+    assert_matches_sql(report, busy_dir, definition("report_products"))
+    assert_lines_are_shuffled_once(*staged)
+
+
+def test_a_best_seller_is_split_only_if_it_would_crowd_a_task(spark, busy_dir, in_lots):
+    fact = read_star(spark, busy_dir).fact(by_product=True)
+    lots = rows_of(fact.groupBy("lot").agg(F.count("*"), F.bool_or("is_split")))
+    assert max(size for _, size, _ in lots) <= session.ROWS_PER_TASK * 2 / 3
+    assert any(is_split for *_, is_split in lots) == (session.ROWS_PER_TASK == 300)
+
+
+def test_lots_keep_a_product_together_in_any_case(spark, busy_dir, in_lots):
+    star = DerivedStar(read_cleansed(spark, busy_dir), ignore_case=True)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        broadcast = rows_of(product_report(star))
+    assert rows_of(product_report(star)) == broadcast
+
+
+def test_lines_that_no_lot_can_hold_are_left_to_salted_joins(
+    spark, busy_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("starsmith.plans.star.ROWS_PER_TASK", 2)
+    star = read_star(spark, busy_dir)
+    assert "lot" not in star.fact(by_product=True).columns
+    assert_matches_sql(product_report(star), busy_dir, definition("report_products"))
+
+
+def test_an_empty_shop_has_an_empty_product_report(spark, empty_dir, as_if_large):
+    assert reports.report_products(spark, empty_dir).isEmpty()
