revenue_cube: shuffle the order lines once, by order

Symptom: With dimensions too large to broadcast, the cube shuffled more than ten times the bytes that it read.
Evidence: On 4.0 million order lines, four shuffles of nearly every line wrote 541 of 644 MB: to the products, to the customers, by order and cell, and by order.
Fix: The lines are dealt once into small lots of whole orders, get their attributes and order marks there, and fold into cells before they move again. Only the orders of a crowded lot are split and gathered afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1020 -> 953 s, shuffle 5.17 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.97 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4526 -> 4835 s, shuffle 43.32 -> 21.07 GB, spill 0.00 -> 0.02 GB, read 5.42 -> 7.38 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 403 -> 671 MB; with hot keys, at 1 GB of input CPU 1019 -> 916 s, shuffle 5.12 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.95 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -132,7 +132,7 @@ class Star(ABC):
 
     def line_count(self) -> int:
         """The number of order lines before any join, for sizing the work on them."""
-        return self._order_lines().count()
+        return self._line_count
 
     def fact_of_orders(self, orders: DataFrame) -> DataFrame:
         """The fact rows of the stored ``order_number`` values. No other line meets a dimension."""
@@ -154,6 +154,10 @@ class Star(ABC):
     def link(self, dimension: Dimension, columns: Sequence[str], how: str = "left") -> Link | None:
         """The join to a dimension that order lines need in order to have ``columns``, if any."""
 
+    @cached_property
+    def _line_count(self) -> int:
+        return self._order_lines().count()
+
     def _lines_by_month(self, *columns: str) -> DataFrame:
         links, lines = self._links(columns, linked_to=()), self._order_lines()
         linked = _follow_in_lots(links, lines, DataFrame.repartition, _monthly_lots)

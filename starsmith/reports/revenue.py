@@ -38,23 +38,24 @@ def revenue_cube(star: Star) -> DataFrame:
 
     A distinct count in a cube would shuffle every order eight times. Instead, one row of each order
     is marked in each of its groups. The marks add up like revenue, so only the totals of the finest
-    cells go into the cube.
+    cells go into the cube. Where the lines come in lots, whole orders are marked there, and only
+    those that were split are shuffled again.
     """
     axes = list(_CUBE_FLAGS)
     sums = [F.sum(name).alias(name) for name in ("revenue", "units")]
-    marks = {f"orders_{level}": mark for level, mark in enumerate(_first_of_order(axes))}
-    lines = star.lines("order_number", *axes, "sales_amount", "quantity")
+    marks = _first_of_order(axes)
+    counts = [F.sum(name).alias(name) for name in marks]
+    lines = star.lines("order_number", *axes, "sales_amount", "quantity", lots_by="order_number")
+    lines = lines.withColumnsRenamed({"sales_amount": "revenue", "quantity": "units"})
+    if "lot" in lines.columns:
+        orders = _mark_whole_orders(lines, axes).groupBy("order_number", *axes).agg(*sums, *counts)
+        marks = {name: F.col(name) + mark for name, mark in marks.items()}
+    else:
+        orders = lines.groupBy("order_number", *axes).agg(*sums)
     # Marking holds a task's rows in three sorts at once, so their number must not grow.
     tasks = tasks_for(lines.sparkSession, star.line_count())
-    cells = (
-        lines.withColumnsRenamed({"sales_amount": "revenue", "quantity": "units"})
-        .groupBy("order_number", *axes)
-        .agg(*sums)
-        .repartition(tasks, "order_number")
-        .withColumns(marks)
-        .groupBy(*axes)
-        .agg(*sums, *(F.count_if(name).alias(name) for name in marks))
-    )
+    marked = orders.repartition(tasks, "order_number").withColumns(marks)
+    cells = marked.groupBy(*axes).agg(*sums, *counts)
     flags = [(F.grouping(axis) == 0).alias(flag) for axis, flag in _CUBE_FLAGS.items()]
     order_count = F.array(*map(F.sum, marks))[F.grouping_id().cast("int")]
     return (
@@ -119,8 +120,16 @@ def rolling_country_revenue(star: Star, days: int = 28) -> DataFrame:
     )
 
 
-def _first_of_order(axes: Sequence[str]) -> list[Column]:
-    """By the grouping id of a cube over three axes: is a row its order's first in its group?
+def _mark_whole_orders(lines: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Mark the orders that lie in one lot, and drop their numbers so that they fold into cells."""
+    is_split, marks = F.col("is_split"), _first_of_order(axes, "lot")
+    whole = {name: F.when(is_split, 0).otherwise(mark) for name, mark in marks.items()}
+    still_to_mark = F.when(is_split, F.col("order_number"))
+    return lines.withColumns(whole).withColumn("order_number", still_to_mark)
+
+
+def _first_of_order(axes: Sequence[str], *within: str) -> dict[str, Column]:
+    """By the grouping id of a cube over three axes: 1 if a row is its order's first in its group.
 
     Every subset of three axes begins one of their three rotations, so three sorts serve all eight.
     """
@@ -128,7 +137,7 @@ def _first_of_order(axes: Sequence[str]) -> list[Column]:
     marks = {}
     for turn in range(len(axes)):
         rotated = [*axes[turn:], *axes[:turn]]
-        in_order = Window.partitionBy("order_number").orderBy(*rotated)
+        in_order = Window.partitionBy("order_number", *within).orderBy(*rotated)
         is_first = F.row_number().over(in_order) == 1
         grouping_id = sum(bits.values())
         marks.setdefault(grouping_id, is_first)
@@ -136,7 +145,8 @@ def _first_of_order(axes: Sequence[str]) -> list[Column]:
             is_first = is_first | ~F.col(axis).eqNullSafe(F.lag(axis).over(in_order))
             grouping_id -= bits[axis]
             marks.setdefault(grouping_id, is_first)
-    return [marks[grouping_id] & F.isnotnull("order_number") for grouping_id in sorted(marks)]
+    has_number = F.isnotnull("order_number")
+    return {f"orders_{level}": (marks[level] & has_number).cast("int") for level in sorted(marks)}
 
 
 def _daily_movements(star: Star, days: int) -> DataFrame:

@@ -285,3 +285,33 @@ def test_lines_that_no_lot_can_hold_are_left_to_salted_joins(
 
 def test_an_empty_shop_has_an_empty_product_report(spark, empty_dir, as_if_large):
     assert reports.report_products(spark, empty_dir).isEmpty()
+
+
+def test_the_cube_shuffles_the_lines_once(spark, busy_dir, in_lots):
+    cube = reports.revenue_cube(spark, busy_dir)
+    assert_lines_are_shuffled_once(plan_of(cube))
+    assert not re.search(r"Exchange [^\n]*order_number#\d+, lot#", plan_of(cube))
+    assert_matches_sql(cube, busy_dir, definition("revenue_cube"))
+
+
+def test_a_vast_order_is_split_only_if_it_would_crowd_a_task(spark, busy_dir, in_lots):
+    star = read_star(spark, busy_dir)
+    lines = star.lines("order_number", "category", "country", lots_by="order_number")
+    places = rows_of(lines.where("order_number = 'VAST'").select("lot", "is_split").distinct())
+    is_crowded = session.ROWS_PER_TASK == 300
+    assert (len(places) > 1) == is_crowded
+    assert {is_split for _, is_split in places} == {is_crowded}
+
+
+def test_the_cube_of_a_published_star_is_the_same_in_lots(spark, busy_dir, warehouse, monkeypatch):
+    plans.fact_sales(spark, busy_dir, warehouse)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr("starsmith.plans.star.ROWS_PER_TASK", 400)
+    with settings(spark, AS_IF_LARGE):
+        cube = reports.revenue_cube(spark, warehouse.folder.path)
+        assert_lines_are_shuffled_once(plan_of(cube))
+        assert_matches_sql(cube, busy_dir, definition("revenue_cube"))
+
+
+def test_an_empty_shop_has_an_empty_cube(spark, empty_dir, as_if_large):
+    assert reports.revenue_cube(spark, empty_dir).isEmpty()
